@@ -88,22 +88,22 @@ def user_value_scores(bookings: DataFrame) -> DataFrame:
         )
     )
     measures = {
-        "recency_score": F.unix_date("last_booking_date").cast("bigint"),
-        "frequency_score": F.col("booking_count"),
-        "spending_score": (F.col("total_spent") * 100).cast("bigint"),
+        "recency_score": "bigint(unix_date(last_booking_date))",
+        "frequency_score": "booking_count",
+        "spending_score": "bigint(total_spent * 100)",
     }
 
     def last_of_each_band(size: Column) -> dict[str, Column]:
         bands = range(1, SCORE_BANDS)
         return {f"band_{band}": F.ceil(size * band / SCORE_BANDS) - 1 for band in bands}
 
-    values = users.select(row_per_column({n: [v.alias("value")] for n, v in measures.items()}))
+    values = row_per_column(users, {name: f"{sql} AS value" for name, sql in measures.items()})
     limits = order_statistics(values, ["column_name"], "value", last_of_each_band)
     limits_of = {name: closing for name, *closing in limits.collect()}
 
     def score(name: str) -> Column:
-        passed = ((measures[name] > limit).cast("int") for limit in limits_of.get(name, ()))
-        return sum(passed, F.lit(1))
+        passed = (f"int({measures[name]} > {limit})" for limit in limits_of.get(name, ()))
+        return F.expr(" + ".join(["1", *passed]))
 
     return users.withColumns({name: score(name) for name in measures})
 

@@ -1,15 +1,12 @@
-"""Conversion of trimmed text to declared types. A bad value gives null, never an error.
+"""SQL that converts trimmed text to numbers and dates. A bad value gives null, never an error.
 
 Spark's casts accept more than the layers should (other scripts' digits, signed and six-digit
-years) and differ with ANSI mode. A pattern therefore decides what is readable and ``try_cast``
-only does the arithmetic, so the result is the same in every session.
+years), and its format patterns raise on some near misses. A pattern therefore decides what is
+readable and ``try_cast`` only does the arithmetic, so the result is the same in every session.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 
 # Longer exponents never reach the cast, which would expand them digit by digit.
@@ -17,34 +14,62 @@ _DECIMAL = rf"^{MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?\z"
 _VANISHING = rf"^(?:[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?\d++|{MANTISSA}[eE]-0*+\d{{5,}})\z"
 _WITH_WHOLE_PART = r"^[+-]?\d++(?:\.\d*+)?\z"
 _FRACTION_ONLY = r"^[+-]?\.\d++\z"
-_YEAR_FIRST = r"^(?!0000)\d{4}(?:\z|-\d\d?(?:\z|-\d\d?(?:\z|[ T])))"
+
+_YEAR = r"(?!0000)\d{4}"
+_YEAR_FIRST = rf"^{_YEAR}(?:\z|-\d\d?(?:\z|-\d\d?(?:\z|[ T])))"
+_ISO_DATE = rf"^{_YEAR}-\d\d-\d\d\z"
+_DAY_FIRST = rf"^(\d\d?)/(\d\d?)/({_YEAR})"
+_TIME_OF_DAY = r" (?:[01]?\d|2[0-3]):[0-5]?\d(?::[0-5]?\d)?"
 
 
-def to_decimal(text: Column, data_type: str) -> Column:
+def convert(text: str, data_type: str) -> str:
+    """The text as ``data_type``, or null if it is unreadable or does not fit."""
+    if data_type.startswith("decimal"):
+        return to_decimal(text, data_type)
+    if data_type in ("int", "bigint"):
+        return to_whole_number(text, data_type)
+    if data_type == "date":
+        return year_first_date(text)
+    return f"try_cast({text} AS {data_type})"
+
+
+def to_decimal(text: str, data_type: str) -> str:
     """A number with optional sign, point and exponent, rounded half away from zero."""
-    return F.coalesce(
-        F.when(text.rlike(_DECIMAL), text.try_cast(data_type)),
-        F.when(text.rlike(_VANISHING), F.lit(0).cast(data_type)),
-    )
+    zero = _if_matching(text, _VANISHING, f"CAST(0 AS {data_type})")
+    return f"coalesce({_cast_matching(text, _DECIMAL, data_type)}, {zero})"
 
 
-def to_whole_number(text: Column, data_type: str) -> Column:
+def to_whole_number(text: str, data_type: str) -> str:
     """A number without exponent, its fraction cut off: ``1.5`` is 1 and ``1e3`` is null."""
-    whole_part = F.substring_index(text, ".", 1).try_cast(data_type)
-    return F.when(text.rlike(_WITH_WHOLE_PART), whole_part).when(text.rlike(_FRACTION_ONLY), 0)
+    whole_part = f"try_cast(substring_index({text}, '.', 1) AS {data_type})"
+    zero = _if_matching(text, _FRACTION_ONLY, "0")
+    return f"coalesce({_if_matching(text, _WITH_WHOLE_PART, whole_part)}, {zero})"
 
 
-def to_year_first_date(text: Column) -> Column:
+def year_first_date(text: str) -> str:
     """``yyyy``, ``yyyy-M`` or ``yyyy-M-d``. A time after a full date is ignored."""
-    return F.when(text.rlike(_YEAR_FIRST), text.try_cast("date"))
+    return _cast_matching(text, _YEAR_FIRST, "date")
 
 
-def convert(text: Column, data_type: str) -> Column:
-    """Trimmed text as ``data_type``, or null if it is unreadable or does not fit."""
-    if data_type.startswith("decimal"):
-        return to_decimal(text, data_type)
-    if data_type in ("int", "bigint"):
-        return to_whole_number(text, data_type)
-    if data_type == "date":
-        return to_year_first_date(text)
-    return text.try_cast(data_type)
+def strict_day_first(text: str) -> str:
+    """``d/M/yyyy`` and nothing else."""
+    return _day_first(text, rf"{_DAY_FIRST}\z")
+
+
+def mixed_day_first(text: str) -> str:
+    """``d/M/yyyy`` with or without a valid time of day, or exactly ``yyyy-MM-dd``."""
+    day_first = _day_first(text, rf"{_DAY_FIRST}(?:{_TIME_OF_DAY})?\z")
+    return f"coalesce({day_first}, {_cast_matching(text, _ISO_DATE, 'date')})"
+
+
+def _day_first(text: str, pattern: str) -> str:
+    year_first = f"regexp_replace({text}, r'{pattern}', '$3-$2-$1')"
+    return _if_matching(text, pattern, f"try_cast({year_first} AS date)")
+
+
+def _cast_matching(text: str, pattern: str, data_type: str) -> str:
+    return _if_matching(text, pattern, f"try_cast({text} AS {data_type})")
+
+
+def _if_matching(text: str, pattern: str, value: str) -> str:
+    return f"if({text} RLIKE r'{pattern}', {value}, NULL)"

@@ -1,35 +1,10 @@
-"""Day-first date parsing and calendar periods.
-
-The parsers rearrange the text and cast it. Format patterns would make the result depend on the
-session's time parser policy, under which some near misses raise instead of giving null.
-"""
+"""Calendar periods."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DAY_FIRST = r"^(\d\d?)/(\d\d?)/((?!0000)\d{4})"
-_TIME_OF_DAY = r" (?:[01]?\d|2[0-3]):[0-5]?\d(?::[0-5]?\d)?"
-_ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
-
-
-def strict_day_first(text: Column) -> Column:
-    """The date that trimmed ``d/M/yyyy`` text names, else null."""
-    return _day_first(text, rf"{_DAY_FIRST}\z")
-
-
-def mixed_day_first(text: Column) -> Column:
-    """Like :func:`strict_day_first`, also with a time of day, or exactly ``yyyy-MM-dd``."""
-    return F.coalesce(
-        _day_first(text, rf"{_DAY_FIRST}(?:{_TIME_OF_DAY})?\z"),
-        F.when(text.rlike(_ISO_DATE), text.try_cast("date")),
-    )
-
-
-def _day_first(text: Column, pattern: str) -> Column:
-    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "$3-$2-$1").try_cast("date"))
-
 
 def week_start(day: Column | str) -> Column:
     """The Monday on or before the day."""

@@ -1,4 +1,8 @@
-"""Text values as the site delivers them: padded, blank and spelled in many ways."""
+"""Text values as the site delivers them: padded, blank and spelled in many ways.
+
+What is applied to every column of every table is written as SQL text. A whole projection then
+reaches the JVM in one call, where each ``Column`` operation takes a dozen.
+"""
 
 from __future__ import annotations
 
@@ -7,23 +11,44 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The space and every control character below it.
-BLANKS = "".join(chr(code) for code in range(0x21))
+# The space and every control character below it, as SQL escapes.
+BLANKS = "".join(f"\\u{code:04x}" for code in range(0x21))
 
 # The spellings of a true flag, in lower case.
 TRUE_SPELLINGS = ("t", "true", "y", "yes", "1")
 
 
-def trimmed(text: Column) -> Column:
-    """The text without surrounding blanks, or null if nothing is left."""
-    return F.nullif(F.btrim(text, F.lit(BLANKS)), F.lit(""))
+def quoted(name: str) -> str:
+    """SQL for the column with exactly this name, whatever a delivered header holds."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def is_true(flag: Column) -> Column:
-    """Whether a trimmed text flag says yes, in any case."""
-    return F.lower(flag).isin(*TRUE_SPELLINGS)
+def literal(text: str) -> str:
+    """SQL for a text constant."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def stripped(text: str) -> str:
+    """SQL for the text without surrounding blanks."""
+    return f"trim(BOTH '{BLANKS}' FROM {text})"
+
+
+def trimmed(text: str) -> str:
+    """SQL for the text without surrounding blanks, or null if nothing is left."""
+    return f"nullif({stripped(text)}, '')"
 
 
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The names whose condition holds, in order and joined by commas; empty text if none does."""
-    return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
+def has_text(text: str) -> str:
+    """SQL for whether anything is left after trimming. The first byte nearly always settles it."""
+    return f"({text} IS NOT NULL AND ({text} >= '!' OR {stripped(text)} != ''))"
+
+
+def names_where(conditions: Mapping[str, str]) -> str:
+    """SQL for the names whose condition holds, joined by commas; empty text if none does."""
+    cases = (f"if({holds}, {literal(name)}, NULL)" for name, holds in conditions.items())
+    return f"concat_ws(',', {', '.join(cases)})"
+
+
+def is_true(flag: Column | str) -> Column:
+    """Whether a trimmed text flag says yes, in any case."""
+    return F.lower(flag).isin(*TRUE_SPELLINGS)

@@ -2,33 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from staymetrics.functions.conversion import convert
-from staymetrics.functions.text import trimmed
+from staymetrics.functions.text import has_text, quoted, stripped, trimmed
 from staymetrics.schemas import Table
 
 CURATION_COUNTS = ("rows_read", "repeats_dropped", "values_filled", "incomplete_dropped")
 
 
-def column_named(name: str) -> Column:
-    """The column with exactly this name, also if a delivered header holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def any_null(columns: Iterable[str]) -> Column:
     """Whether any of the columns is null."""
-    return reduce(or_, (column_named(name).isNull() for name in columns), F.lit(False))
+    return F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in columns) or "false")
 
 
 def null_count(columns: Iterable[str]) -> Column:
     """How many of the columns are null."""
-    return sum((column_named(name).isNull().cast("int") for name in columns), F.lit(0))
+    return F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in columns) or "0")
 
 
 def is_incomplete(rows: DataFrame, table: Table) -> Column:
@@ -36,10 +29,21 @@ def is_incomplete(rows: DataFrame, table: Table) -> Column:
     return any_null(name for name in rows.columns if name not in table.defaults)
 
 
+def rewrite_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Replace the named columns, where they stand, by SQL expressions."""
+    return rows.selectExpr(
+        *(f"{expressions.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns)
+    )
+
+
+def text_columns(rows: DataFrame) -> list[str]:
+    """The names of the columns that hold text."""
+    return [name for name, data_type in rows.dtypes if data_type == "string"]
+
+
 def trim_text(rows: DataFrame) -> DataFrame:
     """Trim every text column and turn empty text into null."""
-    text_columns = [name for name, data_type in rows.dtypes if data_type == "string"]
-    return rows.withColumns({name: trimmed(column_named(name)) for name in text_columns})
+    return rewrite_columns(rows, {name: trimmed(quoted(name)) for name in text_columns(rows)})
 
 
 def fill_defaults(rows: DataFrame, table: Table) -> DataFrame:
@@ -50,14 +54,12 @@ def fill_defaults(rows: DataFrame, table: Table) -> DataFrame:
 
 def apply_types(rows: DataFrame, table: Table) -> DataFrame:
     """Convert trimmed rows' declared columns. Absent ones are skipped, undeclared ones kept."""
-    converted = {}
-    for name, present in rows.dtypes:
-        declared = table.columns.get(name, present)
-        if declared != present:
-            value = F.col(name)
-            is_text = present == "string"
-            converted[name] = convert(value, declared) if is_text else value.try_cast(declared)
-    return rows.withColumns(converted)
+    converted = {
+        name: convert(f"string({quoted(name)})", table.columns[name])
+        for name, present in rows.dtypes
+        if table.columns.get(name, present) != present
+    }
+    return rewrite_columns(rows, converted)
 
 
 def to_raw(delivered: DataFrame, table: Table) -> DataFrame:
@@ -66,8 +68,19 @@ def to_raw(delivered: DataFrame, table: Table) -> DataFrame:
 
 
 def complete_rows(delivered: DataFrame, table: Table) -> DataFrame:
-    """The trimmed rows that are not incomplete."""
-    return trim_text(delivered).where(~is_incomplete(delivered, table))
+    """The trimmed rows that are not incomplete.
+
+    The test comes first. Placed after trimming, the optimizer would move it here anyway, with two
+    more copies of the trimming for each column.
+    """
+    texts = text_columns(delivered)
+    present = (
+        has_text(quoted(name)) if name in texts else f"{quoted(name)} IS NOT NULL"
+        for name in delivered.columns
+        if name not in table.defaults
+    )
+    trim = {name: (trimmed if name in table.defaults else stripped)(quoted(name)) for name in texts}
+    return rewrite_columns(delivered.where(" AND ".join(present) or "true"), trim)
 
 
 def curate(delivered: DataFrame, table: Table) -> DataFrame:
@@ -82,11 +95,10 @@ def curate(delivered: DataFrame, table: Table) -> DataFrame:
 
 def curate_and_account(delivered: DataFrame, table: Table, account: Observation) -> DataFrame:
     """:func:`curate`, with ``account`` taking the ``CURATION_COUNTS`` in the same pass."""
-    columns = [column_named(name) for name in delivered.columns]
     incomplete = is_incomplete(delivered, table)
     kept = (
         trim_text(delivered)
-        .groupBy(*columns)
+        .groupBy(*map(quoted, delivered.columns))
         .agg(F.count("*").alias("_copies"))
         .observe(
             account,
@@ -96,6 +108,6 @@ def curate_and_account(delivered: DataFrame, table: Table, account: Observation)
             F.count(F.when(incomplete, 1)).alias("incomplete_dropped"),
         )
         .where(~incomplete)
-        .select(*columns)
+        .drop("_copies")
     )
     return apply_types(fill_defaults(kept, table), table)

@@ -1,66 +1,80 @@
-"""Connected components by randomised contraction.
+"""Connected components by repeated contraction.
 
-In each pass every node joins the one with the lowest random priority among itself and its
-neighbours, and the links are rewritten between those leaders. The graph shrinks by a constant
-factor per pass, so chains of any length take logarithmically many passes (Bögeholz, Brand and
-Todor, "In-database connected component analysis", 2020).
+Every task finds the components among its own links and names each after the node with the lowest
+priority. A node that gets different names from different tasks links those names, and these links
+are the next, smaller graph. Priorities are drawn anew for each pass, which about halves even a
+plain chain every time. No task holds more than its share of a component.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import count, islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymetrics.operators.skew import spread_join
 from staymetrics.sources.scratch import materialize
 
+# How many Arrow batches of links a task holds at once.
+BATCHES_AT_ONCE = 500
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The ``component`` (its smallest node) and its ``size`` for each ``node`` linked to another.
 
-    ``links`` has the two ends of each link in ``node`` and ``other``.
+    ``links`` has the two ends of each link, as bigint, in ``node`` and ``other``.
     """
-    remaining = _between_different_nodes(links)
-    merges = [materialize(_leaders(remaining, 0))]
-    while True:
-        remaining = _contract(remaining, merges[-1])
-        if remaining.isEmpty():
+    links = links.where("node != other")
+    passes = []
+    for seed in count():
+        named = materialize(_local_names(links, seed))
+        passes.append(named.selectExpr("node", "names[0] AS name"))
+        links = named.where("size(names) > 1").selectExpr(
+            "explode(slice(names, 2, size(names))) AS node", "names[0] AS other"
+        )
+        if links.isEmpty():
             break
-        merges.append(materialize(_leaders(remaining, len(merges))))
 
-    roots = merges.pop()
-    for merge in reversed(merges):
-        roots = _follow(merge, "leader", roots)
-    roots = materialize(roots) if merges else roots
-    components = roots.groupBy("leader").agg(
+    final = passes.pop()
+    for earlier in reversed(passes):
+        renamed = spread_join(earlier, final.toDF("name", "later_name"), "name", "left")
+        final = materialize(renamed.selectExpr("node", "coalesce(later_name, name) AS name"))
+    components = final.groupBy("name").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return spread_join(roots, components, "leader").select("node", "component", "size")
-
-
-def _between_different_nodes(links: DataFrame) -> DataFrame:
-    ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    return materialize(links.where(F.col("node") != F.col("other")).select(*ends).distinct())
-
-
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    # The first pass goes by the nodes' own order, which at once collapses the stars that callers
-    # build around the smallest member of a group. The hash is one-to-one on 64-bit numbers.
-    def priority(node: Column) -> Column:
-        return F.xxhash64(F.lit(seed), node) if seed else node
-
-    node, other = F.col("node"), F.col("other")
-    better = F.when(priority(node) < priority(other), node).otherwise(other)
-    offers = links.select(F.explode(F.array(node, other)).alias("node"), better.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", priority(F.col("offer"))).alias("leader"))
-
-
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    return _between_different_nodes(_follow(_follow(links, "node", leaders), "other", leaders))
-
-
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their leaders. A node without one stays."""
-    lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_next"))
-    joined = spread_join(rows, lookup, column, "left")
-    return joined.withColumn(column, F.coalesce("_next", column)).drop("_next")
+    return spread_join(final, components, "name").select("node", "component", "size")
+
+
+def _local_names(links: DataFrame, seed: int) -> DataFrame:
+    """Each node with the ``names`` that tasks give its component, at most one per task."""
+
+    # Nested, so that it travels with the task and executors need not have this package.
+    def name_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, BATCHES_AT_ONCE)):
+            columns = [column.to_numpy() for column in pa.Table.from_batches(held).columns]
+            ends, priorities = np.concatenate(columns[:2]), np.concatenate(columns[2:])
+            priorities, first, numbers = np.unique(priorities, return_index=True, return_inverse=True)
+            left, right = np.split(numbers, 2)
+            root = np.arange(len(first))
+            while (apart := left != right).any():
+                left, right = left[apart], right[apart]
+                np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+                while not np.array_equal(root[root], root):
+                    root = root[root]
+                left, right = root[left], root[right]
+            nodes = ends[first]
+            yield pa.record_batch({"node": nodes, "priority": priorities[root], "name": nodes[root]})
+
+    priorities = (f"xxhash64({seed}, {end}) AS {end}_priority" for end in ("node", "other"))
+    return (
+        links.select("node", "other")
+        .hint("rebalance", "other")
+        .selectExpr("*", *priorities)
+        .mapInArrow(name_components, "node bigint, priority bigint, name bigint")
+        .groupBy("node")
+        .agg(F.sort_array(F.collect_set(F.struct("priority", "name")))["name"].alias("names"))
+    )

@@ -10,24 +10,27 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from staymetrics.functions.text import literal
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def row_per_column(fields: Mapping[str, Sequence[Column]]) -> Column:
-    """Expand into one row per entry: its name as ``column_name``, then its fields."""
-    rows = (F.struct(F.lit(name).alias("column_name"), *values) for name, values in fields.items())
-    return F.inline(F.array(*rows))
+def row_per_column(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Expand each row into one per entry: its name as ``column_name``, then its SQL select list."""
+    return rows.selectExpr(f"inline({_entries(fields)})")
+
+
+def summarize_columns(rows: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
+    """One row of SQL aggregates per ``column_name``, from one pass, also over an empty table."""
+    return rows.selectExpr(f"{_entries(aggregates)} AS entries").selectExpr("inline(entries)")
 
 
-def summarize_columns(rows: DataFrame, aggregates: Mapping[str, Sequence[Column]]) -> DataFrame:
-    """One row of aggregates per ``column_name``, all from one pass, also over an empty table."""
-    summaries = (
-        F.struct(F.lit(name).alias("column_name"), *values) for name, values in aggregates.items()
-    )
-    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+def _entries(fields: Mapping[str, str]) -> str:
+    entries = (f"struct({literal(name)} AS column_name, {sql})" for name, sql in fields.items())
+    return f"array({', '.join(entries)})"
 
 
 def labelled(rows: DataFrame, **labels: object) -> DataFrame:

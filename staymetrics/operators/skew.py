@@ -7,12 +7,13 @@ counted first and dealt out over *lanes*; the other side is copied into each lan
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from staymetrics.functions.text import quoted
 from staymetrics.operators.frames import stack
 
 LANE = "_lane"
@@ -27,36 +28,35 @@ MAX_HOT_KEYS = 8_192
 
 @dataclass(frozen=True)
 class Lanes:
-    """How many lanes each hot key has. Every other key has one."""
+    """How many lanes each hot key has. Every other key has one.
 
-    keys: tuple[str, ...]
+    ``keys`` names the key columns and their types, which both sides must share because a key is
+    known by its hash. Two keys with the same hash merely get the same number of lanes.
+    """
+
+    keys: Mapping[str, str]
     hot: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> Lanes:
         """Give the most frequent keys of ``rows`` lanes in proportion to their rows."""
-        counts = (
-            rows.groupBy(*keys)
-            .agg(F.count("*").alias("_rows"))
-            .where(F.col("_rows") > MIN_LANE_ROWS)
-            .orderBy(F.desc("_rows"), *keys)
-            .limit(MAX_HOT_KEYS)
-        )
-        lane_rows = F.greatest(F.sum("_rows") / MAX_HOT_KEYS, F.lit(MIN_LANE_ROWS))
+        lane_rows = f"greatest(sum(count) / {MAX_HOT_KEYS}, {MIN_LANE_ROWS})"
         hot = (
-            counts.agg(F.collect_list(F.struct("*")).alias("keys"), lane_rows.alias("_lane_rows"))
-            .select(F.inline("keys"), "_lane_rows")
-            .select(
-                *(F.col(key).alias(f"_hot_{key}") for key in keys),
-                F.ceil(F.col("_rows") / F.col("_lane_rows")).cast("int").alias("_lanes"),
-            )
+            rows.groupBy(F.xxhash64(*keys).alias("_key"))
+            .count()
+            .where(f"count > {MIN_LANE_ROWS}")
+            .orderBy(F.desc("count"), "_key")
+            .limit(MAX_HOT_KEYS)
+            .selectExpr("collect_list(struct(_key, count)) AS counts", f"{lane_rows} AS lane_rows")
+            .selectExpr("inline(counts)", "lane_rows")
+            .selectExpr("_key", "int(ceil(count / lane_rows)) AS _lanes")
         )
-        return cls(keys, hot)
+        return cls(_key_types(rows, keys), F.broadcast(hot))
 
     def fixed(self) -> Lanes:
         """The same lanes, counted now rather than in each of many plans that use them."""
         known = self.hot.sparkSession.createDataFrame(self.hot.toArrow(), self.hot.schema)
-        return Lanes(self.keys, known)
+        return Lanes(self.keys, F.broadcast(known))
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Put each row into one lane of its key.
@@ -64,21 +64,23 @@ class Lanes:
         The partition number takes part so that exact copies spread too. Unlike a random number
         it does not depend on row order, so a task that is run again deals the same way.
         """
-        ticket = F.hash(rows["*"], F.spark_partition_id())
-        return self._with_lane(rows, F.pmod(ticket, _lane_count()))
+        ticket = f"hash(spark_partition_id(), {', '.join(map(quoted, rows.columns))})"
+        return self._with_lane(rows, f"coalesce(pmod({ticket}, _lanes), 0)")
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Put each row into every lane of its key."""
-        return self._with_lane(rows, F.explode(F.sequence(F.lit(0), _lane_count() - 1)))
+        return self._with_lane(rows, "explode(sequence(0, coalesce(_lanes, 1) - 1))")
 
-    def _with_lane(self, rows: DataFrame, lane: Column) -> DataFrame:
-        same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
-        counted = rows.join(F.broadcast(self.hot), same_key, "left")
-        return counted.withColumn(LANE, lane).drop(*self.hot.columns)
+    def _with_lane(self, rows: DataFrame, lane: str) -> DataFrame:
+        if _key_types(rows, self.keys) != self.keys:
+            raise TypeError(f"keys must be {self.keys}, not {_key_types(rows, self.keys)}")
+        counted = rows.join(self.hot, F.expr(f"xxhash64({', '.join(self.keys)}) = _key"), "left")
+        return counted.selectExpr("* EXCEPT (_key, _lanes)", f"{lane} AS {LANE}")
 
 
-def _lane_count() -> Column:
-    return F.coalesce("_lanes", F.lit(1))
+def _key_types(rows: DataFrame, keys: Iterable[str]) -> dict[str, str]:
+    types = dict(rows.dtypes)
+    return {key: types[key] for key in keys}
 
 
 def spread_join(

@@ -105,7 +105,7 @@ def _search_reach(
     )
     far_corner = length(lambda axis: side / 2 + F.abs(F.pmod(point[axis], side) - side / 2))
     bound = F.least(F.when(F.col("level") < levels, far_corner), F.lit(radius_m))
-    # One more metre takes in everything that rounds to the same distance.
+    # One more metre takes in everything at the same distance in whole metres.
     return chosen.withColumn("reach", bound + 1)
 
 

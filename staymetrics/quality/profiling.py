@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from staymetrics.analytics.estimates import HLL_REGISTER_BITS
 from staymetrics.functions.conversion import MANTISSA
-from staymetrics.operators.cleaning import apply_types, column_named, null_count, trim_text
+from staymetrics.functions.text import has_text, quoted
+from staymetrics.operators.cleaning import apply_types, rewrite_columns, text_columns, trim_text
 from staymetrics.operators.frames import (
     labelled,
     row_per_column,
@@ -27,10 +28,13 @@ COLUMN = ["table_name", "column_name"]
 # Sketches are merged in this many groups first, so that no task merges one from every partition.
 MERGE_GROUPS = 256
 
-_WHOLE = r"^[+-]?\d++\z"
-_FRACTIONAL = rf"^{MANTISSA}(?:[eE][+-]?\d++)?\z"
-_BOOLEAN = r"(?i)^(?:true|false)\z"
-_VALUE_KINDS = ("whole", "fractional", "boolean", "other")
+# A value is of the first kind whose pattern it matches.
+_KINDS = {
+    "whole": r"^[+-]?\d++\z",
+    "fractional": rf"^{MANTISSA}(?:[eE][+-]?\d++)?\z",
+    "boolean": r"(?i)^(?:true|false)\z",
+    "other": "^",
+}
 
 
 def for_each_table(tables: Tables, report: Callable[[Table, DataFrame], DataFrame]) -> DataFrame:
@@ -41,8 +45,8 @@ def for_each_table(tables: Tables, report: Callable[[Table, DataFrame], DataFram
 def head_and_tail(rows: DataFrame, count: int = 5) -> DataFrame:
     """The first and last rows in the order of all columns, numbered on each ``side``."""
 
-    def side(name: str, direction: Callable[[Column], Column]) -> DataFrame:
-        picked = rows.orderBy(*(direction(column_named(c)) for c in rows.columns)).limit(count)
+    def side(name: str, direction: Callable[[str], Column]) -> DataFrame:
+        picked = rows.orderBy(*(direction(quoted(c)) for c in rows.columns)).limit(count)
         return (
             picked.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rows"))
             .select(F.posexplode("rows").alias("index", "row"))
@@ -56,17 +60,18 @@ def missing_counts(delivered: Tables) -> DataFrame:
     """Each column's ``row_count``, its null or blank values, and the rows that lack only it."""
 
     def report(_: Table, rows: DataFrame) -> DataFrame:
-        def figures(gap: Column) -> list[Column]:
-            return [
-                F.count("*").alias("row_count"),
-                F.count_if(gap).alias("missing"),
-                F.count_if(gap & (F.col("_gaps") == 1)).alias("only_gap_rows"),
-            ]
-
-        return summarize_columns(
-            trim_text(rows).withColumn("_gaps", null_count(rows.columns)),
-            {name: figures(column_named(name).isNull()) for name in rows.columns},
+        columns = {name: quoted(name) for name in rows.columns}
+        absent = {name: f"int({column} IS NULL)" for name, column in columns.items()}
+        blank = {name: f"int(NOT {has_text(columns[name])})" for name in text_columns(rows)}
+        gaps = rewrite_columns(rows, absent | blank).selectExpr(
+            "*", f"int({' + '.join(columns.values())} = 1) AS _is_only_gap"
         )
+        figures = """
+            count(*) AS row_count,
+            coalesce(sum({gap}), 0) AS missing,
+            coalesce(sum({gap} * _is_only_gap), 0) AS only_gap_rows
+        """
+        return summarize_columns(gaps, {c: figures.format(gap=gap) for c, gap in columns.items()})
 
     return for_each_table(delivered, report)
 
@@ -81,28 +86,19 @@ def columns_with_missing(delivered: Tables) -> DataFrame:
 def infer_column_types(delivered: Tables) -> DataFrame:
     """Each column's values by how they are spelled, and the narrowest type that takes them all."""
 
-    def kind_of(text: Column) -> Column:
-        return (
-            F.when(text.rlike(_WHOLE), 0)
-            .when(text.rlike(_FRACTIONAL), 1)
-            .when(text.rlike(_BOOLEAN), 2)
-            .when(text.isNotNull(), 3)
-        )
+    def kind_of(name: str) -> str:
+        text = f"string({quoted(name)})"
+        cases = (f"WHEN {text} RLIKE r'{form}' THEN {k}" for k, form in enumerate(_KINDS.values()))
+        return f"CASE {' '.join(cases)} END"
 
-    def figures(position: int, kind: Column) -> list[Column]:
-        return [
-            F.lit(position).alias("column_position"),
-            F.count(kind).alias("non_null_count"),
-            *(F.count_if(kind == k).alias(f"{name}_values") for k, name in enumerate(_VALUE_KINDS)),
-        ]
+    def figures(position: int, kind: str) -> str:
+        counts = (f"count_if({kind} = {k}) AS {name}_values" for k, name in enumerate(_KINDS))
+        return f"{position} AS column_position, count({kind}) AS non_null_count, {', '.join(counts)}"
 
     def report(_: Table, rows: DataFrame) -> DataFrame:
-        values = {name: column_named(name) for name in rows.columns}
-        kinds = trim_text(rows).withColumns(
-            {name: kind_of(value.cast("string")) for name, value in values.items()}
-        )
-        numbered = enumerate(values.items(), start=1)
-        return summarize_columns(kinds, {name: figures(at, kind) for at, (name, kind) in numbered})
+        kinds = rewrite_columns(trim_text(rows), {name: kind_of(name) for name in rows.columns})
+        numbered = enumerate(rows.columns, start=1)
+        return summarize_columns(kinds, {name: figures(at, quoted(name)) for at, name in numbered})
 
     present, whole = F.col("non_null_count"), F.col("whole_values")
     inferred = (
@@ -126,14 +122,12 @@ def describe_text(delivered: Tables) -> DataFrame:
     All columns share one shuffle, in which equal values have already been counted together.
     """
 
-    def text_columns(rows: DataFrame) -> list[str]:
-        return [name for name, data_type in rows.dtypes if data_type == "string"]
-
     def values(_: Table, rows: DataFrame) -> DataFrame:
-        fields = {name: [column_named(name).alias("value")] for name in text_columns(rows)}
-        return trim_text(rows).select(row_per_column(fields))
+        fields = {name: f"{quoted(name)} AS value" for name in text_columns(rows)}
+        return row_per_column(trim_text(rows), fields)
 
-    counts = for_each_table(delivered, values).dropna().groupBy(*COLUMN, "value").count()
+    present = for_each_table(delivered, values).where("value IS NOT NULL")
+    counts = present.groupBy(*COLUMN, "value").count()
     every_column = small_frame(
         counts.sparkSession,
         [(table.name, name) for table, rows in delivered.items() for name in text_columns(rows)],
@@ -155,25 +149,21 @@ def describe_numeric(measures: Tables) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of whole and decimal columns."""
 
     def values(_: Table, rows: DataFrame) -> DataFrame:
-        def fields(name: str, per_one: int) -> list[Column]:
-            units = (column_named(name) * per_one).cast("bigint")
-            return [F.lit(per_one).alias("per_one"), units.alias("units")]
-
-        places = {field.name: getattr(field.dataType, "scale", 0) for field in rows.schema}
-        return rows.select(row_per_column({c: fields(c, 10**n) for c, n in places.items()}))
+        per_one = {field.name: 10 ** getattr(field.dataType, "scale", 0) for field in rows.schema}
+        fields = {c: f"{n} AS per_one, bigint({quoted(c)} * {n}) AS units" for c, n in per_one.items()}
+        return row_per_column(rows, fields)
 
     def moments(_: Table, rows: DataFrame) -> DataFrame:
-        def figures(value: Column) -> list[Column]:
-            return [
-                F.count(value).alias("value_count"),
-                F.avg(value).alias("mean_value"),
-                F.stddev_samp(value).alias("std_value"),
-                F.min(value).alias("min_value"),
-                F.max(value).alias("max_value"),
-            ]
-
-        as_double = {name: column_named(name).cast("double") for name in rows.columns}
-        return summarize_columns(rows, {name: figures(value) for name, value in as_double.items()})
+        figures = """
+            count({value}) AS value_count,
+            avg({value}) AS mean_value,
+            stddev_samp({value}) AS std_value,
+            min({value}) AS min_value,
+            max({value}) AS max_value
+        """
+        return summarize_columns(
+            rows, {name: figures.format(value=f"double({quoted(name)})") for name in rows.columns}
+        )
 
     quartiles = exact_quartiles(for_each_table(measures, values), [*COLUMN, "per_one"], "units")
     described = for_each_table(measures, moments).join(quartiles, COLUMN, "left")
@@ -209,22 +199,22 @@ def profile_tables(delivered: Tables) -> DataFrame:
 def estimate_distinct_values(delivered: Tables) -> DataFrame:
     """Each column's exact number of values and a HyperLogLog estimate of the distinct ones."""
 
-    def report(_: Table, rows: DataFrame) -> DataFrame:
-        def partial(value: Column) -> Column:
-            sketch = F.hll_sketch_agg(value, HLL_REGISTER_BITS)
-            return F.struct(F.count(value).alias("values"), sketch.alias("sketch"))
+    def partial(value: str) -> Column:
+        sketch = f"hll_sketch_agg({value}, {HLL_REGISTER_BITS})"
+        return F.expr(f"struct(count({value}) AS present, {sketch} AS sketch) AS {value}")
 
-        def merged(part: Column) -> list[Column]:
-            return [
-                F.coalesce(F.sum(part["values"]), F.lit(0)).alias("value_count"),
-                F.hll_sketch_estimate(F.hll_union_agg(part["sketch"])).alias("distinct_estimate"),
-            ]
+    def merged(part: str) -> str:
+        return f"""
+            coalesce(sum({part}.present), 0) AS value_count,
+            hll_sketch_estimate(hll_union_agg({part}.sketch)) AS distinct_estimate
+        """
 
+    def report(_: Table, rows: DataFrame) -> DataFrame:
         parts = (
             trim_text(rows)
             .groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("_group"))
-            .agg(*(partial(column_named(name)).alias(name) for name in rows.columns))
+            .agg(*(partial(quoted(name)) for name in rows.columns))
         )
-        return summarize_columns(parts, {name: merged(column_named(name)) for name in rows.columns})
+        return summarize_columns(parts, {name: merged(quoted(name)) for name in rows.columns})
 
     return for_each_table(delivered, report)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymetrics.functions.dates import mixed_day_first, strict_day_first
-from staymetrics.functions.text import names_where
-from staymetrics.operators.cleaning import any_null, column_named, fill_defaults, trim_text
+from staymetrics.functions.conversion import mixed_day_first, strict_day_first
+from staymetrics.functions.text import has_text, names_where, quoted
+from staymetrics.operators.cleaning import any_null, fill_defaults, rewrite_columns, trim_text
 from staymetrics.operators.frames import row_per_column, small_frame, stack, summarize_columns
 from staymetrics.operators.parallel import side_by_side
 from staymetrics.quality.profiling import COLUMN, Tables, for_each_table, most_frequent
@@ -15,21 +15,21 @@ from staymetrics.schemas import ORIGIN_APARTMENTS, Table
 from staymetrics.sources.csv import read_csv, write_csv
 
 
-def parse_date(text: Column, table: Table) -> Column:
-    """An exported date. The listings' export has one format; the others mix several."""
+def parse_date(text: str, table: Table) -> str:
+    """SQL for an exported date. The listings' export has one format; the others mix several."""
     return strict_day_first(text) if table is ORIGIN_APARTMENTS else mixed_day_first(text)
 
 
 def repair(delivered: DataFrame, table: Table) -> DataFrame:
     """Every row trimmed, with defaults filled and dates as ``yyyy-MM-dd`` text or null."""
     dates = [name for name in table.columns_of("date") if name in delivered.columns]
-    year_first = {name: parse_date(F.col(name), table).cast("string") for name in dates}
-    return fill_defaults(trim_text(delivered), table).withColumns(year_first)
+    year_first = {name: f"string({parse_date(name, table)})" for name in dates}
+    return rewrite_columns(fill_defaults(trim_text(delivered), table), year_first)
 
 
 def rows_with_any_null(rows: DataFrame) -> DataFrame:
     """The rows that lack a value, with the names of those columns in ``null_columns``."""
-    gaps = names_where({name: column_named(name).isNull() for name in rows.columns})
+    gaps = F.expr(names_where({name: f"{quoted(name)} IS NULL" for name in rows.columns}))
     return rows.where(any_null(rows.columns)).withColumn("null_columns", gaps)
 
 
@@ -39,9 +39,9 @@ def unparsed_date_counts(delivered: Tables) -> DataFrame:
     text, parsed, count = F.col("text"), F.col("is_parsed"), F.col("count")
 
     def judged(table: Table, rows: DataFrame) -> DataFrame:
-        fields = {name: [F.col(name).alias("text")] for name in table.columns_of("date")}
-        values = trim_text(rows).select(row_per_column(fields))
-        return values.withColumn("is_parsed", parse_date(text, table).isNotNull())
+        fields = {name: f"{name} AS text" for name in table.columns_of("date")}
+        values = row_per_column(trim_text(rows), fields)
+        return values.selectExpr("*", f"{parse_date('text', table)} IS NOT NULL AS is_parsed")
 
     def values_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, count)), F.lit(0))
@@ -88,8 +88,8 @@ def repair_and_export(spark: SparkSession, delivered: Tables, folder: str) -> Da
 
     def report(table: Table, rows: DataFrame) -> DataFrame:
         repaired = [*table.defaults, *table.columns_of("date")]
-        gaps = {name: [F.count_if(F.isnull(name)).alias("missing_before")] for name in repaired}
-        before = summarize_columns(trim_text(rows), gaps)
+        gaps = {name: f"count_if(NOT {has_text(name)}) AS missing_before" for name in repaired}
+        before = summarize_columns(rows, gaps)
         after = summarize_columns(
             exported[f"{table.name}_cleaned"], {name: _exported_figures(name) for name in repaired}
         )
@@ -106,11 +106,11 @@ def repair_and_export(spark: SparkSession, delivered: Tables, folder: str) -> Da
     )
 
 
-def _exported_figures(name: str) -> list[Column]:
-    return [
-        F.count("*").alias("row_count"),
-        F.count_if(F.isnull(name)).alias("missing_after"),
-        F.count_distinct(name).alias("distinct_values"),
-        F.min(name).alias("min_value"),
-        F.max(name).alias("max_value"),
-    ]
+def _exported_figures(name: str) -> str:
+    return f"""
+        count(*) AS row_count,
+        count(*) - count({name}) AS missing_after,
+        count(DISTINCT {name}) AS distinct_values,
+        min({name}) AS min_value,
+        max({name}) AS max_value
+    """

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staymetrics.functions.bookings import booking_week, is_confirmed, money_total
 from staymetrics.functions.conversion import convert
 from staymetrics.functions.text import names_where
-from staymetrics.operators.cleaning import any_null, apply_types, curate, is_incomplete, trim_text
+from staymetrics.operators.cleaning import apply_types, curate, is_incomplete, trim_text
 from staymetrics.operators.frames import row_per_column, stack
 from staymetrics.operators.parallel import side_by_side
 from staymetrics.operators.skew import spread_join
@@ -22,17 +22,28 @@ from staymetrics.sources.warehouse import Warehouse
 VALIDATED = "validated"
 QUARANTINE = "quarantine"
 
+# What is wrong with a booking, by the name of the rule. A rule that lacks a value does not fire.
+BOOKING_RULES = {
+    "missing_value": " OR ".join(f"{name} IS NULL" for name in BOOKINGS.columns),
+    "failed_conversion": " OR ".join(
+        f"({name} IS NOT NULL AND typed.{name} IS NULL)" for name in BOOKINGS.converted_columns
+    ),
+    "no_nights": "typed.checkout_date <= typed.checkin_date",
+    "booked_after_checkin": "typed.booking_date > typed.checkin_date",
+    "price_not_positive": "typed.total_price <= 0",
+    "unknown_listing": "is_unknown",
+}
+
 
 def cast_failure_report(delivered: Tables) -> DataFrame:
     """Every text that conversion to its declared type would turn into null, with its frequency."""
 
     def failures(table: Table, rows: DataFrame) -> DataFrame:
-        def failed_text(name: str) -> Column:
-            failed = convert(F.col(name), table.columns[name]).isNull()
-            return F.when(failed, F.col(name)).alias("failed_text")
-
-        fields = {name: [failed_text(name)] for name in table.converted_columns}
-        return trim_text(rows).select(row_per_column(fields)).dropna()
+        fields = {
+            name: f"if({convert(name, table.columns[name])} IS NULL, {name}, NULL) AS failed_text"
+            for name in table.converted_columns
+        }
+        return row_per_column(trim_text(rows), fields).where("failed_text IS NOT NULL")
 
     by_text = for_each_table(delivered, failures).groupBy(*COLUMN, "failed_text")
     return by_text.agg(F.count("*").alias("occurrences"))
@@ -42,11 +53,11 @@ def repeated_key_report(delivered: Tables) -> DataFrame:
     """Keys with several rows, and the columns in which those rows disagree."""
 
     def report(table: Table, rows: DataFrame) -> DataFrame:
-        def differs(name: str) -> Column:
-            partly_null = F.count(name).between(1, F.count("*") - 1)
-            return partly_null | (F.min(name) != F.max(name))
-
-        others = [name for name in rows.columns if name != table.key]
+        differs = {
+            name: f"count({name}) BETWEEN 1 AND count(*) - 1 OR min({name}) != max({name})"
+            for name in table.columns
+            if name != table.key
+        }
         return (
             trim_text(rows.where(F.col(table.key).isNotNull()))
             .groupBy(*rows.columns)
@@ -55,7 +66,7 @@ def repeated_key_report(delivered: Tables) -> DataFrame:
             .agg(
                 F.sum("count").alias("row_count"),
                 F.count("*").alias("distinct_rows"),
-                names_where({name: differs(name) for name in others}).alias("differing_columns"),
+                F.expr(names_where(differs)).alias("differing_columns"),
             )
             .where(F.col("row_count") > 1)
         )
@@ -76,21 +87,10 @@ def check_bookings(bookings: DataFrame, apartments: DataFrame) -> DataFrame:
         .withColumn("is_unknown", F.lit(True))
     )
     converted = BOOKINGS.converted_columns
-    values = F.struct(*(convert(F.col(c), BOOKINGS.columns[c]).alias(c) for c in converted))
-    typed = F.col("typed")
-    failures = (F.col(name).isNotNull() & typed[name].isNull() for name in converted)
-    rules = {
-        "missing_value": any_null(BOOKINGS.columns),
-        "failed_conversion": F.greatest(*failures),
-        "no_nights": typed["checkout_date"] <= typed["checkin_date"],
-        "booked_after_checkin": typed["booking_date"] > typed["checkin_date"],
-        "price_not_positive": typed["total_price"] <= 0,
-        "unknown_listing": F.col("is_unknown"),
-    }
-    return (
-        spread_join(trim_text(bookings).withColumn("typed", values), unknown, "apartment_id", "left")
-        .select(*bookings.columns, "typed", names_where(rules).alias("reasons"))
-    )
+    values = ", ".join(f"{convert(name, BOOKINGS.columns[name])} AS {name}" for name in converted)
+    typed = trim_text(bookings).selectExpr("*", f"struct({values}) AS typed")
+    checked = spread_join(typed, unknown, "apartment_id", "left")
+    return checked.selectExpr(*BOOKINGS.columns, "typed", f"{names_where(BOOKING_RULES)} AS reasons")
 
 
 def validate_bookings(bookings: DataFrame, apartments: DataFrame, warehouse: Warehouse) -> None:

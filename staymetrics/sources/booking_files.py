@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymetrics.functions.text import trimmed
-from staymetrics.operators.cleaning import to_raw
+from staymetrics.functions.text import has_text
+from staymetrics.operators.cleaning import rewrite_columns, to_raw
 from staymetrics.operators.skew import spread_join
 from staymetrics.schemas import BOOKINGS
 
@@ -22,6 +22,7 @@ KNOWN_FIELDS = (*BOOKINGS.columns, "guest_note")
 _FIELD = r'(?:"(?:[^"\\]++|\\.)*+"|[^",]*+)'
 _WELL_FORMED = rf"(?s)^{_FIELD}(?:,{_FIELD})*+\z"
 _NEXT_FIELD = rf"(?s)({_FIELD}),"
+_QUOTING = r'(?s)\\(.)|"'
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -38,13 +39,13 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 def typed_bookings(split: DataFrame) -> DataFrame:
     """The well-formed lines as typed bookings. A field that the header lacks is null."""
-    fields = split.where(F.col("problem").isNull()).select(
-        "file_id",
-        "line_no",
-        *(F.get("fields", _position_of(name)).alias(name) for name in KNOWN_FIELDS),
-    )
-    values = fields.withColumns({name: _unquoted(F.col(name)) for name in KNOWN_FIELDS})
-    return to_raw(values, BOOKINGS)
+    picked = (f"get(fields, int(array_position(names, '{n}')) - 1) AS {n}" for n in KNOWN_FIELDS)
+    fields = split.where("problem IS NULL").selectExpr("file_id", "line_no", *picked)
+    unquoted = {
+        name: f"""if({name} LIKE '"%', regexp_replace({name}, r'{_QUOTING}', '$1'), {name})"""
+        for name in KNOWN_FIELDS
+    }
+    return to_raw(rewrite_columns(fields, unquoted), BOOKINGS)
 
 
 def malformed_lines(split: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def _is_header() -> Column:
 
 
 def _is_blank() -> Column:
-    return trimmed(F.col("line_text")).isNull()
+    return ~F.expr(has_text("line_text"))
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -113,12 +114,3 @@ def _fields() -> Column:
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
     plain = F.when(~line.contains('"'), F.split(line, ","))
     return plain.when(line.rlike(_WELL_FORMED), quoted_fields)
-
-
-def _position_of(name: str) -> Column:
-    return (F.array_position("names", name) - 1).cast("int")
-
-
-def _unquoted(field: Column) -> Column:
-    unescaped = F.regexp_replace(field, r'(?s)\\(.)|"', "$1")
-    return F.when(field.startswith('"'), unescaped).otherwise(field)

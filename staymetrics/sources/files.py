@@ -29,6 +29,10 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, folder: str) -> int:
+        """The bytes in all files under a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def read_text(self, path: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._path(path))

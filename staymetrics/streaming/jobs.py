@@ -20,13 +20,18 @@ from staymetrics.operators.frames import greatest_per_key
 from staymetrics.schemas import BOOKING_UPDATES, BOOKINGS, PRICE, USER_VIEWING
 from staymetrics.sources.scratch import materialize
 from staymetrics.sources.versioned import VersionedTable
-from staymetrics.streaming.runtime import StreamJob, first_arrivals, running_groups, store_batch
+from staymetrics.streaming.runtime import (
+    StreamJob,
+    appended_once,
+    first_arrivals,
+    running_groups,
+    store_batch,
+)
 
 # A keyed table is compacted when readers would have to fold more batches than this.
 MAX_PARTS = 32
 
 VIEWED_WITHIN_DAYS = 7
-COPY_LANES = 64
 
 
 def curated_bookings(bookings: DataFrame, folder: str) -> StreamJob:
@@ -181,8 +186,9 @@ def viewed_bookings(bookings: DataFrame, views: DataFrame, folder: str) -> Strea
     def span_of(day: str, days_later: int = 0) -> Column:
         return F.floor((F.unix_date(day) + days_later) / span)
 
-    booked = _distinct_rows(apply_types(complete_rows(bookings, BOOKINGS), BOOKINGS)[booking])
-    viewed = _distinct_rows(to_raw(views, USER_VIEWING))
+    typed = apply_types(complete_rows(bookings, BOOKINGS), BOOKINGS)
+    booked = appended_once(dated(typed).select(*booking))
+    viewed = appended_once(to_raw(views, USER_VIEWING).dropna())
     reached = F.sequence(span_of("viewed_at"), span_of("viewed_at", VIEWED_WITHIN_DAYS))
     matches = (
         booked.withColumn("span", span_of("booking_date"))
@@ -191,15 +197,8 @@ def viewed_bookings(bookings: DataFrame, views: DataFrame, folder: str) -> Strea
         .where(F.col("days_before").between(0, VIEWED_WITHIN_DAYS))
     )
     spark, table = bookings.sparkSession, f"{folder}/table"
-    writer = matches.writeStream.format("parquet")
-    writer = writer.options(path=table, checkpointLocation=f"{folder}/checkpoint")
-    return StreamJob(spark, writer, lambda: spark.read.schema(matches.schema).parquet(table))
-
-
-def _distinct_rows(rows: DataFrame) -> DataFrame:
-    """Rows without nulls, once each, in append mode. Copies are first thinned out in lanes."""
-    in_lanes = rows.dropna().withColumn("lane", F.spark_partition_id() % COPY_LANES)
-    return in_lanes.dropDuplicates().drop("lane").dropDuplicates()
+    writer = matches.writeStream.format("parquet").option("path", table)
+    return StreamJob(spark, folder, writer, lambda: spark.read.schema(matches.schema).parquet(table))
 
 
 def _new_bookings(bookings: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from staymetrics.schemas import Table
 from staymetrics.sources.files import Files
 from staymetrics.streaming.runtime import StreamJob, read_arrivals
 
+HISTORY_BYTES_PER_PARTITION = 512 * 2**20
+
 
 def replay(
     spark: SparkSession,
@@ -35,10 +37,18 @@ def replay(
     side_by_side(spark, divide, history)
     streams = [read_arrivals(spark, f"{folder}/inbox/{table.name}", table) for table in history]
     job = build_job(*streams, folder)
+    partitions = _state_partitions(spark, files.size(f"{folder}/pending"))
     for delivery in range(deliveries):
         for table in history:
             portion = f"{folder}/pending/{table.name}/delivery={delivery}"
             if files.exists(portion):
                 files.publish(portion, f"{folder}/inbox/{table.name}/history-{delivery}")
-        job.catch_up()
+        job.catch_up(partitions)
     return job
+
+
+def _state_partitions(spark: SparkSession, history_bytes: int) -> int:
+    """Every partition costs a commit per batch, so a small history gets no more than the cores."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    busy = min(configured, spark.sparkContext.defaultParallelism)
+    return max(busy, history_bytes // HISTORY_BYTES_PER_PARTITION)

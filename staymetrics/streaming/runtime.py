@@ -6,23 +6,36 @@ and lives in RocksDB, where it is not limited by executor memory.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from staymetrics.schemas import Table
+from staymetrics.sources.files import Files
 from staymetrics.sources.versioned import Commit, VersionedTable
 
-# Used where the session has made no choice of its own.
+_STREAMING = "spark.sql.streaming"
+_CLASSES = "org.apache.spark.sql.execution.streaming"
+_STATE_PROVIDER = f"{_STREAMING}.stateStore.providerClass"
+
+# Used unless the session has chosen a state store of its own.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    _STATE_PROVIDER: f"{_CLASSES}.state.RocksDBStateStoreProvider",
+    f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    f"{_STREAMING}.join.stateFormatVersion": "3",
+}
+
+# On a mounted file system the default manager starts shell processes for every file it renames.
+MOUNTED_FOLDER_SETTINGS = {
+    f"{_STREAMING}.checkpointFileManagerClass": (
+        f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 BYTES_PER_BATCH = 64 * 2**30
@@ -59,6 +72,20 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     return running_groups(rows, rows.columns).where("is_new").drop("is_new")
 
 
+def appended_once(rows: DataFrame) -> DataFrame:
+    """Like :func:`first_arrivals`, for the append output mode that a join of two streams needs.
+
+    No aggregation may precede such a join, so copies are merged within each Arrow batch instead.
+    """
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(merge_copies, rows.schema).dropDuplicates()
+
+
 def store_batch(table: VersionedTable, rows: DataFrame, batch_id: int) -> Commit:
     """Add a batch's rows to the table, unless an interrupted run has already done so."""
     label = f"batch_{batch_id}"
@@ -72,9 +99,10 @@ def store_batch(table: VersionedTable, rows: DataFrame, batch_id: int) -> Commit
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that keeps a stored table current and resumes from its checkpoint."""
+    """A stream that keeps a table in ``folder`` current and resumes from its checkpoint there."""
 
     spark: SparkSession
+    folder: str
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
@@ -83,32 +111,44 @@ class StreamJob:
         cls,
         updates: DataFrame,
         folder: str,
-        store: Callable[[DataFrame, int], object],
+        store: Callable[[DataFrame, int], None],
         read: Callable[[], DataFrame],
     ) -> StreamJob:
         """A job that hands the updated rows of each batch, and its number, to ``store``."""
         writer = updates.writeStream.outputMode("update").foreachBatch(store)
-        writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
-        return cls(updates.sparkSession, writer, read)
-
-    def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start the stream with a trigger, such as ``processingTime="1 minute"``."""
-        with _state_settings(self.spark):
-            return self.writer.trigger(**trigger).start()
-
-    def catch_up(self) -> None:
+        return cls(updates.sparkSession, folder, writer, read)
+
+    def start(self, state_partitions: int | None = None, **trigger: str | bool) -> StreamingQuery:
+        """Start the stream with a trigger, such as ``processingTime="1 minute"``.
+
+        The first start fixes the number of state partitions, by default the session's number of
+        shuffle partitions.
+        """
+        settings = {} if self.spark.conf.get(_STATE_PROVIDER, None) else dict(STATE_SETTINGS)
+        if Files(self.spark, self.folder).qualified(self.folder).startswith("file:"):
+            settings |= MOUNTED_FOLDER_SETTINGS
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        with _while_starting(self.spark, settings):
+            return writer.trigger(**trigger).start()
+
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Process everything that has arrived, then stop."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(state_partitions, availableNow=True).awaitTermination()
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need to hold only that long."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
