@@ -1,7 +1,7 @@
 """SQL that converts trimmed text to numbers and dates. A bad value gives null, never an error.
 
 Spark's casts accept more than the layers should (other scripts' digits, signed and six-digit
-years), and its format patterns raise on some near misses. A pattern therefore decides what is
+years), and its format patterns raise on some near misses. A guard therefore decides what is
 readable and ``try_cast`` only does the arithmetic, so the result is the same in every session.
 """
 
@@ -16,7 +16,6 @@ _WITH_WHOLE_PART = r"^[+-]?\d++(?:\.\d*+)?\z"
 _FRACTION_ONLY = r"^[+-]?\.\d++\z"
 
 _YEAR = r"(?!0000)\d{4}"
-_YEAR_FIRST = rf"^{_YEAR}(?:\z|-\d\d?(?:\z|-\d\d?(?:\z|[ T])))"
 _ISO_DATE = rf"^{_YEAR}-\d\d-\d\d\z"
 _DAY_FIRST = rf"^(\d\d?)/(\d\d?)/({_YEAR})"
 _TIME_OF_DAY = r" (?:[01]?\d|2[0-3]):[0-5]?\d(?::[0-5]?\d)?"
@@ -47,8 +46,13 @@ def to_whole_number(text: str, data_type: str) -> str:
 
 
 def year_first_date(text: str) -> str:
-    """``yyyy``, ``yyyy-M`` or ``yyyy-M-d``. A time after a full date is ignored."""
-    return _cast_matching(text, _YEAR_FIRST, "date")
+    """``yyyy``, ``yyyy-M`` or ``yyyy-M-d``. A time after a full date is ignored.
+
+    This runs on every row of the largest tables, so it does without a pattern. Beyond these forms
+    the cast takes only signed, longer and zero years, and a DEL character at either end.
+    """
+    has_plain_year = f"substring({text}, 5, 1) IN ('-', '') AND {text} >= '0001'"
+    return f"if({has_plain_year}, try_cast(replace({text}, chr(127), '?') AS date), NULL)"
 
 
 def strict_day_first(text: str) -> str:

@@ -28,19 +28,22 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def stripped(text: str) -> str:
-    """SQL for the text without surrounding blanks."""
-    return f"trim(BOTH '{BLANKS}' FROM {text})"
-
-
 def trimmed(text: str) -> str:
-    """SQL for the text without surrounding blanks, or null if nothing is left."""
-    return f"nullif({stripped(text)}, '')"
+    """SQL for the text without surrounding blanks, or null if nothing is left.
+
+    Trimming a set of characters is slow, and the two outer bytes nearly always show it needless.
+    """
+    is_bare = f"{text} >= '!' AND substring(binary({text}), -1) > X'20'"
+    return f"if({is_bare}, {text}, nullif({_stripped(text)}, ''))"
 
 
 def has_text(text: str) -> str:
     """SQL for whether anything is left after trimming. The first byte nearly always settles it."""
-    return f"({text} IS NOT NULL AND ({text} >= '!' OR {stripped(text)} != ''))"
+    return f"({text} IS NOT NULL AND ({text} >= '!' OR {_stripped(text)} != ''))"
+
+
+def _stripped(text: str) -> str:
+    return f"trim(BOTH '{BLANKS}' FROM {text})"
 
 
 def names_where(conditions: Mapping[str, str]) -> str:

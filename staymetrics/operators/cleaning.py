@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from staymetrics.functions.conversion import convert
-from staymetrics.functions.text import has_text, quoted, stripped, trimmed
+from staymetrics.functions.text import has_text, quoted, trimmed
 from staymetrics.schemas import Table
 
 CURATION_COUNTS = ("rows_read", "repeats_dropped", "values_filled", "incomplete_dropped")
@@ -79,8 +79,7 @@ def complete_rows(delivered: DataFrame, table: Table) -> DataFrame:
         for name in delivered.columns
         if name not in table.defaults
     )
-    trim = {name: (trimmed if name in table.defaults else stripped)(quoted(name)) for name in texts}
-    return rewrite_columns(delivered.where(" AND ".join(present) or "true"), trim)
+    return trim_text(delivered.where(" AND ".join(present) or "true"))
 
 
 def curate(delivered: DataFrame, table: Table) -> DataFrame:

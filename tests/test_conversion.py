@@ -1,7 +1,9 @@
 """Trimming and conversion of single values. The corrupt texts are made up for the tests."""
 
+import re
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -71,6 +73,24 @@ def test_conversion_is_the_same_in_and_out_of_ansi_mode(spark, settings, data_ty
     assert evaluate(spark, convert("text", data_type), expected) == expected
 
 
+def test_every_near_miss_of_a_date_is_judged_by_the_plain_rule(spark):
+    def plainly(text):
+        parts = re.fullmatch(r"(\d{4})(?:-(\d\d?)(?:-(\d\d?)(?:[ T].*)?)?)?", text, re.A | re.S)
+        try:
+            return parts and date(*(int(part or 1) for part in parts.groups()))
+        except ValueError:
+            return None
+
+    def slips(text):
+        edits = product(range(len(text) + 1), (0, 1), ["", *"09-+ T\t\x7f\x85\xa0٢"])
+        return {text[:at] + typed + text[at + lost :] for at, lost, typed in edits}
+
+    once = set().union(*map(slips, ["2021-03-14", "0001-1-1 x", "2021-3", "2021"]))
+    texts = {twice.strip(" \t") for text in once for twice in slips(text)}
+    expected = {text: plainly(text) for text in texts}
+    assert evaluate(spark, convert("text", "date"), expected) == expected
+
+
 def test_strict_day_first_takes_one_format(spark):
     expected = DAY_FIRST | unreadable(*ONLY_MIXED)
     assert evaluate(spark, strict_day_first("text"), expected) == expected
@@ -83,7 +103,7 @@ def test_mixed_day_first_also_takes_times_and_iso_dates(spark):
 
 def test_trimming_removes_only_spaces_and_control_characters(spark):
     expected = {"\x00\t a  b\r\n\x1f": "a  b", "\xa0a\x7f": "\xa0a\x7f", "NULL": "NULL", "!": "!"}
-    expected |= unreadable("", " \n", None)
+    expected |= {"é🏠": "é🏠", "é ": "é", "\x01é": "é"} | unreadable("", " \n", None)
     assert evaluate(spark, trimmed("text"), expected) == expected
     present = {text: value is not None for text, value in expected.items()}
     assert evaluate(spark, has_text("text"), expected) == present
