@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staymetrics.functions.bookings import is_canceled, is_confirmed, lead_days, money_total
 from staymetrics.functions.dates import month_number, month_start, week_start
 from staymetrics.operators.frames import row_per_column
-from staymetrics.operators.quantiles import order_statistics
+from staymetrics.operators.quantiles import order_statistics, tally
 from staymetrics.sources.scratch import materialize
 
 REPEAT_WITHIN_DAYS = 30
@@ -98,7 +98,9 @@ def user_value_scores(bookings: DataFrame) -> DataFrame:
         return {f"band_{band}": F.ceil(size * band / SCORE_BANDS) - 1 for band in bands}
 
     values = row_per_column(users, {name: f"{sql} AS value" for name, sql in measures.items()})
-    limits = order_statistics(values, ["column_name"], "value", last_of_each_band)
+    limits = order_statistics(
+        tally(values), ["column_name"], "value", last_of_each_band, fixed_groups=True
+    )
     limits_of = {name: closing for name, *closing in limits.collect()}
 
     def score(name: str) -> Column:

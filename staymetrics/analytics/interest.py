@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ MAX_LISTINGS_OF_A_PERSON = 200
 MIN_SHARED_VIEWERS = 2
 
 DAMPING = 0.85
-ITERATIONS_PER_SAVE = 5
+ITERATIONS_PER_SAVE = 2
 
 
 def also_viewed_listings(views: DataFrame, places: int = 5) -> DataFrame:
@@ -57,37 +60,47 @@ def listing_interest_rank(views: DataFrame, iterations: int = 10) -> DataFrame:
     other. Scores are kept at a mean of 1 and divided by the number of listings at the end.
     """
     pairs = materialize(_viewed(views))
-    to_users = _Hop(pairs, "apartment_id", "user_id")
-    to_listings = _Hop(pairs, "user_id", "apartment_id")
     scores = pairs.groupBy("apartment_id").agg(
         F.count("*").alias("links"), F.lit(1.0).alias("score")
     )
-    for done in range(1, iterations + 1):
-        received = to_listings(to_users(scores))
-        scores = received.withColumn("score", 1 - DAMPING + DAMPING * F.col("score"))
-        if done % ITERATIONS_PER_SAVE == 0 or done == iterations:
-            scores = materialize(scores)
+    with (
+        _hop(pairs, "apartment_id", "user_id") as to_users,
+        _hop(pairs, "user_id", "apartment_id") as to_listings,
+    ):
+        for done in range(1, iterations + 1):
+            received = to_listings(to_users(scores))
+            scores = received.withColumn("score", 1 - DAMPING + DAMPING * F.col("score"))
+            if done % ITERATIONS_PER_SAVE == 0 or done == iterations:
+                scores = materialize(scores)
     share = F.col("score") / max(scores.count(), 1)
     return scores.select("apartment_id", F.col("links").alias("viewers"), share.alias("score"))
 
 
-class _Hop:
-    """Divides the score of each node at one end of the pairs equally among its links."""
+@contextmanager
+def _hop(
+    pairs: DataFrame, sender: str, receiver: str
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A step that divides the score of each node at one end of the pairs among its links.
 
-    def __init__(self, pairs: DataFrame, sender: str, receiver: str) -> None:
-        self._lanes = Lanes.of(pairs, sender).fixed()
-        self._pairs = self._lanes.deal(pairs)
-        self._sender = sender
-        self._receiver = receiver
+    The pairs are partitioned once and kept, so each iteration shuffles only scores.
+    """
+    lanes = Lanes.of(pairs, sender).fixed()
+    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = lanes.deal(pairs).repartition(partitions, sender, LANE).persist()
 
-    def __call__(self, scores: DataFrame) -> DataFrame:
-        shares = scores.select(self._sender, (F.col("score") / F.col("links")).alias("share"))
+    def step(scores: DataFrame) -> DataFrame:
+        shares = lanes.copy(scores.selectExpr(sender, "score / links AS share"))
         return (
-            self._pairs.join(self._lanes.copy(shares).hint("shuffle_hash"), [self._sender, LANE])
-            .groupBy(self._receiver)
+            placed.join(shares.hint("shuffle_hash"), [sender, LANE])
+            .groupBy(receiver)
             .agg(F.count("*").alias("links"), F.sum("share").alias("score"))
         )
 
+    try:
+        yield step
+    finally:
+        placed.unpersist()
+
 
 def _viewed(views: DataFrame) -> DataFrame:
     return views.select("user_id", "apartment_id").distinct()

@@ -33,9 +33,9 @@ def average_listing_price(apartments: DataFrame) -> DataFrame:
 
 def occupancy_rate(bookings: DataFrame) -> DataFrame:
     """Check-ins per month as a percentage of 30 days. It ignores nights and can exceed 100."""
-    check_ins = bookings.groupBy(F.month("checkin_date").alias("month")).count()
-    rate = F.col("count") / DAYS_PER_MONTH * 100
-    return check_ins.select("month", rate.alias("occupancy_rate"))
+    rate = F.count("booking_id") / DAYS_PER_MONTH * 100
+    months = bookings.groupBy(F.month("checkin_date").alias("month"))
+    return months.agg(rate.alias("occupancy_rate"))
 
 
 def popular_cities(bookings: DataFrame, attributes: DataFrame) -> DataFrame:
@@ -43,9 +43,10 @@ def popular_cities(bookings: DataFrame, attributes: DataFrame) -> DataFrame:
 
     Both sides are counted before the join and the counts multiplied, so no pair is ever formed.
     """
-    booked = bookings.groupBy(F.col("apartment_id").alias("id"), booking_week()).count()
+    listing_weeks = bookings.groupBy(F.col("apartment_id").alias("id"), booking_week())
+    booked = listing_weeks.agg(F.count("booking_id").alias("bookings"))
     listed = attributes.groupBy("id", "cityname").agg(F.count("*").alias("attribute_rows"))
-    pairs = F.sum(F.col("count") * F.col("attribute_rows"))
+    pairs = F.sum(F.col("bookings") * F.col("attribute_rows"))
     return (
         booked.join(listed, "id")
         .groupBy("cityname", "week")
@@ -64,7 +65,7 @@ def top_listings(bookings: DataFrame) -> DataFrame:
 
 def bookings_per_user(bookings: DataFrame) -> DataFrame:
     """Bookings of any status per user and week."""
-    total = F.count("*").try_cast("int")
+    total = F.count("booking_id").try_cast("int")
     return bookings.groupBy("user_id", booking_week()).agg(total.alias("total_bookings"))
 
 

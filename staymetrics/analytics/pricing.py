@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staymetrics.analytics.listings import listing_cities, listing_prices
 from staymetrics.functions.bookings import nights
-from staymetrics.operators.quantiles import exact_quartiles
+from staymetrics.operators.quantiles import exact_quartiles, tally
 from staymetrics.operators.skew import Lanes, along_timeline, spread_join
 from staymetrics.schemas import TOTAL
 from staymetrics.sources.scratch import materialize
@@ -77,7 +77,8 @@ def listing_price_outliers(apartments: DataFrame, attributes: DataFrame) -> Data
     cities = listing_cities(attributes).withColumnRenamed("apartment_id", "id")
     listings = materialize(listing_prices(apartments).dropna().join(cities, "id"))
     in_cents = listings.withColumn("cents", (F.col("price") * 100).cast("bigint"))
-    quartiles = exact_quartiles(in_cents, ["cityname"], "cents", CENT_BITS)
+    city_prices = tally(in_cents.select("cityname", "cents"))
+    quartiles = exact_quartiles(city_prices, ["cityname"], "cents", CENT_BITS)
     cents, lower, upper = F.col("cents"), F.col("p25"), F.col("p75")
     margin = (upper - lower) * FENCE
     side = F.when(cents < lower - margin, "low").when(cents > upper + margin, "high")

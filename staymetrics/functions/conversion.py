@@ -7,6 +7,8 @@ readable and ``try_cast`` only does the arithmetic, so the result is the same in
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 
 # Longer exponents never reach the cast, which would expand them digit by digit.
@@ -19,6 +21,8 @@ _YEAR = r"(?!0000)\d{4}"
 _ISO_DATE = rf"^{_YEAR}-\d\d-\d\d\z"
 _DAY_FIRST = rf"^(\d\d?)/(\d\d?)/({_YEAR})"
 _TIME_OF_DAY = r" (?:[01]?\d|2[0-3]):[0-5]?\d(?::[0-5]?\d)?"
+_STRICT_DAY_FIRST = rf"{_DAY_FIRST}\z"
+_MIXED_DAY_FIRST = rf"{_DAY_FIRST}(?:{_TIME_OF_DAY})?\z"
 
 
 def convert(text: str, data_type: str) -> str:
@@ -34,15 +38,14 @@ def convert(text: str, data_type: str) -> str:
 
 def to_decimal(text: str, data_type: str) -> str:
     """A number with optional sign, point and exponent, rounded half away from zero."""
-    zero = _if_matching(text, _VANISHING, f"CAST(0 AS {data_type})")
-    return f"coalesce({_cast_matching(text, _DECIMAL, data_type)}, {zero})"
+    number, zero = f"try_cast({text} AS {data_type})", f"CAST(0 AS {data_type})"
+    return _by_pattern(text, {_DECIMAL: number, _VANISHING: zero})
 
 
 def to_whole_number(text: str, data_type: str) -> str:
     """A number without exponent, its fraction cut off: ``1.5`` is 1 and ``1e3`` is null."""
     whole_part = f"try_cast(substring_index({text}, '.', 1) AS {data_type})"
-    zero = _if_matching(text, _FRACTION_ONLY, "0")
-    return f"coalesce({_if_matching(text, _WITH_WHOLE_PART, whole_part)}, {zero})"
+    return _by_pattern(text, {_WITH_WHOLE_PART: whole_part, _FRACTION_ONLY: "0"})
 
 
 def year_first_date(text: str) -> str:
@@ -57,23 +60,20 @@ def year_first_date(text: str) -> str:
 
 def strict_day_first(text: str) -> str:
     """``d/M/yyyy`` and nothing else."""
-    return _day_first(text, rf"{_DAY_FIRST}\z")
+    return _by_pattern(text, {_STRICT_DAY_FIRST: _reordered(text, _STRICT_DAY_FIRST)})
 
 
 def mixed_day_first(text: str) -> str:
     """``d/M/yyyy`` with or without a valid time of day, or exactly ``yyyy-MM-dd``."""
-    day_first = _day_first(text, rf"{_DAY_FIRST}(?:{_TIME_OF_DAY})?\z")
-    return f"coalesce({day_first}, {_cast_matching(text, _ISO_DATE, 'date')})"
-
-
-def _day_first(text: str, pattern: str) -> str:
-    year_first = f"regexp_replace({text}, r'{pattern}', '$3-$2-$1')"
-    return _if_matching(text, pattern, f"try_cast({year_first} AS date)")
+    day_first, iso = _reordered(text, _MIXED_DAY_FIRST), f"try_cast({text} AS date)"
+    return _by_pattern(text, {_MIXED_DAY_FIRST: day_first, _ISO_DATE: iso})
 
 
-def _cast_matching(text: str, pattern: str, data_type: str) -> str:
-    return _if_matching(text, pattern, f"try_cast({text} AS {data_type})")
+def _reordered(text: str, day_first_pattern: str) -> str:
+    return f"try_cast(regexp_replace({text}, r'{day_first_pattern}', '$3-$2-$1') AS date)"
 
 
-def _if_matching(text: str, pattern: str, value: str) -> str:
-    return f"if({text} RLIKE r'{pattern}', {value}, NULL)"
+def _by_pattern(text: str, values: Mapping[str, str]) -> str:
+    """The value of the first pattern that the text matches, or null."""
+    cases = (f"WHEN {text} RLIKE r'{pattern}' THEN {value}" for pattern, value in values.items())
+    return f"CASE {' '.join(cases)} END"

@@ -19,7 +19,7 @@ AXES = ("x", "y", "z")
 def has_position() -> Column:
     """Whether ``latitude`` and ``longitude`` are in range and not the placeholder 0, 0."""
     latitude, longitude = F.col("latitude"), F.col("longitude")
-    in_range = latitude.between(-90, 90) & longitude.between(-180, 180)
+    in_range = (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)
     return in_range & ((latitude != 0) | (longitude != 0))
 
 

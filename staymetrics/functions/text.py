@@ -11,8 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The space and every control character below it, as SQL escapes.
-BLANKS = "".join(f"\\u{code:04x}" for code in range(0x21))
+# Any character but the space and the control characters below it.
+_VISIBLE = r"[^\x00-\x20]"
 
 # The spellings of a true flag, in lower case.
 TRUE_SPELLINGS = ("t", "true", "y", "yes", "1")
@@ -31,19 +31,16 @@ def literal(text: str) -> str:
 def trimmed(text: str) -> str:
     """SQL for the text without surrounding blanks, or null if nothing is left.
 
-    Trimming a set of characters is slow, and the two outer bytes nearly always show it needless.
+    Patterns are slow, and the two outer bytes nearly always show that there is nothing to trim.
     """
     is_bare = f"{text} >= '!' AND substring(binary({text}), -1) > X'20'"
-    return f"if({is_bare}, {text}, nullif({_stripped(text)}, ''))"
+    inner = f"regexp_extract({text}, r'(?s){_VISIBLE}(?:.*{_VISIBLE})?', 0)"
+    return f"CASE WHEN {is_bare} THEN {text} WHEN {text} RLIKE r'{_VISIBLE}' THEN {inner} END"
 
 
 def has_text(text: str) -> str:
     """SQL for whether anything is left after trimming. The first byte nearly always settles it."""
-    return f"({text} IS NOT NULL AND ({text} >= '!' OR {_stripped(text)} != ''))"
-
-
-def _stripped(text: str) -> str:
-    return f"trim(BOTH '{BLANKS}' FROM {text})"
+    return f"({text} IS NOT NULL AND ({text} >= '!' OR {text} RLIKE r'{_VISIBLE}'))"
 
 
 def names_where(conditions: Mapping[str, str]) -> str:

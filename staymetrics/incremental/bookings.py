@@ -5,21 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymetrics.operators.cleaning import any_null, apply_types, trim_text
+from staymetrics.operators.cleaning import any_null, apply_types, complete_rows, trim_text
 from staymetrics.operators.frames import greatest_per_key, stack
 from staymetrics.operators.skew import spread_join
-from staymetrics.quality.repair import repair
+from staymetrics.quality.repair import with_parsed_dates
 from staymetrics.schemas import BOOKING_UPDATES, BOOKINGS, ORIGIN_BOOKINGS
-from staymetrics.sources.scratch import materialize
-from staymetrics.sources.versioned import VersionedTable
+from staymetrics.sources.versioned import MAX_PARTS, VersionedTable
 
 # Of two changes to a booking, the one that is greater in these columns wins.
 CHANGE_ORDER = ("changed_at", "update_id")
 
-_STORED = (
-    f"{BOOKINGS.typed_schema}, "
-    "update_id bigint, changed_at timestamp, is_removed boolean, written_in int"
-)
+_STORED = f"{BOOKINGS.typed_schema}, update_id bigint, changed_at timestamp, is_removed boolean"
 
 
 def is_delete() -> Column:
@@ -30,18 +26,18 @@ def is_delete() -> Column:
 class BookingTable:
     """Curated bookings, kept current from the change feed.
 
-    A changed booking remembers its winning change, and a removed one stays as a hidden row, so an
-    older change that arrives late can neither overwrite nor revive it. Every row also carries the
-    table version that wrote it, from which :meth:`changes_since` serves dependent tables.
+    A merge writes only the bookings that it changes, and readers lay those over the rest until the
+    table is next compacted. A changed booking remembers its winning change, and a removed one
+    stays as a hidden row, so an older change that arrives late can neither overwrite nor revive it.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.stored = VersionedTable(spark, folder, _STORED)
+        self.stored = VersionedTable(spark, folder, _STORED, _overlaid)
 
     def load(self, curated: DataFrame) -> None:
         """Start the table from curated bookings, unless it has been started already."""
         if self.stored.version() == 0:
-            self.stored.replace(self._stamped(curated, F.lit(False)), "load")
+            self.stored.add(curated.withColumn("is_removed", F.lit(False)), "load")
 
     def read(self) -> DataFrame:
         """The current bookings, with the ``update_id`` of the change that each came from."""
@@ -53,39 +49,46 @@ class BookingTable:
         A delete or an incomplete change leaves no row. If no change is newer than what the table
         already reflects, nothing is written.
         """
-        current = self.stored.read()
         order = F.struct(*CHANGE_ORDER)
         identified = trim_text(changes).where(F.col("booking_id").isNotNull())
-        applied = current.where(F.col("update_id").isNotNull())
+        applied = self.stored.read().where(_is_change())
         newer = (
             greatest_per_key(identified, ["booking_id"], CHANGE_ORDER)
             .join(applied.select("booking_id", order.alias("applied")), "booking_id", "left")
             .where(F.col("applied").isNull() | (order > F.col("applied")))
+            .withColumn("is_removed", is_delete() | any_null(BOOKINGS.columns))
         )
-        stamped = self._stamped(newer, is_delete() | any_null(BOOKINGS.columns))
-        winners = materialize(apply_types(stamped, BOOKING_UPDATES).select(*current.columns))
-        if not winners.isEmpty():
-            kept = spread_join(current, winners.select("booking_id"), "booking_id", "left_anti")
-            self.stored.replace(stack([kept, winners]), "merge")
+        self.stored.add_if_any(apply_types(newer, BOOKING_UPDATES), "merge")
+        self.stored.compact(MAX_PARTS)
 
     def backfill(self, exported: DataFrame) -> DataFrame:
         """Add the usable hand-exported bookings whose id the table never had, and return them."""
-        usable = apply_types(repair(exported, ORIGIN_BOOKINGS), ORIGIN_BOOKINGS).dropna().distinct()
+        dated = with_parsed_dates(complete_rows(exported, ORIGIN_BOOKINGS), ORIGIN_BOOKINGS)
+        usable = apply_types(dated, ORIGIN_BOOKINGS).dropna().distinct()
         known = self.stored.read().select("booking_id").distinct()
         missing = spread_join(usable, known, "booking_id", "left_anti")
-        added = self.stored.add(self._stamped(missing, F.lit(False)), "backfill")
+        added = self.stored.add(missing.withColumn("is_removed", F.lit(False)), "backfill")
         return self.stored.rows_of(added).select(*BOOKINGS.columns)
 
     def changes_since(self, version: int) -> DataFrame:
         """The bookings that have come (``sign`` 1) and gone (``sign`` -1) since a version."""
-        written = self.stored.read().where(F.col("written_in") > version)
+        written = self.stored.added_since(version)
         signed = [written.withColumn("sign", F.lit(1))]
         if version > 0:
-            changed = written.where(F.col("update_id").isNotNull()).select("booking_id")
+            changed = written.where(_is_change()).select("booking_id")
             replaced = spread_join(self.stored.read(version), changed, "booking_id", "left_semi")
             signed.append(replaced.withColumn("sign", F.lit(-1)))
         return stack(signed).where(~F.col("is_removed")).select(*BOOKINGS.columns, "sign")
 
-    def _stamped(self, rows: DataFrame, is_removed: Column) -> DataFrame:
-        next_version = F.lit(self.stored.version() + 1)
-        return rows.withColumns({"is_removed": is_removed, "written_in": next_version})
+
+def _is_change() -> Column:
+    return F.col("update_id").isNotNull()
+
+
+def _overlaid(rows: DataFrame) -> DataFrame:
+    """The winning row of each changed booking, and all rows of the others."""
+    winners = greatest_per_key(rows.where(_is_change()), ["booking_id"], CHANGE_ORDER)
+    loaded = rows.where(~_is_change())
+    untouched = spread_join(loaded, winners.select("booking_id"), "booking_id", "left_anti")
+    # With constant nulls in these columns, a reader who wants only changes skips the loaded rows.
+    return stack([winners, untouched.drop(*CHANGE_ORDER)])

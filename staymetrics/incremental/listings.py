@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from staymetrics.operators.frames import greatest_per_key, stack
+from staymetrics.operators.frames import greatest_per_key
 from staymetrics.schemas import APARTMENTS
-from staymetrics.sources.versioned import VersionedTable
+from staymetrics.sources.versioned import MAX_PARTS, VersionedTable
 
 # What makes one row of a listing more current than another. A row of the original table has no
 # update_id, so it loses to an edit of the same day; the last four columns only break ties.
@@ -23,18 +24,29 @@ PRECEDENCE = (
 class ListingTable:
     """Each listing's most recently modified row.
 
-    Merging keeps the greatest row by ``PRECEDENCE``, so the order, the batches and the repetition
-    of merges make no difference, and a stale edit never replaces a newer row.
+    A merge writes only the rows that beat the stored ones by ``PRECEDENCE``. The order, the batches
+    and the repetition of merges thus make no difference, and a stale edit changes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.stored = VersionedTable(spark, folder, f"{APARTMENTS.typed_schema}, update_id bigint")
+        schema = f"{APARTMENTS.typed_schema}, update_id bigint"
+        self.stored = VersionedTable(spark, folder, schema, _most_current)
 
     def merge(self, curated: DataFrame) -> None:
         """Insert or replace rows from curated listings or curated edits."""
-        candidates = stack([self.stored.read(), curated])
-        self.stored.replace(greatest_per_key(candidates, ["id"], PRECEDENCE), "merge")
+        current, standing = self.stored.read(), F.struct(*PRECEDENCE)
+        winners = (
+            _most_current(curated.to(current.schema))
+            .join(current.select("id", standing.alias("to_beat")), "id", "left")
+            .where(F.col("to_beat").isNull() | (standing > F.col("to_beat")))
+        )
+        self.stored.add_if_any(winners, "merge")
+        self.stored.compact(MAX_PARTS)
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``update_id`` of the edit that it came from."""
         return self.stored.read()
+
+
+def _most_current(rows: DataFrame) -> DataFrame:
+    return greatest_per_key(rows, ["id"], PRECEDENCE)

@@ -16,8 +16,10 @@ from staymetrics.sources.scratch import materialize
 # Two listings occur together when they are at most this many steps apart in a user's history.
 STEPS = 3
 
-# The size of the model: how many similar listings each listing votes for.
-SIMILAR_LISTINGS = 15
+# One listing leads to another if this many users, and this share of its users, saw them together.
+# A user gives a listing at most 2 * STEPS companions, so no more than 120 can reach that share.
+MIN_SUPPORT = 2
+MIN_CONFIDENCE = 0.05
 
 # Listings that everyone sees occur with everything; their pull is damped by this power.
 POPULARITY_DAMPING = 0.3
@@ -84,19 +86,20 @@ def _similar_listings(history: DataFrame, listings: DataFrame) -> DataFrame:
             F.least(listing, "other").alias("smaller"), F.greatest(listing, "other").alias("larger")
         )
         .count()
-        .select(both_ways.alias("origin", "apartment_id"), "count")
+        .where(F.col("count") >= MIN_SUPPORT)
+        .select(both_ways.alias("apartment_id", "other"), "count")
     )
-    pull = F.col("count") / F.pow("users", POPULARITY_DAMPING)
-    pulled = spread_join(together, listings, "apartment_id").select(
-        F.col("origin").alias("apartment_id"), listing.alias("other"), pull.alias("pull")
+    audiences = listings.select("apartment_id", "users")
+    rules = spread_join(together, audiences, "apartment_id").where(
+        F.col("count") >= MIN_CONFIDENCE * F.col("users")
     )
+    strength = F.col("count") / (F.col("users") + PRIOR_USERS)
     vote = F.struct(
         F.col("other").alias("apartment_id"),
-        (F.col("pull") / (F.col("users") + PRIOR_USERS)).alias("score"),
+        (strength / F.pow("other_users", POPULARITY_DAMPING)).alias("score"),
     )
     return materialize(
-        top_per_group(pulled, ["apartment_id"], [F.desc("pull"), "other"], SIMILAR_LISTINGS)
-        .join(listings, "apartment_id")
+        spread_join(materialize(rules), audiences.toDF("other", "other_users"), "other")
         .groupBy("apartment_id")
         .agg(F.collect_list(vote).alias("similar"))
     )

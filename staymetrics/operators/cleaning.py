@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from staymetrics.functions.conversion import convert
-from staymetrics.functions.text import has_text, quoted, trimmed
+from staymetrics.functions.text import quoted, trimmed
 from staymetrics.schemas import Table
 
 CURATION_COUNTS = ("rows_read", "repeats_dropped", "values_filled", "incomplete_dropped")
@@ -70,16 +70,15 @@ def to_raw(delivered: DataFrame, table: Table) -> DataFrame:
 def complete_rows(delivered: DataFrame, table: Table) -> DataFrame:
     """The trimmed rows that are not incomplete.
 
-    The test comes first. Placed after trimming, the optimizer would move it here anyway, with two
-    more copies of the trimming for each column.
+    The trimmed values come out of a one-row generator, which filters are not pushed through. Behind
+    a plain projection, every mention of a column in a later filter would trim it once more.
     """
-    texts = text_columns(delivered)
-    present = (
-        has_text(quoted(name)) if name in texts else f"{quoted(name)} IS NOT NULL"
-        for name in delivered.columns
-        if name not in table.defaults
-    )
-    return trim_text(delivered.where(" AND ".join(present) or "true"))
+    texts = [quoted(name) for name in text_columns(delivered)]
+    rows = delivered
+    if texts:
+        values = ", ".join(f"{trimmed(text)} AS {text}" for text in texts)
+        rows = rows.selectExpr(f"* EXCEPT ({', '.join(texts)})", f"inline(array(struct({values})))")
+    return rows.selectExpr(*map(quoted, delivered.columns)).where(~is_incomplete(rows, table))
 
 
 def curate(delivered: DataFrame, table: Table) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,52 +24,65 @@ BITS_PER_LEVEL = 25
 QUARTILES = {"p25": 1, "p50": 2, "p75": 3}
 
 
+def tally(rows: DataFrame) -> DataFrame:
+    """The distinct rows with their ``count``, stored for the passes that follow."""
+    return materialize(rows.groupBy(*rows.columns).count())
+
+
 def order_statistics(
-    rows: DataFrame,
+    counts: DataFrame,
     keys: Sequence[str],
     value: str,
     ranks: Callable[[Column], Mapping[str, Column]],
     bits: int = 64,
+    fixed_groups: bool = False,
 ) -> DataFrame:
-    """One row per group with the values at the given ranks among its non-null values.
+    """One row per group of a :func:`tally`, with its non-null values at the given ranks.
 
     ``ranks`` maps a group's size to named ranks, counted from 0. ``bits`` is how wide the values
-    can be; narrower values need fewer levels of blocks. Keys must not be null.
+    can be; narrower values need fewer levels of blocks. Keys must not be null. ``fixed_groups``
+    promises that the number of groups does not grow with the data. The blocks to open, at most one
+    per group and rank, are then broadcast.
     """
+    below, count = F.col("_below"), F.col("count")
     holds = {
-        name: (F.col("_below") <= rank) & (rank < F.col("_below") + F.col("_rows"))
+        name: (below <= rank) & (rank < below + count)
         for name, rank in ranks(F.col("_size")).items()
     }
-    counts = materialize(
-        rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
-    )
+    present = counts.where(F.col(value).isNotNull())
 
     def blocks(shift: int) -> DataFrame:
-        numbered = counts.select(*keys, F.shiftright(value, shift).alias("_block"), "_rows")
+        numbered = present.select(*keys, F.shiftright(value, shift).alias("_block"), count)
         if shift == 0:
             return numbered
-        return numbered.groupBy(*keys, "_block").agg(F.sum("_rows").alias("_rows"))
+        return numbered.groupBy(*keys, "_block").agg(F.sum(count).alias("count"))
 
     def wanted(candidates: DataFrame, within: Sequence[str], offset: Column) -> DataFrame:
-        running = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_block"))
-        placed = candidates.withColumn("_below", offset + running - F.col("_rows"))
+        running = F.sum(count).over(Window.partitionBy(*within).orderBy("_block"))
+        placed = candidates.withColumn("_below", offset + running - count)
         return placed.where(reduce(or_, holds.values()))
 
     shifts = [*reversed(range(FINEST_BLOCK_BITS, bits, BITS_PER_LEVEL)), 0]
-    sized = blocks(shifts[0]).withColumn("_size", F.sum("_rows").over(Window.partitionBy(*keys)))
+    sized = blocks(shifts[0]).withColumn("_size", F.sum(count).over(Window.partitionBy(*keys)))
     found = wanted(sized, keys, F.lit(0))
-    for coarse, fine in zip(shifts, shifts[1:]):
-        parents = found.select(*keys, F.col("_block").alias("_parent"), "_below", "_size")
+    for coarse, fine in pairwise(shifts):
+        parents = found.select(*keys, F.col("_block").alias("_parent"), below, "_size")
         children = blocks(fine).withColumn("_parent", F.shiftright("_block", coarse - fine))
         family = [*keys, "_parent"]
-        found = wanted(children.join(parents, family), family, F.col("_below"))
+        opened = children.join(F.broadcast(parents) if fixed_groups else parents, family)
+        found = wanted(opened, family, below)
     return found.groupBy(*keys).agg(
         *(F.max(F.when(held, F.col("_block"))).alias(name) for name, held in holds.items())
     )
 
 
-def exact_quartiles(rows: DataFrame, keys: Sequence[str], value: str, bits: int = 64) -> DataFrame:
-    """``p25``, ``p50`` and ``p75`` per group as exact decimals, interpolated at p * (n - 1)."""
+def exact_quartiles(
+    counts: DataFrame, keys: Sequence[str], value: str, bits: int = 64, fixed_groups: bool = False
+) -> DataFrame:
+    """``p25``, ``p50`` and ``p75`` per group as exact decimals, interpolated at p * (n - 1).
+
+    The arguments are those of :func:`order_statistics`.
+    """
 
     # The value at a position of k quarters is the mean of the values at the ranks k // 4,
     # (k + 1) // 4, (k + 2) // 4 and (k + 3) // 4.
@@ -79,8 +93,9 @@ def exact_quartiles(rows: DataFrame, keys: Sequence[str], value: str, bits: int
             for step in range(4)
         }
 
-    def interpolated(name: str) -> Column:
-        return sum(F.col(f"{name}_{step}").cast("decimal(19,0)") for step in range(4)) / 4
+    def interpolated(name: str) -> str:
+        neighbours = (f"CAST({name}_{step} AS decimal(19,0))" for step in range(4))
+        return f"({' + '.join(neighbours)}) / 4 AS {name}"
 
-    neighbours = order_statistics(rows, keys, value, ranks, bits)
-    return neighbours.select(*keys, *(interpolated(name).alias(name) for name in QUARTILES))
+    found = order_statistics(counts, keys, value, ranks, bits, fixed_groups)
+    return found.selectExpr(*keys, *map(interpolated, QUARTILES))

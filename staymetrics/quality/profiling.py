@@ -1,4 +1,4 @@
-"""Column profiles of whole tables. Each report has one row per ``table_name`` and ``column_name``."""
+"""A first look at whole tables: their outer rows, gaps, types and numbers of distinct values."""
 
 from __future__ import annotations
 
@@ -10,38 +10,22 @@ from pyspark.sql import functions as F
 from staymetrics.analytics.estimates import HLL_REGISTER_BITS
 from staymetrics.functions.conversion import MANTISSA
 from staymetrics.functions.text import has_text, quoted
-from staymetrics.operators.cleaning import apply_types, rewrite_columns, text_columns, trim_text
-from staymetrics.operators.frames import (
-    labelled,
-    row_per_column,
-    small_frame,
-    stack,
-    summarize_columns,
-)
-from staymetrics.operators.quantiles import QUARTILES, exact_quartiles
+from staymetrics.operators.cleaning import rewrite_columns, text_columns, trim_text
+from staymetrics.operators.frames import stack, summarize_columns
+from staymetrics.quality.columns import COLUMN, Cells, Tables, for_each_table, values_where
 from staymetrics.schemas import Table
 
-Tables = Mapping[Table, DataFrame]
-
-COLUMN = ["table_name", "column_name"]
-
 # Sketches are merged in this many groups first, so that no task merges one from every partition.
 MERGE_GROUPS = 256
 
-# A value is of the first kind whose pattern it matches.
-_KINDS = {
+# A value is of the first kind whose pattern it matches, and failing that of the kind "other".
+_PATTERNS = {
     "whole": r"^[+-]?\d++\z",
     "fractional": rf"^{MANTISSA}(?:[eE][+-]?\d++)?\z",
     "boolean": r"(?i)^(?:true|false)\z",
-    "other": "^",
 }
 
 
-def for_each_table(tables: Tables, report: Callable[[Table, DataFrame], DataFrame]) -> DataFrame:
-    """The reports on all tables in one frame, told apart by ``table_name``."""
-    return stack(labelled(report(t, rows), table_name=t.name) for t, rows in tables.items())
-
-
 def head_and_tail(rows: DataFrame, count: int = 5) -> DataFrame:
     """The first and last rows in the order of all columns, numbered on each ``side``."""
 
@@ -85,21 +69,28 @@ def columns_with_missing(delivered: Tables) -> DataFrame:
 
 def infer_column_types(delivered: Tables) -> DataFrame:
     """Each column's values by how they are spelled, and the narrowest type that takes them all."""
-
-    def kind_of(name: str) -> str:
-        text = f"string({quoted(name)})"
-        cases = (f"WHEN {text} RLIKE r'{form}' THEN {k}" for k, form in enumerate(_KINDS.values()))
-        return f"CASE {' '.join(cases)} END"
-
-    def figures(position: int, kind: str) -> str:
-        counts = (f"count_if({kind} = {k}) AS {name}_values" for k, name in enumerate(_KINDS))
-        return f"{position} AS column_position, count({kind}) AS non_null_count, {', '.join(counts)}"
-
-    def report(_: Table, rows: DataFrame) -> DataFrame:
-        kinds = rewrite_columns(trim_text(rows), {name: kind_of(name) for name in rows.columns})
-        numbered = enumerate(rows.columns, start=1)
-        return summarize_columns(kinds, {name: figures(at, quoted(name)) for at, name in numbered})
-
+    fields = {
+        table: {
+            name: f"string({quoted(name)}) AS text, {data_type in ('int', 'bigint')} AS is_whole"
+            for name, data_type in rows.dtypes
+        }
+        for table, rows in delivered.items()
+    }
+    cells = Cells(delivered, fields)
+    kind = F.when(F.col("is_whole"), "whole")
+    for name, pattern in _PATTERNS.items():
+        kind = kind.when(F.col("text").rlike(pattern), name)
+    tallies = {f"{name}_values": F.col("kind") == name for name in (*_PATTERNS, "other")}
+    figures = (
+        cells.rows.where("text IS NOT NULL")
+        .groupBy("column_no", kind.otherwise("other").alias("kind"))
+        .count()
+        .groupBy("column_no")
+        .agg(
+            F.sum("count").alias("non_null_count"),
+            *(values_where(is_of_kind).alias(name) for name, is_of_kind in tallies.items()),
+        )
+    )
     present, whole = F.col("non_null_count"), F.col("whole_values")
     inferred = (
         F.when(present == 0, "empty")
@@ -108,92 +99,7 @@ def infer_column_types(delivered: Tables) -> DataFrame:
         .when(F.col("boolean_values") == present, "boolean")
         .otherwise("text")
     )
-    return for_each_table(delivered, report).withColumn("inferred_type", inferred)
-
-
-def most_frequent(value: Column, count: Column) -> Column:
-    """The non-null value with the greatest count; of several, the smallest."""
-    return F.min(F.when(value.isNotNull(), F.struct(-count, value.alias("value"))))["value"]
-
-
-def describe_text(delivered: Tables) -> DataFrame:
-    """Exact count, distinct count and most frequent value of every text column.
-
-    All columns share one shuffle, in which equal values have already been counted together.
-    """
-
-    def values(_: Table, rows: DataFrame) -> DataFrame:
-        fields = {name: f"{quoted(name)} AS value" for name in text_columns(rows)}
-        return row_per_column(trim_text(rows), fields)
-
-    present = for_each_table(delivered, values).where("value IS NOT NULL")
-    counts = present.groupBy(*COLUMN, "value").count()
-    every_column = small_frame(
-        counts.sparkSession,
-        [(table.name, name) for table, rows in delivered.items() for name in text_columns(rows)],
-        "table_name string, column_name string",
-    )
-    return (
-        stack([counts, every_column])
-        .groupBy(*COLUMN)
-        .agg(
-            F.coalesce(F.sum("count"), F.lit(0)).alias("value_count"),
-            F.count("value").alias("unique_values"),
-            most_frequent(F.col("value"), F.col("count")).alias("top_value"),
-            F.max("count").alias("top_count"),
-        )
-    )
-
-
-def describe_numeric(measures: Tables) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of whole and decimal columns."""
-
-    def values(_: Table, rows: DataFrame) -> DataFrame:
-        per_one = {field.name: 10 ** getattr(field.dataType, "scale", 0) for field in rows.schema}
-        fields = {c: f"{n} AS per_one, bigint({quoted(c)} * {n}) AS units" for c, n in per_one.items()}
-        return row_per_column(rows, fields)
-
-    def moments(_: Table, rows: DataFrame) -> DataFrame:
-        figures = """
-            count({value}) AS value_count,
-            avg({value}) AS mean_value,
-            stddev_samp({value}) AS std_value,
-            min({value}) AS min_value,
-            max({value}) AS max_value
-        """
-        return summarize_columns(
-            rows, {name: figures.format(value=f"double({quoted(name)})") for name in rows.columns}
-        )
-
-    quartiles = exact_quartiles(for_each_table(measures, values), [*COLUMN, "per_one"], "units")
-    described = for_each_table(measures, moments).join(quartiles, COLUMN, "left")
-    return described.select(
-        *COLUMN,
-        "value_count",
-        "mean_value",
-        "std_value",
-        "min_value",
-        *((F.col(name).cast("double") / F.col("per_one")).alias(name) for name in QUARTILES),
-        "max_value",
-    )
-
-
-def profile_tables(delivered: Tables) -> DataFrame:
-    """Missing values of every column, with statistics for a number or for text as declared."""
-    numbers, texts = {}, {}
-    for table, rows in delivered.items():
-        numeric = [c for c in table.columns_of("bigint", "int", "decimal") if c in rows.columns]
-        numbers[table] = apply_types(trim_text(rows.select(*numeric)), table)
-        texts[table] = rows.drop(*numeric)
-    statistics = stack(
-        [
-            labelled(describe_text(texts), kind="text"),
-            labelled(describe_numeric(numbers), kind="numeric"),
-        ]
-    )
-    leading = [*COLUMN, "kind", "row_count", "missing"]
-    others = [name for name in statistics.columns if name not in (*leading, "value_count")]
-    return missing_counts(delivered).join(statistics, COLUMN).select(*leading, *others)
+    return cells.report(figures).fillna(0).withColumn("inferred_type", inferred)
 
 
 def estimate_distinct_values(delivered: Tables) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staymetrics.quality import profiling, repair, validation
+from staymetrics.quality import profiling, repair, statistics, validation
 from staymetrics.schemas import (
     APARTMENT_ATTRIBUTES,
     APARTMENTS,
@@ -23,7 +23,7 @@ from staymetrics.sources.warehouse import FolderWarehouse
 
 def profile_origin_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kind, missing values and summary statistics of every column of the hand exports."""
-    return profiling.profile_tables(read_each(spark, data_dir, ORIGIN_TABLES))
+    return statistics.profile_tables(read_each(spark, data_dir, ORIGIN_TABLES))
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +42,12 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
         table: read_curated(spark, data_dir, table).select(*table.columns_of("int", "decimal"))
         for table in (APARTMENT_ATTRIBUTES, APARTMENTS, BOOKINGS)
     }
-    return profiling.describe_numeric(measures)
+    return statistics.describe_numeric(measures)
 
 
 def describe_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, distinct count and most frequent value of every text column of the source."""
-    return profiling.describe_text(read_each(spark, data_dir, SOURCE_TABLES))
+    return statistics.describe_text(read_each(spark, data_dir, SOURCE_TABLES))
 
 
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymetrics.functions.conversion import mixed_day_first, strict_day_first
 from staymetrics.functions.text import has_text, names_where, quoted
 from staymetrics.operators.cleaning import any_null, fill_defaults, rewrite_columns, trim_text
-from staymetrics.operators.frames import row_per_column, small_frame, stack, summarize_columns
+from staymetrics.operators.frames import summarize_columns
 from staymetrics.operators.parallel import side_by_side
-from staymetrics.quality.profiling import COLUMN, Tables, for_each_table, most_frequent
+from staymetrics.quality.columns import (
+    COLUMN,
+    Cells,
+    Tables,
+    for_each_table,
+    most_frequent,
+    values_where,
+)
 from staymetrics.schemas import ORIGIN_APARTMENTS, Table
 from staymetrics.sources.csv import read_csv, write_csv
 
@@ -20,11 +27,15 @@ def parse_date(text: str, table: Table) -> str:
     return strict_day_first(text) if table is ORIGIN_APARTMENTS else mixed_day_first(text)
 
 
+def with_parsed_dates(trimmed: DataFrame, table: Table) -> DataFrame:
+    """The rows with their exported dates as dates, null where they are unreadable."""
+    return rewrite_columns(trimmed, {c: parse_date(c, table) for c in table.columns_of("date")})
+
+
 def repair(delivered: DataFrame, table: Table) -> DataFrame:
     """Every row trimmed, with defaults filled and dates as ``yyyy-MM-dd`` text or null."""
-    dates = [name for name in table.columns_of("date") if name in delivered.columns]
-    year_first = {name: f"string({parse_date(name, table)})" for name in dates}
-    return rewrite_columns(fill_defaults(trim_text(delivered), table), year_first)
+    dated = with_parsed_dates(fill_defaults(trim_text(delivered), table), table)
+    return rewrite_columns(dated, {name: f"string({name})" for name in table.columns_of("date")})
 
 
 def rows_with_any_null(rows: DataFrame) -> DataFrame:
@@ -35,37 +46,27 @@ def rows_with_any_null(rows: DataFrame) -> DataFrame:
 
 def unparsed_date_counts(delivered: Tables) -> DataFrame:
     """Per date column, its missing, readable and unreadable values and the commonest of those."""
-    dated = {table: rows for table, rows in delivered.items() if table.columns_of("date")}
-    text, parsed, count = F.col("text"), F.col("is_parsed"), F.col("count")
-
-    def judged(table: Table, rows: DataFrame) -> DataFrame:
-        fields = {name: f"{name} AS text" for name in table.columns_of("date")}
-        values = row_per_column(trim_text(rows), fields)
-        return values.selectExpr("*", f"{parse_date('text', table)} IS NOT NULL AS is_parsed")
-
-    def values_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, count)), F.lit(0))
-
-    counts = (
-        for_each_table(dated, judged)
-        .groupBy(*COLUMN, parsed, F.when(~parsed, text).alias("text"))
+    fields = {
+        table: {
+            name: f"{name} AS text, {parse_date(name, table)} IS NOT NULL AS is_parsed"
+            for name in table.columns_of("date")
+        }
+        for table in delivered
+    }
+    cells = Cells(delivered, fields)
+    text, parsed = F.col("text"), F.col("is_parsed")
+    figures = (
+        cells.rows.groupBy("column_no", parsed, F.when(~parsed, text).alias("text"))
         .count()
-    )
-    every_column = small_frame(
-        counts.sparkSession,
-        [(table.name, name) for table in dated for name in table.columns_of("date")],
-        "table_name string, column_name string",
-    )
-    return (
-        stack([counts, every_column])
-        .groupBy(*COLUMN)
+        .groupBy("column_no")
         .agg(
             values_where(~parsed & text.isNull()).alias("missing"),
             values_where(parsed).alias("parsed"),
             values_where(text.isNotNull()).alias("unparsed"),
-            most_frequent(text, count).alias("top_unparsed"),
+            most_frequent(text).alias("top_unparsed"),
         )
     )
+    return cells.report(figures).fillna(0).drop("column_position")
 
 
 def repair_and_export(spark: SparkSession, delivered: Tables, folder: str) -> DataFrame:

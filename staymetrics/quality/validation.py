@@ -14,7 +14,7 @@ from staymetrics.operators.cleaning import apply_types, curate, is_incomplete, t
 from staymetrics.operators.frames import row_per_column, stack
 from staymetrics.operators.parallel import side_by_side
 from staymetrics.operators.skew import spread_join
-from staymetrics.quality.profiling import COLUMN, Tables, for_each_table
+from staymetrics.quality.columns import COLUMN, Tables, for_each_table
 from staymetrics.schemas import BOOKINGS, PRICE, Table
 from staymetrics.sources.scratch import materialize
 from staymetrics.sources.warehouse import Warehouse
@@ -39,18 +39,23 @@ def cast_failure_report(delivered: Tables) -> DataFrame:
     """Every text that conversion to its declared type would turn into null, with its frequency."""
 
     def failures(table: Table, rows: DataFrame) -> DataFrame:
-        fields = {
-            name: f"if({convert(name, table.columns[name])} IS NULL, {name}, NULL) AS failed_text"
-            for name in table.converted_columns
-        }
-        return row_per_column(trim_text(rows), fields).where("failed_text IS NOT NULL")
+        converted = table.converted_columns
+        texts = row_per_column(trim_text(rows), {c: f"{c} AS failed_text" for c in converted})
+        cases = (
+            f"WHEN '{name}' THEN {convert('failed_text', table.columns[name])} IS NULL"
+            for name in converted
+        )
+        return texts.where(f"failed_text IS NOT NULL AND CASE column_name {' '.join(cases)} END")
 
     by_text = for_each_table(delivered, failures).groupBy(*COLUMN, "failed_text")
     return by_text.agg(F.count("*").alias("occurrences"))
 
 
 def repeated_key_report(delivered: Tables) -> DataFrame:
-    """Keys with several rows, and the columns in which those rows disagree."""
+    """Keys with several rows, and the columns in which those rows disagree.
+
+    The keys alone are counted first, so that only the rows of repeated ones are compared in full.
+    """
 
     def report(table: Table, rows: DataFrame) -> DataFrame:
         differs = {
@@ -58,8 +63,9 @@ def repeated_key_report(delivered: Tables) -> DataFrame:
             for name in table.columns
             if name != table.key
         }
+        repeated = rows.groupBy(table.key).count().where("count > 1")
         return (
-            trim_text(rows.where(F.col(table.key).isNotNull()))
+            trim_text(spread_join(rows, repeated, table.key, "left_semi"))
             .groupBy(*rows.columns)
             .count()
             .groupBy(F.col(table.key).alias("key_value"))
@@ -68,7 +74,6 @@ def repeated_key_report(delivered: Tables) -> DataFrame:
                 F.count("*").alias("distinct_rows"),
                 F.expr(names_where(differs)).alias("differing_columns"),
             )
-            .where(F.col("row_count") > 1)
         )
 
     return for_each_table(delivered, report)

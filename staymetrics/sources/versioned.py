@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,9 @@ from staymetrics.sources.files import Files
 _SNAPSHOT = "snapshot"
 _ADDITION = "addition"
 
+# A keyed table is worth compacting when readers would have to fold more writes than this.
+MAX_PARTS = 32
+
 
 class Commit(NamedTuple):
     """A finished write. Its ``label`` lets a repeated job recognise what it has already done."""
@@ -65,11 +68,11 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after the given write."""
-        parts = self._parts(version)
-        if not parts:
-            return small_frame(self._spark, [], self._schema)
-        rows = self.rows_of(*parts)
-        return self._fold(rows) if self._fold and len(parts) > 1 else rows
+        return self._folded(self._parts(version))
+
+    def added_since(self, version: int) -> DataFrame:
+        """The additions after the given write, folded among themselves."""
+        return self._folded([c for c in self.commits()[version:] if c.kind == _ADDITION])
 
     def rows_of(self, *commits: Commit) -> DataFrame:
         """Just the rows that the given writes stored."""
@@ -78,25 +81,36 @@ class VersionedTable:
 
     def add(self, rows: DataFrame, label: str) -> Commit:
         """Store further rows without touching the earlier ones."""
-        return self._commit(rows, _ADDITION, label)
+        return self._publish(self._write(rows, _ADDITION, label))
 
-    def replace(self, rows: DataFrame, label: str) -> Commit:
-        """Store a whole new version."""
-        return self._commit(rows, _SNAPSHOT, label)
+    def add_if_any(self, rows: DataFrame, label: str) -> None:
+        """Like :meth:`add`, except that no rows make no new version."""
+        commit = self._write(rows, _ADDITION, label)
+        if not self.rows_of(commit).isEmpty():
+            self._publish(commit)
 
     def compact(self, max_parts: int = 1) -> None:
         """Fold the table into one snapshot if readers have more than ``max_parts`` to merge."""
         if len(self._parts()) > max_parts:
-            self.replace(self.read(), "compaction")
+            self._publish(self._write(self.read(), _SNAPSHOT, "compaction"))
+
+    def _folded(self, parts: Sequence[Commit]) -> DataFrame:
+        if not parts:
+            return small_frame(self._spark, [], self._schema)
+        rows = self.rows_of(*parts)
+        return self._fold(rows) if self._fold and len(parts) > 1 else rows
 
     def _parts(self, version: int | None = None) -> list[Commit]:
         commits = self.commits()[:version]
         snapshots = [at for at, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
         return commits[max(snapshots, default=0) :]
 
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> Commit:
+    def _write(self, rows: DataFrame, kind: str, label: str) -> Commit:
         commit = Commit(self.version() + 1, kind, label)
         conformed = rows.to(StructType.fromDDL(self._schema))
         conformed.write.mode("overwrite").parquet(f"{self._folder}/{commit.name}")
+        return commit
+
+    def _publish(self, commit: Commit) -> Commit:
         self._files.mark(f"{self._folder}/_commits/{commit.name}")
         return commit

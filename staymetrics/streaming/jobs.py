@@ -19,7 +19,7 @@ from staymetrics.operators.cleaning import apply_types, complete_rows, to_raw
 from staymetrics.operators.frames import greatest_per_key
 from staymetrics.schemas import BOOKING_UPDATES, BOOKINGS, PRICE, USER_VIEWING
 from staymetrics.sources.scratch import materialize
-from staymetrics.sources.versioned import VersionedTable
+from staymetrics.sources.versioned import MAX_PARTS, VersionedTable
 from staymetrics.streaming.runtime import (
     StreamJob,
     appended_once,
@@ -28,10 +28,8 @@ from staymetrics.streaming.runtime import (
     store_batch,
 )
 
-# A keyed table is compacted when readers would have to fold more batches than this.
-MAX_PARTS = 32
-
 VIEWED_WITHIN_DAYS = 7
+JOIN_SPAN_DAYS = 32
 
 
 def curated_bookings(bookings: DataFrame, folder: str) -> StreamJob:
@@ -177,22 +175,21 @@ def _repeat_records(days: DataFrame) -> DataFrame:
 def viewed_bookings(bookings: DataFrame, views: DataFrame, folder: str) -> StreamJob:
     """Append each booking with each day of the week before on which its user viewed the listing.
 
-    The streams are joined on user, listing and an eight-day span, so even a crawler's views of one
+    The streams are joined on user, listing and a span of days, so even a crawler's views of one
     listing meet only the bookings made around the same time.
     """
     booking = ["booking_id", "user_id", "apartment_id", "booking_date"]
-    span = VIEWED_WITHIN_DAYS + 1
 
-    def span_of(day: str, days_later: int = 0) -> Column:
-        return F.floor((F.unix_date(day) + days_later) / span)
+    def span_of(day: str, days_earlier: int = 0) -> Column:
+        return F.floor((F.unix_date(day) - days_earlier) / JOIN_SPAN_DAYS)
 
     typed = apply_types(complete_rows(bookings, BOOKINGS), BOOKINGS)
     booked = appended_once(dated(typed).select(*booking))
     viewed = appended_once(to_raw(views, USER_VIEWING).dropna())
-    reached = F.sequence(span_of("viewed_at"), span_of("viewed_at", VIEWED_WITHIN_DAYS))
+    reached = F.sequence(span_of("booking_date", VIEWED_WITHIN_DAYS), span_of("booking_date"))
     matches = (
-        booked.withColumn("span", span_of("booking_date"))
-        .join(viewed.withColumn("span", F.explode(reached)), ["user_id", "apartment_id", "span"])
+        booked.withColumn("span", F.explode(reached))
+        .join(viewed.withColumn("span", span_of("viewed_at")), ["user_id", "apartment_id", "span"])
         .select(*booking, "viewed_at", F.datediff("booking_date", "viewed_at").alias("days_before"))
         .where(F.col("days_before").between(0, VIEWED_WITHIN_DAYS))
     )

@@ -12,7 +12,7 @@ from staymetrics.operators import skew
 from staymetrics.operators.components import connected_components
 from staymetrics.operators.frames import small_frame
 from staymetrics.operators.numbering import count_up_to, number_rows
-from staymetrics.operators.quantiles import exact_quartiles, order_statistics
+from staymetrics.operators.quantiles import exact_quartiles, order_statistics, tally
 from staymetrics.operators.skew import LANE, Lanes, along_timeline, spread_join
 from tests.compare import bag
 
@@ -74,7 +74,8 @@ def test_timeline_measures_see_the_same_days_in_every_lane(spark, days_back):
     assert bag(measured.drop("row")) == Counter((*row, total(*row)) for row in asked)
 
 
-def test_quartiles_are_exact_for_narrow_wide_and_tiny_groups(spark):
+@pytest.mark.parametrize("fixed_groups", [False, True])
+def test_quartiles_are_exact_for_narrow_wide_and_tiny_groups(spark, fixed_groups):
     generator = random.Random(0)
     groups = {
         "one": [5],
@@ -85,7 +86,8 @@ def test_quartiles_are_exact_for_narrow_wide_and_tiny_groups(spark):
         "across levels": [generator.randint(-(2**45), 2**45) for _ in range(504)],
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
-    found = exact_quartiles(small_frame(spark, rows, "name string, value bigint"), ["name"], "value")
+    counts = tally(small_frame(spark, rows, "name string, value bigint"))
+    found = exact_quartiles(counts, ["name"], "value", fixed_groups=fixed_groups)
     assert {name: list(map(float, quartiles)) for name, *quartiles in found.collect()} == {
         name: list(np.quantile(values, [0.25, 0.5, 0.75])) for name, values in groups.items()
     }
@@ -94,7 +96,7 @@ def test_quartiles_are_exact_for_narrow_wide_and_tiny_groups(spark):
 def test_order_statistics_reach_both_ends_of_the_bigint_range(spark):
     values = [-(2**63), -1, 0, 2**63 - 1]
     rows = small_frame(spark, [(1, value) for value in values], "key int, value bigint")
-    found = order_statistics(rows, ["key"], "value", lambda n: {"low": n * 0, "high": n - 1})
+    found = order_statistics(tally(rows), ["key"], "value", lambda n: {"low": n * 0, "high": n - 1})
     assert bag(found) == {(1, values[0], values[-1]): 1}
 
 
