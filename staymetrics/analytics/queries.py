@@ -1,4 +1,4 @@
-"""The metrics and reports, run over a folder of delivered tables, which they curate first."""
+"""The metrics and reports, run over a stored warehouse or a folder of delivered tables."""
 
 from __future__ import annotations
 

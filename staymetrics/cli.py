@@ -1,27 +1,39 @@
-"""The command line: run the batch, run a named query, or catch a stream up."""
+"""Load, check and analyse the data of an apartment-booking site."""
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from staymetrics import catalog
-from staymetrics.plans.workflow import BatchRun, TablesFailed
+from staymetrics.plans.workflow import ARCHIVE, OUTPUTS, BatchRun, TablesFailed
+from staymetrics.quality.repair import repair_and_export, repaired_source
+from staymetrics.quality.statistics import profile_tables
+from staymetrics.schemas import EXPORT_OF, SOURCE_TABLES
 from staymetrics.session import build_session
 from staymetrics.sources.csv import csv_source
 from staymetrics.sources.database import Database
 from staymetrics.sources.tables import Source, parquet_source
-from staymetrics.sources.warehouse import DatabaseWarehouse, FolderWarehouse, Warehouse
+from staymetrics.sources.warehouse import (
+    CatalogWarehouse,
+    DatabaseWarehouse,
+    FolderWarehouse,
+    Warehouse,
+)
+from staymetrics.streaming.jobs import STREAMS
 
 log = logging.getLogger(__name__)
 
+ROWS_SHOWN = 40
+
 _DATABASE_FILE = 'a JSON file with the JDBC "url" and options such as "user" and "password"'
+_OUTPUT = "a new folder for the whole result, as Parquet; without it the first rows are shown"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -37,61 +49,124 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="staymetrics", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="staymetrics", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    listing = commands.add_parser("list", help="list the named queries")
-    listing.set_defaults(command=_list_queries)
-
-    query = commands.add_parser("query", help="run a named query over delivered tables")
-    query.set_defaults(command=_run_query)
-    query.add_argument("name", choices=catalog.queries(), metavar="name")
-    query.add_argument("data_dir", help="the folder of <table>.parquet files")
-    query.add_argument("--output", help="a new folder for the result; otherwise its top is shown")
+    def command(name: str, run: Callable[[Namespace], None], purpose: str) -> ArgumentParser:
+        added = commands.add_parser(name, help=purpose, description=purpose)
+        added.set_defaults(command=run)
+        return added
 
-    batch = commands.add_parser("batch", help="run or resume the batch")
-    batch.set_defaults(command=_run_batch)
+    batch = command("batch", _run_batch, "run or resume the batch")
     batch.add_argument("run_id", help="a name for the run, such as its date")
     batch.add_argument("folder", help="where extracts, archive, journal and warehouse are kept")
-    source = batch.add_mutually_exclusive_group(required=True)
+    _add_source(batch)
+    batch.add_argument("--day-first", action="store_true", help="repair day-first dates first")
+    target = batch.add_mutually_exclusive_group()
+    target.add_argument("--warehouse", metavar="FILE", help=f"load a database: {_DATABASE_FILE}")
+    target.add_argument("--catalog", action="store_true", help="load the session's catalog")
+    batch.add_argument("--append", action="store_true", help="keep the rows of earlier runs")
+    batch.add_argument("--until", choices=OUTPUTS, default=ARCHIVE, help="the last stage to run")
+    batch.add_argument("--retries", type=int, default=BatchRun.retries, help="per failed table")
+
+    profile = command("profile", _profile, "describe every column of the four source tables")
+    _add_source(profile)
+    profile.add_argument("--output", help=_OUTPUT)
+
+    repair = command("repair", _repair, "rewrite hand exports as CSV with year-first dates")
+    repair.add_argument("folder", help="where the repaired tables are written")
+    _add_source(repair)
+
+    command("list", _list_queries, "list the named queries")
+
+    query = command("query", _run_query, "run a named query")
+    query.add_argument("name", choices=catalog.queries(), metavar="name")
+    query.add_argument("data_dir", help="a folder of <table>.parquet files, or a warehouse folder")
+    query.add_argument("--output", help=_OUTPUT)
+
+    stream = command("stream", _run_stream, "bring a table up to date with the files that arrived")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("folder", help="holds inbox/<table>, and the job's table and checkpoint")
+    stream.add_argument("--tables", metavar="FOLDER", help="the data_dir of any static tables")
+    stream.add_argument("--every", metavar="INTERVAL", help='keep running, as in "1 minute"')
+    stream.add_argument("--output", help=_OUTPUT)
+    return parser
+
+
+def _add_source(command: ArgumentParser) -> None:
+    source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--parquet", metavar="FOLDER", help="read <table>.parquet files")
     source.add_argument("--csv", metavar="FOLDER", help="read <table>.csv files")
     source.add_argument("--database", metavar="FILE", help=f"read a database: {_DATABASE_FILE}")
-    batch.add_argument("--warehouse", metavar="FILE", help=f"load a database: {_DATABASE_FILE}")
-    batch.add_argument("--retries", type=int, default=BatchRun.retries, help="per failed table")
-    return parser
+    command.add_argument(
+        "--null", action="append", default=[], metavar="TEXT", help="CSV text for a missing value"
+    )
 
 
-def _list_queries(_: argparse.Namespace) -> None:
+def _run_batch(options: Namespace) -> None:
+    spark = build_session(f"batch {options.run_id}")
+    source, warehouse = _source(spark, options), _warehouse(spark, options)
+    if options.day_first:
+        source = repaired_source(source)
+    run = BatchRun(spark, source, warehouse, options.folder, options.run_id, options.retries)
+    run.run(stop_after=(options.until, OUTPUTS[options.until][-1]))
+
+
+def _profile(options: Namespace) -> None:
+    source = _source(build_session("profile"), options)
+    _hand_over(profile_tables({table: source(table) for table in SOURCE_TABLES}), options.output)
+
+
+def _repair(options: Namespace) -> None:
+    spark = build_session("repair")
+    source = _source(spark, options)
+    exports = {export: source(table) for table, export in EXPORT_OF.items()}
+    _hand_over(repair_and_export(spark, exports, options.folder))
+
+
+def _list_queries(_: Namespace) -> None:
     for name, query in catalog.queries().items():
         print(f"{name:32} {inspect.getdoc(query).splitlines()[0]}")
 
 
-def _run_query(options: argparse.Namespace) -> None:
-    result = catalog.queries()[options.name](build_session(options.name), options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
+def _run_query(options: Namespace) -> None:
+    query = catalog.queries()[options.name]
+    _hand_over(query(build_session(options.name), options.data_dir), options.output)
+
+
+def _run_stream(options: Namespace) -> None:
+    spark = build_session(f"stream {options.name}")
+    job = STREAMS[options.name].in_folder(spark, options.folder, options.tables or options.folder)
+    if options.every:
+        job.start(processingTime=options.every).awaitTermination()
     else:
-        result.show(truncate=40)
+        job.catch_up()
+    _hand_over(job.read(), options.output)
 
 
-def _run_batch(options: argparse.Namespace) -> None:
-    spark = build_session(f"batch {options.run_id}")
-    source, warehouse = _source(spark, options), _warehouse(spark, options)
-    BatchRun(spark, source, warehouse, options.folder, options.run_id, options.retries).run()
+def _hand_over(result: DataFrame, output: str | None = None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(ROWS_SHOWN, truncate=32)
 
 
-def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
+def _source(spark: SparkSession, options: Namespace) -> Source:
     if options.database:
         return _database(spark, options.database).source()
-    return csv_source(spark, options.csv) if options.csv else parquet_source(spark, options.parquet)
+    if options.csv:
+        return csv_source(spark, options.csv, options.null)
+    return parquet_source(spark, options.parquet)
 
 
-def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    mode = "append" if options.append else "overwrite"
     if options.warehouse:
-        return DatabaseWarehouse(_database(spark, options.warehouse))
-    return FolderWarehouse(spark, f"{options.folder}/warehouse")
+        return DatabaseWarehouse(_database(spark, options.warehouse), mode)
+    if options.catalog:
+        return CatalogWarehouse(spark, mode)
+    return FolderWarehouse(spark, f"{options.folder}/warehouse", mode)
 
 
 def _database(spark: SparkSession, settings_file: str) -> Database:

@@ -10,10 +10,19 @@ from staymetrics.operators.parallel import side_by_side
 from staymetrics.plans import reports, stages
 from staymetrics.plans.stages import Extracts
 from staymetrics.plans.workflow import ARCHIVE, EXTRACT, OUTPUTS, BatchRun, succeeded
-from staymetrics.schemas import APARTMENT_ATTRIBUTES, APARTMENTS, BOOKINGS, USER_VIEWING, Table
+from staymetrics.schemas import (
+    APARTMENT_ATTRIBUTES,
+    APARTMENTS,
+    BOOKINGS,
+    CURATED,
+    PRESENTATION,
+    RAW,
+    USER_VIEWING,
+    Table,
+)
 from staymetrics.sources.scratch import scratch_folder
 from staymetrics.sources.tables import parquet_source, read_curated, read_delivered
-from staymetrics.sources.warehouse import CURATED, PRESENTATION, RAW, FolderWarehouse
+from staymetrics.sources.warehouse import FolderWarehouse
 
 
 def raw_apartment_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,9 @@ from staymetrics.quality.columns import (
     most_frequent,
     values_where,
 )
-from staymetrics.schemas import ORIGIN_APARTMENTS, Table
+from staymetrics.schemas import EXPORT_OF, ORIGIN_APARTMENTS, Table
 from staymetrics.sources.csv import read_csv, write_csv
+from staymetrics.sources.tables import Source
 
 
 def parse_date(text: str, table: Table) -> str:
@@ -38,6 +39,11 @@ def repair(delivered: DataFrame, table: Table) -> DataFrame:
     return rewrite_columns(dated, {name: f"string({name})" for name in table.columns_of("date")})
 
 
+def repaired_source(exports: Source) -> Source:
+    """A source of hand exports with its dates repaired, so that the batch can load it."""
+    return lambda table: repair(exports(table), EXPORT_OF[table])
+
+
 def rows_with_any_null(rows: DataFrame) -> DataFrame:
     """The rows that lack a value, with the names of those columns in ``null_columns``."""
     gaps = F.expr(names_where({name: f"{quoted(name)} IS NULL" for name in rows.columns}))

@@ -8,6 +8,11 @@ from dataclasses import dataclass, field, replace
 PRICE = "decimal(10,2)"
 TOTAL = "decimal(20,2)"
 
+# The layers of the warehouse.
+RAW = "raw_data"
+CURATED = "curated"
+PRESENTATION = "presentation"
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -107,6 +112,7 @@ ORIGIN_BOOKINGS = replace(BOOKINGS, name="origin_bookings")
 ORIGIN_VIEWING = replace(USER_VIEWING, name="origin_viewing")
 
 ORIGIN_TABLES = (APARTMENT_ATTRIBUTES, ORIGIN_APARTMENTS, ORIGIN_BOOKINGS, ORIGIN_VIEWING)
+EXPORT_OF = dict(zip(SOURCE_TABLES, ORIGIN_TABLES))
 
 # Feeds: a whole row after each change, led by its position in the feed.
 APARTMENT_UPDATES = Table("apartment_updates", {"update_id": "bigint", **APARTMENTS.columns})

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymetrics import schemas
 from staymetrics.operators.cleaning import curate
-from staymetrics.schemas import Table
+from staymetrics.schemas import CURATED, Table
+from staymetrics.sources.files import Files
 
 # Anything that can hand over a table: a folder of files or a database.
 Source = Callable[[Table], DataFrame]
@@ -33,7 +34,14 @@ def read_each(
 
 
 def read_curated(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A delivered table, curated on the way in."""
+    """A table in curated form, from a folder of delivered tables or the root of a warehouse.
+
+    A warehouse has it stored, which spares the shuffle that drops repeats and lets the scan skip
+    columns and rows.
+    """
+    stored = f"{data_dir}/{CURATED}/{table.name}"
+    if Files(spark, stored).exists(stored):
+        return spark.read.schema(table.typed_schema).parquet(stored)
     return curate(read_delivered(spark, data_dir, table), table)
 
 

@@ -1,4 +1,4 @@
-"""The three warehouse layers, kept as Parquet folders or as schemas of a database."""
+"""The three warehouse layers, kept as folders, in Spark's catalog or in a database."""
 
 from __future__ import annotations
 
@@ -9,10 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymetrics.sources.database import Database
 
-RAW = "raw_data"
-CURATED = "curated"
-PRESENTATION = "presentation"
-
 
 class Warehouse(Protocol):
     """Somewhere to keep tables by layer and name."""
@@ -44,6 +40,23 @@ class FolderWarehouse:
         rows.write.mode(self.mode).parquet(f"{self.root}/{layer}/{table}")
 
 
+@dataclass(frozen=True)
+class CatalogWarehouse:
+    """Tables named ``<layer>.<table>`` in the session's catalog, where SQL users find them."""
+
+    spark: SparkSession
+    mode: str = "overwrite"
+
+    def read(self, layer: str, table: str) -> DataFrame:
+        """The stored rows of a table."""
+        return self.spark.table(f"{layer}.{table}")
+
+    def write(self, rows: DataFrame, layer: str, table: str) -> None:
+        """Store a table."""
+        self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:layer)", {"layer": layer})
+        rows.write.mode(self.mode).saveAsTable(f"{layer}.{table}")
+
+
 @dataclass(frozen=True)
 class DatabaseWarehouse:
     """Database tables named ``<layer>.<table>``, with ``mode`` as in :class:`FolderWarehouse`."""

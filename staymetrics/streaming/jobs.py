@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,13 +18,22 @@ from staymetrics.analytics.guests import REPEAT_WITHIN_DAYS, dated
 from staymetrics.incremental.bookings import CHANGE_ORDER, is_delete
 from staymetrics.operators.cleaning import apply_types, complete_rows, to_raw
 from staymetrics.operators.frames import greatest_per_key
-from staymetrics.schemas import BOOKING_UPDATES, BOOKINGS, PRICE, USER_VIEWING
+from staymetrics.schemas import (
+    APARTMENT_ATTRIBUTES,
+    BOOKING_UPDATES,
+    BOOKINGS,
+    PRICE,
+    USER_VIEWING,
+    Table,
+)
 from staymetrics.sources.scratch import materialize
+from staymetrics.sources.tables import read_curated
 from staymetrics.sources.versioned import MAX_PARTS, VersionedTable
 from staymetrics.streaming.runtime import (
     StreamJob,
     appended_once,
     first_arrivals,
+    read_arrivals,
     running_groups,
     store_batch,
 )
@@ -217,3 +227,27 @@ def _folding_job(
         table.compact(MAX_PARTS)
 
     return StreamJob.per_batch(updates, folder, store, table.read)
+
+
+class Stream(NamedTuple):
+    """How a job is built: from its ``arriving`` tables, its ``static`` curated ones and a folder."""
+
+    build: Callable[..., StreamJob]
+    arriving: tuple[Table, ...]
+    static: tuple[Table, ...] = ()
+
+    def in_folder(self, spark: SparkSession, folder: str, data_dir: str) -> StreamJob:
+        """The job that watches ``<folder>/inbox/<table>``, with static tables from ``data_dir``."""
+        arrivals = (read_arrivals(spark, f"{folder}/inbox/{t.name}", t) for t in self.arriving)
+        curated = (read_curated(spark, data_dir, table) for table in self.static)
+        return self.build(*arrivals, *curated, folder)
+
+
+STREAMS = {
+    "curated_bookings": Stream(curated_bookings, (BOOKINGS,)),
+    "popular_cities": Stream(popular_cities, (BOOKINGS,), (APARTMENT_ATTRIBUTES,)),
+    "daily_listing_views": Stream(daily_listing_views, (USER_VIEWING,)),
+    "booking_state": Stream(booking_state, (BOOKING_UPDATES,)),
+    "repeat_customers": Stream(repeat_customers, (BOOKINGS,)),
+    "viewed_bookings": Stream(viewed_bookings, (BOOKINGS, USER_VIEWING)),
+}

@@ -2,55 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from staymetrics.schemas import BOOKING_UPDATES, BOOKINGS, USER_VIEWING, Table
 from staymetrics.sources.scratch import scratch_folder
-from staymetrics.sources.tables import CuratedTables, read_each
-from staymetrics.streaming import jobs
+from staymetrics.streaming.jobs import STREAMS
 from staymetrics.streaming.replay import replay
-from staymetrics.streaming.runtime import StreamJob
 
 
 def stream_curated_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated bookings, built by appending each distinct row as it arrives."""
-    return _replayed(spark, data_dir, jobs.curated_bookings, BOOKINGS)
+    return _replayed(spark, data_dir, "curated_bookings")
 
 
 def stream_popular_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings per city and week, counted as the bookings arrive."""
-    attributes = CuratedTables(spark, data_dir).attributes
-
-    def build_job(bookings: DataFrame, folder: str) -> StreamJob:
-        return jobs.popular_cities(bookings, attributes, folder)
-
-    return _replayed(spark, data_dir, build_job, BOOKINGS)
+    return _replayed(spark, data_dir, "popular_cities")
 
 
 def stream_daily_listing_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views and viewers per listing and day, counted as the views arrive, late ones included."""
-    return _replayed(spark, data_dir, jobs.daily_listing_views, USER_VIEWING)
+    return _replayed(spark, data_dir, "daily_listing_views")
 
 
 def stream_booking_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of each booking, from a feed that is out of order and repeats itself."""
-    return _replayed(spark, data_dir, jobs.booking_state, BOOKING_UPDATES)
+    return _replayed(spark, data_dir, "booking_state")
 
 
 def stream_repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat customers, spotted as bookings arrive and corrected when earlier ones come late."""
-    return _replayed(spark, data_dir, jobs.repeat_customers, BOOKINGS)
+    return _replayed(spark, data_dir, "repeat_customers")
 
 
 def stream_viewed_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings matched with their user's views of the listing in the week before."""
-    return _replayed(spark, data_dir, jobs.viewed_bookings, BOOKINGS, USER_VIEWING)
+    return _replayed(spark, data_dir, "viewed_bookings")
 
 
-def _replayed(
-    spark: SparkSession, data_dir: str, build_job: Callable[..., StreamJob], *tables: Table
-) -> DataFrame:
-    history = read_each(spark, data_dir, tables)
-    return replay(spark, history, build_job, scratch_folder(spark, "stream")).read()
+def _replayed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return replay(spark, STREAMS[name], data_dir, scratch_folder(spark, "stream")).read()

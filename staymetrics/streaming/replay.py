@@ -2,32 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from staymetrics.operators.parallel import side_by_side
 from staymetrics.schemas import Table
 from staymetrics.sources.files import Files
-from staymetrics.streaming.runtime import StreamJob, read_arrivals
+from staymetrics.sources.tables import read_each
+from staymetrics.streaming.jobs import Stream
+from staymetrics.streaming.runtime import StreamJob
 
 HISTORY_BYTES_PER_PARTITION = 512 * 2**20
 
 
 def replay(
-    spark: SparkSession,
-    history: Mapping[Table, DataFrame],
-    build_job: Callable[..., StreamJob],
-    folder: str,
-    deliveries: int = 3,
+    spark: SparkSession, stream: Stream, data_dir: str, folder: str, deliveries: int = 3
 ) -> StreamJob:
-    """Deliver all rows of each table to ``<folder>/inbox/<table>`` in random portions.
+    """Deliver all rows of the job's tables to ``<folder>/inbox/<table>`` in random portions.
 
-    ``build_job`` gets one stream per table and then the job's folder. The job catches up and stops
-    after each delivery. It is returned, ready to go on with files that reach the inboxes later.
+    The job catches up and stops after each delivery. It is returned, ready to go on with files
+    that reach the inboxes later.
     """
-    files = Files(spark, folder)
+    files, history = Files(spark, folder), read_each(spark, data_dir, stream.arriving)
 
     def divide(table: Table) -> None:
         portions = history[table].withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
@@ -35,8 +31,7 @@ def replay(
         files.make_folder(f"{folder}/inbox/{table.name}")
 
     side_by_side(spark, divide, history)
-    streams = [read_arrivals(spark, f"{folder}/inbox/{table.name}", table) for table in history]
-    job = build_job(*streams, folder)
+    job = stream.in_folder(spark, folder, data_dir)
     partitions = _state_partitions(spark, files.size(f"{folder}/pending"))
     for delivery in range(deliveries):
         for table in history:

@@ -11,14 +11,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from staymetrics.operators.frames import small_frame
-from staymetrics.schemas import APARTMENTS, BOOKING_FILE_LINES, USER_VIEWING
+from staymetrics.schemas import APARTMENTS, BOOKING_FILE_LINES, RAW, USER_VIEWING
 from staymetrics.sources import booking_files
 from staymetrics.sources.csv import csv_source, read_csv, write_csv
 from staymetrics.sources.database import Database
 from staymetrics.sources.scratch import CHECKPOINT_SETTING, materialize
 from staymetrics.sources.tables import read_delivered
 from staymetrics.sources.versioned import VersionedTable
-from staymetrics.sources.warehouse import RAW, DatabaseWarehouse, FolderWarehouse
+from staymetrics.sources.warehouse import DatabaseWarehouse, FolderWarehouse
 from tests.compare import bag
 from tests.made_up import delivered, listing
 

@@ -10,8 +10,16 @@ from staymetrics.plans import queries, reports, stages
 from staymetrics.plans.archive import Archive
 from staymetrics.plans.stages import Extracts
 from staymetrics.plans.workflow import ARCHIVE, EXTRACT, BatchRun, TablesFailed
-from staymetrics.schemas import APARTMENT_ATTRIBUTES, APARTMENTS, BOOKINGS, USER_VIEWING
-from staymetrics.sources.warehouse import CURATED, PRESENTATION, RAW, FolderWarehouse, Warehouse
+from staymetrics.schemas import (
+    APARTMENT_ATTRIBUTES,
+    APARTMENTS,
+    BOOKINGS,
+    CURATED,
+    PRESENTATION,
+    RAW,
+    USER_VIEWING,
+)
+from staymetrics.sources.warehouse import FolderWarehouse, Warehouse
 from tests.compare import bag
 from tests.made_up import attributes, booking, delivered, listing
 
