@@ -49,7 +49,8 @@ def also_viewed_listings(views: DataFrame, places: int = 5) -> DataFrame:
     return (
         spread_join(best, viewers.toDF("other_id", "others"), "other_id")
         .join(viewers.toDF("apartment_id", "own"), "apartment_id")
-        .select("apartment_id", "place", "other_id", "shared_viewers", similarity.alias("similarity"))
+        .withColumn("similarity", similarity)
+        .select("apartment_id", "place", "other_id", "shared_viewers", "similarity")
     )
 
 

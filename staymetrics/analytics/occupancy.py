@@ -1,4 +1,4 @@
-"""The nights that confirmed stays occupy: occupancy, vacancies and double bookings."""
+"""The nights that confirmed stays occupy: occupancy, earnings, vacancies and double bookings."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymetrics.analytics.listings import listing_cities
-from staymetrics.functions.bookings import is_confirmed, is_real_stay, nights
+from staymetrics.functions.bookings import has_real_price, is_confirmed, is_real_stay, nights
 from staymetrics.functions.dates import month_number, month_start
 from staymetrics.operators.skew import Lanes, along_timeline
+from staymetrics.schemas import TOTAL
 
 
 def nightly_occupancy_by_city(bookings: DataFrame, attributes: DataFrame) -> DataFrame:
@@ -17,31 +18,71 @@ def nightly_occupancy_by_city(bookings: DataFrame, attributes: DataFrame) -> Dat
     Stays are cut down to the nights that no earlier stay holds and then divided at month ends,
     so they are never expanded night by night.
     """
-    months_spanned = month_number(F.date_sub("checkout_date", 1)) - month_number("first_night")
-    nights_in_month = F.datediff(
-        F.least("checkout_date", F.add_months("month_start", 1)),
-        F.greatest("first_night", "month_start"),
+    unshared = (
+        _arrivals(bookings)
+        .withColumn("checkin_date", F.greatest("checkin_date", "free_from"))
+        .where(nights() > 0)
+    )
+    months = _city_months(unshared, attributes, occupied_nights=F.col("through") - F.col("before"))
+    return months.withColumn("occupancy", F.col("occupied_nights") / _available_nights())
+
+
+def nightly_revenue_by_city(bookings: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Revenue by the month in which the nights are spent, per sold and per available night.
+
+    Each month takes the whole cents earned by its end less those earned by its start, so the months
+    of a stay add up to its price exactly.
+    """
+
+    def cents_earned(nights_spent: str) -> Column:
+        return F.call_function("div", F.col("total_price") * 100 * F.col(nights_spent), nights())
+
+    months = _city_months(
+        bookings.where(is_real_stay() & has_real_price()),
+        attributes,
+        sold_nights=F.col("through") - F.col("before"),
+        cents=cents_earned("through") - cents_earned("before"),
     )
+    revenue = F.col("cents") / 100
+    return months.select(
+        "cityname",
+        "month_start",
+        "listings",
+        "sold_nights",
+        (F.col("cents").cast("decimal(19,0)") / 100).cast(TOTAL).alias("revenue"),
+        (revenue / F.col("sold_nights")).alias("per_sold_night"),
+        (revenue / _available_nights()).alias("per_available_night"),
+    )
+
+
+def _city_months(stays: DataFrame, attributes: DataFrame, **amounts: Column) -> DataFrame:
+    """The amounts summed per city and month of the nights, with the city's number of ``listings``.
+
+    They may use a stay's nights ``before`` the month and its nights ``through`` the month's end.
+    """
+    months_spanned = month_number(F.date_sub("checkout_date", 1)) - month_number("checkin_date")
+    next_month = F.add_months("month_start", 1)
     listing_months = (
-        _arrivals(bookings)
-        .withColumn("first_night", F.greatest("checkin_date", "free_from"))
-        .where(F.col("first_night") < F.col("checkout_date"))
-        .withColumn("months_on", F.explode(F.sequence(F.lit(0), months_spanned)))
-        .withColumn("month_start", F.add_months(month_start("first_night"), "months_on"))
+        stays.withColumn("months_on", F.explode(F.sequence(F.lit(0), months_spanned)))
+        .withColumn("month_start", F.add_months(month_start("checkin_date"), "months_on"))
+        .withColumn("before", F.greatest(F.datediff("month_start", "checkin_date"), F.lit(0)))
+        .withColumn("through", F.least(F.datediff(next_month, "checkin_date"), nights()))
         .groupBy("apartment_id", "month_start")
-        .agg(F.sum(nights_in_month).alias("nights"))
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     )
     cities = listing_cities(attributes)
-    available = F.col("listings") * F.dayofmonth(F.last_day("month_start"))
     return (
         listing_months.join(cities, "apartment_id")
         .groupBy("cityname", "month_start")
-        .agg(F.sum("nights").alias("occupied_nights"))
+        .agg(*(F.sum(name).alias(name) for name in amounts))
         .join(cities.groupBy("cityname").agg(F.count("*").alias("listings")), "cityname")
-        .withColumn("occupancy", F.col("occupied_nights") / available)
     )
 
 
+def _available_nights() -> Column:
+    return F.col("listings") * F.dayofmonth(F.last_day("month_start"))
+
+
 def vacancy_gaps(bookings: DataFrame) -> DataFrame:
     """Each run of free nights between two stays of a listing; ``gap_end`` is occupied again."""
     return (

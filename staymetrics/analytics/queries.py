@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymetrics.analytics import (
+    demand,
     estimates,
     guests,
     interest,
@@ -120,6 +121,12 @@ def nightly_occupancy_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.nightly_occupancy_by_city(tables.bookings, tables.attributes)
 
 
+def nightly_revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per sold and per available night, by city and the month the nights fall in."""
+    tables = CuratedTables(spark, data_dir)
+    return occupancy.nightly_revenue_by_city(tables.bookings, tables.attributes)
+
+
 def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Double bookings: confirmed stays with the number of others they share a night with."""
     return occupancy.overlapping_stays(CuratedTables(spark, data_dir).bookings)
@@ -147,6 +154,23 @@ def listing_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.listing_price_outliers(tables.apartments, tables.attributes)
 
 
+def price_change_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each price change with the listing's views and bookings in the four weeks on either side."""
+    tables = CuratedTables(spark, data_dir)
+    return demand.price_change_response(tables.edits, tables.views, tables.bookings)
+
+
+def time_to_first_booking(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2020, 1, 1),
+    last_day: date = date(2022, 12, 31),
+) -> DataFrame:
+    """How many weeks new listings wait for their first confirmed booking, by year of creation."""
+    tables = CuratedTables(spark, data_dir)
+    return demand.time_to_first_booking(tables.apartments, tables.bookings, first_day, last_day)
+
+
 def view_to_booking_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's funnel from viewers to bookers to confirmed bookers."""
     tables = CuratedTables(spark, data_dir)

@@ -172,7 +172,7 @@ def rolling_active_users(views: DataFrame, bookings: DataFrame) -> DataFrame:
 def idle_listings(
     apartments: DataFrame, bookings: DataFrame, views: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
-    """Active listings older than the period that won no confirmed booking in it, and their views."""
+    """Active listings older than the period with no confirmed booking in it, and their views."""
     established = apartments.where(
         is_true(F.col("is_active")) & (F.col("listing_created_on") < first_day)
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from staymetrics.schemas import TOTAL
 CONFIRMED = "confirmed"
 CANCELED_SPELLINGS = ("canceled", "cancelled")
 LONGEST_STAY_NIGHTS = 365
+PLACEHOLDER_PRICE = Decimal("99999999.99")
 
 
 def is_confirmed() -> Column:
@@ -42,6 +45,11 @@ def is_real_stay() -> Column:
     return is_confirmed() & nights().between(1, LONGEST_STAY_NIGHTS)
 
 
+def has_real_price() -> Column:
+    """Whether the price is positive and not the site's placeholder."""
+    return (F.col("total_price") > 0) & (F.col("total_price") != PLACEHOLDER_PRICE)
+
+
 def money_total(amount: Column | str) -> Column:
     """The exact sum of the amounts, 0 if there are none."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL)

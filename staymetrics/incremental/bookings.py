@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymetrics.operators.cleaning import any_null, apply_types, complete_rows, trim_text
+from staymetrics.functions.bookings import money_total
+from staymetrics.operators.cleaning import any_null, apply_types, trim_text
 from staymetrics.operators.frames import greatest_per_key, stack
 from staymetrics.operators.skew import spread_join
-from staymetrics.quality.repair import with_parsed_dates
+from staymetrics.quality.repair import usable_rows
 from staymetrics.schemas import BOOKING_UPDATES, BOOKINGS, ORIGIN_BOOKINGS
 from staymetrics.sources.versioned import MAX_PARTS, VersionedTable
 
@@ -23,6 +24,36 @@ def is_delete() -> Column:
     return F.col("change_kind") == "delete"
 
 
+def winning_changes(changes: DataFrame) -> DataFrame:
+    """Each booking's latest delivered change, typed. A delete or incomplete one ``is_removed``."""
+    identified = trim_text(changes).where(F.col("booking_id").isNotNull())
+    winners = greatest_per_key(identified, ["booking_id"], CHANGE_ORDER)
+    removes = is_delete() | any_null(BOOKINGS.columns)
+    return apply_types(winners.withColumn("is_removed", removes), BOOKING_UPDATES)
+
+
+def status_transitions(bookings: DataFrame, changes: DataFrame) -> DataFrame:
+    """What merging the changes would do to curated bookings, by status before and after.
+
+    A status is null where the booking is new or gets removed. A booking with several rows has the
+    smallest of their statuses and the sum of their prices.
+    """
+    stays = ~F.col("is_removed")
+    before = bookings.groupBy("booking_id").agg(
+        F.min("booking_status").alias("status_before"), F.sum("total_price").alias("price_before")
+    )
+    return (
+        winning_changes(changes)
+        .join(before, "booking_id", "left")
+        .groupBy("status_before", F.when(stays, F.col("booking_status")).alias("status_after"))
+        .agg(
+            F.count("*").alias("booking_count"),
+            money_total("price_before").alias("value_before"),
+            money_total(F.when(stays, F.col("total_price"))).alias("value_after"),
+        )
+    )
+
+
 class BookingTable:
     """Curated bookings, kept current from the change feed.
 
@@ -46,25 +77,21 @@ class BookingTable:
     def merge(self, changes: DataFrame) -> None:
         """Apply delivered changes. A winning change replaces all rows of its booking.
 
-        A delete or an incomplete change leaves no row. If no change is newer than what the table
-        already reflects, nothing is written.
+        If no change is newer than what the table already reflects, it gets no new version.
         """
         order = F.struct(*CHANGE_ORDER)
-        identified = trim_text(changes).where(F.col("booking_id").isNotNull())
         applied = self.stored.read().where(_is_change())
         newer = (
-            greatest_per_key(identified, ["booking_id"], CHANGE_ORDER)
+            winning_changes(changes)
             .join(applied.select("booking_id", order.alias("applied")), "booking_id", "left")
             .where(F.col("applied").isNull() | (order > F.col("applied")))
-            .withColumn("is_removed", is_delete() | any_null(BOOKINGS.columns))
         )
-        self.stored.add_if_any(apply_types(newer, BOOKING_UPDATES), "merge")
+        self.stored.add_if_any(newer, "merge")
         self.stored.compact(MAX_PARTS)
 
     def backfill(self, exported: DataFrame) -> DataFrame:
         """Add the usable hand-exported bookings whose id the table never had, and return them."""
-        dated = with_parsed_dates(complete_rows(exported, ORIGIN_BOOKINGS), ORIGIN_BOOKINGS)
-        usable = apply_types(dated, ORIGIN_BOOKINGS).dropna().distinct()
+        usable = usable_rows(exported, ORIGIN_BOOKINGS).distinct()
         known = self.stored.read().select("booking_id").distinct()
         missing = spread_join(usable, known, "booking_id", "left_anti")
         added = self.stored.add(missing.withColumn("is_removed", F.lit(False)), "backfill")

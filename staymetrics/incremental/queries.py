@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymetrics.incremental.bookings import BookingTable
+from staymetrics.incremental.bookings import BookingTable, status_transitions
 from staymetrics.incremental.deliveries import DeliveryTable, delivery_dates
 from staymetrics.incremental.listings import ListingTable
 from staymetrics.incremental.revenue import RevenueTable
@@ -34,6 +34,12 @@ def upsert_apartments(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.read()
 
 
+def booking_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of the booking merge: how many bookings, of what value, change to which status."""
+    changes = read_delivered(spark, data_dir, BOOKING_UPDATES)
+    return status_transitions(CuratedTables(spark, data_dir).bookings, changes)
+
+
 def merge_booking_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored curated bookings after the feed's inserts, updates and deletes."""
     bookings = _stored_bookings(spark, data_dir)

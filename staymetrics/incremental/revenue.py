@@ -43,7 +43,7 @@ class RevenueTable:
         return self.stored.version()
 
     def read(self, version: int | None = None) -> DataFrame:
-        """``total_revenue`` of each group with bookings, as the ``top_listings`` metric gives it."""
+        """``total_revenue`` of each group with bookings, as in the ``top_listings`` metric."""
         total = F.when(F.col("priced") > 0, F.col("revenue").try_cast(PRICE))
         groups = self.stored.read(version).where(F.col("bookings") > 0)
         return groups.select("apartment_id", "week", total.alias("total_revenue"))

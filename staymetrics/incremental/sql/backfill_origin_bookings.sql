@@ -1,11 +1 @@
-WITH converted AS (
-    SELECT * REPLACE (
-        booking_date::DATE AS booking_date,
-        checkin_date::DATE AS checkin_date,
-        checkout_date::DATE AS checkout_date,
-        try_cast(number_text(total_price) AS DECIMAL(10,2)) AS total_price
-    )
-    FROM normalize_booking_dates
-)
-SELECT DISTINCT *
-FROM (FROM converted WHERE COLUMNS(*) IS NOT NULL) ANTI JOIN curated_bookings USING (booking_id)
+SELECT DISTINCT * FROM usable_origin_bookings ANTI JOIN curated_bookings USING (booking_id)

@@ -47,7 +47,8 @@ def predict_prices(apartments: DataFrame, attributes: DataFrame, cutoff: date) -
     lower, upper = quartiles
     margin = OUTER_FENCE * (upper - lower)
     usual = train.where(F.col("label").between(lower - margin, upper + margin))
-    by_features = fit_linear(LinearRegression(regParam=1e-3, solver="normal"), usual, list(features))
+    regression = LinearRegression(regParam=1e-3, solver="normal")
+    by_features = fit_linear(regression, usual, list(features))
     trust = F.count("*") / (F.count("*") + CITY_PRIOR_LISTINGS)
     level = F.percentile_approx(F.col("label") - by_features, 0.5) * trust
     cities = train.groupBy("city").agg(level.alias("city_level"))

@@ -52,22 +52,24 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _local_names(links: DataFrame, seed: int) -> DataFrame:
     """Each node with the ``names`` that tasks give its component, at most one per task."""
 
-    # Nested, so that it travels with the task and executors need not have this package.
+    # Nested, so that they travel with the task and executors need not have this package.
+    def lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+        root = np.arange(size)
+        while (apart := left != right).any():
+            left, right = left[apart], right[apart]
+            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+            while not np.array_equal(root[root], root):
+                root = root[root]
+            left, right = root[left], root[right]
+        return root
+
     def name_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while held := list(islice(batches, BATCHES_AT_ONCE)):
             columns = [column.to_numpy() for column in pa.Table.from_batches(held).columns]
-            ends, priorities = np.concatenate(columns[:2]), np.concatenate(columns[2:])
-            priorities, first, numbers = np.unique(priorities, return_index=True, return_inverse=True)
-            left, right = np.split(numbers, 2)
-            root = np.arange(len(first))
-            while (apart := left != right).any():
-                left, right = left[apart], right[apart]
-                np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-                while not np.array_equal(root[root], root):
-                    root = root[root]
-                left, right = root[left], root[right]
-            nodes = ends[first]
-            yield pa.record_batch({"node": nodes, "priority": priorities[root], "name": nodes[root]})
+            ends, drawn = np.concatenate(columns[:2]), np.concatenate(columns[2:])
+            priority, first, numbers = np.unique(drawn, return_index=True, return_inverse=True)
+            nodes, root = ends[first], lowest_connected(*np.split(numbers, 2), len(first))
+            yield pa.record_batch({"node": nodes, "priority": priority[root], "name": nodes[root]})
 
     priorities = (f"xxhash64({seed}, {end}) AS {end}_priority" for end in ("node", "other"))
     return (

@@ -18,9 +18,9 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def row_per_column(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+def row_per_column(rows: DataFrame, fields: Mapping[str, str], *kept: str) -> DataFrame:
     """Expand each row into one per entry: its name as ``column_name``, then its SQL select list."""
-    return rows.selectExpr(f"inline({_entries(fields)})")
+    return rows.selectExpr(*kept, f"inline({_entries(fields)})")
 
 
 def summarize_columns(rows: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from staymetrics.quality import profiling, repair, statistics, validation
+from staymetrics.operators.cleaning import to_raw
+from staymetrics.quality import monitoring, profiling, repair, statistics, validation
 from staymetrics.schemas import (
     APARTMENT_ATTRIBUTES,
     APARTMENTS,
@@ -121,3 +124,21 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_layer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, where confirmed revenue goes between the raw and presentation layers."""
     return validation.reconcile_layer_revenue(read_delivered(spark, data_dir, BOOKINGS))
+
+
+def unusual_daily_volumes(
+    spark: SparkSession, data_dir: str, last_day: date = date(2022, 12, 31)
+) -> DataFrame:
+    """Days with suspiciously many or few delivered bookings or views, such as a lost delivery."""
+    days = {
+        table: to_raw(read_delivered(spark, data_dir, table), table).select(day)
+        for table, day in {BOOKINGS: "booking_date", USER_VIEWING: "viewed_at"}.items()
+    }
+    return monitoring.unusual_daily_volumes(days, last_day)
+
+
+def exported_booking_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values in which a hand-exported booking disagrees with the curated one of its id."""
+    exported = repair.usable_rows(read_delivered(spark, data_dir, ORIGIN_BOOKINGS), ORIGIN_BOOKINGS)
+    stored = read_curated(spark, data_dir, BOOKINGS)
+    return monitoring.differing_values(exported, stored, BOOKINGS.key)

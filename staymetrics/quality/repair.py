@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from staymetrics.functions.conversion import mixed_day_first, strict_day_first
 from staymetrics.functions.text import has_text, names_where, quoted
-from staymetrics.operators.cleaning import any_null, fill_defaults, rewrite_columns, trim_text
+from staymetrics.operators.cleaning import (
+    any_null,
+    apply_types,
+    complete_rows,
+    fill_defaults,
+    rewrite_columns,
+    trim_text,
+)
 from staymetrics.operators.frames import summarize_columns
 from staymetrics.operators.parallel import side_by_side
 from staymetrics.quality.columns import (
@@ -28,17 +35,23 @@ def parse_date(text: str, table: Table) -> str:
     return strict_day_first(text) if table is ORIGIN_APARTMENTS else mixed_day_first(text)
 
 
-def with_parsed_dates(trimmed: DataFrame, table: Table) -> DataFrame:
+def _with_parsed_dates(trimmed: DataFrame, table: Table) -> DataFrame:
     """The rows with their exported dates as dates, null where they are unreadable."""
     return rewrite_columns(trimmed, {c: parse_date(c, table) for c in table.columns_of("date")})
 
 
 def repair(delivered: DataFrame, table: Table) -> DataFrame:
     """Every row trimmed, with defaults filled and dates as ``yyyy-MM-dd`` text or null."""
-    dated = with_parsed_dates(fill_defaults(trim_text(delivered), table), table)
+    dated = _with_parsed_dates(fill_defaults(trim_text(delivered), table), table)
     return rewrite_columns(dated, {name: f"string({name})" for name in table.columns_of("date")})
 
 
+def usable_rows(delivered: DataFrame, table: Table) -> DataFrame:
+    """The exported rows in which every value is present and readable, typed."""
+    dated = _with_parsed_dates(fill_defaults(complete_rows(delivered, table), table), table)
+    return apply_types(dated, table).dropna()
+
+
 def repaired_source(exports: Source) -> Source:
     """A source of hand exports with its dates repaired, so that the batch can load it."""
     return lambda table: repair(exports(table), EXPORT_OF[table])

@@ -85,21 +85,19 @@ def check_bookings(bookings: DataFrame, apartments: DataFrame) -> DataFrame:
     Only the ids that ``apartments`` lacks are joined to the bookings. They are usually few enough
     for the planner to spare the bookings a shuffle.
     """
-    unknown = materialize(
-        bookings.select("apartment_id")
-        .distinct()
-        .join(apartments.select(F.col("id").alias("apartment_id")).distinct(), "apartment_id", "anti")
-        .withColumn("is_unknown", F.lit(True))
-    )
+    listed = apartments.select(F.col("id").alias("apartment_id")).distinct()
+    unlisted = bookings.select("apartment_id").distinct().join(listed, "apartment_id", "left_anti")
+    unknown = materialize(unlisted.withColumn("is_unknown", F.lit(True)))
     converted = BOOKINGS.converted_columns
     values = ", ".join(f"{convert(name, BOOKINGS.columns[name])} AS {name}" for name in converted)
     typed = trim_text(bookings).selectExpr("*", f"struct({values}) AS typed")
     checked = spread_join(typed, unknown, "apartment_id", "left")
-    return checked.selectExpr(*BOOKINGS.columns, "typed", f"{names_where(BOOKING_RULES)} AS reasons")
+    reasons = f"{names_where(BOOKING_RULES)} AS reasons"
+    return checked.selectExpr(*BOOKINGS.columns, "typed", reasons)
 
 
 def validate_bookings(bookings: DataFrame, apartments: DataFrame, warehouse: Warehouse) -> None:
-    """Store valid bookings, typed, in ``validated`` and the others, with reasons, in ``quarantine``."""
+    """Store valid bookings in ``validated`` and the others, with reasons, in ``quarantine``."""
     checked = check_bookings(bookings, apartments)
     is_valid = F.col("reasons") == ""
     as_typed = {name: F.col("typed")[name] for name in BOOKINGS.converted_columns}

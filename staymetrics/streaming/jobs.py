@@ -97,8 +97,11 @@ def daily_listing_views(views: DataFrame, folder: str) -> StreamJob:
             F.sum("viewers").alias("viewers"),
         )
 
-    counts = "view_count bigint, anonymous_views bigint, viewers bigint"
-    return _folding_job(updates, folder, f"apartment_id bigint, view_date date, {counts}", fold, fold)
+    schema = (
+        "apartment_id bigint, view_date date, "
+        "view_count bigint, anonymous_views bigint, viewers bigint"
+    )
+    return _folding_job(updates, folder, schema, fold, fold)
 
 
 def booking_state(changes: DataFrame, folder: str) -> StreamJob:
@@ -117,11 +120,10 @@ def booking_state(changes: DataFrame, folder: str) -> StreamJob:
     )
 
     def fold(states: DataFrame) -> DataFrame:
-        return (
-            states.groupBy("booking_id")
-            .agg(F.max(F.struct(*state)).alias("winner"), F.sum("change_count").alias("change_count"))
-            .select("booking_id", "winner.*", "change_count")
+        merged = states.groupBy("booking_id").agg(
+            F.max(F.struct(*state)).alias("winner"), F.sum("change_count").alias("change_count")
         )
+        return merged.select("booking_id", "winner.*", "change_count")
 
     schema = (
         "booking_id bigint, changed_at timestamp, update_id bigint, is_deleted boolean, "
@@ -205,7 +207,8 @@ def viewed_bookings(bookings: DataFrame, views: DataFrame, folder: str) -> Strea
     )
     spark, table = bookings.sparkSession, f"{folder}/table"
     writer = matches.writeStream.format("parquet").option("path", table)
-    return StreamJob(spark, folder, writer, lambda: spark.read.schema(matches.schema).parquet(table))
+    reader = spark.read.schema(matches.schema)
+    return StreamJob(spark, folder, writer, lambda: reader.parquet(table))
 
 
 def _new_bookings(bookings: DataFrame) -> DataFrame:
@@ -230,7 +233,7 @@ def _folding_job(
 
 
 class Stream(NamedTuple):
-    """How a job is built: from its ``arriving`` tables, its ``static`` curated ones and a folder."""
+    """How a job is built: from ``arriving`` tables, ``static`` curated ones and a folder."""
 
     build: Callable[..., StreamJob]
     arriving: tuple[Table, ...]

@@ -90,7 +90,7 @@ def change(update_id: int, hour: int, kind: str, row: dict, week: int = 1) -> di
 
 def as_arrow(table: Table, rows: Sequence[dict]) -> pa.Table:
     """Rows in the schema in which the table is delivered."""
-    types = {name: ARROW_TYPES.get(declared, pa.string()) for name, declared in table.columns.items()}
+    types = {name: ARROW_TYPES.get(kind, pa.string()) for name, kind in table.columns.items()}
     schema = pa.schema(types | dict.fromkeys(table.converted_columns, pa.string()))
     return pa.Table.from_pylist(list(rows), schema)
 

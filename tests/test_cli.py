@@ -86,7 +86,7 @@ def test_hand_exports_are_repaired_on_their_way_into_the_catalog(spark, exports,
     assert run("batch", "monday", tmp_path, *source, "--catalog", "--until", CURATED) == 0
     stored = spark.sql("SELECT booking_date, `paid with` FROM curated.bookings")
     assert bag(stored) == {(date(2021, 3, 1), "card"): 1}
-    assert bag(spark.sql("SELECT pets_allowed FROM curated.apartment_attributes")) == {("False",): 1}
+    assert bag(spark.table("curated.apartment_attributes")[["pets_allowed"]]) == {("False",): 1}
     assert not spark.catalog.databaseExists(PRESENTATION)
 
 

@@ -45,6 +45,7 @@ def test_listing_edits_may_come_in_any_order_and_twice(spark, folder_of, tmp_pat
     late, early = tables.edits.where("update_id >= 100"), tables.edits.where("update_id < 200")
     for rows in (late, early, tables.apartments, early):
         listings.merge(rows)
+    assert listings.stored.version() == 3
     expected = run_sql(data_dir, catalog.statement("upsert_apartments"))
     assert_same_rows(listings.read().toArrow(), expected)
 
@@ -77,6 +78,19 @@ def test_neither_a_replay_nor_an_older_change_revives_a_deleted_booking(spark, b
     assert bag(bookings.read().select("booking_id")) == {(2,): 1}
 
 
+def test_a_merge_stores_only_winners_and_compaction_forgets_no_delete(spark, bookings, tmp_path):
+    revenue = RevenueTable(spark, f"{tmp_path}/revenue")
+    revenue.refresh(bookings)
+    bookings.merge(feed(spark, change(1, 5, "delete", {"booking_id": 1})))
+    assert bookings.stored.rows_of(bookings.stored.commits()[-1]).count() == 1
+    bookings.stored.compact()
+    too_old, in_time = change(2, 4, "update", booking(1)), change(3, 4, "update", booking(2))
+    bookings.merge(feed(spark, too_old, in_time))
+    revenue.refresh(bookings)
+    assert bag(bookings.read().select("booking_id", "update_id")) == {(2, 3): 1}
+    assert bag(revenue.read()) == {(1, 9, 100): 1}
+
+
 def test_a_refresh_stores_only_touched_groups_and_only_once(spark, bookings, tmp_path):
     revenue = RevenueTable(spark, f"{tmp_path}/revenue")
     revenue.refresh(bookings)

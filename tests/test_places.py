@@ -58,7 +58,8 @@ def test_neighbourhoods_equal_plain_dbscan(world):
         names, earlier = np.where(near & is_core, names, unnamed).min(axis=1), names
     kinds = np.select([is_core, names < unnamed], ["core", "border"], "isolated")
     expected = [
-        (n, near[n].sum(), kinds[n], name if name < unnamed else None) for n, name in enumerate(names)
+        (n, near[n].sum(), kinds[n], name if name < unnamed else None)
+        for n, name in enumerate(names)
     ]
     assert set(kinds) == {"core", "border", "isolated"}
     assert sorted(map(tuple, places.listing_neighbourhoods(listings).collect())) == expected

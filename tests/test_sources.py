@@ -69,7 +69,8 @@ def database(spark):
 
 def test_a_divided_database_read_returns_every_row_once(spark, database):
     ids = [None, None, -(2**63), 2**63 - 1, 5, 5, *range(-20, 20)]
-    rows = [listing(n) for n in ids] + [listing(1, title=t) for t in (None, "", " é★ ", "x" * 40_000)]
+    titles = [None, "", " é★ ", "x" * 40_000]
+    rows = [listing(n) for n in ids] + [listing(1, title=title) for title in titles]
     listings = delivered(spark, APARTMENTS, rows)
     database.write_table(listings, "apartments")
     read = database.source()(APARTMENTS)
@@ -86,13 +87,20 @@ def test_database_tables_without_rows_or_without_numbers_are_read_too(spark, dat
     assert bag(database.read_table("notes")) == {("a",): 1}
 
 
+def test_a_database_load_with_doubled_rows_fails(spark, database, monkeypatch):
+    monkeypatch.setattr(Database, "count_rows", lambda *_: 4)
+    with pytest.raises(OSError, match="4 rows after 3"):
+        database.write_table(spark.range(3), "numbers")
+
+
 def test_credentials_stay_out_of_logs(database):
     assert "not-a-secret" not in repr(DatabaseWarehouse(database))
 
 
 @pytest.mark.parametrize(("mode", "copies"), [("overwrite", 1), ("append", 2)])
 def test_a_second_load_replaces_the_first_unless_appended(spark, database, tmp_path, mode, copies):
-    for warehouse in (FolderWarehouse(spark, str(tmp_path), mode), DatabaseWarehouse(database, mode)):
+    folders = FolderWarehouse(spark, str(tmp_path), mode)
+    for warehouse in (folders, DatabaseWarehouse(database, mode)):
         warehouse.write(spark.range(2), RAW, "numbers")
         warehouse.write(spark.range(2), RAW, "numbers")
         assert bag(warehouse.read(RAW, "numbers")) == {(0,): copies, (1,): copies}

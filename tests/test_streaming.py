@@ -57,9 +57,9 @@ def test_an_earlier_booking_that_comes_late_makes_a_later_one_a_repeat(arrive):
 
 def test_only_a_later_change_revives_a_booking_also_across_compactions(arrive, monkeypatch):
     monkeypatch.setattr(jobs, "MAX_PARTS", 1)
-    delete = change(2, 5, "delete", booking())
+    delete, older = change(2, 5, "delete", booking()), change(3, 4, "update", booking())
     arrive(jobs.booking_state, {BOOKING_UPDATES: [delete]})
-    state = arrive(jobs.booking_state, {BOOKING_UPDATES: [change(3, 4, "update", booking()), delete]})
+    state = arrive(jobs.booking_state, {BOOKING_UPDATES: [older, delete]})
     assert state == {(1, 2, True, None, None, 2): 1}
     state = arrive(jobs.booking_state, {BOOKING_UPDATES: [change(1, 6, "update", booking())]})
     assert state == {(1, 1, False, "confirmed", Decimal(100), 3): 1}

@@ -94,7 +94,8 @@ def test_a_new_run_neither_doubles_rows_nor_loads_the_old_extract_of_an_emptied_
     extracted = data_files(tmp_path / "raw-data" / "apartments")
     tuesday = replace(monday, run_id="tuesday", source=source_of(spark, ROWS | {APARTMENTS: []}))
     tuesday.run(stop_after=(CURATED, "bookings"))
-    assert [tuesday.read(stage, "bookings").count() for stage in (EXTRACT, RAW, CURATED)] == [3, 3, 1]
+    stored = [tuesday.read(stage, "bookings").count() for stage in (EXTRACT, RAW, CURATED)]
+    assert stored == [3, 3, 1]
     assert tuesday.read(CURATED, "apartments").count() == 0
     assert data_files(tmp_path / "raw-data" / "apartments") == extracted
 
