@@ -115,7 +115,7 @@ def relisted_apartment_groups(attributes: DataFrame) -> DataFrame:
             F.col("id").alias("node"),
             F.struct(F.lower("cityname"), F.lower("address")).alias("address"),
             F.when(has_position(), F.struct("latitude", "longitude")).alias("position"),
-        )
+        ).distinct()
     )
 
     def links_by(mark: str) -> DataFrame:

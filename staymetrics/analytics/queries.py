@@ -1,4 +1,7 @@
-"""The metrics and reports, run over a stored warehouse or a folder of delivered tables."""
+"""The metrics and reports, run over a stored warehouse or a folder of delivered tables.
+
+Large results are sorted down to their keys, because a sort leaves all tied rows to one task.
+"""
 
 from __future__ import annotations
 
@@ -37,13 +40,13 @@ def popular_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings per city and week, most booked first."""
     tables = CuratedTables(spark, data_dir)
     counts = metrics.popular_cities(tables.bookings, tables.attributes)
-    return counts.orderBy(F.desc("booking_count"))
+    return counts.orderBy(F.desc("booking_count"), "cityname", "week")
 
 
 def top_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed revenue per listing and week, highest first."""
     earnings = metrics.top_listings(CuratedTables(spark, data_dir).bookings)
-    return earnings.orderBy(F.desc("total_revenue"))
+    return earnings.orderBy(F.desc("total_revenue"), "apartment_id", "week")
 
 
 def bookings_per_user(spark: SparkSession, data_dir: str) -> DataFrame:

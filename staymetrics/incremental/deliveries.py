@@ -25,8 +25,9 @@ class DeliveryTable:
 
     def append(self, changes: DataFrame) -> list[date]:
         """Store, in one write, the deliveries that the table lacks, and return their dates."""
-        known = set(delivery_dates(self.stored.read()))
-        new = [day for day in delivery_dates(changes) if day not in known]
+        offered = delivery_dates(changes)
+        known = delivery_dates(self.stored.read().where(F.col("batch_date").isin(offered)))
+        new = [day for day in offered if day not in known]
         if new:
             rows = to_raw(changes.where(F.col("batch_date").isin(new)), BOOKING_UPDATES)
             self.stored.add(rows, f"{new[0]}_{new[-1]}")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymetrics.operators.skew import spread_join
+from staymetrics.operators.skew import LANE, Lanes, spread_join
 from staymetrics.sources.scratch import materialize
 
 # How many Arrow batches of links a task holds at once.
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the two ends of each link, as bigint, in ``node`` and ``other``.
     """
-    links = links.where("node != other")
+    links = materialize(links.select("node", "other").where("node != other"))
     passes = []
     for seed in count():
         named = materialize(_local_names(links, seed))
@@ -50,7 +50,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _local_names(links: DataFrame, seed: int) -> DataFrame:
-    """Each node with the ``names`` that tasks give its component, at most one per task."""
+    """Each node with the ``names`` that tasks give its component.
+
+    The links are sorted so that a task that is run again holds the same ones together.
+    """
 
     # Nested, so that they travel with the task and executors need not have this package.
     def lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
@@ -73,9 +76,11 @@ def _local_names(links: DataFrame, seed: int) -> DataFrame:
 
     priorities = (f"xxhash64({seed}, {end}) AS {end}_priority" for end in ("node", "other"))
     return (
-        links.select("node", "other")
-        .hint("rebalance", "other")
-        .selectExpr("*", *priorities)
+        Lanes.of(links, "other")
+        .deal(links)
+        .repartition("other", LANE)
+        .sortWithinPartitions("other", "node")
+        .selectExpr("node", "other", *priorities)
         .mapInArrow(name_components, "node bigint, priority bigint, name bigint")
         .groupBy("node")
         .agg(F.sort_array(F.collect_set(F.struct("priority", "name")))["name"].alias("names"))

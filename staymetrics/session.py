@@ -12,6 +12,8 @@ SETTINGS = {
     # Beyond 2,000 partitions Spark reports average block sizes, which hides skew from adaptive
     # execution unless outsized blocks are recorded exactly.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # One batch generates more than the default of 100 classes, and would evict those it reuses.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

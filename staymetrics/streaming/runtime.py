@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +41,9 @@ MOUNTED_FOLDER_SETTINGS = {
 
 BYTES_PER_BATCH = 64 * 2**30
 
+# Streams start one at a time, because each changes the session's settings while it does.
+_STARTING = Lock()
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: Table, bytes_per_batch: int = BYTES_PER_BATCH
@@ -124,19 +128,22 @@ class StreamJob:
         The first start fixes the number of state partitions, by default the session's number of
         shuffle partitions.
         """
-        settings = {} if self.spark.conf.get(_STATE_PROVIDER, None) else dict(STATE_SETTINGS)
-        if Files(self.spark, self.folder).qualified(self.folder).startswith("file:"):
-            settings |= MOUNTED_FOLDER_SETTINGS
-        if state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _while_starting(self.spark, settings):
+        with _STARTING, _while_starting(self.spark, self._settings(state_partitions)):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, state_partitions: int | None = None) -> None:
         """Process everything that has arrived, then stop."""
         self.start(state_partitions, availableNow=True).awaitTermination()
 
+    def _settings(self, state_partitions: int | None) -> dict[str, str]:
+        settings = {} if self.spark.conf.get(_STATE_PROVIDER, None) else dict(STATE_SETTINGS)
+        if Files(self.spark, self.folder).qualified(self.folder).startswith("file:"):
+            settings |= MOUNTED_FOLDER_SETTINGS
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        return settings
+
 
 @contextmanager
 def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import io
-from contextlib import redirect_stdout
-
 from pyspark.sql import DataFrame
 
 # Steps that pair every row with every other, or that call Python once per row.
@@ -13,6 +10,4 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; after the rows have been collected, the one that really ran."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue().split("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

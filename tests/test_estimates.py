@@ -10,9 +10,9 @@ from staymetrics.quality.queries import approx_distinct_values
 from tests.compare import run_sql
 
 
-@pytest.fixture(params=["awkward", "empty", "sf0.01"])
+@pytest.fixture(params=["awkward", "empty", pytest.param(None, id="generated")])
 def data_dir(request, folder_of):
-    return folder_of(request.param)
+    return folder_of(request.param or request.config.getoption("--accuracy-tables"))
 
 
 def exact(data_dir, sql, *names):

@@ -20,8 +20,8 @@ from tests.made_up import attributes, booking, curated, listing, view
 
 
 @pytest.fixture(scope="module")
-def tables(spark, folder_of):
-    return CuratedTables(spark, folder_of("sf0.01"))
+def tables(spark, folder_of, pytestconfig):
+    return CuratedTables(spark, folder_of(pytestconfig.getoption("--accuracy-tables")))
 
 
 def test_prices_of_newer_listings_beat_the_median(spark, tables):

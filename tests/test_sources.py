@@ -80,6 +80,13 @@ def test_a_divided_database_read_returns_every_row_once(spark, database):
     assert bag(queried) == {(4,): 1, (5,): 3, (6,): 1}
 
 
+def test_far_off_ids_do_not_leave_the_rest_to_one_connection(spark, database):
+    ids = [*range(1_000), 2**40, 2**62]
+    database.write_table(small_frame(spark, [(n,) for n in ids], "id bigint"), "numbers")
+    sizes = database.read_table("numbers").groupBy(F.spark_partition_id()).count().collect()
+    assert [size for _, size in sizes] == pytest.approx([250] * database.connections, abs=2)
+
+
 def test_database_tables_without_rows_or_without_numbers_are_read_too(spark, database):
     database.write_table(delivered(spark, APARTMENTS, []), "apartments")
     database.write_table(small_frame(spark, [("a",)], "note string"), "notes")
