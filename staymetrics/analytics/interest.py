@@ -19,6 +19,9 @@ MIN_SHARED_VIEWERS = 2
 DAMPING = 0.85
 ITERATIONS_PER_SAVE = 2
 
+# Stored pairs are tightly compressed, so one split of their files makes several partitions.
+PARTITIONS_PER_SPLIT = 2
+
 
 def also_viewed_listings(views: DataFrame, places: int = 5) -> DataFrame:
     """For each listing, those that the most people viewed too, with their cosine similarity.
@@ -86,7 +89,7 @@ def _hop(
     The pairs are partitioned once and kept, so each iteration shuffles only scores.
     """
     lanes = Lanes.of(pairs, sender).fixed()
-    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(pairs.rdd.getNumPartitions(), 1) * PARTITIONS_PER_SPLIT
     placed = lanes.deal(pairs).repartition(partitions, sender, LANE).persist()
 
     def step(scores: DataFrame) -> DataFrame:

@@ -72,8 +72,7 @@ class Lanes:
         return self._with_lane(rows, "explode(sequence(0, coalesce(_lanes, 1) - 1))")
 
     def _with_lane(self, rows: DataFrame, lane: str) -> DataFrame:
-        if _key_types(rows, self.keys) != self.keys:
-            raise TypeError(f"keys must be {self.keys}, not {_key_types(rows, self.keys)}")
+        _require_keys(rows, self.keys)
         counted = rows.join(self.hot, F.expr(f"xxhash64({', '.join(self.keys)}) = _key"), "left")
         return counted.selectExpr("* EXCEPT (_key, _lanes)", f"{lane} AS {LANE}")
 
@@ -83,17 +82,35 @@ def _key_types(rows: DataFrame, keys: Iterable[str]) -> dict[str, str]:
     return {key: types[key] for key in keys}
 
 
+def _require_keys(rows: DataFrame, keys: Mapping[str, str]) -> None:
+    if _key_types(rows, keys) != keys:
+        raise TypeError(f"keys must be {keys}, not {_key_types(rows, keys)}")
+
+
 def spread_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on a key that may be hot in ``rows``: inner, left, left_semi or left_anti."""
+    """Join on a key that may be hot in ``rows``: inner, left, left_semi or left_anti.
+
+    A lookup within the session's broadcast limit is broadcast, and ``rows`` stay where they are.
+    """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of the lookup")
-    keys = [on] if isinstance(on, str) else on
+    keys = [on] if isinstance(on, str) else list(on)
+    _require_keys(lookup, _key_types(rows, keys))
+    if _fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
     lanes = Lanes.of(rows, *keys)
     return lanes.deal(rows).join(lanes.copy(lookup), [*keys, LANE], how).drop(LANE)
 
 
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner's size for the rows is within ``autoBroadcastJoinThreshold``."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+
+
 def along_timeline(
     rows: DataFrame,
     daily: DataFrame,

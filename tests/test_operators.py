@@ -15,6 +15,7 @@ from staymetrics.operators.numbering import count_up_to, number_rows
 from staymetrics.operators.quantiles import exact_quartiles, order_statistics, tally
 from staymetrics.operators.skew import LANE, Lanes, along_timeline, spread_join
 from tests.compare import bag
+from tests.plans import plan_of
 
 
 @pytest.fixture
@@ -38,13 +39,22 @@ def test_the_list_of_hot_keys_has_a_fixed_bound(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_spread_join_equals_a_plain_join(spark, settings, skewed, how):
-    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+@pytest.mark.parametrize("broadcast_limit", [-1, 10**6])
+def test_spread_join_equals_a_plain_join(spark, settings, skewed, how, broadcast_limit):
+    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     rows = [(7, "a"), (7, "b"), (4, "c"), (None, "d"), (-1, "e")]
     lookup = small_frame(spark, rows, "key bigint, name string")
     assert bag(spread_join(skewed, lookup, "key", how)) == bag(skewed.join(lookup, "key", how))
 
 
+def test_only_a_lookup_within_the_limit_is_broadcast(spark, skewed):
+    def plan(lookup_rows):
+        return plan_of(spread_join(skewed, spark.range(lookup_rows).toDF("key"), "key", "left"))
+
+    assert "hashpartitioning" not in plan(1_000)
+    assert LANE in plan(10**9)
+
+
 def test_spread_join_refuses_what_it_would_get_wrong(spark, skewed):
     with pytest.raises(ValueError, match="unmatched rows"):
         spread_join(skewed, skewed, "key", "full")
