@@ -88,7 +88,7 @@ def _parser() -> ArgumentParser:
     stream = command("stream", _run_stream, "bring a table up to date with the files that arrived")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("folder", help="holds inbox/<table>, and the job's table and checkpoint")
-    stream.add_argument("--tables", metavar="FOLDER", help="the data_dir of any static tables")
+    stream.add_argument("--tables", metavar="FOLDER", help="a warehouse or delivered tables")
     stream.add_argument("--every", metavar="INTERVAL", help='keep running, as in "1 minute"')
     stream.add_argument("--output", help=_OUTPUT)
     return parser
@@ -136,8 +136,10 @@ def _run_query(options: Namespace) -> None:
 
 
 def _run_stream(options: Namespace) -> None:
-    spark = build_session(f"stream {options.name}")
-    job = STREAMS[options.name].in_folder(spark, options.folder, options.tables or options.folder)
+    stream = STREAMS[options.name]
+    if stream.static and not options.tables:
+        raise SystemExit(f"{options.name} needs --tables, to read {stream.static[0].name} from")
+    job = stream.in_folder(build_session(f"stream {options.name}"), options.folder, options.tables)
     if options.every:
         job.start(processingTime=options.every).awaitTermination()
     else:

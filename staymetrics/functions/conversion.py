@@ -11,9 +11,10 @@ from collections.abc import Mapping
 
 MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 
-# Longer exponents never reach the cast, which would expand them digit by digit.
-_DECIMAL = rf"^{MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?\z"
-_VANISHING = rf"^(?:[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?\d++|{MANTISSA}[eE]-0*+\d{{5,}})\z"
+# The cast would expand a long exponent digit by digit, and it takes 0e99 for too large.
+_SCALED_ZERO = r"[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?\d++"
+_DECIMAL = rf"^(?!{_SCALED_ZERO}){MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?\z"
+_VANISHING = rf"^(?:{_SCALED_ZERO}|{MANTISSA}[eE]-0*+\d{{5,}})\z"
 _WITH_WHOLE_PART = r"^[+-]?\d++(?:\.\d*+)?\z"
 _FRACTION_ONLY = r"^[+-]?\.\d++\z"
 

@@ -40,13 +40,14 @@ def predict_prices(apartments: DataFrame, attributes: DataFrame, cutoff: date) -
     ).withColumns(features)
     reported = ["id", "price", "split"]
     train = listings.where(F.col("split") == "train").withColumn("label", F.ln("price"))
-    quartiles = train.approxQuantile("label", [0.25, 0.75], 0.001)
+    # Rounded, the labels take at most 2,400 values, and the result does not depend on row order.
+    [quartiles] = train.agg(F.percentile(F.round("label", 2), [0.25, 0.75])).first()
     if not quartiles:
         return listings.select(*reported, F.lit(None).cast("double").alias("predicted_price"))
 
     lower, upper = quartiles
     margin = OUTER_FENCE * (upper - lower)
-    usual = train.where(F.col("label").between(lower - margin, upper + margin))
+    usual = train.where(F.round("label", 2).between(lower - margin, upper + margin))
     regression = LinearRegression(regParam=1e-3, solver="normal")
     by_features = fit_linear(regression, usual, list(features))
     trust = F.count("*") / (F.count("*") + CITY_PRIOR_LISTINGS)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from staymetrics.functions.text import quoted
 from staymetrics.operators.frames import stack
+from staymetrics.sources.versioned import VersionedTable
 
 LANE = "_lane"
 
@@ -25,6 +26,9 @@ MIN_LANE_ROWS = 2_000
 # with more than about one part in this many of all rows.
 MAX_HOT_KEYS = 8_192
 
+# The planner's sizes derive from compressed files; in memory the rows take about this much more.
+UNPACKED_FACTOR = 10
+
 
 @dataclass(frozen=True)
 class Lanes:
@@ -51,12 +55,17 @@ class Lanes:
             .selectExpr("inline(counts)", "lane_rows")
             .selectExpr("_key", "int(ceil(count / lane_rows)) AS _lanes")
         )
-        return cls(_key_types(rows, keys), F.broadcast(hot))
+        return cls(_key_types(rows, keys), hot)
+
+    def kept_in(self, folder: str) -> Lanes:
+        """The lanes stored in a folder; these are counted and stored if it has none yet.
 
-    def fixed(self) -> Lanes:
-        """The same lanes, counted now rather than in each of many plans that use them."""
-        known = self.hot.sparkSession.createDataFrame(self.hot.toArrow(), self.hot.schema)
-        return Lanes(self.keys, F.broadcast(known))
+        This is for jobs that use the same lanes in many plans, or again after a restart.
+        """
+        table = VersionedTable(self.hot.sparkSession, folder, "_key bigint, _lanes int")
+        if table.version() == 0:
+            table.add(self.hot, "counted")
+        return Lanes(self.keys, table.read())
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Put each row into one lane of its key.
@@ -73,7 +82,8 @@ class Lanes:
 
     def _with_lane(self, rows: DataFrame, lane: str) -> DataFrame:
         _require_keys(rows, self.keys)
-        counted = rows.join(self.hot, F.expr(f"xxhash64({', '.join(self.keys)}) = _key"), "left")
+        same_key = F.expr(f"xxhash64({', '.join(self.keys)}) = _key")
+        counted = rows.join(F.broadcast(self.hot), same_key, "left")
         return counted.selectExpr("* EXCEPT (_key, _lanes)", f"{lane} AS {LANE}")
 
 
@@ -105,10 +115,10 @@ def spread_join(
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size for the rows is within ``autoBroadcastJoinThreshold``."""
+    """Whether the rows, once unpacked, should be within ``autoBroadcastJoinThreshold``."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+    return size * UNPACKED_FACTOR <= settings.autoBroadcastJoinThreshold()
 
 
 def along_timeline(

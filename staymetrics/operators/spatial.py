@@ -40,46 +40,47 @@ def nearest_neighbours(items: DataFrame, group: str, places: int, radius_m: int)
     """
     needed = places + 1
     details = [name for name in items.columns if name not in ("id", group, "point")]
-    site = [group, "point"]
+    spot = [group, "point"]
     # Ties go to the smaller id, so only the first few items of a site can be anyone's neighbour.
     sites = materialize(
-        top_per_group(items, site, ["id"], needed)
-        .groupBy(*site)
-        .agg(F.collect_list(F.struct("id", *details)).alias("items"))
-    )
-    levels = math.ceil(math.log2(radius_m + 1))
-    point, search_side = F.col("point"), F.pow(2, F.col("level") + 1)
-    probes = _cells_around(
-        _search_reach(sites, group, needed, levels, radius_m),
-        point,
-        point,
-        F.col("reach"),
-        search_side,
-    )
-    targets = _on_levels(sites, levels + 1).select(
-        group, "level", cell_of(point, search_side).alias("cell"), point.alias("target"), "items"
-    )
-    chord = chord_between(point, F.col("target"))
-    candidates = (
-        spread_join(targets, probes, [group, "level", "cell"])
-        .where(chord <= F.col("reach"))
-        .withColumn("distance_m", F.floor(arc_of(chord) + 0.5).cast("int"))
-        .where(F.col("distance_m") <= radius_m)
-        .select(*site, "distance_m", F.explode("items").alias("neighbour"))
+        top_per_group(items, spot, ["id"], needed)
+        .groupBy(*spot)
+        .agg(F.min("id").alias("site"), F.collect_list(F.struct("id", *details)).alias("items"))
     )
+    candidates = _candidates(sites, group, needed, radius_m)
     nearest = (
-        top_per_group(candidates, site, ["distance_m", "neighbour.id"], needed)
-        .groupBy(*site)
+        top_per_group(candidates, ["site"], ["distance_m", "neighbour.id"], needed)
+        .groupBy("site")
         .agg(F.sort_array(F.collect_list(F.struct("distance_m", "neighbour"))).alias("nearest"))
+        .join(sites.select("site", *spot), "site")
     )
     others = F.filter("nearest", lambda near: near["neighbour"]["id"] != F.col("id"))
     return (
-        spread_join(items.select("id", *site), nearest, site)
+        spread_join(items.select("id", *spot), nearest, spot)
         .select("id", F.posexplode(F.slice(others, 1, places)).alias("index", "near"))
         .select("id", (F.col("index") + 1).alias("place"), "near.*")
     )
 
 
+def _candidates(sites: DataFrame, group: str, needed: int, radius_m: int) -> DataFrame:
+    """Each site with the items in its reach, among which are its ``needed`` nearest."""
+    levels = math.ceil(math.log2(radius_m + 1))
+    point, reach, side = F.col("point"), F.col("reach"), 2 * _cube_side()
+    reaches = _search_reach(sites, group, needed, levels, radius_m)
+    probes = _cells_around(reaches, point, point, reach, side)
+    targets = _on_levels(sites, levels + 1).select(
+        group, "level", cell_of(point, side).alias("cell"), point.alias("target"), "items"
+    )
+    chord = chord_between(point, F.col("target"))
+    return (
+        spread_join(_with_cube(targets, group), _with_cube(probes, group), "cube")
+        .where(chord <= reach)
+        .withColumn("distance_m", F.floor(arc_of(chord) + 0.5).cast("int"))
+        .where(F.col("distance_m") <= radius_m)
+        .select("site", "distance_m", F.explode("items").alias("neighbour"))
+    )
+
+
 def _search_reach(
     sites: DataFrame, group: str, needed: int, levels: int, radius_m: int
 ) -> DataFrame:
@@ -89,20 +90,18 @@ def _search_reach(
     bounds the distance to its nearest ones. Few sites can share that cube, since the next smaller
     ones were too empty for them, so each site is looked at a bounded number of times per level.
     """
-    point, side = F.col("point"), F.pow(2, "level")
-    cube = [group, "level", "cell"]
-    placed = _on_levels(sites.select(group, "point", F.size("items").alias("held")), levels)
-    too_empty = (
-        top_per_group(placed.withColumn("cell", cell_of(point, side)), cube, ["held"], needed)
-        .withColumn("in_cube", F.sum("held").over(Window.partitionBy(*cube)))
-        .where(F.col("in_cube") < needed)
-        .select(group, "point", "level")
+    point, side = F.col("point"), _cube_side()
+    placed = _on_levels(sites, levels).select(
+        "site", group, "level", cell_of(point, side).alias("cell"), F.size("items").alias("held")
     )
-    chosen = (
-        stack([too_empty, sites.select(group, "point")])
-        .groupBy(group, "point")
-        .agg(F.coalesce(F.max("level") + 1, F.lit(0)).alias("level"))
+    first_full = (
+        top_per_group(_with_cube(placed, group), ["cube"], ["held"], needed)
+        .withColumn("in_cube", F.sum("held").over(Window.partitionBy("cube")))
+        .where(F.col("in_cube") < needed)
+        .groupBy("site")
+        .agg((F.max("level") + 1).alias("level"))
     )
+    chosen = sites.drop("items").join(first_full, "site", "left").fillna(0, "level")
     far_corner = length(lambda axis: side / 2 + F.abs(F.pmod(point[axis], side) - side / 2))
     bound = F.least(F.when(F.col("level") < levels, far_corner), F.lit(radius_m))
     # One more metre takes in everything at the same distance in whole metres.
@@ -113,6 +112,16 @@ def _on_levels(sites: DataFrame, levels: int) -> DataFrame:
     return sites.withColumn("level", F.explode(F.lit(list(range(levels)))))
 
 
+def _cube_side() -> Column:
+    return F.expr("shiftleft(1, level)")
+
+
+def _with_cube(rows: DataFrame, group: str) -> DataFrame:
+    """Cell, level and group as one text, which sorts and shuffles much faster than a struct."""
+    cube = F.concat_ws(",", *(f"cell.{axis}" for axis in AXES), "level", group)
+    return rows.withColumn("cube", cube).drop("cell", group)
+
+
 def _cells_around(
     rows: DataFrame, low: Column, high: Column, reach: Column | float, side: Column | float
 ) -> DataFrame:
@@ -146,8 +155,11 @@ def weight_within(sites: DataFrame, radius_m: float, by: str) -> DataFrame:
         .agg(total)
     )
     point = F.col("point")
+    # A pair on the rim stands for thousands of comparisons, so its few bytes must not size tasks.
+    tasks = int(sites.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     one_by_one = (
         pairs.where(~F.col("whole"))
+        .repartition(tasks, "own")
         .join(own_sites, "own")
         .where(_gap(point, point, F.col("low"), F.col("high")) <= reach)
         .join(other_sites, "other")

@@ -10,14 +10,14 @@ from collections.abc import Callable
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymetrics.analytics import metrics
 from staymetrics.analytics.guests import REPEAT_WITHIN_DAYS, dated
 from staymetrics.incremental.bookings import CHANGE_ORDER, is_delete
 from staymetrics.operators.cleaning import apply_types, complete_rows, to_raw
-from staymetrics.operators.frames import greatest_per_key
+from staymetrics.operators.skew import LANE, Lanes
 from staymetrics.schemas import (
     APARTMENT_ATTRIBUTES,
     BOOKING_UPDATES,
@@ -134,81 +134,98 @@ def booking_state(changes: DataFrame, folder: str) -> StreamJob:
 
 
 def repeat_customers(bookings: DataFrame, folder: str) -> StreamJob:
-    """Keep a row for each user who has booked within 30 days after another of their bookings.
+    """Keep the users who have booked within 30 days after another of their bookings.
 
-    A late booking can turn later ones into repeats. Bookings per user and day are therefore stored
-    too, and the users of each batch are worked out again from their days.
+    Figures are stored per user and period. However late a booking comes, it can make repeats only
+    in its own period and the next, so a batch never looks at the rest of the history.
     """
-    spark = bookings.sparkSession
+    first = F.min("first_repeat_date").alias("first_repeat_date")
+    last = F.max("last_repeat_date").alias("last_repeat_date")
+    counts = ("booking_count", "repeat_bookings")
 
-    def fold_days(days: DataFrame) -> DataFrame:
-        return days.groupBy("user_id", "booking_date").agg(F.sum("count").alias("count"))
+    # A further booking never undoes a repeat, so a period's latest counts are its greatest.
+    def fold(periods: DataFrame) -> DataFrame:
+        latest = (F.max(name).alias(name) for name in counts)
+        return periods.groupBy("user_id", "period").agg(*latest, first, last)
 
-    days = VersionedTable(
-        spark, f"{folder}/days", "user_id bigint, booking_date date, count bigint"
-    )
-    customers = VersionedTable(
-        spark,
-        f"{folder}/table",
-        "user_id bigint, booking_count bigint, repeat_bookings bigint, "
-        "first_repeat_date date, last_repeat_date date",
-        lambda records: greatest_per_key(records, ["user_id"], ["booking_count"]),
+    def customers() -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in counts)
+        return job.read().groupBy("user_id").agg(*totals, first, last).where("repeat_bookings > 0")
+
+    schema = (
+        "user_id bigint, period date, booking_count bigint, repeat_bookings bigint, "
+        "first_repeat_date date, last_repeat_date date"
     )
+    new = apply_types(appended_once(complete_rows(bookings, BOOKINGS)), BOOKINGS)
+    job = _folding_job(_repeats_per_period(dated(new)), folder, schema, lambda batch: batch, fold)
+    return replace(job, read=customers)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        added = store_batch(days, dated(batch).groupBy("user_id", "booking_date").count(), batch_id)
-        users = days.rows_of(added).select("user_id")
-        their_days = fold_days(days.read().join(users, "user_id", "left_semi"))
-        store_batch(customers, _repeat_records(their_days), batch_id)
-        days.compact(MAX_PARTS)
-        customers.compact(MAX_PARTS)
-
-    return StreamJob.per_batch(_new_bookings(bookings), folder, store, customers.read)
-
-
-def _repeat_records(days: DataFrame) -> DataFrame:
-    """All of a day's bookings are repeats if an earlier day is near, else all but the first."""
-    day_before = F.lag("booking_date").over(Window.partitionBy("user_id").orderBy("booking_date"))
-    is_near = F.datediff("booking_date", day_before) <= REPEAT_WITHIN_DAYS
-    repeat_date = F.when(F.col("repeats") > 0, F.col("booking_date"))
-    return (
-        days.withColumn("repeats", F.col("count") - F.when(is_near, 0).otherwise(1))
-        .groupBy("user_id")
+
+def _repeats_per_period(bookings: DataFrame) -> DataFrame:
+    """Each user's bookings and repeat bookings in periods of 31 days.
+
+    In so short a period all bookings but the first are repeats. The first is one too if the last
+    booking of the period before is near, so each booking is also shown to the following period.
+    """
+    length, day = REPEAT_WITHIN_DAYS + 1, F.col("booking_date")
+    own_period = F.date_sub(day, F.pmod(F.unix_date(day), length))
+    is_own = day >= F.col("period")
+    too_few_yet = (f"int(count_if(days_in BETWEEN 0 AND {days}) < 2)" for days in range(length))
+    periods = (
+        bookings.select("user_id", day)
+        .withColumn("period", F.explode(F.array(own_period, F.date_add(own_period, length))))
+        .withColumn("days_in", F.datediff(day, "period"))
+        .groupBy("user_id", "period")
         .agg(
-            F.sum("count").alias("booking_count"),
-            F.sum("repeats").alias("repeat_bookings"),
-            F.min(repeat_date).alias("first_repeat_date"),
-            F.max(repeat_date).alias("last_repeat_date"),
+            F.count_if(is_own).alias("booking_count"),
+            F.max(F.when(~is_own, day)).alias("previous"),
+            F.min(F.when(is_own, day)).alias("first"),
+            F.expr(f"date_add(period, {' + '.join(too_few_yet)})").alias("second"),
+            F.max(day).alias("last"),
         )
-        .where(F.col("repeat_bookings") > 0)
+    )
+    is_near = F.datediff("first", "previous") <= REPEAT_WITHIN_DAYS
+    repeats = F.col("booking_count") - F.when(is_near, 0).otherwise(1)
+    first_repeat = F.when(is_near, F.col("first")).when(repeats > 0, F.col("second"))
+    return periods.where("booking_count > 0").select(
+        "user_id",
+        "period",
+        "booking_count",
+        repeats.alias("repeat_bookings"),
+        first_repeat.alias("first_repeat_date"),
+        F.when(repeats > 0, F.col("last")).alias("last_repeat_date"),
     )
 
 
-def viewed_bookings(bookings: DataFrame, views: DataFrame, folder: str) -> StreamJob:
+def viewed_bookings(
+    bookings: DataFrame, views: DataFrame, earlier_bookings: DataFrame, folder: str
+) -> StreamJob:
     """Append each booking with each day of the week before on which its user viewed the listing.
 
     The streams are joined on user, listing and a span of days, so even a crawler's views of one
-    listing meet only the bookings made around the same time.
+    listing meet only the bookings made around the same time. Pairs of user and listing that are hot
+    in ``earlier_bookings`` when the job first starts are split over lanes for good.
     """
-    booking = ["booking_id", "user_id", "apartment_id", "booking_date"]
+    spark, pair = bookings.sparkSession, ["user_id", "apartment_id"]
+    booking = ["booking_id", *pair, "booking_date"]
 
     def span_of(day: str, days_earlier: int = 0) -> Column:
         return F.floor((F.unix_date(day) - days_earlier) / JOIN_SPAN_DAYS)
 
+    lanes = Lanes.of(earlier_bookings, *pair).kept_in(f"{folder}/lanes")
     typed = apply_types(complete_rows(bookings, BOOKINGS), BOOKINGS)
-    booked = appended_once(dated(typed).select(*booking))
-    viewed = appended_once(to_raw(views, USER_VIEWING).dropna())
+    booked = lanes.deal(appended_once(dated(typed).select(*booking)))
+    viewed = lanes.copy(appended_once(to_raw(views, USER_VIEWING).dropna()))
     reached = F.sequence(span_of("booking_date", VIEWED_WITHIN_DAYS), span_of("booking_date"))
     matches = (
         booked.withColumn("span", F.explode(reached))
-        .join(viewed.withColumn("span", span_of("viewed_at")), ["user_id", "apartment_id", "span"])
+        .join(viewed.withColumn("span", span_of("viewed_at")), [*pair, "span", LANE])
         .select(*booking, "viewed_at", F.datediff("booking_date", "viewed_at").alias("days_before"))
         .where(F.col("days_before").between(0, VIEWED_WITHIN_DAYS))
     )
-    spark, table = bookings.sparkSession, f"{folder}/table"
-    writer = matches.writeStream.format("parquet").option("path", table)
+    writer = matches.writeStream.format("parquet").option("path", f"{folder}/table")
     reader = spark.read.schema(matches.schema)
-    return StreamJob(spark, folder, writer, lambda: reader.parquet(table))
+    return StreamJob(spark, folder, writer, lambda: reader.parquet(f"{folder}/table"))
 
 
 def _new_bookings(bookings: DataFrame) -> DataFrame:
@@ -252,5 +269,5 @@ STREAMS = {
     "daily_listing_views": Stream(daily_listing_views, (USER_VIEWING,)),
     "booking_state": Stream(booking_state, (BOOKING_UPDATES,)),
     "repeat_customers": Stream(repeat_customers, (BOOKINGS,)),
-    "viewed_bookings": Stream(viewed_bookings, (BOOKINGS, USER_VIEWING)),
+    "viewed_bookings": Stream(viewed_bookings, (BOOKINGS, USER_VIEWING), (BOOKINGS,)),
 }

@@ -28,7 +28,6 @@ def replay(
     def divide(table: Table) -> None:
         portions = history[table].withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
         portions.write.partitionBy("delivery").parquet(f"{folder}/pending/{table.name}")
-        files.make_folder(f"{folder}/inbox/{table.name}")
 
     side_by_side(spark, divide, history)
     job = stream.in_folder(spark, folder, data_dir)

@@ -49,6 +49,7 @@ def read_arrivals(
     spark: SparkSession, folder: str, table: Table, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive anywhere under the folder, as a stream of delivered rows."""
+    Files(spark, folder).make_folder(folder)
     return (
         spark.readStream.schema(table.delivered_schema)
         .options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
@@ -77,9 +78,9 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
 
 
 def appended_once(rows: DataFrame) -> DataFrame:
-    """Like :func:`first_arrivals`, for the append output mode that a join of two streams needs.
+    """Like :func:`first_arrivals`, for rows that go on to an aggregation or a join of streams.
 
-    No aggregation may precede such a join, so copies are merged within each Arrow batch instead.
+    Neither may follow an aggregation, so copies are merged within each Arrow batch instead.
     """
 
     def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +131,7 @@ class StreamJob:
         """
         writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         with _STARTING, _while_starting(self.spark, self._settings(state_partitions)):
-            return writer.trigger(**trigger).start()
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, state_partitions: int | None = None) -> None:
         """Process everything that has arrived, then stop."""

@@ -27,7 +27,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
         help=f"the table sets to compare every query on, by commas, of: {', '.join(TABLE_SETS)}",
     )
     parser.addoption(
-        "--accuracy-tables", default="sf0.01", help="the table set to measure estimates and models on"
+        "--accuracy-tables", default="sf0.01", help="the table set for estimates and models"
     )
 
 

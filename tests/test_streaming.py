@@ -65,13 +65,19 @@ def test_only_a_later_change_revives_a_booking_also_across_compactions(arrive, m
     assert state == {(1, 1, False, "confirmed", Decimal(100), 3): 1}
 
 
-def test_either_side_of_a_match_may_arrive_first(arrive):
+def test_either_side_of_a_match_may_arrive_first_and_lanes_outlast_restarts(spark, arrive):
+    def with_history_of(rows):
+        earlier = spark.range(rows).selectExpr("1L AS user_id", "1L AS apartment_id")
+        return lambda booked, viewed, folder: jobs.viewed_bookings(booked, viewed, earlier, folder)
+
     early = [view(day="2021-02-22"), view(day="2021-02-21"), view(day="2021-03-02")]
-    assert arrive(jobs.viewed_bookings, {BOOKINGS: [], USER_VIEWING: early}) == {}
-    arrive(jobs.viewed_bookings, {BOOKINGS: [booking()], USER_VIEWING: []})
+    assert arrive(with_history_of(5_000), {BOOKINGS: [], USER_VIEWING: early}) == {}
+    arrive(with_history_of(90_000), {BOOKINGS: [booking(n) for n in range(20)], USER_VIEWING: []})
     late = {BOOKINGS: [booking(total_price="7")], USER_VIEWING: [view(), view(), *early]}
-    matches = arrive(jobs.viewed_bookings, late)
-    assert sorted(match[-1] for match in matches.elements()) == [0, 7]
+    matches = arrive(with_history_of(0), late)
+    assert sorted((match[0], match[-1]) for match in matches.elements()) == [
+        (booking_id, days_before) for booking_id in range(20) for days_before in (0, 7)
+    ]
 
 
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, arrive):
