@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from staymetrics import catalog
+from staymetrics.plans.journal import RunOvertaken
 from staymetrics.plans.workflow import ARCHIVE, OUTPUTS, BatchRun, TablesFailed
 from staymetrics.quality.repair import repair_and_export, repaired_source
 from staymetrics.quality.statistics import profile_tables
@@ -46,6 +47,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except TablesFailed as failure:
         log.error("stopped; start the same run again to resume it: %s", failure)
         return 1
+    except RunOvertaken as refusal:
+        log.error("%s", refusal)
+        return 1
     return 0
 
 

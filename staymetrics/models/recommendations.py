@@ -56,10 +56,12 @@ def recommend_listings(
         "user_id", "apartment_id", (POPULARITY_SCORE / F.col("popularity")).alias("score")
     )
     seen = history.select("user_id", "apartment_id", F.lit(float("-inf")).alias("score"))
+    # Dropping the last digits keeps the order of summing from deciding ties.
+    total = F.sum("score").cast("float").cast("double")
     unseen = (
         stack([votes.select("user_id", F.inline("similar")), popular, seen])
         .groupBy("user_id", "apartment_id")
-        .agg(F.sum("score").alias("score"))
+        .agg(total.alias("score"))
         .where(F.col("score") > 0)
     )
     best = top_per_group(unseen, ["user_id"], [F.desc("score"), "apartment_id"], places)
@@ -78,7 +80,7 @@ def _similar_listings(history: DataFrame, listings: DataFrame) -> DataFrame:
     both_ways = F.explode(F.create_map("smaller", "larger", "larger", "smaller"))
     together = (
         Lanes.of(history, "user_id")
-        .deal(history)
+        .deal(history, by="apartment_id")
         .select(listing, following.alias("following"))
         .select(listing, F.explode("following").alias("other"))
         .dropna()

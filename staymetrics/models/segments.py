@@ -34,6 +34,9 @@ def segment_users(bookings: DataFrame, segments: int = 5) -> DataFrame:
     points = users.withColumn("habits", array_to_vector(F.array(*map(F.log1p, HABITS))))
     steps = [
         StandardScaler(inputCol="habits", outputCol="features", withMean=True),
-        KMeans(k=segments, predictionCol="segment", tol=SETTLED, maxIter=200, seed=0),
+        # The other solver fails when there are fewer distinct points than segments.
+        KMeans(
+            k=segments, predictionCol="segment", tol=SETTLED, maxIter=200, seed=0, solver="row"
+        ),
     ]
     return Pipeline(stages=steps).fit(points).transform(points).select(*users.columns, "segment")

@@ -67,13 +67,13 @@ class Lanes:
             table.add(self.hot, "counted")
         return Lanes(self.keys, table.read())
 
-    def deal(self, rows: DataFrame) -> DataFrame:
-        """Put each row into one lane of its key.
+    def deal(self, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """Put each row into one lane of its key, chosen ``by`` one column if it is given.
 
-        The partition number takes part so that exact copies spread too. Unlike a random number
-        it does not depend on row order, so a task that is run again deals the same way.
+        Otherwise all columns and the partition number choose, so that exact copies spread too.
+        Unlike a random number they do not depend on row order, so a rerun task deals the same way.
         """
-        ticket = f"hash(spark_partition_id(), {', '.join(map(quoted, rows.columns))})"
+        ticket = f"hash({by or ', '.join(['spark_partition_id()', *map(quoted, rows.columns)])})"
         return self._with_lane(rows, f"coalesce(pmod({ticket}, _lanes), 0)")
 
     def copy(self, rows: DataFrame) -> DataFrame:

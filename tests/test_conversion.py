@@ -2,7 +2,7 @@
 
 import re
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 from itertools import product
 
 import pytest
@@ -65,6 +65,16 @@ def evaluate(spark, sql, texts):
     return dict(zip(result["text"], result["value"]))
 
 
+def near_misses(texts, keys):
+    """Every trimmed text that at most two slips on the given keys make of the texts."""
+
+    def slips(text):
+        edits = product(range(len(text) + 1), (0, 1), ["", *keys])
+        return {text[:at] + typed + text[at + lost :] for at, lost, typed in edits}
+
+    return {twice.strip(" \t") for text in texts for once in slips(text) for twice in slips(once)}
+
+
 @pytest.mark.parametrize("ansi", [True, False])
 @pytest.mark.parametrize("data_type", CONVERSIONS)
 def test_conversion_is_the_same_in_and_out_of_ansi_mode(spark, settings, data_type, ansi):
@@ -81,16 +91,30 @@ def test_every_near_miss_of_a_date_is_judged_by_the_plain_rule(spark):
         except ValueError:
             return None
 
-    def slips(text):
-        edits = product(range(len(text) + 1), (0, 1), ["", *"09-+ T\t\x7f\x85\xa0٢"])
-        return {text[:at] + typed + text[at + lost :] for at, lost, typed in edits}
-
-    once = set().union(*map(slips, ["2021-03-14", "0001-1-1 x", "2021-3", "2021"]))
-    texts = {twice.strip(" \t") for text in once for twice in slips(text)}
+    texts = near_misses(["2021-03-14", "0001-1-1 x", "2021-3", "2021"], "09-+ T\t\x7f\x85\xa0٢")
     expected = {text: plainly(text) for text in texts}
     assert evaluate(spark, convert("text", "date"), expected) == expected
 
 
+def test_every_near_miss_of_a_number_is_judged_by_the_plain_rule(spark):
+    digits = r"[+-]?(\d+\.?\d*|\.\d+)"
+
+    def as_price(text):
+        fits = re.fullmatch(rf"{digits}([eE][+-]?\d+)?", text, re.A)
+        if fits and Decimal(text).copy_abs() < Decimal("99999999.995"):
+            return Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        return None
+
+    def as_int(text):
+        fits = re.fullmatch(digits, text, re.A) and -(2**31) <= int(Decimal(text)) < 2**31
+        return int(Decimal(text)) if fits else None
+
+    texts = near_misses(["1.205E+02", "-0.005", "99999999.99", "2147483647"], "059.-+eD \x7f٢")
+    for data_type, plainly in {"decimal(10,2)": as_price, "int": as_int}.items():
+        expected = {text: plainly(text) for text in texts}
+        assert evaluate(spark, convert("text", data_type), expected) == expected
+
+
 def test_strict_day_first_takes_one_format(spark):
     expected = DAY_FIRST | unreadable(*ONLY_MIXED)
     assert evaluate(spark, strict_day_first("text"), expected) == expected

@@ -13,6 +13,7 @@ from staymetrics.analytics.listings import listing_cities
 from staymetrics.analytics.viewing import activity
 from staymetrics.models import cancellations, forecasts, prices, queries, recommendations, segments
 from staymetrics.models.queries import ACTIVITY_CUTOFF, LISTING_CUTOFF
+from staymetrics.operators import skew
 from staymetrics.schemas import APARTMENT_ATTRIBUTES, APARTMENTS, BOOKINGS, USER_VIEWING
 from staymetrics.sources.tables import CuratedTables
 from tests.compare import bag
@@ -86,6 +87,19 @@ def test_recommendations_find_later_bookings_better_than_popularity(spark, table
     assert hits >= 1.5 * popular_hits > 0
 
 
+def test_recommendations_ignore_later_activity_and_the_layout_of_rows(
+    spark, folder_of, settings, monkeypatch
+):
+    monkeypatch.setattr(skew, "MIN_LANE_ROWS", 5)
+    odd = CuratedTables(spark, folder_of("awkward"))
+    cutoff = date(2022, 11, 1)
+    from_all = bag(recommendations.recommend_listings(odd.views, odd.bookings, cutoff))
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    views = odd.views.where(F.col("viewed_at") < cutoff)
+    bookings = odd.bookings.where(F.col("booking_date") < cutoff)
+    assert bag(recommendations.recommend_listings(views, bookings, cutoff)) == from_all
+
+
 def test_a_user_who_has_seen_nearly_everything_gets_all_the_rest(spark):
     views = [view(1, n) for n in range(40)] + [view(2, n) for n in range(37)]
     views += [view(3, 99, "2022-07-01"), view(2, 38, "2022-07-01"), view(4, 98, "NaT")]
@@ -111,6 +125,12 @@ def test_equal_users_share_a_segment_even_when_all_are_equal(spark):
     assert bag(users.drop("user_id")) == {(2, 1.5, 2.0, 0): 6}
 
 
+@pytest.mark.parametrize("users", [1, 3])
+def test_fewer_users_than_segments_get_one_each(spark, users):
+    rows = [booking(user_id=user, total_price=f"{10**user}") for user in range(users)]
+    assert len(bag(segments.segment_users(curated(spark, BOOKINGS, rows))[["segment"]])) == users
+
+
 def test_the_forecast_beats_repeating_june_and_ignores_later_bookings(tables):
     def forecast(bookings):
         found = forecasts.forecast_city_bookings(bookings, tables.attributes, ACTIVITY_CUTOFF)

@@ -6,9 +6,10 @@ import pytest
 
 from staymetrics import catalog
 from staymetrics.analytics import queries
-from staymetrics.schemas import BOOKINGS, CURATED
+from staymetrics.incremental.bookings import BookingTable
+from staymetrics.schemas import BOOKING_UPDATES, BOOKINGS, CURATED
 from staymetrics.sources.warehouse import FolderWarehouse
-from tests.made_up import booking, curated
+from tests.made_up import booking, change, curated, delivered
 from tests.plans import plan_of
 
 
@@ -54,3 +55,11 @@ def test_a_table_that_is_used_several_times_is_scanned_once(spark, folder_of, na
     result = catalog.queries()[name](spark, folder_of("awkward"))
     result.collect()
     assert plan_of(result).count("FileScan") == tables
+
+
+def test_asking_for_changed_bookings_skips_the_overlay_on_the_loaded_ones(spark, tmp_path):
+    table = BookingTable(spark, str(tmp_path))
+    table.load(curated(spark, BOOKINGS, [booking()]))
+    table.merge(delivered(spark, BOOKING_UPDATES, [change(1, 0, "update", booking())]))
+    assert "Join" in plan_of(table.read())
+    assert "Join" not in plan_of(table.read().where("update_id IS NOT NULL"))

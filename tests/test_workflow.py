@@ -8,6 +8,7 @@ import pytest
 
 from staymetrics.plans import queries, reports, stages
 from staymetrics.plans.archive import Archive
+from staymetrics.plans.journal import RunOvertaken
 from staymetrics.plans.stages import Extracts
 from staymetrics.plans.workflow import ARCHIVE, EXTRACT, BatchRun, TablesFailed
 from staymetrics.schemas import (
@@ -98,6 +99,20 @@ def test_a_new_run_neither_doubles_rows_nor_loads_the_old_extract_of_an_emptied_
     assert stored == [3, 3, 1]
     assert tuesday.read(CURATED, "apartments").count() == 0
     assert data_files(tmp_path / "raw-data" / "apartments") == extracted
+    with pytest.raises(RunOvertaken, match="after run tuesday"):
+        monday.run()
+
+
+def test_a_process_that_ends_within_a_stage_has_recorded_its_finished_tables(spark, tmp_path):
+    def source(table):
+        if table is APARTMENT_ATTRIBUTES:
+            raise SystemExit
+        return delivered(spark, table, ROWS[table])
+
+    run = replace(new_run(spark, tmp_path, {}), source=source)
+    with pytest.raises(SystemExit):
+        run.run()
+    assert set(run.journal.finished(EXTRACT)) == {"apartments", "bookings", "user_viewing"}
 
 
 def test_an_unreadable_table_stops_no_other(spark, tmp_path):
