@@ -18,6 +18,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def computed_once(value: Column) -> Column:
+    """The value from a one-row generator, so that later filters do not each compute it again."""
+    return F.explode(F.array(value))
+
+
 def row_per_column(rows: DataFrame, fields: Mapping[str, str], *kept: str) -> DataFrame:
     """Expand each row into one per entry: its name as ``column_name``, then its SQL select list."""
     return rows.selectExpr(*kept, f"inline({_entries(fields)})")

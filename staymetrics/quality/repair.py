@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from staymetrics.functions.conversion import mixed_day_first, strict_day_first
 from staymetrics.functions.text import has_text, names_where, quoted
 from staymetrics.operators.cleaning import (
-    any_null,
     apply_types,
     complete_rows,
     fill_defaults,
     rewrite_columns,
     trim_text,
 )
-from staymetrics.operators.frames import summarize_columns
+from staymetrics.operators.frames import computed_once, summarize_columns
 from staymetrics.operators.parallel import side_by_side
 from staymetrics.quality.columns import (
     COLUMN,
@@ -60,7 +59,7 @@ def repaired_source(exports: Source) -> Source:
 def rows_with_any_null(rows: DataFrame) -> DataFrame:
     """The rows that lack a value, with the names of those columns in ``null_columns``."""
     gaps = F.expr(names_where({name: f"{quoted(name)} IS NULL" for name in rows.columns}))
-    return rows.where(any_null(rows.columns)).withColumn("null_columns", gaps)
+    return rows.withColumn("null_columns", computed_once(gaps)).where("null_columns != ''")
 
 
 def unparsed_date_counts(delivered: Tables) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymetrics.functions.text import has_text
-from staymetrics.operators.cleaning import rewrite_columns, to_raw
+from staymetrics.operators.cleaning import to_raw
+from staymetrics.operators.frames import computed_once
 from staymetrics.operators.skew import spread_join
 from staymetrics.schemas import BOOKINGS
 
@@ -26,26 +27,26 @@ _QUOTING = r'(?s)\\(.)|"'
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Each non-blank data line with its ``fields``, its file's ``names`` and any ``problem``."""
-    data = lines.where(~_is_header() & ~_is_blank())
-    headed = spread_join(data, _headers(lines), "file_id", "left")
+    """Each non-blank data line with its ``fields``, any ``problem`` and its file's layout.
+
+    The layout is the header's ``width`` and, as ``<field>_at``, the place of each known field.
+    """
+    places = (f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in KNOWN_FIELDS)
+    layouts = _headers(lines).selectExpr("file_id", "size(names) AS width", *places)
+    headed = spread_join(lines.where(~_is_header() & ~_is_blank()), layouts, "file_id", "left")
     problem = (
-        F.when(F.col("names").isNull(), "no_header")
+        F.when(F.col("width").isNull(), "no_header")
         .when(F.col("fields").isNull(), "stray_quote")
-        .when(F.size("fields") != F.size("names"), "field_count")
+        .when(F.size("fields") != F.col("width"), "field_count")
     )
-    return headed.withColumn("fields", _fields()).withColumn("problem", problem)
+    return headed.withColumn("fields", computed_once(_fields())).withColumn("problem", problem)
 
 
 def typed_bookings(split: DataFrame) -> DataFrame:
     """The well-formed lines as typed bookings. A field that the header lacks is null."""
-    picked = (f"get(fields, int(array_position(names, '{n}')) - 1) AS {n}" for n in KNOWN_FIELDS)
+    picked = (f"get(fields, {name}_at) AS {name}" for name in KNOWN_FIELDS)
     fields = split.where("problem IS NULL").selectExpr("file_id", "line_no", *picked)
-    unquoted = {
-        name: f"""if({name} LIKE '"%', regexp_replace({name}, r'{_QUOTING}', '$1'), {name})"""
-        for name in KNOWN_FIELDS
-    }
-    return to_raw(rewrite_columns(fields, unquoted), BOOKINGS)
+    return to_raw(fields, BOOKINGS)
 
 
 def malformed_lines(split: DataFrame) -> DataFrame:
@@ -109,8 +110,12 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 
 def _fields() -> Column:
-    """The line's fields, still quoted, or null if the line breaks the form."""
+    """The line's fields, unquoted, or null if the line breaks the form."""
     line = F.col("line_text")
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
     plain = F.when(~line.contains('"'), F.split(line, ","))
-    return plain.when(line.rlike(_WELL_FORMED), quoted_fields)
+    return plain.when(line.rlike(_WELL_FORMED), F.transform(as_written, _unquoted))
+
+
+def _unquoted(field: Column) -> Column:
+    return F.when(field.startswith('"'), F.regexp_replace(field, _QUOTING, "$1")).otherwise(field)
