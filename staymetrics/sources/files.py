@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -71,3 +73,12 @@ class Files:
         self.make_folder(folder)
         self._system.deleteOnExit(self._path(folder))
         return folder
+
+    @contextmanager
+    def folder_for_block(self, parent: str, prefix: str) -> Iterator[str]:
+        """Create a uniquely named folder that lasts until the block ends."""
+        folder = self.new_temporary_folder(parent, prefix)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)

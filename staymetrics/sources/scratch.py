@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +15,11 @@ from staymetrics.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Writes a frame to working storage and returns the stored rows.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new shared folder that is removed when the application ends."""
@@ -23,10 +33,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage of iterative jobs and computes a frame with several readers only once.
     As a Parquet table it also gives the planner its true size and lets readers skip columns.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "table")
+    return _stored(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A ``materialize`` for large intermediate tables, which are removed when the block ends.
+
+    Within the block, shuffle files also go as soon as their query ends. A result that is needed
+    afterwards must be collected or materialized before then.
+    """
+    root = _shared_root(spark)
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with Files(spark, root).folder_for_block(root, "work") as folder:
+            yield lambda rows: _stored(rows, f"{folder}/{uuid4().hex}")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -34,7 +63,9 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="staymetrics-"))
+    own_folder = tempfile.mkdtemp(prefix="staymetrics-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
