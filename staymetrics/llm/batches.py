@@ -52,7 +52,7 @@ def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Call
     def by_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[run]) for run in _text_runs(texts)])
 
-    return F.arrow_udf(by_slices, returns, F.ArrowUDFType.SCALAR)
+    return F.arrow_udf(by_slices, returns)
 
 
 def _text_runs(texts: pa.Array) -> Iterator[slice]:

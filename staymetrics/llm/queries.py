@@ -5,16 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymetrics.llm import bpe, credentials, sharding
-from staymetrics.llm.corpus import read_table, texts_of, tokenizer_file
+from staymetrics.llm import bpe, credentials, language_model, recipe, sharding
+from staymetrics.llm.corpus import in_fold, read_table, texts_of, tokenizer_file
+from staymetrics.llm.near_duplicates import near_duplicate_groups
+from staymetrics.llm.neighbours import nearest_neighbours
+from staymetrics.llm.quality import ACCEPTED_SCORE
 from staymetrics.llm.token_store import TokenStore
 from staymetrics.sources.scratch import scratch_folder
 
 STORE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
-BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 16
 
+# Every this many vectors, by id, one is a query for this many neighbours.
+QUERY_EVERY = 50
+NEIGHBOURS = 5
+
+# The fifth of the documents that the language model does not learn from.
+LANGUAGE_MODEL_FOLD = 1
+
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token shards and read back each document's place, length and checksum."""
@@ -27,7 +36,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, with digests of the ids and of the decoded bytes."""
     docs = read_table(spark, data_dir, "documents")
-    return bpe.encode_documents(docs, tokenizer_file(BPE_RANKS), round_trip=True).selectExpr(
+    return bpe.encode_documents(docs, tokenizer_file(recipe.BPE_RANKS), round_trip=True).selectExpr(
         "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 
@@ -58,3 +67,37 @@ def credential_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    classifier = recipe.quality_classifier(docs, read_table(spark, data_dir, "labels"))
+    held_out = in_fold(recipe.QUALITY_FOLD).alias("held_out")
+    scored = docs.select("doc_id", held_out, classifier.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= ACCEPTED_SCORE).cast("int"))
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language posteriors, and its rate and copies in the evened-out mixture."""
+    mixture = recipe.balanced_mixture(read_table(spark, data_dir, "documents"))
+    languages = F.lit(list(mixture.classifier.domains)).cast("array<string>")
+    named = F.to_json(F.map_from_arrays(languages, "posteriors"))
+    return mixture.rates().withColumn("posteriors", named)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest vectors, by cosine, of each query vector among all embeddings."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where(f"vec_id % {QUERY_EVERY} = 0"), vectors, NEIGHBOURS)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability by token counts and by the hidden Markov model."""
+    docs = read_table(spark, data_dir, "documents")
+    return language_model.score_documents(docs, in_fold(LANGUAGE_MODEL_FOLD))

@@ -19,6 +19,8 @@ _ENTRY_BYTES = 120
 _ASCII_SPACE = b" \t\n\v\f\r"
 _OTHER_SPACE = b"\xc2\xe1\xe2\xe3"
 
+_BEFORE, _BETWEEN = 1, 2
+
 
 class WordwiseTokenizer:
     """Gives the same ids as the tokenizer that ``definition`` (its JSON text) describes.
@@ -38,11 +40,12 @@ class WordwiseTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, without special tokens around them, and their offsets."""
         data, text_offsets = unpacked(texts)
-        rules = self._cuts.take((data[:-1].astype(np.uint16) << 8) | data[1:])
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = rules == _BEFORE
-        is_cut[1:-1] |= rules == _BETWEEN
         is_cut[text_offsets] = True
+        rules = self._cuts.take((data[:-1].astype(np.uint16) << 8) | data[1:])
+        rules[is_cut[1:-1]] = 0
+        is_cut[:-2] |= rules == _BEFORE
+        is_cut[1:-1] |= rules == _BETWEEN
         cuts = np.flatnonzero(is_cut)
 
         words = packed(data, cuts).dictionary_encode()
@@ -60,9 +63,6 @@ class WordwiseTokenizer:
         return self._known[word]
 
 
-_BEFORE, _BETWEEN = 1, 2
-
-
 def _safe_cuts(definition: dict) -> np.ndarray:
     """For each pair of bytes, whether a text may be cut ``_BEFORE`` or ``_BETWEEN`` them."""
     cuts = np.zeros((256, 256), np.uint8)
