@@ -90,7 +90,7 @@ class BacktrackingEncoder:
         for token in ranks:
             self._tokens.add_word(token, token)
         self._tokens.make_automaton()
-        self._compatible = lru_cache(REMEMBERED_PAIRS)(self._merges_to_pair)
+        self._compatible = lru_cache(REMEMBERED_PAIRS)(self._merges_to)
         self._remembered_ids = lru_cache(REMEMBERED_PIECES)(self._ids)
 
     def encode(self, text: str) -> bytes:
@@ -118,14 +118,14 @@ class BacktrackingEncoder:
                 at -= len(chosen.pop())
                 continue
             token = untried[at].pop()
-            if not chosen or self._compatible(chosen[-1], token):
+            if self._compatible(*chosen[-1:], token):
                 chosen.append(token)
                 at += len(token)
         return chosen
 
-    def _merges_to_pair(self, left: str, right: str) -> bool:
-        """Whether merging the bytes of both, lowest rank first, ends in these two tokens."""
-        rank_of, parts = self._ranks.get, list(left + right)
+    def _merges_to(self, *tokens: str) -> bool:
+        """Whether merging the bytes of one or two tokens, lowest rank first, gives them back."""
+        rank_of, parts = self._ranks.get, list("".join(tokens))
         ranks = [rank_of(first + second, inf) for first, second in pairwise(parts)]
         while (lowest := min(ranks, default=inf)) < inf:
             at = ranks.index(lowest)
@@ -135,7 +135,7 @@ class BacktrackingEncoder:
                 ranks[at - 1] = rank_of(parts[at - 1] + parts[at], inf)
             if at < len(ranks):
                 ranks[at] = rank_of(parts[at] + parts[at + 1], inf)
-        return parts == [left, right]
+        return tuple(parts) == tokens
 
 
 def _spellings(ranks: Mapping[str, int]) -> pa.Array:

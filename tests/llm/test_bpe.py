@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from staymetrics.llm import bpe
@@ -39,6 +39,7 @@ def test_ids_are_those_of_the_merges(encoders, text):
 
 @settings(deadline=None, max_examples=100)
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", max_size=30))
+@example(["aaa"], "aaaa")
 def test_any_ranks_work_even_with_tokens_that_no_merge_reaches(tokens, text):
     ranks = {token: rank for rank, token in enumerate(["a", "b", *tokens])}
     assert bpe.BacktrackingEncoder(ranks).encode(text) == merging(ranks)(text)
