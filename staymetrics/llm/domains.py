@@ -18,7 +18,10 @@ from staymetrics.sources.scratch import workspace
 BUCKETS = 1_024
 
 TRAINING_STEPS = 200
-_STEP_SIZE, _MOMENTUM = 2.0, 0.95
+_STEP_SIZE, _MOMENTUM = 1.0, 0.9
+
+# Holding the weights back keeps the posteriors of a mixed text soft.
+_WEIGHT_DECAY = 1e-4
 
 
 @dataclass(frozen=True)
@@ -52,7 +55,7 @@ class DomainClassifier:
         weights, velocity = np.zeros((2, BUCKETS, len(domains)), np.float32)
         for _ in range(TRAINING_STEPS):
             gradient = features.T @ (_softmax(features @ weights) - wanted) / max(len(rows), 1)
-            velocity = _MOMENTUM * velocity - _STEP_SIZE * gradient
+            velocity = _MOMENTUM * velocity - _STEP_SIZE * (gradient + _WEIGHT_DECAY * weights)
             weights += velocity
         return cls(tuple(domains), weights)
 
