@@ -52,9 +52,11 @@ class DomainClassifier:
         domains, numbers = np.unique(rows["label"].to_numpy(), return_inverse=True)
         features = unpacked(rows["features"].combine_chunks(), "f4")[0].reshape(-1, BUCKETS)
         wanted = np.eye(len(domains), dtype=np.float32)[numbers]
+        # Every domain weighs the same, so that a mixed text does not lean towards the largest.
+        importance = wanted @ (1 / wanted.sum(axis=0)[:, None] / len(domains))
         weights, velocity = np.zeros((2, BUCKETS, len(domains)), np.float32)
         for _ in range(TRAINING_STEPS):
-            gradient = features.T @ (_softmax(features @ weights) - wanted) / max(len(rows), 1)
+            gradient = features.T @ (importance * (_softmax(features @ weights) - wanted))
             velocity = _MOMENTUM * velocity - _STEP_SIZE * (gradient + _WEIGHT_DECAY * weights)
             weights += velocity
         return cls(tuple(domains), weights)
