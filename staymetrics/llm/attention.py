@@ -106,9 +106,8 @@ class GatedAttention(NamedTuple):
         at_product = np.outer(at_logits, self.attention)
         at_signal = at_product * gate * (1 - signal**2)
         at_gate = at_product * signal * gate * (1 - gate)
-        at_encoder = (1 - encoded**2) * (
-            np.outer(weighted_error, self.scorer) + at_signal @ self.signal.T + at_gate @ self.gate.T
-        )
+        through_attention = at_signal @ self.signal.T + at_gate @ self.gate.T
+        at_encoder = (1 - encoded**2) * (np.outer(weighted_error, self.scorer) + through_attention)
         return GatedAttention(
             instances.T @ at_encoder,
             at_encoder.sum(axis=0),

@@ -28,7 +28,7 @@ SMOOTHING = 0.5
 
 # Training restarts the chain of states this often, which bounds its memory; scoring never does.
 SEGMENT_TOKENS = 256
-_TOKENS_AT_ONCE = 1 << 17
+_TOKENS_AT_ONCE = 1 << 18
 
 # A longer word is never a symbol, so that the symbols have a bounded size in bytes too.
 _SYMBOL_BYTES = 64
@@ -51,7 +51,8 @@ class _Vocabulary:
         frequent = short.orderBy(F.desc("count"), "word").limit(size).collect()
         counts = [row["count"] for row in frequent]
         spellings = pa.array([row.word for row in frequent], pa.string())
-        return cls(spellings, np.array([texts, words - sum(counts), *counts]), distinct + (texts > 0))
+        by_symbol = np.array([texts, words - sum(counts), *counts])
+        return cls(spellings, by_symbol, distinct + (texts > 0))
 
     @property
     def total_mass(self) -> float:
@@ -74,8 +75,10 @@ class _Vocabulary:
             rare = pa.ListArray.from_arrays(
                 offsets_of(is_rare)[words.offsets], words.distinct.take(words.codes[is_rare])
             )
-            ended = packed(np.insert(symbols, words.offsets[1:], _END), offsets_of(words.lengths + 1))
-            yield batch.drop_columns("text").append_column("symbols", ended).append_column("rare", rare)
+            ended = np.insert(symbols, words.offsets[1:], _END)
+            sequences = packed(ended, offsets_of(words.lengths + 1))
+            described = batch.drop_columns("text")
+            yield described.append_column("symbols", sequences).append_column("rare", rare)
 
 
 def score_documents(

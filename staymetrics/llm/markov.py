@@ -65,10 +65,10 @@ class HiddenMarkov:
             onward = emitted / scale
             onward[: len(backward)] *= backward
         seen, _, posteriors, _ = zip(*steps)
-        cells = (np.concatenate(seen).astype(np.int64) * states)[:, None] + np.arange(states)
-        emissions = np.bincount(cells.ravel(), np.concatenate(posteriors).ravel(), self.emissions.size)
+        seen, by_state = np.concatenate(seen, dtype=np.int64), np.concatenate(posteriors).T
+        emitted = [np.bincount(seen, weights, len(self.emissions)) for weights in by_state]
         first = posteriors[0].sum(axis=0)
-        return np.vstack([first, moves * self.transitions, emissions.reshape(-1, states)])
+        return np.vstack([first, moves * self.transitions, np.column_stack(emitted)])
 
     def _forward(
         self, symbols: np.ndarray, offsets: np.ndarray, longest_first: np.ndarray

@@ -80,7 +80,7 @@ class MinHash:
         return packed(shingles[is_new[:-1]], offsets_of(is_new)[offsets])
 
     def sketches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """``doc_id``, ``n_shingles``, a 128-bit ``digest`` of the set and the signature ``keys``."""
+        """``doc_id``, ``n_shingles``, the set's 128-bit ``digest`` and its ``keys``."""
         for batch in text_slices(batches):
             sets = self.shingles(batch["text"])
             shingles, offsets = unpacked(sets, "u8")
@@ -158,7 +158,7 @@ class MinHash:
             rows = np.searchsorted(doc_ids, partners)
             rows = rows[components[rows] != components[probe]]
             in_probe[sets[probe]] = True
-            shared = np.array([np.count_nonzero(in_probe.take(sets[row])) for row in rows], np.int64)
+            shared = np.array([np.count_nonzero(in_probe.take(sets[row])) for row in rows], int)
             in_probe[sets[probe]] = False
             for other in set(components[rows[self._links(shared, sizes[rows] + sizes[probe])]]):
                 links.append((other, components[probe]))

@@ -14,6 +14,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -99,7 +100,7 @@ class Mixture:
         sizes = members.where("source IS NOT NULL").groupBy("source").sum("n_tokens")
         largest = sizes.orderBy(F.desc("sum(n_tokens)"), "source").limit(MAX_SOURCES)
         domains, sources = classifier.domains, [row.source for row in largest.collect()]
-        names = [*(("domain", name) for name in domains), *(("source", s) for s in [*sources, None])]
+        names = [*product(["domain"], domains), *product(["source"], [*sources, None])]
         entry = _source_entry(len(domains), sources).alias("entry")
         coded = members.select("n_tokens", "posteriors", entry)
 
@@ -188,7 +189,9 @@ def _descend(
     return descent, totals
 
 
-def _expected_tokens(members: DataFrame, descent: _Descent, entries: int) -> tuple[np.ndarray, float]:
+def _expected_tokens(
+    members: DataFrame, descent: _Descent, entries: int
+) -> tuple[np.ndarray, float]:
     """One pass: the totals by entry, and the token-weighted squared length of the last step."""
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

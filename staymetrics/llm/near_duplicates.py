@@ -54,11 +54,8 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
             .groupBy("digest", "n_shingles")
             .agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
         )
-        leaders = store(
-            distinct.join(_components(texts, distinct, minhash, store), "doc_id", "left").selectExpr(
-                "digest", "coalesce(component, doc_id) AS leader"
-            )
-        )
+        labelled = distinct.join(_components(texts, distinct, minhash, store), "doc_id", "left")
+        leaders = store(labelled.selectExpr("digest", "coalesce(component, doc_id) AS leader"))
         members = sketches.select("doc_id", "n_shingles", "digest")
         groups = spread_join(members, leaders, "digest", "left").selectExpr(
             "doc_id", "n_shingles", "coalesce(leader, doc_id) AS component_id"
@@ -88,9 +85,8 @@ def _components(texts: DataFrame, distinct: DataFrame, minhash: MinHash, store:
             lambda tile: minhash.colliding(tile), f"{place}, partners array<bigint>"
         )
         with_sets = pairs.join(sets, "doc_id").groupBy(*_TILE)
-        return store(
-            with_sets.applyInArrow(lambda tile: minhash.confirmed(tile), "node bigint, other bigint")
-        )
+        ends = "node bigint, other bigint"
+        return store(with_sets.applyInArrow(lambda tile: minhash.confirmed(tile), ends))
 
     def components(found: DataFrame) -> DataFrame:
         return store(connected_components(found).selectExpr("node AS doc_id", "component"))
@@ -106,6 +102,7 @@ def _records(distinct: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
     postings = distinct.selectExpr("doc_id", "explode(keys) AS key")
     shared = store(postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1"))
     least = minhash.least_collisions
+    block_share = f"least(greatest(n_shingles, {DOCUMENT_SHINGLES}) / {BLOCK_SHINGLES}, 1)"
     return (
         postings.join(shared, "key")
         .groupBy("doc_id")
@@ -116,7 +113,7 @@ def _records(distinct: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
             "* EXCEPT (lists)",
             "lists.key AS keys",
             f"slice(lists, 1, size(lists) - {least} + 1) AS prefix",
-            f"least(greatest(n_shingles, {DOCUMENT_SHINGLES}) / {BLOCK_SHINGLES}, 1) AS block_share",
+            f"{block_share} AS block_share",
         )
     )
 

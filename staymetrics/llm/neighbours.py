@@ -31,7 +31,7 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 
 @dataclass(frozen=True)
 class CollisionHashing:
-    """How many ``directions`` there are, and the most that a true neighbour's miss may be likely."""
+    """How many ``directions`` there are, and how likely at most a true neighbour is missed."""
 
     directions: int = 128
     miss_probability: float = 0.03
@@ -39,7 +39,7 @@ class CollisionHashing:
 
     @property
     def least_collisions(self) -> int:
-        """The threshold, from the chance that a vector at the radius is within it in a direction."""
+        """The threshold, from the chance that a vector just at the search radius collides."""
         total, chance = self.directions, erf(sqrt(0.5))
         exactly = (comb(total, n) * chance**n * (1 - chance) ** (total - n) for n in range(total))
         return sum(at_most <= self.miss_probability for at_most in accumulate(exactly))

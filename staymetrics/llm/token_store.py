@@ -98,7 +98,8 @@ class TokenStore:
         """The ``token`` at each ``position`` from ``start`` up to, but without, ``stop``."""
 
         def access(shard: _Shard) -> list:
-            within = np.arange(*np.clip([start - shard.start, stop - shard.start], 0, len(shard.matrix)))
+            ends = np.clip([start - shard.start, stop - shard.start], 0, len(shard.matrix))
+            within = np.arange(*ends)
             return [shard.start + within, shard.matrix.access(within)]
 
         touched = (F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start)

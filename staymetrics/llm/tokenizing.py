@@ -50,8 +50,8 @@ class WordwiseTokenizer:
 
         words = packed(data, cuts).dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array([self._known.get(word) or self._ask(word) for word in distinct], "binary")
-        ids, word_offsets = unpacked(encoded.take(words.indices), "<u4")
+        encoded = [self._known.get(word) or self._ask(word) for word in distinct]
+        ids, word_offsets = unpacked(pa.array(encoded, pa.binary()).take(words.indices), "<u4")
         return ids, word_offsets[np.searchsorted(cuts, text_offsets)]
 
     def _ask(self, word: bytes) -> bytes:

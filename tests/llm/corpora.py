@@ -21,8 +21,8 @@ LANGUAGES = {
 
 # Names that the operators give to columns of their own, and one that needs quoting.
 CLASHING_COLUMNS = """
-    key keys row score label count part origin word rare component kept digest spans start end pieces
-    rest rate copies described posteriors n_tokens ids held_out spots width block a.b
+    key keys row score label count part origin word rare component kept digest spans start end
+    pieces rest rate copies described posteriors n_tokens ids held_out spots width block a.b
 """.split()
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -35,7 +35,8 @@ def prose(seed: object, words: int, language: str = "en") -> str:
     def word() -> str:
         if draw.random() < 0.3:
             return draw.choice(common)
-        return "".join(draw.choices(syllables, k=draw.randint(1, 4))) + draw.choice([""] * 9 + ["."])
+        stem = "".join(draw.choices(syllables, k=draw.randint(1, 4)))
+        return stem + draw.choice([""] * 9 + ["."])
 
     return " ".join(word() for _ in range(words))
 

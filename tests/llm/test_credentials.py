@@ -29,7 +29,7 @@ CASES = {
         "host=db.example;uid=kim;pwd=a!b",
         [("endpoint", 0, 15), ("account", 16, 23), ("phrase", 24, 31)],
     ),
-    "weak copy of a telling match": ("user=k passwd=abcdef", [("account", 0, 6), ("assign", 7, 20)]),
+    "covered weak match": ("user=k passwd=abcdef", [("account", 0, 6), ("assign", 7, 20)]),
     "other paragraph": (f"{ACCESS}\n \n{OPAQUE}", [("access", 0, 20)]),
     "other section": ("user=kim\n[next]\npwd=a!b", []),
     "just in reach": (f"user=kim{' ' * 200}pwd=x", [("account", 0, 8), ("phrase", 208, 213)]),

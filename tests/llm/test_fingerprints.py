@@ -14,7 +14,7 @@ from tests.llm.corpora import documents, odd_rows, prose, words_of
 
 def signatures(text, spots):
     words = [word.strip(string.punctuation) or word for word in words_of((text or "").lower())]
-    is_content = [word not in COMMON_WORDS and bool(word.strip(string.punctuation)) for word in words]
+    is_content = [word not in COMMON_WORDS and word.strip(string.punctuation) for word in words]
 
     def chain(at):
         following = [word for word, kept in zip(words[at + 1 :], is_content[at + 1 :]) if kept]
@@ -24,16 +24,19 @@ def signatures(text, spots):
     return {(word, links) for word, links in every if word in COMMON_WORDS and links} or every
 
 
-@pytest.mark.parametrize("spots, threshold", [(SpotSigs(), 0.44), (SpotSigs(chain=2, distance=2), 0.8)])
+@pytest.mark.parametrize(
+    "spots, threshold", [(SpotSigs(), 0.44), (SpotSigs(chain=2, distance=2), 0.8)]
+)
 def test_matches_are_those_of_comparing_all_pairs(spark, spots, threshold):
     texts = [prose(seed, words) for seed in range(3) for words in range(5, 200, 9)]
     texts += ["no anchors here", "No anchors, here!", "the", "| |", "", None]
     rows = list(enumerate(texts))
     docs = documents(spark, [*rows, rows[0], (None, texts[0])])
     sets = {doc_id: found for doc_id, text in rows if (found := signatures(text, spots))}
-    exact = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in product(sets, sets)}
+    pairs = product([doc_id for doc_id in sets if doc_id % 2 == 0], sets)
+    exact = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
     found = find_matches(docs.where("doc_id % 2 = 0"), docs, threshold, spots).collect()
-    assert sorted(found) == [(*ab, j) for ab, j in exact.items() if ab[0] % 2 == 0 and j >= threshold]
+    assert sorted(found) == [pair for pair in exact if pair[-1] >= threshold]
 
 
 def test_a_menu_around_a_text_does_not_change_its_fingerprint(spark):

@@ -63,7 +63,8 @@ def test_counts_are_exact_and_the_model_beats_them_on_held_out_texts(spark):
         )
         for doc_id, held, text in tokens
     ]
-    assert sorted(((row[:5], row.base_score) for row in found), key=str) == sorted(expected, key=str)
+    counted = [(row[:5], row.base_score) for row in found]
+    assert sorted(counted, key=str) == sorted(expected, key=str)
     assert all(isfinite(row.score) and row.score < 0 for row in found)
     unseen = [row for row in found if row.held_out and row.doc_id >= 100]
     assert all(row.score > row.base_score + 0.05 * row.n_tokens for row in unseen)
@@ -71,7 +72,7 @@ def test_counts_are_exact_and_the_model_beats_them_on_held_out_texts(spark):
 
 def test_the_model_is_a_distribution_over_known_and_unseen_words(spark):
     asked = [" ".join(words) for n in range(6) for words in product("abc?", repeat=n)]
-    rows = [*((-n, text) for n, text in enumerate(["a a b", "c", *[""] * 30], 1)), *enumerate(asked)]
+    rows = [*enumerate(["a a b", "c", *[""] * 30], -100), *enumerate(asked)]
     scores = score_documents(documents(spark, rows), F.col("doc_id") >= 0, 1, 1, iterations=1)
     assert 0.999 < sum(10**row.score for row in scores.where("held_out").collect()) <= 1
 

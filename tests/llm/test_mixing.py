@@ -56,7 +56,8 @@ def test_expected_totals_meet_the_targets_and_the_sample_follows_the_rates(docs,
 
     sample = mixture.sample(docs)
     assert sample.dtypes == docs.dtypes and set(bag(sample)) <= set(bag(docs))
-    assert bag(sample.select("doc_id")) == Counter((r.doc_id,) for r in rows for _ in range(r.copies))
+    drawn = Counter((row.doc_id,) for row in rows for _ in range(row.copies))
+    assert bag(sample.select("doc_id")) == drawn
 
 
 def test_a_target_out_of_reach_is_approached_within_the_bounds(docs, classifier, caplog):

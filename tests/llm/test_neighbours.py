@@ -49,5 +49,6 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
 
 
 def test_no_vectors(spark):
-    assert nearest_neighbours(embeddings(spark, [(0, [1.0])]), embeddings(spark, []), 5).count() == 0
-    assert nearest_neighbours(embeddings(spark, []), embeddings(spark, []), 5).count() == 0
+    empty = embeddings(spark, [])
+    assert nearest_neighbours(embeddings(spark, [(0, [1.0])]), empty, 5).count() == 0
+    assert nearest_neighbours(empty, empty, 5).count() == 0

@@ -17,7 +17,8 @@ CLEAN, JUNK, COPIES, LEAKS = range(100, 700), range(700, 760), range(760, 780),
 def write_tables(spark, folder, rows, labels):
     docs = documents(spark, rows, ", lang string, source string")
     docs.withColumn("n_chars", F.length("text")).write.parquet(f"{folder}/documents.parquet")
-    small_frame(spark, labels, "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
+    labelled = small_frame(spark, labels, "doc_id bigint, quality int")
+    labelled.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

@@ -19,7 +19,9 @@ from tests.llm.corpora import documents, odd_rows, prose
 def with_junk_at(seed, place, passages=8):
     """Prose in which one passage, if any, is deliberately corrupted."""
     parts = [prose((seed, at), PASSAGE_WORDS) for at in range(passages)]
-    return " ".join(part.replace(" ", "### ") if at == place else part for at, part in enumerate(parts))
+    if place in range(passages):
+        parts[place] = parts[place].replace(" ", "### ")
+    return " ".join(parts)
 
 
 def labels(spark, rows):
@@ -38,7 +40,8 @@ def test_gradients_match_finite_differences():
     draw = np.random.default_rng(0)
     blank = GatedAttention.fit([], np.zeros(0), features=3)
     model = GatedAttention(*(draw.normal(0, 0.5, weights.shape) for weights in blank))
-    instances, offsets, wanted = draw.normal(size=(7, 3)), np.array([0, 1, 4, 7]), np.array([1, 0, 1])
+    instances = draw.normal(size=(7, 3))
+    offsets, wanted = np.array([0, 1, 4, 7]), np.array([1, 0, 1])
 
     def loss(changed):
         score = changed.apply(instances, offsets).score
@@ -84,6 +87,7 @@ def test_held_out_labels_are_not_learnt_from(spark):
 
 def test_accuracy_on_held_out_labels(spark, folder_of):
     folder = folder_of("sf0.01")
-    scored = queries.quality_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
-    recalls = scored.where("held_out").groupBy("quality").agg(F.expr("avg(int(predicted = quality))"))
+    scored = queries.quality_scores(spark, folder).where("held_out")
+    labelled = scored.join(read_table(spark, folder, "labels"), "doc_id")
+    recalls = labelled.groupBy("quality").agg(F.expr("avg(int(predicted = quality))"))
     assert [recall >= 0.9 for _, recall in recalls.collect()] == [True, True]

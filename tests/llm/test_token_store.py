@@ -22,6 +22,7 @@ TOKENIZER = "byte_bpe_50k.json"
 END = 2
 
 TRICKY = [*" \n\t\r\x1c\x85  　aZé1.'<|😀", "'s", "'ll", "the", "<|endoftext|>"]
+TRICKY_TEXT = st.lists(st.sampled_from(TRICKY), max_size=14).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +60,7 @@ def test_a_matrix_answers_like_the_list_it_holds(ids):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=14).map("".join), min_size=1, max_size=4))
+@given(st.lists(TRICKY_TEXT, min_size=1, max_size=4))
 def test_cutting_texts_into_words_changes_no_id(library, wordwise, texts):
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert ids_by_text(wordwise, texts) == expected
@@ -103,5 +104,6 @@ def test_lookups_agree_with_the_decoded_ids(written):
 
 
 def test_no_documents_give_an_empty_store(spark, tmp_path):
-    store = TokenStore.write(documents(spark, []), f"{tmp_path}/new", tokenizer_file(TOKENIZER), END)
+    folder = f"{tmp_path}/shards"
+    store = TokenStore.write(documents(spark, []), folder, tokenizer_file(TOKENIZER), END)
     assert store.documents().count() == 0
