@@ -15,22 +15,23 @@ from staymetrics.functions.bookings import (
     lead_days,
     nights,
 )
-from staymetrics.models.linear import fit_linear
+from staymetrics.models.linear import Ranges, fit_linear
 from staymetrics.sources.scratch import materialize
 
-# Larger values are placeholders and count as unknown.
-LONGEST_LEAD_DAYS = 1_000
-HIGHEST_PRICE = 100_000
+# Values outside these ranges are errors or placeholders and count as unknown.
+PLAUSIBLE = {"lead": (0, 1_000), "nights": (1, LONGEST_STAY_NIGHTS), "price": (1, 100_000)}
 
 
-def predict_cancellations(bookings: DataFrame, cutoff: date) -> DataFrame:
+def predict_cancellations(
+    bookings: DataFrame, cutoff: date, plausible: Ranges = PLAUSIBLE
+) -> DataFrame:
     """Each fully dated booking with its outcome, its ``split`` and its ``cancel_risk``.
 
     A logistic regression learns from the decided bookings made before the cutoff. Its features are
     coarse, so bookings collapse into a bounded number of weighted examples and the iterations of
-    the fit never touch the booking table.
+    the fit never touch the booking table. Values outside their ``plausible`` range are unknown.
     """
-    features = _features()
+    features = _features(plausible)
     canceled = F.when(is_canceled(), True).when(F.lower("booking_status") == CONFIRMED, False)
     split = (
         F.when(F.col("canceled").isNull(), "open")
@@ -60,15 +61,11 @@ def _fit_risk(examples: DataFrame, features: list[str]) -> Column:
     return 1 / (1 + F.exp(-fit_linear(regression, examples, features)))
 
 
-def _features() -> dict[str, Column]:
-    measures = {
-        "lead": (lead_days(), 0, LONGEST_LEAD_DAYS),
-        "nights": (nights(), 1, LONGEST_STAY_NIGHTS),
-        "price": (F.col("total_price"), 1, HIGHEST_PRICE),
-    }
+def _features(plausible: Ranges) -> dict[str, Column]:
+    measures = {"lead": lead_days(), "nights": nights(), "price": F.col("total_price")}
     features = {}
-    for name, (value, least, most) in measures.items():
-        is_known = value.between(least, most)
+    for name, value in measures.items():
+        is_known = value.between(*plausible[name])
         in_fifths = F.rint(F.log1p(value) * 5) / 5
         features[f"log_{name}"] = F.when(is_known, in_fifths).otherwise(0.0)
         features[f"no_{name}"] = F.when(is_known, 0.0).otherwise(1.0)

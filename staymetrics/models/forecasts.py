@@ -16,9 +16,6 @@ from staymetrics.sources.scratch import materialize
 YEAR = 12
 RECENT_MONTHS = 6
 
-# A year-on-year change beyond this factor means that last year's months are no guide.
-MAX_GROWTH = 4
-
 
 def forecast_city_bookings(
     bookings: DataFrame, attributes: DataFrame, first_month: date, months: int = 6
@@ -60,12 +57,13 @@ def forecast_city_bookings(
 def site_forecast(history: Mapping[int, int], month: int) -> float:
     """Bookings in a month from 0 on, given those of the months up to -1.
 
-    It is the same month a year earlier times the recent year-on-year growth or, without a
-    comparable year, the mean of the recent months that had bookings.
+    It is the recent level times last year's seasonal index: that month's bookings over those of
+    the same recent months then. Only months with bookings in both years are compared. If there are
+    none, nothing is known of the season, and the level is the forecast.
     """
     recent = [earlier for earlier in range(-RECENT_MONTHS, 0) if earlier in history]
-    now = sum(history[earlier] for earlier in recent)
-    then = sum(history.get(earlier - YEAR, 0) for earlier in recent)
-    if 0 < now <= MAX_GROWTH * then:
-        return history.get(month - YEAR, 0) * now / then
-    return now / max(len(recent), 1)
+    compared = [earlier for earlier in recent if earlier - YEAR in history]
+    if not compared:
+        return sum(history[earlier] for earlier in recent) / max(len(recent), 1)
+    now, then = (sum(history[earlier - back] for earlier in compared) for back in (0, YEAR))
+    return now * history.get(month - YEAR, 0) / then

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # Keeps the order in which partitions happen to be summed out of the predictions.
 COEFFICIENT_PLACES = 6
 
+# The least and greatest value of each feature.
+Ranges = dict[str, tuple[float, float]]
+
 
 def fit_linear(
     estimator: LinearRegression | LogisticRegression, examples: DataFrame, features: Sequence[str]

@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymetrics.models.linear import fit_linear
+from staymetrics.models.linear import Ranges, fit_linear
 from staymetrics.operators.skew import spread_join
 from staymetrics.sources.scratch import materialize
 
@@ -27,16 +27,23 @@ CITY_PRIOR_LISTINGS = 0.5
 OUTER_FENCE = 2
 
 
-def predict_prices(apartments: DataFrame, attributes: DataFrame, cutoff: date) -> DataFrame:
+def predict_prices(
+    apartments: DataFrame,
+    attributes: DataFrame,
+    cutoff: date,
+    plausible: Ranges = PLAUSIBLE,
+    outer_fence: float = OUTER_FENCE,
+) -> DataFrame:
     """Each listing's price, its ``split`` and its ``predicted_price``.
 
     Listings created before the cutoff are learned from. The logarithm of the price is a linear
     function of the features plus a level for the city: the median of what the features leave
-    unexplained there. An unseen city has the overall level.
+    unexplained there. An unseen city has the overall level. Features outside their ``plausible``
+    range count as unknown, and prices beyond ``outer_fence`` do not shape the linear function.
     """
-    features = _features()
+    features = _features(plausible)
     listings = materialize(
-        _asking_prices(apartments, cutoff).join(_descriptions(attributes), "id")
+        _asking_prices(apartments, cutoff).join(_descriptions(attributes, plausible), "id")
     ).withColumns(features)
     reported = ["id", "price", "split"]
     train = listings.where(F.col("split") == "train").withColumn("label", F.ln("price"))
@@ -46,7 +53,7 @@ def predict_prices(apartments: DataFrame, attributes: DataFrame, cutoff: date) -
         return listings.select(*reported, F.lit(None).cast("double").alias("predicted_price"))
 
     lower, upper = quartiles
-    margin = OUTER_FENCE * (upper - lower)
+    margin = outer_fence * (upper - lower)
     usual = train.where(F.round("label", 2).between(lower - margin, upper + margin))
     regression = LinearRegression(regParam=1e-3, solver="normal")
     by_features = fit_linear(regression, usual, list(features))
@@ -66,16 +73,16 @@ def _asking_prices(apartments: DataFrame, cutoff: date) -> DataFrame:
     return apartments.groupBy("id").agg(price.alias("price"), split.alias("split"))
 
 
-def _descriptions(attributes: DataFrame) -> DataFrame:
+def _descriptions(attributes: DataFrame, plausible: Ranges) -> DataFrame:
     """One row per listing: its city, regardless of case and spacing, and its plausible measures."""
     city = F.regexp_replace(F.lower(F.min("cityname")), r"\p{Z}", "")
     measures = (
         F.max(F.when(F.col(name).between(*limits), F.col(name))).alias(name)
-        for name, limits in PLAUSIBLE.items()
+        for name, limits in plausible.items()
     )
     return attributes.groupBy("id").agg(city.alias("city"), *measures)
 
 
-def _features() -> dict[str, Column]:
-    sizes = {f"log_{name}": F.coalesce(F.log1p(name), F.lit(0.0)) for name in PLAUSIBLE}
-    return {**sizes, **{f"no_{name}": F.isnull(name).cast("double") for name in PLAUSIBLE}}
+def _features(plausible: Ranges) -> dict[str, Column]:
+    sizes = {f"log_{name}": F.coalesce(F.log1p(name), F.lit(0.0)) for name in plausible}
+    return {**sizes, **{f"no_{name}": F.isnull(name).cast("double") for name in plausible}}

@@ -1,34 +1,31 @@
-"""Listings to recommend to each user, by item-to-item collaborative filtering."""
+"""Listings to recommend to each user, from the user's affinity to clusters of listings.
+
+Listings with the same audience, such as those of one town, form a cluster. The score of a listing
+for a user is the chance of reaching it by picking a cluster from the user's history and then a
+listing from that cluster's. Every step is linear in the history and uses all of it.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymetrics.analytics.viewing import activity
 from staymetrics.operators.frames import stack, top_per_group
 from staymetrics.operators.numbering import count_up_to, number_rows
-from staymetrics.operators.skew import LANE, Lanes, spread_join
+from staymetrics.operators.skew import spread_join
 from staymetrics.sources.scratch import materialize
 
-# Two listings occur together when they are at most this many steps apart in a user's history.
-STEPS = 3
-
-# One listing leads to another if this many users, and this share of its users, saw them together.
-# A user gives a listing at most 2 * STEPS companions, so no more than 120 can reach that share.
-MIN_SUPPORT = 2
-MIN_CONFIDENCE = 0.05
-
-# Listings that everyone sees occur with everything; their pull is damped by this power.
-POPULARITY_DAMPING = 0.3
+# How often cluster labels pass from listings to users and back.
+CLUSTER_PASSES = 2
 
-# A listing seen by few users gets a weaker vote, as if this many more had led nowhere.
-PRIOR_USERS = 5
+# A cluster with little history is a weaker guide, as if this many more visits had led nowhere.
+PRIOR_VISITS = 20
 
-# The score of the most popular listing when nothing else speaks for it.
-POPULARITY_SCORE = 1e-6
+# All listings form one more cluster. Its weight is so small that it only fills up short lists.
+_EVERYTHING, _EVERYTHING_WEIGHT = -1, 1e-9
 
 
 def recommend_listings(
@@ -36,72 +33,57 @@ def recommend_listings(
 ) -> DataFrame:
     """For each user active before the cutoff, the best listings that they have not seen.
 
-    Every listing in a user's history votes for its similar listings. A user who has seen n
-    listings is also offered the n + ``places`` most popular ones, which always include enough
-    unseen ones to fill the list, or else all that there are.
+    A user who has seen n listings of a cluster is offered its n + ``places`` most visited ones.
+    These hold the best unseen ones, so the result is that of scoring every listing for every user.
     """
-    history = materialize(
-        activity(views, bookings)
-        .where(F.col("day") < cutoff)
-        .groupBy("user_id", "apartment_id")
-        .agg(F.max("day").alias("day"))
+    earlier = activity(views, bookings).where(F.col("day") < cutoff)
+    history = materialize(earlier.select("user_id", "apartment_id").distinct())
+    clustered = listing_clusters(history)
+    members = stack([clustered, clustered.withColumn("cluster", F.lit(_EVERYTHING))])
+    ranked = number_rows(members, ["cluster", F.desc("users"), "apartment_id"], "number")
+    clusters = ranked.groupBy("cluster").agg(
+        (F.min("number") - 1).alias("before"), (F.sum("users") + PRIOR_VISITS).alias("visits")
     )
-    audiences = history.groupBy("apartment_id").agg(F.count("*").alias("users"))
-    listings = number_rows(audiences, [F.desc("users"), "apartment_id"], "popularity")
-
-    votes = spread_join(history, _similar_listings(history, listings), "apartment_id")
-    seen_counts = history.groupBy("user_id").count()
-    offers = count_up_to(seen_counts, F.col("count") + places, "popularity")
-    popular = spread_join(offers, listings, "popularity").select(
-        "user_id", "apartment_id", (POPULARITY_SCORE / F.col("popularity")).alias("score")
+    visited = spread_join(history, members.drop("users"), "apartment_id")
+    affinities = materialize(visited.groupBy("user_id", "cluster").count())
+    weight = f"count / visits * if(cluster = {_EVERYTHING}, {_EVERYTHING_WEIGHT}, 1) AS weight"
+    offers = count_up_to(
+        spread_join(affinities, clusters, "cluster"), F.col("count") + places, "number"
+    ).selectExpr("user_id", "cluster", "before + number AS number", weight)
+    scored = spread_join(offers, ranked, ["cluster", "number"]).selectExpr(
+        "user_id", "apartment_id", "weight * users AS score", "false AS is_seen"
     )
-    seen = history.select("user_id", "apartment_id", F.lit(float("-inf")).alias("score"))
-    # Dropping the last digits keeps the order of summing from deciding ties.
-    total = F.sum("score").cast("float").cast("double")
     unseen = (
-        stack([votes.select("user_id", F.inline("similar")), popular, seen])
+        stack([scored, history.withColumn("is_seen", F.lit(True))])
         .groupBy("user_id", "apartment_id")
-        .agg(total.alias("score"))
-        .where(F.col("score") > 0)
+        .agg(F.max("score").alias("score"), F.bool_or("is_seen").alias("is_seen"))
+        .where("NOT is_seen")
     )
     best = top_per_group(unseen, ["user_id"], [F.desc("score"), "apartment_id"], places)
     return best.select("user_id", "place", "apartment_id", "score")
 
 
-def _similar_listings(history: DataFrame, listings: DataFrame) -> DataFrame:
-    """Each listing's ``similar`` ones, from how often users went from one to the other.
+def listing_clusters(history: DataFrame) -> DataFrame:
+    """Each listing's ``cluster`` and number of ``users``, by label propagation.
 
-    Only near steps of a history are related, so the work is linear even for a crawler, whose
-    history is dealt into several shorter ones.
+    Users take the commonest label of their listings, and listings that of their users. Ties go to
+    the greater label. Popular listings start with small ones, or they would draw everything in.
     """
-    listing = F.col("apartment_id")
-    in_order = Window.partitionBy("user_id", LANE).orderBy("day", F.xxhash64("user_id", listing))
-    following = F.array(*(F.lead(listing, step).over(in_order) for step in range(1, STEPS + 1)))
-    both_ways = F.explode(F.create_map("smaller", "larger", "larger", "smaller"))
-    together = (
-        Lanes.of(history, "user_id")
-        .deal(history, by="apartment_id")
-        .select(listing, following.alias("following"))
-        .select(listing, F.explode("following").alias("other"))
-        .dropna()
-        .groupBy(
-            F.least(listing, "other").alias("smaller"), F.greatest(listing, "other").alias("larger")
+    first_label = "bigint(shiftrightunsigned(xxhash64(apartment_id), 11) / sqrt(count(*)))"
+
+    def voted(labels: DataFrame, voter: str, receiver: str) -> DataFrame:
+        votes = spread_join(history, labels.select(voter, "cluster"), voter)
+        return materialize(
+            votes.groupBy(receiver, "cluster")
+            .count()
+            .groupBy(receiver)
+            .agg(
+                F.max(F.struct("count", "cluster"))["cluster"].alias("cluster"),
+                F.sum("count").alias("users"),
+            )
         )
-        .count()
-        .where(F.col("count") >= MIN_SUPPORT)
-        .select(both_ways.alias("apartment_id", "other"), "count")
-    )
-    audiences = listings.select("apartment_id", "users")
-    rules = spread_join(together, audiences, "apartment_id").where(
-        F.col("count") >= MIN_CONFIDENCE * F.col("users")
-    )
-    strength = F.col("count") / (F.col("users") + PRIOR_USERS)
-    vote = F.struct(
-        F.col("other").alias("apartment_id"),
-        (strength / F.pow("other_users", POPULARITY_DAMPING)).alias("score"),
-    )
-    return materialize(
-        spread_join(materialize(rules), audiences.toDF("other", "other_users"), "other")
-        .groupBy("apartment_id")
-        .agg(F.collect_list(vote).alias("similar"))
-    )
+
+    listings = history.groupBy("apartment_id").agg(F.expr(first_label).alias("cluster"))
+    for _ in range(CLUSTER_PASSES):
+        listings = voted(voted(listings, "apartment_id", "user_id"), "user_id", "apartment_id")
+    return listings

@@ -87,19 +87,44 @@ def test_recommendations_find_later_bookings_better_than_popularity(spark, table
     assert hits >= 1.5 * popular_hits > 0
 
 
-def test_recommendations_ignore_later_activity_and_the_layout_of_rows(
+def test_recommendations_ignore_later_activity_and_the_splitting_of_hot_keys(
     spark, folder_of, settings, monkeypatch
 ):
-    monkeypatch.setattr(skew, "MIN_LANE_ROWS", 5)
+    monkeypatch.setattr(skew, "MIN_LANE_ROWS", 10**9)
     odd = CuratedTables(spark, folder_of("awkward"))
     cutoff = date(2022, 11, 1)
     from_all = bag(recommendations.recommend_listings(odd.views, odd.bookings, cutoff))
+    monkeypatch.setattr(skew, "MIN_LANE_ROWS", 3)
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     views = odd.views.where(F.col("viewed_at") < cutoff)
     bookings = odd.bookings.where(F.col("booking_date") < cutoff)
     assert bag(recommendations.recommend_listings(views, bookings, cutoff)) == from_all
 
 
+def test_recommendations_are_the_best_of_all_listings_by_the_model(spark, folder_of):
+    odd = CuratedTables(spark, folder_of("awkward"))
+    events = activity(odd.views, odd.bookings).where(F.col("day") < date.max)
+    history = events.select("user_id", "apartment_id").distinct()
+    seen, listings = set(history.collect()), recommendations.listing_clusters(history).collect()
+    cluster_of = {row.apartment_id: row.cluster for row in listings}
+    visits = Counter(cluster_of[apartment] for _, apartment in seen)
+    affinity = Counter((user, cluster_of[apartment]) for user, apartment in seen)
+
+    def score(user, row):
+        prior = recommendations.PRIOR_VISITS
+        own = affinity[user, row.cluster] / (visits[row.cluster] + prior) * row.users
+        return own or 1e-12 * row.users
+
+    expected = []
+    for user in {user for user, _ in seen}:
+        unseen = (row for row in listings if (user, row.apartment_id) not in seen)
+        best = sorted((-score(user, row), row.apartment_id) for row in unseen)[:10]
+        expected += [(user, place, apartment) for place, (_, apartment) in enumerate(best, 1)]
+    found = recommendations.recommend_listings(odd.views, odd.bookings, date.max)
+    assert bag(found.drop("score")) == Counter(expected)
+
+
 def test_a_user_who_has_seen_nearly_everything_gets_all_the_rest(spark):
     views = [view(1, n) for n in range(40)] + [view(2, n) for n in range(37)]
     views += [view(3, 99, "2022-07-01"), view(2, 38, "2022-07-01"), view(4, 98, "NaT")]
@@ -153,6 +178,12 @@ def test_the_site_forecast_scales_last_year_or_falls_back_on_recent_months():
     assert forecasts.site_forecast({}, 2) == 0
 
 
+@pytest.mark.parametrize("growth", [0.1, 3.9, 4.1, 50])
+def test_the_season_is_kept_at_any_growth(growth):
+    history = {month: 100 if month < -6 else 100 * growth for month in range(-24, 0)} | {-10: 300}
+    assert forecasts.site_forecast(history, 2) == pytest.approx(300 * growth)
+
+
 @pytest.mark.parametrize(
     "query",
     [
