@@ -30,6 +30,9 @@ LEAF_SITES = 96
 SPLIT = 4
 SMALLEST_SIDE_M = 0.001
 
+# How many sites of a cube a search for the nearest meets before it divides the rest.
+HEAD_SITES = 64
+
 
 def nearest_neighbours(items: DataFrame, group: str, places: int, radius_m: int) -> DataFrame:
     """For each item, the nearest other items of its group within the radius.
@@ -47,9 +50,8 @@ def nearest_neighbours(items: DataFrame, group: str, places: int, radius_m: int)
         .groupBy(*spot)
         .agg(F.min("id").alias("site"), F.collect_list(F.struct("id", *details)).alias("items"))
     )
-    candidates = _candidates(sites, group, needed, radius_m)
     nearest = (
-        top_per_group(candidates, ["site"], ["distance_m", "neighbour.id"], needed)
+        _nearest_items(sites, group, needed, radius_m)
         .groupBy("site")
         .agg(F.sort_array(F.collect_list(F.struct("distance_m", "neighbour"))).alias("nearest"))
         .join(sites.select("site", *spot), "site")
@@ -62,33 +64,85 @@ def nearest_neighbours(items: DataFrame, group: str, places: int, radius_m: int)
     )
 
 
-def _candidates(sites: DataFrame, group: str, needed: int, radius_m: int) -> DataFrame:
-    """Each site with the items in its reach, among which are its ``needed`` nearest."""
+def _nearest_items(sites: DataFrame, group: str, needed: int, radius_m: int) -> DataFrame:
+    """Each site with its ``needed`` nearest items.
+
+    A site meets only the first few sites, by id, of each cube in its reach. The others are divided
+    into smaller cubes, and the site opens one of those only if its least distance and least id
+    could still beat the last of the items found so far. In a crowded spot hardly any can.
+    """
     levels = math.ceil(math.log2(radius_m + 1))
-    point, reach, side = F.col("point"), F.col("reach"), 2 * _cube_side()
+    point, target, side = F.col("point"), F.col("target"), 2 * _cube_side()
     reaches = _search_reach(sites, group, needed, levels, radius_m)
-    probes = _cells_around(reaches, point, point, reach, side)
-    targets = _on_levels(sites, levels + 1).select(
-        group, "level", cell_of(point, side).alias("cell"), point.alias("target"), "items"
-    )
-    chord = chord_between(point, F.col("target"))
+    probes = _with_cube(_cells_around(reaches, point, point, F.col("reach"), side), group)
+    placed = _on_levels(sites, levels + 1).withColumn("cell", cell_of(point, side))
+    targets = _with_cube(placed, group).withColumnsRenamed({"site": "first_id", "point": "target"})
+    found: list[DataFrame] = []
+    for depth in count(1):
+        probes = materialize(probes.select("site", "point", "reach", "cube"))
+        heads = materialize(top_per_group(targets, ["cube"], ["first_id"], HEAD_SITES))
+        met = stack([*found, _within_reach(_meetings(probes, heads), radius_m)])
+        best = materialize(top_per_group(met, ["site"], ["distance_m", "neighbour.id"], needed))
+
+        full = heads.where(F.col("place") == HEAD_SITES).selectExpr("cube", "first_id AS last_met")
+        probed = materialize(full.join(probes.select("cube").distinct(), "cube"))
+        if probed.isEmpty():
+            return best
+        cell = cell_of(target, side / SPLIT**depth)
+        targets = materialize(
+            spread_join(targets, probed, "cube")
+            .where("first_id > last_met")
+            .withColumn("parent", F.col("cube"))
+            .withColumn("cube", F.concat_ws(",", "parent", *(cell[axis] % SPLIT for axis in AXES)))
+            .drop("last_met")
+        )
+        probes, found = _promising(probes, targets, best.where(F.col("place") == needed)), [best]
+
+
+def _meetings(probes: DataFrame, heads: DataFrame) -> DataFrame:
+    return spread_join(probes, heads.select("cube", "target", "items"), "cube")
+
+
+def _within_reach(meetings: DataFrame, radius_m: int) -> DataFrame:
+    chord = chord_between(F.col("point"), F.col("target"))
     return (
-        spread_join(_with_cube(targets, group), _with_cube(probes, group), "cube")
-        .where(chord <= reach)
-        .withColumn("distance_m", F.floor(arc_of(chord) + 0.5).cast("int"))
+        meetings.where(chord <= F.col("reach"))
+        .withColumn("distance_m", _whole_metres(chord))
         .where(F.col("distance_m") <= radius_m)
         .select("site", "distance_m", F.explode("items").alias("neighbour"))
     )
 
 
+def _promising(probes: DataFrame, targets: DataFrame, last_found: DataFrame) -> DataFrame:
+    """Each probe in those smaller cubes of its own that may hold something better for it."""
+    point, target = F.col("point"), F.col("target")
+    children = targets.groupBy("parent", "cube").agg(
+        per_axis(lambda axis: F.min(target[axis])).alias("low"),
+        per_axis(lambda axis: F.max(target[axis])).alias("high"),
+        F.min("first_id").alias("id"),
+    )
+    bars = last_found.select("site", F.struct("distance_m", "neighbour.id").alias("to_beat"))
+    gap = _gap(point, point, F.col("low"), F.col("high"))
+    at_best = F.struct(_whole_metres(gap).alias("distance_m"), "id")
+    return (
+        spread_join(probes.withColumnRenamed("cube", "parent"), children, "parent")
+        .where(gap <= F.col("reach"))
+        .join(bars, "site", "left")
+        .where(F.col("to_beat").isNull() | (at_best < F.col("to_beat")))
+    )
+
+
+def _whole_metres(chord: Column) -> Column:
+    return F.floor(arc_of(chord) + 0.5).cast("int")
+
+
 def _search_reach(
     sites: DataFrame, group: str, needed: int, levels: int, radius_m: int
 ) -> DataFrame:
     """How far each site has to look, and on which level's grid.
 
     Cubes have a side of 2^level metres. The smallest cube around a site that holds enough items
-    bounds the distance to its nearest ones. Few sites can share that cube, since the next smaller
-    ones were too empty for them, so each site is looked at a bounded number of times per level.
+    bounds the distance to its nearest ones.
     """
     point, side = F.col("point"), _cube_side()
     placed = _on_levels(sites, levels).select(

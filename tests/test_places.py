@@ -1,9 +1,13 @@
 """The neighbour searches against all pairwise distances, on very unevenly spread listings."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from staymetrics.analytics import places
+from staymetrics.operators import spatial
+from staymetrics.operators.frames import small_frame
 from staymetrics.schemas import APARTMENT_ATTRIBUTES, APARTMENTS
 from tests.made_up import attributes, curated
 
@@ -48,6 +52,26 @@ def test_comparables_are_the_nearest_by_whole_metres_then_id(spark, world):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_work_in_a_crowded_spot_grows_about_as_its_listings(spark, monkeypatch):
+    meet, met = spatial._meetings, Counter()
+
+    def counted(probes, heads):
+        met[size] += meet(probes, heads).count()
+        return meet(probes, heads)
+
+    monkeypatch.setattr(spatial, "_meetings", counted)
+    for size in (2_000, 4_000):
+        points = np.random.default_rng(size).uniform(0, 2, (size, 2))
+        rows = [(n, 1, {"x": x, "y": y, "z": 0.0}) for n, (x, y) in enumerate(points)]
+        columns = "id bigint, kind int, point struct<x: double, y: double, z: double>"
+        found = spatial.nearest_neighbours(small_frame(spark, rows, columns), "kind", 5, 1_000)
+        metres = np.floor(np.linalg.norm(points[:, None] - points, axis=2) + 0.5)
+        np.fill_diagonal(metres, np.inf)
+        nearest = np.argsort(metres, axis=1, kind="stable")[:, :5]
+        assert [row.neighbour.id for row in sorted(found.collect())] == nearest.ravel().tolist()
+    assert met[4_000] < 2.5 * met[2_000]
+
+
 def test_neighbourhoods_equal_plain_dbscan(world):
     listings, distances = world
     near = distances <= 250
