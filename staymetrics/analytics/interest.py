@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from staymetrics.operators.frames import top_per_group
 from staymetrics.operators.skew import LANE, Lanes, spread_join
-from staymetrics.sources.scratch import materialize, scratch_folder
+from staymetrics.sources.scratch import materialize
 
 # An account that viewed more listings than this is a robot or an agency, not a person.
 MAX_LISTINGS_OF_A_PERSON = 200
@@ -88,7 +88,7 @@ def _hop(
 
     The pairs are partitioned once and kept, so each iteration shuffles only scores.
     """
-    lanes = Lanes.of(pairs, sender).kept_in(scratch_folder(pairs.sparkSession, "lanes"))
+    lanes = Lanes.of(pairs, sender).stored()
     partitions = max(pairs.rdd.getNumPartitions(), 1) * PARTITIONS_PER_SPLIT
     placed = lanes.deal(pairs).repartition(partitions, sender, LANE).persist()
 

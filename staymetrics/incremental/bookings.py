@@ -11,7 +11,8 @@ from staymetrics.operators.frames import greatest_per_key, stack
 from staymetrics.operators.skew import spread_join
 from staymetrics.quality.repair import usable_rows
 from staymetrics.schemas import BOOKING_UPDATES, BOOKINGS, ORIGIN_BOOKINGS
-from staymetrics.sources.versioned import MAX_PARTS, VersionedTable
+from staymetrics.sources.scratch import materialize
+from staymetrics.sources.versioned import BUCKETS, VersionedTable, hash_buckets
 
 # Of two changes to a booking, the one that is greater in these columns wins.
 CHANGE_ORDER = ("changed_at", "update_id")
@@ -20,14 +21,17 @@ _STORED = f"{BOOKINGS.typed_schema}, update_id bigint, changed_at timestamp, is_
 
 
 def is_delete() -> Column:
-    """Whether a change deletes its booking."""
-    return F.col("change_kind") == "delete"
+    """Whether a change deletes its booking. One whose kind is blank, and so null, does not."""
+    return F.col("change_kind").eqNullSafe("delete")
 
 
-def winning_changes(changes: DataFrame) -> DataFrame:
-    """Each booking's latest delivered change, typed. A delete or incomplete one ``is_removed``."""
+def winning_changes(changes: DataFrame, *per: str) -> DataFrame:
+    """Each booking's latest delivered change, or its latest ``per`` further columns, typed.
+
+    A delete or an incomplete change ``is_removed``.
+    """
     identified = trim_text(changes).where(F.col("booking_id").isNotNull())
-    winners = greatest_per_key(identified, ["booking_id"], CHANGE_ORDER)
+    winners = greatest_per_key(identified, ["booking_id", *per], CHANGE_ORDER)
     removes = is_delete() | any_null(BOOKINGS.columns)
     return apply_types(winners.withColumn("is_removed", removes), BOOKING_UPDATES)
 
@@ -57,13 +61,14 @@ def status_transitions(bookings: DataFrame, changes: DataFrame) -> DataFrame:
 class BookingTable:
     """Curated bookings, kept current from the change feed.
 
-    A merge writes only the bookings that it changes, and readers lay those over the rest until the
-    table is next compacted. A changed booking remembers its winning change, and a removed one
+    A merge reads only the buckets of its bookings and writes only those that it changes, which
+    readers lay over the rest. A changed booking remembers its winning change, and a removed one
     stays as a hidden row, so an older change that arrives late can neither overwrite nor revive it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.stored = VersionedTable(spark, folder, _STORED, _overlaid)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS) -> None:
+        by_booking = hash_buckets("booking_id", buckets=buckets)
+        self.stored = VersionedTable(spark, folder, _STORED, _overlaid, by_booking)
 
     def load(self, curated: DataFrame) -> None:
         """Start the table from curated bookings, unless it has been started already."""
@@ -80,22 +85,22 @@ class BookingTable:
         If no change is newer than what the table already reflects, it gets no new version.
         """
         order = F.struct(*CHANGE_ORDER)
-        applied = self.stored.read().where(_is_change())
+        applied = self.stored.read(keys=changes.select("booking_id")).where(_is_change())
         newer = (
             winning_changes(changes)
             .join(applied.select("booking_id", order.alias("applied")), "booking_id", "left")
             .where(F.col("applied").isNull() | (order > F.col("applied")))
         )
-        self.stored.add_if_any(newer, "merge")
-        self.stored.compact(MAX_PARTS)
+        self.stored.add(newer, "merge", skip_empty=True)
+        self.stored.compact()
 
     def backfill(self, exported: DataFrame) -> DataFrame:
         """Add the usable hand-exported bookings whose id the table never had, and return them."""
         usable = usable_rows(exported, ORIGIN_BOOKINGS).distinct()
-        known = self.stored.read().select("booking_id").distinct()
-        missing = spread_join(usable, known, "booking_id", "left_anti")
-        added = self.stored.add(missing.withColumn("is_removed", F.lit(False)), "backfill")
-        return self.stored.rows_of(added).select(*BOOKINGS.columns)
+        known = self.stored.read(keys=exported.select("booking_id")).select("booking_id")
+        missing = materialize(spread_join(usable, known.distinct(), "booking_id", "left_anti"))
+        self.stored.add(missing.withColumn("is_removed", F.lit(False)), "backfill")
+        return missing.select(*BOOKINGS.columns)
 
     def changes_since(self, version: int) -> DataFrame:
         """The bookings that have come (``sign`` 1) and gone (``sign`` -1) since a version."""
@@ -103,8 +108,7 @@ class BookingTable:
         signed = [written.withColumn("sign", F.lit(1))]
         if version > 0:
             changed = written.where(_is_change()).select("booking_id")
-            replaced = spread_join(self.stored.read(version), changed, "booking_id", "left_semi")
-            signed.append(replaced.withColumn("sign", F.lit(-1)))
+            signed.append(self.stored.read(version, changed).withColumn("sign", F.lit(-1)))
         return stack(signed).where(~F.col("is_removed")).select(*BOOKINGS.columns, "sign")
 
 

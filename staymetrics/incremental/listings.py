@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staymetrics.operators.frames import greatest_per_key
 from staymetrics.schemas import APARTMENTS
-from staymetrics.sources.versioned import MAX_PARTS, VersionedTable
+from staymetrics.sources.scratch import materialize
+from staymetrics.sources.versioned import BUCKETS, VersionedTable, hash_buckets
+
+_STORED = f"{APARTMENTS.typed_schema}, update_id bigint"
 
 # What makes one row of a listing more current than another. A row of the original table has no
 # update_id, so it loses to an edit of the same day; the last four columns only break ties.
@@ -24,24 +28,25 @@ PRECEDENCE = (
 class ListingTable:
     """Each listing's most recently modified row.
 
-    A merge writes only the rows that beat the stored ones by ``PRECEDENCE``. The order, the batches
-    and the repetition of merges thus make no difference, and a stale edit changes nothing.
+    A merge reads only the buckets of its listings, and writes only the rows that beat the stored
+    ones by ``PRECEDENCE``. The order, the batches and the repetition of merges thus make no
+    difference, and a stale edit changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = f"{APARTMENTS.typed_schema}, update_id bigint"
-        self.stored = VersionedTable(spark, folder, schema, _most_current)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS) -> None:
+        by_listing = hash_buckets("id", buckets=buckets)
+        self.stored = VersionedTable(spark, folder, _STORED, _most_current, by_listing)
 
     def merge(self, curated: DataFrame) -> None:
         """Insert or replace rows from curated listings or curated edits."""
-        current, standing = self.stored.read(), F.struct(*PRECEDENCE)
-        winners = (
-            _most_current(curated.to(current.schema))
-            .join(current.select("id", standing.alias("to_beat")), "id", "left")
-            .where(F.col("to_beat").isNull() | (standing > F.col("to_beat")))
+        offered = materialize(_most_current(curated.to(StructType.fromDDL(_STORED))))
+        standing = F.struct(*PRECEDENCE)
+        current = self.stored.read(keys=offered.select("id"))
+        winners = offered.join(current.select("id", standing.alias("to_beat")), "id", "left").where(
+            F.col("to_beat").isNull() | (standing > F.col("to_beat"))
         )
-        self.stored.add_if_any(winners, "merge")
-        self.stored.compact(MAX_PARTS)
+        self.stored.add(winners, "merge", skip_empty=True)
+        self.stored.compact()
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``update_id`` of the edit that it came from."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from staymetrics.incremental.bookings import BookingTable, status_transitions
 from staymetrics.incremental.deliveries import DeliveryTable, delivery_dates
 from staymetrics.incremental.listings import ListingTable
 from staymetrics.incremental.revenue import RevenueTable
+from staymetrics.incremental.snapshots import on_the_books
 from staymetrics.schemas import BOOKING_UPDATES, ORIGIN_BOOKINGS
 from staymetrics.sources.scratch import scratch_folder
 from staymetrics.sources.tables import CuratedTables, read_delivered
@@ -63,6 +66,17 @@ def backfill_origin_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_bookings(spark, data_dir).backfill(exported)
 
 
+def bookings_on_the_books(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2022, 12, 31),
+    last_day: date = date(2023, 1, 28),
+) -> DataFrame:
+    """For each past day, the confirmed future stays then on the books, by month of check-in."""
+    changes = read_delivered(spark, data_dir, BOOKING_UPDATES)
+    return on_the_books(CuratedTables(spark, data_dir).bookings, changes, first_day, last_day)
+
+
 def _stored_bookings(spark: SparkSession, data_dir: str) -> BookingTable:
     bookings = BookingTable(spark, scratch_folder(spark, "bookings"))
     bookings.load(CuratedTables(spark, data_dir).bookings)

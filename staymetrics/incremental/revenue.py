@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from staymetrics.functions.bookings import booking_week, is_confirmed, money_total
 from staymetrics.incremental.bookings import BookingTable
+from staymetrics.operators.frames import stack
 from staymetrics.schemas import PRICE, TOTAL
-from staymetrics.sources.versioned import VersionedTable
+from staymetrics.sources.versioned import BUCKETS, VersionedTable, VersionExpired, hash_buckets
 
 _STORED = f"apartment_id bigint, week int, revenue {TOTAL}, bookings bigint, priced bigint"
-_LABEL = "bookings_"
 
 
 class RevenueTable:
@@ -21,25 +21,26 @@ class RevenueTable:
     to and taken from, so a refresh stores one difference row for each group that changes touch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.stored = VersionedTable(spark, folder, _STORED, _added_up)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS) -> None:
+        by_listing = hash_buckets("apartment_id", buckets=buckets)
+        self.stored = VersionedTable(spark, folder, _STORED, _added_up, by_listing)
 
     def refresh(self, bookings: BookingTable) -> int:
-        """Catch up with the booking table, if it has moved on, and return this table's version."""
-        labels = (commit.label for commit in self.stored.commits())
-        followed = (int(label.removeprefix(_LABEL)) for label in labels if label.startswith(_LABEL))
-        seen, latest = max(followed, default=0), bookings.stored.version()
+        """Catch up with the booking table, if it has moved on, and return this table's version.
+
+        A table that lags behind all kept versions of the bookings is compared with all of them.
+        """
+        seen, latest = int(self.stored.latest().label or 0), bookings.stored.version()
         if seen < latest:
-            sign, price = F.col("sign"), F.col("total_price")
-            confirmed = bookings.changes_since(seen).where(is_confirmed())
-            differences = confirmed.select(
-                "apartment_id",
-                booking_week(),
-                (sign * price).alias("revenue"),
-                sign.alias("bookings"),
-                F.when(price.isNotNull(), sign).otherwise(0).alias("priced"),
-            )
-            self.stored.add(_added_up(differences), f"{_LABEL}{latest}")
+            try:
+                amounts = _amounts(bookings.changes_since(seen))
+            except VersionExpired:
+                undone = {name: -F.col(name) for name in ("revenue", "bookings", "priced")}
+                current = _amounts(bookings.read().withColumn("sign", F.lit(1)))
+                amounts = stack([current, self.stored.read().withColumns(undone)])
+            changed = _added_up(amounts).where("revenue != 0 OR bookings != 0 OR priced != 0")
+            self.stored.add(changed, str(latest))
+            self.stored.compact()
         return self.stored.version()
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -63,6 +64,17 @@ class RevenueTable:
         )
 
 
+def _amounts(signed: DataFrame) -> DataFrame:
+    sign, price = F.col("sign"), F.col("total_price")
+    return signed.where(is_confirmed()).select(
+        "apartment_id",
+        booking_week(),
+        (sign * price).alias("revenue"),
+        sign.alias("bookings"),
+        F.when(price.isNotNull(), sign).otherwise(0).alias("priced"),
+    )
+
+
 def _added_up(rows: DataFrame) -> DataFrame:
     return rows.groupBy("apartment_id", "week").agg(
         money_total("revenue").alias("revenue"),

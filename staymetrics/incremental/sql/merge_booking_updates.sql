@@ -2,6 +2,4 @@ SELECT *, NULL::BIGINT AS update_id
 FROM curated_bookings ANTI JOIN winning_changes USING (booking_id)
 UNION ALL BY NAME
 SELECT * EXCLUDE (batch_date, changed_at, change_kind)
-FROM winning_changes
-WHERE change_kind <> 'delete'
-  AND update_id IN (SELECT update_id FROM trimmed_booking_updates WHERE COLUMNS(*) IS NOT NULL)
+FROM winning_changes SEMI JOIN complete_changes USING (update_id)

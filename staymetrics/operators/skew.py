@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staymetrics.functions.text import quoted
 from staymetrics.operators.frames import stack
-from staymetrics.sources.versioned import VersionedTable
+from staymetrics.sources.scratch import materialize
 
 LANE = "_lane"
 
@@ -57,15 +57,9 @@ class Lanes:
         )
         return cls(_key_types(rows, keys), hot)
 
-    def kept_in(self, folder: str) -> Lanes:
-        """The lanes stored in a folder; these are counted and stored if it has none yet.
-
-        This is for jobs that use the same lanes in many plans, or again after a restart.
-        """
-        table = VersionedTable(self.hot.sparkSession, folder, "_key bigint, _lanes int")
-        if table.version() == 0:
-            table.add(self.hot, "counted")
-        return Lanes(self.keys, table.read())
+    def stored(self) -> Lanes:
+        """The same lanes, counted once for jobs that use them in many plans."""
+        return Lanes(self.keys, materialize(self.hot))
 
     def deal(self, rows: DataFrame, by: str | None = None) -> DataFrame:
         """Put each row into one lane of its key, chosen ``by`` one column if it is given.
@@ -115,10 +109,16 @@ def spread_join(
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows, once unpacked, should be within ``autoBroadcastJoinThreshold``."""
+    """Whether the rows, once unpacked, are within ``autoBroadcastJoinThreshold``.
+
+    Repeated values compress without limit, so rows that look small enough are also measured.
+    """
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return size * UNPACKED_FACTOR <= settings.autoBroadcastJoinThreshold()
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if size * UNPACKED_FACTOR > limit:
+        return False
+    row_bytes = f"{8 * len(rows.columns)} + octet_length(string(struct(*)))"
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0) <= {limit}").first()[0]
 
 
 def along_timeline(

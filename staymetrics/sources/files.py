@@ -8,6 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_FINISHED = "_SUCCESS"
+
 
 class Files:
     """The file system that holds ``location``. Table data never passes through here."""
@@ -31,6 +33,19 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a pattern with wildcards."""
+        entries = self._system.globStatus(self._path(pattern)) or []
+        return [entry.getPath().toString() for entry in entries]
+
+    def is_finished(self, folder: str) -> bool:
+        """Whether Spark has finished writing a folder."""
+        return self.exists(f"{folder}/{_FINISHED}")
+
+    def finished_folders(self, pattern: str) -> list[str]:
+        """The folders that match a pattern and that Spark has finished writing."""
+        return [marker.rpartition("/")[0] for marker in self.matches(f"{pattern}/{_FINISHED}")]
+
     def size(self, folder: str) -> int:
         """The bytes in all files under a folder."""
         return self._system.getContentSummary(self._path(folder)).getLength()
@@ -54,6 +69,27 @@ class Files:
             stream.close()
         self.publish(draft, path)
 
+    def update_hint(self, path: str, text: str) -> None:
+        """Write a very small file in place. A reader may find it empty, but never garbled."""
+        # Local file systems keep checksums in a second file, which a reader could see out of step.
+        system = self._system.getRawFileSystem() if self._is_local() else self._system
+        stream = system.create(self._path(path), True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def require_setting(self, path: str, value: str) -> None:
+        """Record a setting that stored data depends on, or refuse one that differs from it."""
+        if not self.exists(path):
+            self.write_text(path, value)
+        elif (recorded := self.read_text(path)) != value:
+            raise ValueError(f"{path} fixes {recorded}, which cannot be changed to {value}")
+
+    def remove(self, path: str) -> None:
+        """Remove a file or folder that the caller has made itself."""
+        self._system.delete(self._path(path), True)
+
     def mark(self, path: str) -> None:
         """Create an empty file, with its parent folders. Fails if the file exists."""
         self._system.create(self._path(path), False).close()
@@ -81,4 +117,7 @@ class Files:
         try:
             yield folder
         finally:
-            self._system.delete(self._path(folder), True)
+            self.remove(folder)
+
+    def _is_local(self) -> bool:
+        return self._system.getUri().getScheme() == "file"

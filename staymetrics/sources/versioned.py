@@ -2,42 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Collection, Iterable, Mapping
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from staymetrics.operators.frames import small_frame
+from staymetrics.operators.skew import spread_join
 from staymetrics.sources.files import Files
+from staymetrics.sources.scratch import materialize
 
-_SNAPSHOT = "snapshot"
-_ADDITION = "addition"
+BUCKETS = 16
 
-# A keyed table is worth compacting when readers would have to fold more writes than this.
-MAX_PARTS = 32
+# So many parts of one tier in a bucket are merged into one of the next. A row is thus rewritten
+# once for every eightfold of the writes, and a reader meets fewer parts than this per tier.
+PARTS_PER_TIER = 8
+
+# How many of the latest versions stay readable.
+KEPT_VERSIONS = 16
+
+_BUCKET = "_bucket"
+
+
+def hash_buckets(*keys: str, buckets: int = BUCKETS) -> str:
+    """SQL that deals keys evenly into buckets."""
+    return f"pmod(xxhash64({', '.join(keys)}), {buckets})"
+
+
+class VersionExpired(LookupError):
+    """The version that was asked for is no longer kept."""
 
 
 class Commit(NamedTuple):
-    """A finished write. Its ``label`` lets a repeated job recognise what it has already done."""
+    """A version: the ``parts`` of each bucket, as the tier of each write's folder that has one.
 
-    version: int
-    kind: str
-    label: str
+    ``added`` is the folder of the rows that it added, if any. ``label`` is that of the latest
+    addition, and lets a repeated job recognise what it has already done.
+    """
 
-    @property
-    def name(self) -> str:
-        """The name of both the folder with the rows and the marker file."""
-        return f"{self.version:010d}-{self.kind}-{self.label}"
+    version: int
+    label: str | None
+    added: str | None
+    parts: Mapping[str, Mapping[str, int]]
 
 
 class VersionedTable:
-    """A table made of its latest snapshot and the additions since, with one writer at a time.
+    """A table in buckets, each made of a few parts, with one writer at a time.
 
-    Each write goes to a folder of its own and counts only once its marker exists, so nobody sees
-    half a write and a job can read the version that it is replacing. ``fold`` merges rows with
-    the same key from different writes, which lets an update store only the keys it touches. The
-    rows of a single write must already be folded. Superseded folders are left in place.
+    Each write goes to a new folder and counts only once its commit file exists, so nobody sees half
+    a write. ``fold`` merges rows with the same key from different writes, which lets an update
+    store only the keys it touches; the rows of a single write must already be folded. ``bucket_by``
+    is SQL for a small number that depends on the key alone, and must never change.
+
+    The writer removes the parts and commits that it made itself once no kept version needs them.
+    Those of earlier processes are left in place.
     """
 
     def __init__(
@@ -46,71 +67,146 @@ class VersionedTable:
         folder: str,
         schema: str,
         fold: Callable[[DataFrame], DataFrame] | None = None,
+        bucket_by: str = "0",
     ) -> None:
         self._spark = spark
         self._files = Files(spark, folder)
         self._folder = folder
         self._schema = schema
         self._fold = fold
-
-    def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        markers = (name.split("-", 2) for name in self._files.names(f"{self._folder}/_commits"))
-        return [Commit(int(version), kind, label) for version, kind, label in markers]
+        self._bucket_by = bucket_by
+        self._own_paths: set[str] = set()
+
+    def latest(self) -> Commit:
+        """The current version, 0 for a table that was never written. Nothing is listed for it."""
+        pointer = f"{self._folder}/_latest"
+        version = int(self._files.exists(pointer) and self._files.read_text(pointer) or 0)
+        if not version:
+            names = self._files.names(f"{self._folder}/_commits")
+            version = max((int(name) for name in names if name.isdigit()), default=0)
+        while self._files.exists(self._commit_path(version + 1)):
+            version += 1
+        return self._commit(version)
 
     def version(self) -> int:
-        """The number of the latest write, 0 for a table that was never written."""
-        return len(self.commits())
+        """The number of the current version."""
+        return self.latest().version
 
-    def find(self, label: str) -> Commit | None:
-        """The write with this label, if there has been one."""
-        return next((commit for commit in self.commits() if commit.label == label), None)
+    def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table now or in a kept version, or only its rows with the given ``keys``.
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was after the given write."""
-        return self._folded(self._parts(version))
+        For those, only their buckets are read, and other rows are dropped before the fold.
+        """
+        parts = (self.latest() if version is None else self._kept_from(version)[0]).parts
+        if keys is not None and parts:
+            keys = materialize(keys.distinct())
+            touched = self._bucketed(keys).select(_BUCKET).distinct().collect()
+            parts = {str(bucket): parts.get(str(bucket), {}) for (bucket,) in touched}
+        return self._folded(parts, keys)
 
     def added_since(self, version: int) -> DataFrame:
-        """The additions after the given write, folded among themselves."""
-        return self._folded([c for c in self.commits()[version:] if c.kind == _ADDITION])
-
-    def rows_of(self, *commits: Commit) -> DataFrame:
-        """Just the rows that the given writes stored."""
-        folders = [f"{self._folder}/{commit.name}" for commit in commits]
-        return self._spark.read.schema(self._schema).parquet(*folders)
-
-    def add(self, rows: DataFrame, label: str) -> Commit:
-        """Store further rows without touching the earlier ones."""
-        return self._publish(self._write(rows, _ADDITION, label))
-
-    def add_if_any(self, rows: DataFrame, label: str) -> None:
-        """Like :meth:`add`, except that no rows make no new version."""
-        commit = self._write(rows, _ADDITION, label)
-        if not self.rows_of(commit).isEmpty():
-            self._publish(commit)
-
-    def compact(self, max_parts: int = 1) -> None:
-        """Fold the table into one snapshot if readers have more than ``max_parts`` to merge."""
-        if len(self._parts()) > max_parts:
-            self._publish(self._write(self.read(), _SNAPSHOT, "compaction"))
-
-    def _folded(self, parts: Sequence[Commit]) -> DataFrame:
-        if not parts:
-            return small_frame(self._spark, [], self._schema)
-        rows = self.rows_of(*parts)
-        return self._fold(rows) if self._fold and len(parts) > 1 else rows
-
-    def _parts(self, version: int | None = None) -> list[Commit]:
-        commits = self.commits()[:version]
-        snapshots = [at for at, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
-
-    def _write(self, rows: DataFrame, kind: str, label: str) -> Commit:
-        commit = Commit(self.version() + 1, kind, label)
+        """The additions after a kept version, folded among themselves."""
+        added: dict[str, list[str]] = {}
+        for commit in self._kept_from(version)[1:]:
+            for bucket in (bucket for bucket, held in commit.parts.items() if commit.added in held):
+                added.setdefault(bucket, []).append(commit.added)
+        return self._folded(added)
+
+    def add(self, rows: DataFrame, label: str, skip_empty: bool = False) -> None:
+        """Store further rows as a new version, without touching the earlier ones."""
+        latest = self.latest()
+        folder, buckets = self._write(rows, latest)
+        if buckets or not skip_empty:
+            grown = {bucket: {**latest.parts.get(bucket, {}), folder: 0} for bucket in buckets}
+            self._publish(Commit(latest.version + 1, label, folder, {**latest.parts, **grown}))
+
+    def compact(self) -> None:
+        """Merge the full tiers of the buckets that have any. Other buckets are not read."""
+        latest = self.latest()
+        due = {bucket: full for bucket, held in latest.parts.items() if (full := _full_tiers(held))}
+        if due:
+            folder, buckets = self._write(self._folded(due), latest)
+            parts = dict(latest.parts)
+            for bucket, full in due.items():
+                rest = {name: tier for name, tier in parts[bucket].items() if name not in full}
+                merged = {folder: max(full.values()) + 1} if bucket in buckets else {}
+                parts[bucket] = rest | merged
+            self._publish(Commit(latest.version + 1, latest.label, None, parts))
+
+    def _folded(
+        self, parts: Mapping[str, Collection[str]], keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of the parts. Only buckets with several parts are folded."""
+
+        def rows_of(buckets: Iterable[str]) -> DataFrame:
+            paths = [self._part_path(name, bucket) for bucket in buckets for name in parts[bucket]]
+            if not paths:
+                return small_frame(self._spark, [], self._schema)
+            rows = self._spark.read.schema(self._schema).parquet(*paths)
+            return rows if keys is None else spread_join(rows, keys, keys.columns, "left_semi")
+
+        several = {bucket for bucket, held in parts.items() if self._fold and len(held) > 1}
+        plain = rows_of(parts.keys() - several)
+        return plain.unionByName(self._fold(rows_of(several))) if several else plain
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
         conformed = rows.to(StructType.fromDDL(self._schema))
-        conformed.write.mode("overwrite").parquet(f"{self._folder}/{commit.name}")
-        return commit
-
-    def _publish(self, commit: Commit) -> Commit:
-        self._files.mark(f"{self._folder}/_commits/{commit.name}")
-        return commit
+        return conformed.selectExpr("*", f"coalesce({self._bucket_by}, 0) AS {_BUCKET}")
+
+    def _write(self, rows: DataFrame, latest: Commit) -> tuple[str, list[str]]:
+        """Write a new folder, and return its name and the buckets in it."""
+        self._files.require_setting(f"{self._folder}/_bucket_by", self._bucket_by)
+        name = f"{latest.version + 1:010d}-{uuid4().hex[:8]}"
+        path = f"{self._folder}/{name}"
+        self._bucketed(rows).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(path)
+        buckets = [entry.partition("=")[2] for entry in self._files.names(path) if "=" in entry]
+        self._own_paths |= {path, *(self._part_path(name, bucket) for bucket in buckets)}
+        return name, buckets
+
+    def _publish(self, commit: Commit) -> None:
+        self._files.write_text(self._commit_path(commit.version), json.dumps(commit._asdict()))
+        self._own_paths.add(self._commit_path(commit.version))
+        self._files.update_hint(f"{self._folder}/_latest", str(commit.version))
+        if commit.version > KEPT_VERSIONS:
+            self._remove_own_leftovers(commit.version - KEPT_VERSIONS)
+
+    def _remove_own_leftovers(self, expired: int) -> None:
+        """Remove what only the version just expired needed, as far as this writer made it."""
+
+        def paths(version: int) -> set[str]:
+            buckets = self._commit(version).parts
+            parts = [(name, bucket) for bucket, held in buckets.items() for name in held]
+            folders = (f"{self._folder}/{name}" for name, _ in parts)
+            return {self._commit_path(version), *folders, *(self._part_path(*at) for at in parts)}
+
+        for path in (paths(expired) - paths(expired + 1)) & self._own_paths:
+            self._files.remove(path)
+            self._own_paths.remove(path)
+
+    def _kept_from(self, version: int) -> list[Commit]:
+        latest = self.version()
+        if version <= latest - KEPT_VERSIONS:
+            raise VersionExpired(f"version {version} of {self._folder} is no longer kept")
+        return [self._commit(number) for number in range(version, latest + 1)]
+
+    def _commit(self, version: int) -> Commit:
+        if version == 0:
+            return Commit(0, None, None, {})
+        return Commit(**json.loads(self._files.read_text(self._commit_path(version))))
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self._folder}/_commits/{version:010d}"
+
+    def _part_path(self, name: str, bucket: str) -> str:
+        return f"{self._folder}/{name}/{_BUCKET}={bucket}"
+
+
+def _full_tiers(parts: Mapping[str, int]) -> dict[str, int]:
+    """The parts of the lowest tier if it is full, and of each tier that their merger would fill."""
+    full: dict[str, int] = {}
+    for tier in range(len(parts)):
+        held = {name: tier for name in parts if parts[name] == tier}
+        if len(held) + bool(full) < PARTS_PER_TIER:
+            break
+        full |= held
+    return full

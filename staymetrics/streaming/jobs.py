@@ -17,7 +17,6 @@ from staymetrics.analytics import metrics
 from staymetrics.analytics.guests import REPEAT_WITHIN_DAYS, dated
 from staymetrics.incremental.bookings import CHANGE_ORDER, is_delete
 from staymetrics.operators.cleaning import apply_types, complete_rows, to_raw
-from staymetrics.operators.skew import LANE, Lanes
 from staymetrics.schemas import (
     APARTMENT_ATTRIBUTES,
     BOOKING_UPDATES,
@@ -26,9 +25,10 @@ from staymetrics.schemas import (
     USER_VIEWING,
     Table,
 )
+from staymetrics.sources.files import Files
 from staymetrics.sources.scratch import materialize
 from staymetrics.sources.tables import read_curated
-from staymetrics.sources.versioned import MAX_PARTS, VersionedTable
+from staymetrics.sources.versioned import VersionedTable, hash_buckets
 from staymetrics.streaming.runtime import (
     StreamJob,
     appended_once,
@@ -39,7 +39,11 @@ from staymetrics.streaming.runtime import (
 )
 
 VIEWED_WITHIN_DAYS = 7
-JOIN_SPAN_DAYS = 32
+JOIN_SPAN_DAYS = 8
+JOIN_LANES = 4
+
+# Views arrive roughly in date order, so that a batch touches few months.
+_BY_VIEW_MONTH = "pmod(year(view_date) * 12 + month(view_date), 24)"
 
 
 def curated_bookings(bookings: DataFrame, folder: str) -> StreamJob:
@@ -101,7 +105,7 @@ def daily_listing_views(views: DataFrame, folder: str) -> StreamJob:
         "apartment_id bigint, view_date date, "
         "view_count bigint, anonymous_views bigint, viewers bigint"
     )
-    return _folding_job(updates, folder, schema, fold, fold)
+    return _folding_job(updates, folder, schema, fold, fold, _BY_VIEW_MONTH)
 
 
 def booking_state(changes: DataFrame, folder: str) -> StreamJob:
@@ -129,7 +133,8 @@ def booking_state(changes: DataFrame, folder: str) -> StreamJob:
         "booking_id bigint, changed_at timestamp, update_id bigint, is_deleted boolean, "
         f"booking_status string, total_price {PRICE}, change_count bigint"
     )
-    job = _folding_job(new_changes.withColumn("change_count", F.lit(1)), folder, schema, fold, fold)
+    counted = new_changes.withColumn("change_count", F.lit(1))
+    job = _folding_job(counted, folder, schema, fold, fold, hash_buckets("booking_id"))
     return replace(job, read=lambda: job.read().drop("changed_at"))
 
 
@@ -157,7 +162,8 @@ def repeat_customers(bookings: DataFrame, folder: str) -> StreamJob:
         "first_repeat_date date, last_repeat_date date"
     )
     new = apply_types(appended_once(complete_rows(bookings, BOOKINGS)), BOOKINGS)
-    job = _folding_job(_repeats_per_period(dated(new)), folder, schema, lambda batch: batch, fold)
+    updates, by_user = _repeats_per_period(dated(new)), hash_buckets("user_id")
+    job = _folding_job(updates, folder, schema, lambda batch: batch, fold, by_user)
     return replace(job, read=customers)
 
 
@@ -198,13 +204,14 @@ def _repeats_per_period(bookings: DataFrame) -> DataFrame:
 
 
 def viewed_bookings(
-    bookings: DataFrame, views: DataFrame, earlier_bookings: DataFrame, folder: str
+    bookings: DataFrame, views: DataFrame, folder: str, lanes: int = JOIN_LANES
 ) -> StreamJob:
     """Append each booking with each day of the week before on which its user viewed the listing.
 
     The streams are joined on user, listing and a span of days, so even a crawler's views of one
-    listing meet only the bookings made around the same time. Pairs of user and listing that are hot
-    in ``earlier_bookings`` when the job first starts are split over lanes for good.
+    listing meet only the bookings made around the same time. Any pair may turn hot at any time, so
+    all bookings are also dealt over ``lanes``, and each view is kept in every lane. The first start
+    fixes their number.
     """
     spark, pair = bookings.sparkSession, ["user_id", "apartment_id"]
     booking = ["booking_id", *pair, "booking_date"]
@@ -212,14 +219,16 @@ def viewed_bookings(
     def span_of(day: str, days_earlier: int = 0) -> Column:
         return F.floor((F.unix_date(day) - days_earlier) / JOIN_SPAN_DAYS)
 
-    lanes = Lanes.of(earlier_bookings, *pair).kept_in(f"{folder}/lanes")
+    Files(spark, folder).require_setting(f"{folder}/_lanes", str(lanes))
     typed = apply_types(complete_rows(bookings, BOOKINGS), BOOKINGS)
-    booked = lanes.deal(appended_once(dated(typed).select(*booking)))
-    viewed = lanes.copy(appended_once(to_raw(views, USER_VIEWING).dropna()))
+    own_lane = F.pmod(F.hash("booking_id"), F.lit(lanes))
+    every_lane = F.explode(F.lit(list(range(lanes))))
+    booked = appended_once(dated(typed).select(*booking)).withColumn("lane", own_lane)
+    viewed = appended_once(to_raw(views, USER_VIEWING).dropna()).withColumn("lane", every_lane)
     reached = F.sequence(span_of("booking_date", VIEWED_WITHIN_DAYS), span_of("booking_date"))
     matches = (
         booked.withColumn("span", F.explode(reached))
-        .join(viewed.withColumn("span", span_of("viewed_at")), [*pair, "span", LANE])
+        .join(viewed.withColumn("span", span_of("viewed_at")), [*pair, "span", "lane"])
         .select(*booking, "viewed_at", F.datediff("booking_date", "viewed_at").alias("days_before"))
         .where(F.col("days_before").between(0, VIEWED_WITHIN_DAYS))
     )
@@ -238,13 +247,13 @@ def _folding_job(
     schema: str,
     summarize: Callable[[DataFrame], DataFrame],
     fold: Callable[[DataFrame], DataFrame],
+    bucket_by: str = "0",
 ) -> StreamJob:
     """A job that stores a summary of each batch in a table that folds the summaries."""
-    table = VersionedTable(updates.sparkSession, f"{folder}/table", schema, fold)
+    table = VersionedTable(updates.sparkSession, f"{folder}/table", schema, fold, bucket_by)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         store_batch(table, summarize(batch), batch_id)
-        table.compact(MAX_PARTS)
 
     return StreamJob.per_batch(updates, folder, store, table.read)
 
@@ -269,5 +278,5 @@ STREAMS = {
     "daily_listing_views": Stream(daily_listing_views, (USER_VIEWING,)),
     "booking_state": Stream(booking_state, (BOOKING_UPDATES,)),
     "repeat_customers": Stream(repeat_customers, (BOOKINGS,)),
-    "viewed_bookings": Stream(viewed_bookings, (BOOKINGS, USER_VIEWING), (BOOKINGS,)),
+    "viewed_bookings": Stream(viewed_bookings, (BOOKINGS, USER_VIEWING)),
 }

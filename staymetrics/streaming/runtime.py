@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from staymetrics.schemas import Table
 from staymetrics.sources.files import Files
-from staymetrics.sources.versioned import Commit, VersionedTable
+from staymetrics.sources.versioned import VersionedTable
 
 _STREAMING = "spark.sql.streaming"
 _CLASSES = "org.apache.spark.sql.execution.streaming"
@@ -91,15 +91,15 @@ def appended_once(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(merge_copies, rows.schema).dropDuplicates()
 
 
-def store_batch(table: VersionedTable, rows: DataFrame, batch_id: int) -> Commit:
+def store_batch(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
     """Add a batch's rows to the table, unless an interrupted run has already done so."""
     label = f"batch_{batch_id}"
-    earlier = table.find(label)
-    if earlier is None:
-        return table.add(rows, label)
-    # Streaming state only advances when the batch is computed.
-    rows.write.format("noop").mode("append").save()
-    return earlier
+    if table.latest().label == label:
+        # Streaming state only advances when the batch is computed.
+        rows.write.format("noop").mode("append").save()
+    else:
+        table.add(rows, label)
+    table.compact()
 
 
 @dataclass(frozen=True)

@@ -209,7 +209,7 @@ class _Dirt(random.Random):
         return self.spoiled(view(self.skewed(USERS), self.skewed([*LISTINGS, 888]), day))
 
     def change(self, update_id: int) -> dict:
-        kind = self.choice(["insert", "update", "update", "delete", "DELETE"])
+        kind = self.choice(["insert", "update", "update", "delete", "DELETE", "", "  "])
         return change(update_id, self.randint(0, 2), kind, self.booking(), self.randint(1, 4))
 
 

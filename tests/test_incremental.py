@@ -6,11 +6,12 @@ import pytest
 
 from staymetrics import catalog
 from staymetrics.analytics import metrics
-from staymetrics.incremental.bookings import BookingTable
+from staymetrics.incremental.bookings import BookingTable, status_transitions
 from staymetrics.incremental.deliveries import DeliveryTable
 from staymetrics.incremental.listings import ListingTable
 from staymetrics.incremental.revenue import RevenueTable
 from staymetrics.schemas import BOOKING_UPDATES, BOOKINGS, ORIGIN_BOOKINGS
+from staymetrics.sources import versioned
 from staymetrics.sources.tables import CuratedTables, read_delivered
 from tests.compare import assert_same_rows, bag, run_sql
 from tests.made_up import booking, change, curated, delivered
@@ -78,12 +79,15 @@ def test_neither_a_replay_nor_an_older_change_revives_a_deleted_booking(spark, b
     assert bag(bookings.read().select("booking_id")) == {(2,): 1}
 
 
-def test_a_merge_stores_only_winners_and_compaction_forgets_no_delete(spark, bookings, tmp_path):
+def test_a_merge_stores_only_winners_and_compaction_forgets_no_delete(
+    spark, bookings, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(versioned, "PARTS_PER_TIER", 2)
     revenue = RevenueTable(spark, f"{tmp_path}/revenue")
     revenue.refresh(bookings)
     bookings.merge(feed(spark, change(1, 5, "delete", {"booking_id": 1})))
-    assert bookings.stored.rows_of(bookings.stored.commits()[-1]).count() == 1
-    bookings.stored.compact()
+    assert bookings.stored.added_since(1).count() == 1
+    assert bookings.stored.latest().added is None
     too_old, in_time = change(2, 4, "update", booking(1)), change(3, 4, "update", booking(2))
     bookings.merge(feed(spark, too_old, in_time))
     revenue.refresh(bookings)
@@ -97,7 +101,7 @@ def test_a_refresh_stores_only_touched_groups_and_only_once(spark, bookings, tmp
     bookings.merge(feed(spark, change(1, 0, "update", booking(1, apartment_id=3))))
     bookings.backfill(delivered(spark, ORIGIN_BOOKINGS, [booking(8, apartment_id=4)]))
     assert revenue.refresh(bookings) == revenue.refresh(bookings) == 2
-    touched = revenue.stored.rows_of(revenue.stored.commits()[-1])
+    touched = revenue.stored.added_since(1)
     assert dict(touched.select("apartment_id", "bookings").collect()) == {1: -2, 3: 1, 4: 1}
     assert bag(revenue.read()) == bag(metrics.top_listings(bookings.read()))
 
@@ -109,3 +113,28 @@ def test_a_backfill_adds_only_ids_that_the_table_never_had(spark, bookings):
     assert bag(bookings.backfill(exported).select("booking_id")) == {(3,): 1}
     assert bookings.backfill(exported).count() == 0
     assert bag(bookings.read().select("booking_id")) == {(1,): 2, (3,): 1}
+
+
+def test_a_blank_change_kind_is_no_delete(spark, bookings, tmp_path):
+    changes = feed(spark, change(1, 0, "", booking(1)), change(2, 0, "  ", booking(2)))
+    assert bag(status_transitions(bookings.read(), changes)) == {
+        ("confirmed", "confirmed", 2, 205, 200): 1
+    }
+    revenue = RevenueTable(spark, f"{tmp_path}/revenue")
+    revenue.refresh(bookings)
+    bookings.merge(changes)
+    revenue.refresh(bookings)
+    assert bag(bookings.read().select("booking_id", "update_id")) == {(1, 1): 1, (2, 2): 1}
+    assert bag(revenue.read()) == {(1, 9, 200): 1}
+
+
+def test_revenue_catches_up_even_after_its_version_has_expired(
+    spark, bookings, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(versioned, "KEPT_VERSIONS", 2)
+    revenue = RevenueTable(spark, f"{tmp_path}/revenue")
+    revenue.refresh(bookings)
+    bookings.merge(feed(spark, change(1, 0, "delete", {"booking_id": 1})))
+    bookings.merge(feed(spark, change(2, 0, "insert", booking(3, apartment_id=3))))
+    revenue.refresh(bookings)
+    assert bag(revenue.read()) == {(2, 9, 100): 1, (3, 9, 100): 1}

@@ -14,6 +14,7 @@ from staymetrics.operators.frames import small_frame
 from staymetrics.operators.numbering import count_up_to, number_rows
 from staymetrics.operators.quantiles import exact_quartiles, order_statistics, tally
 from staymetrics.operators.skew import LANE, Lanes, along_timeline, spread_join
+from staymetrics.sources.scratch import materialize
 from tests.compare import bag
 from tests.plans import plan_of
 
@@ -55,6 +56,11 @@ def test_only_a_lookup_within_the_limit_is_broadcast(spark, skewed):
     assert LANE in plan(10**9)
 
 
+def test_a_lookup_that_is_small_only_when_compressed_is_not_forced_on_every_task(spark, skewed):
+    repeated = materialize(spark.range(2_000_000).selectExpr("1L AS key"))
+    assert LANE in plan_of(spread_join(skewed, repeated, "key", "left"))
+
+
 def test_spread_join_refuses_what_it_would_get_wrong(spark, skewed):
     with pytest.raises(ValueError, match="unmatched rows"):
         spread_join(skewed, skewed, "key", "full")

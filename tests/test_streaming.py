@@ -2,11 +2,13 @@
 
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from staymetrics.schemas import BOOKING_UPDATES, BOOKINGS, USER_VIEWING
+from staymetrics.sources import versioned
 from staymetrics.streaming import jobs, runtime
 from staymetrics.streaming.runtime import read_arrivals
 from tests.compare import bag
@@ -56,7 +58,7 @@ def test_an_earlier_booking_that_comes_late_makes_a_later_one_a_repeat(arrive):
 
 
 def test_only_a_later_change_revives_a_booking_also_across_compactions(arrive, monkeypatch):
-    monkeypatch.setattr(jobs, "MAX_PARTS", 1)
+    monkeypatch.setattr(versioned, "PARTS_PER_TIER", 2)
     delete, older = change(2, 5, "delete", booking()), change(3, 4, "update", booking())
     arrive(jobs.booking_state, {BOOKING_UPDATES: [delete]})
     state = arrive(jobs.booking_state, {BOOKING_UPDATES: [older, delete]})
@@ -65,19 +67,24 @@ def test_only_a_later_change_revives_a_booking_also_across_compactions(arrive, m
     assert state == {(1, 1, False, "confirmed", Decimal(100), 3): 1}
 
 
-def test_either_side_of_a_match_may_arrive_first_and_lanes_outlast_restarts(spark, arrive):
-    def with_history_of(rows):
-        earlier = spark.range(rows).selectExpr("1L AS user_id", "1L AS apartment_id")
-        return lambda booked, viewed, folder: jobs.viewed_bookings(booked, viewed, earlier, folder)
+def test_a_blank_change_kind_deletes_no_booking(arrive):
+    changes = [change(1, 0, "", booking(1)), change(2, 0, "  ", booking(2))]
+    assert arrive(jobs.booking_state, {BOOKING_UPDATES: changes}) == {
+        (number, number, False, "confirmed", Decimal(100), 1): 1 for number in (1, 2)
+    }
 
+
+def test_either_side_of_a_match_may_arrive_first_and_lanes_outlast_restarts(arrive):
     early = [view(day="2021-02-22"), view(day="2021-02-21"), view(day="2021-03-02")]
-    assert arrive(with_history_of(5_000), {BOOKINGS: [], USER_VIEWING: early}) == {}
-    arrive(with_history_of(90_000), {BOOKINGS: [booking(n) for n in range(20)], USER_VIEWING: []})
+    assert arrive(jobs.viewed_bookings, {BOOKINGS: [], USER_VIEWING: early}) == {}
+    arrive(jobs.viewed_bookings, {BOOKINGS: [booking(n) for n in range(20)], USER_VIEWING: []})
     late = {BOOKINGS: [booking(total_price="7")], USER_VIEWING: [view(), view(), *early]}
-    matches = arrive(with_history_of(0), late)
+    matches = arrive(jobs.viewed_bookings, late)
     assert sorted((match[0], match[-1]) for match in matches.elements()) == [
         (booking_id, days_before) for booking_id in range(20) for days_before in (0, 7)
     ]
+    with pytest.raises(ValueError, match="cannot be changed"):
+        arrive(partial(jobs.viewed_bookings, lanes=64), late)
 
 
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, arrive):
