@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymetrics.analytics.pricing import listing_price_history
@@ -48,9 +48,14 @@ def time_to_first_booking(
     return weeks.withColumn("waiting", waiting).withColumn("unbooked_share", unbooked)
 
 
-def price_change_response(edits: DataFrame, views: DataFrame, bookings: DataFrame) -> DataFrame:
+def price_change_response(
+    edits: DataFrame, views: DataFrame, bookings: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
     """Each change of an asking price, with views and confirmed bookings before and from its day.
 
+    The days are those for which demand is on record. ``days_before`` and ``days_after`` tell how
+    many of them each side has, and a side without any has null figures, not zeros.
+
     Changes and activity are both counted per listing and day first, so the timeline of even the
     most viewed listing is no longer than the calendar.
     """
@@ -62,6 +67,7 @@ def price_change_response(edits: DataFrame, views: DataFrame, bookings: DataFram
     )
     daily = (
         activity(views, bookings)
+        .where(F.col("day").between(first_day, last_day))
         .groupBy("apartment_id", "day")
         .agg(
             F.count_if(F.isnull("confirmed")).alias("views"),
@@ -69,15 +75,19 @@ def price_change_response(edits: DataFrame, views: DataFrame, bookings: DataFram
         )
     )
     timeline = Window.partitionBy("apartment_id").orderBy(F.unix_date("day"))
-    sides = {
-        "before": timeline.rangeBetween(-RESPONSE_DAYS, -1),
-        "after": timeline.rangeBetween(0, RESPONSE_DAYS - 1),
-    }
-    figures = (
-        F.coalesce(F.sum(kind).over(window), F.lit(0)).alias(f"{kind}_{side}")
-        for kind in ("views", "bookings")
-        for side, window in sides.items()
-    )
+    sides = {"before": (-RESPONSE_DAYS, -1), "after": (0, RESPONSE_DAYS - 1)}
+
+    def observed(side: str) -> Column:
+        start, end = (F.date_add("day", days) for days in sides[side])
+        span = F.datediff(F.least(end, F.lit(last_day)), F.greatest(start, F.lit(first_day)))
+        return F.greatest(span + 1, F.lit(0))
+
+    def total(kind: str, side: str) -> Column:
+        summed = F.sum(kind).over(timeline.rangeBetween(*sides[side]))
+        return F.when(observed(side) > 0, F.coalesce(summed, F.lit(0))).alias(f"{kind}_{side}")
+
+    figures = [total(kind, side) for kind in ("views", "bookings") for side in sides]
+    figures += [observed(side).alias(f"days_{side}") for side in sides]
     return (
         stack([changes, daily])
         .select(*changes.columns, *figures)

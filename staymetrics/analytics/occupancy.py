@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staymetrics.analytics.listings import listing_cities
 from staymetrics.functions.bookings import has_real_price, is_confirmed, is_real_stay, nights
 from staymetrics.functions.dates import month_number, month_start
+from staymetrics.operators.frames import stack
 from staymetrics.operators.skew import Lanes, along_timeline
 from staymetrics.schemas import TOTAL
 
@@ -18,17 +19,17 @@ def nightly_occupancy_by_city(bookings: DataFrame, attributes: DataFrame) -> Dat
     Stays are cut down to the nights that no earlier stay holds and then divided at month ends,
     so they are never expanded night by night.
     """
-    unshared = (
-        _arrivals(bookings)
-        .withColumn("checkin_date", F.greatest("checkin_date", "free_from"))
-        .where(nights() > 0)
-    )
-    months = _city_months(unshared, attributes, occupied_nights=F.col("through") - F.col("before"))
+    spent = F.col("through") - F.col("before")
+    months = _city_months(_unshared(bookings), attributes, occupied_nights=spent)
     return months.withColumn("occupancy", F.col("occupied_nights") / _available_nights())
 
 
 def nightly_revenue_by_city(bookings: DataFrame, attributes: DataFrame) -> DataFrame:
-    """Revenue by the month in which the nights are spent, per sold and per available night.
+    """Revenue by the month in which the nights are spent, per sold, occupied and available night.
+
+    Only stays with a real price count. ``sold_nights`` are the nights that they were paid for, so
+    ``per_sold_night`` is what a guest pays. A night that is booked twice is sold twice, but is one
+    of the ``occupied_nights``, which never exceed those available.
 
     Each month takes the whole cents earned by its end less those earned by its start, so the months
     of a stay add up to its price exactly.
@@ -37,10 +38,13 @@ def nightly_revenue_by_city(bookings: DataFrame, attributes: DataFrame) -> DataF
     def cents_earned(nights_spent: str) -> Column:
         return F.call_function("div", F.col("total_price") * 100 * F.col(nights_spent), nights())
 
+    stays = bookings.where(is_real_stay() & has_real_price())
+    spent, is_sale = F.col("through") - F.col("before"), F.col("total_price").isNotNull()
     months = _city_months(
-        bookings.where(is_real_stay() & has_real_price()),
+        stack([stays, _unshared(stays).select("apartment_id", "checkin_date", "checkout_date")]),
         attributes,
-        sold_nights=F.col("through") - F.col("before"),
+        sold_nights=F.when(is_sale, spent),
+        occupied_nights=F.when(~is_sale, spent),
         cents=cents_earned("through") - cents_earned("before"),
     )
     revenue = F.col("cents") / 100
@@ -49,12 +53,20 @@ def nightly_revenue_by_city(bookings: DataFrame, attributes: DataFrame) -> DataF
         "month_start",
         "listings",
         "sold_nights",
+        "occupied_nights",
         (F.col("cents").cast("decimal(19,0)") / 100).cast(TOTAL).alias("revenue"),
         (revenue / F.col("sold_nights")).alias("per_sold_night"),
+        (revenue / F.col("occupied_nights")).alias("per_occupied_night"),
         (revenue / _available_nights()).alias("per_available_night"),
     )
 
 
+def _unshared(bookings: DataFrame) -> DataFrame:
+    """The stays, cut down to the nights that no earlier stay holds."""
+    later_start = F.greatest("checkin_date", "free_from")
+    return _arrivals(bookings).withColumn("checkin_date", later_start).where(nights() > 0)
+
+
 def _city_months(stays: DataFrame, attributes: DataFrame, **amounts: Column) -> DataFrame:
     """The amounts summed per city and month of the nights, with the city's number of ``listings``.
 

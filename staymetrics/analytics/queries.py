@@ -22,7 +22,7 @@ from staymetrics.analytics import (
     revenue,
     viewing,
 )
-from staymetrics.schemas import USER_VIEWING
+from staymetrics.schemas import FIRST_DAY, LAST_DAY, USER_VIEWING
 from staymetrics.sources.tables import CuratedTables, read_delivered
 
 
@@ -157,17 +157,18 @@ def listing_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.listing_price_outliers(tables.apartments, tables.attributes)
 
 
-def price_change_response(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_change_response(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
     """Each price change with the listing's views and bookings in the four weeks on either side."""
     tables = CuratedTables(spark, data_dir)
-    return demand.price_change_response(tables.edits, tables.views, tables.bookings)
+    return demand.price_change_response(
+        tables.edits, tables.views, tables.bookings, first_day, last_day
+    )
 
 
 def time_to_first_booking(
-    spark: SparkSession,
-    data_dir: str,
-    first_day: date = date(2020, 1, 1),
-    last_day: date = date(2022, 12, 31),
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
     """How many weeks new listings wait for their first confirmed booking, by year of creation."""
     tables = CuratedTables(spark, data_dir)

@@ -12,8 +12,10 @@ WITH stays AS (
 )
 SELECT cityname, date_trunc('month', night)::DATE AS month_start, listings,
        count(*) AS sold_nights,
+       count(DISTINCT (apartment_id, night)) AS occupied_nights,
        (sum(night_cents)::DECIMAL(18,0) * 0.01)::DECIMAL(20,2) AS revenue,
        sum(night_cents) / 100 / count(*) AS per_sold_night,
+       sum(night_cents) / 100 / count(DISTINCT (apartment_id, night)) AS per_occupied_night,
        sum(night_cents) / 100 / (listings * day(last_day(min(night)))) AS per_available_night
 FROM sold JOIN sized USING (apartment_id)
 GROUP BY cityname, month_start, listings

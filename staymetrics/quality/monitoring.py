@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymetrics.operators.frames import labelled, row_per_column, stack
@@ -13,8 +13,9 @@ from staymetrics.operators.skew import spread_join
 from staymetrics.schemas import Table
 from staymetrics.sources.scratch import materialize
 
-# An odd number, so that the median is one of the counts.
+# A day is compared with at most and at least this many earlier weeks.
 WEEKS_COMPARED = 7
+FEWEST_WEEKS = 3
 
 # A day is unusual if it is off by this factor and by more than chance explains. The square root
 # of a count of independent events has a standard deviation of a half, whatever the count.
@@ -22,12 +23,15 @@ LEAST_FACTOR = 1.5
 LEAST_DEVIATIONS = 4
 
 
-def unusual_daily_volumes(days: Mapping[Table, DataFrame], last_day: date) -> DataFrame:
+def unusual_daily_volumes(
+    days: Mapping[Table, DataFrame], first_day: date, last_day: date
+) -> DataFrame:
     """Days with far more or fewer rows than the median of that weekday in the weeks before.
 
-    ``days`` has each table's rows as a single date column. Days up to ``last_day`` count even
-    without any row, since a lost delivery leaves none. Doubled loads and placeholder dates show
-    as ``high``.
+    ``days`` has each table's rows as a single date column. Only days of the period are observed,
+    and they count even without any row, since a lost delivery leaves none. A day with too few
+    observed weeks before it is not judged; of an even number, the lower median is taken. Outside
+    the period no rows are expected, so placeholder dates show as ``high``, like doubled loads.
     """
     counts = (
         stack(labelled(rows.toDF("day"), table_name=table.name) for table, rows in days.items())
@@ -35,31 +39,38 @@ def unusual_daily_volumes(days: Mapping[Table, DataFrame], last_day: date) -> Da
         .count()
         .dropna()
     )
-    age = F.col("weeks_later")
+    age, is_observed = F.col("weeks_later"), F.col("day").between(first_day, last_day)
     today, *earlier = (
         F.sum(F.when(age == weeks, F.col("count")).otherwise(0))
         for weeks in range(WEEKS_COMPARED + 1)
     )
-    median = F.sort_array(F.array(*earlier))[WEEKS_COMPARED // 2]
+    reach = F.when(is_observed, F.least(_weeks("day", F.lit(last_day)), F.lit(WEEKS_COMPARED)))
+    observed = F.least(_weeks(F.lit(first_day), "day"), F.lit(WEEKS_COMPARED))
+    median = F.sort_array(F.slice(F.array(*earlier), 1, observed))[F.shiftright(observed - 1, 1)]
+    expected = F.when(~is_observed, 0).when(observed >= FEWEST_WEEKS, median)
     actual, usual = F.col("row_count"), F.col("usual_count")
     more, fewer = F.greatest(actual, usual), F.least(actual, usual)
     return (
-        counts.withColumn("weeks_later", F.explode(F.sequence(F.lit(0), F.lit(WEEKS_COMPARED))))
+        counts.withColumn("weeks_later", F.explode(F.sequence(F.lit(0), reach.otherwise(0))))
         .withColumn("day", F.date_add("day", 7 * age))
         .groupBy("table_name", "day")
-        .agg(today.alias("row_count"), median.alias("usual_count"))
-        .where((actual > 0) | (F.col("day") <= last_day))
-        .where(more >= LEAST_FACTOR * fewer)
+        .agg(today.alias("row_count"), expected.alias("usual_count"))
+        .where(usual.isNotNull() & (more >= LEAST_FACTOR * fewer))
         .where(F.sqrt(more) - F.sqrt(fewer) >= LEAST_DEVIATIONS / 2)
         .withColumn("side", F.when(actual > usual, "high").otherwise("low"))
     )
 
 
+def _weeks(start: Column | str, end: Column | str) -> Column:
+    return (F.datediff(end, start) / 7).cast("int")
+
+
 def differing_values(copy: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The values in a copy of a table that no stored row with the same key has, as text.
 
     Each comes with the smallest ``stored_value`` of its key and column. Keys that only one side
-    has are left out. Values are compared as sets, so a key's rows are never paired.
+    has are left out, and so are the copy's null cells, but not the rest of their rows. Values are
+    compared as sets, so a key's rows are never paired.
     """
     shared = materialize(copy.select(key).distinct().join(stored.select(key).distinct(), key))
     fields = {name: f"string({name}) AS copy_value" for name in copy.columns if name != key}
@@ -70,7 +81,7 @@ def differing_values(copy: DataFrame, stored: DataFrame, key: str) -> DataFrame:
         return labelled(row_per_column(of_shared_keys, fields, key), is_stored=is_stored)
 
     values = (
-        stack([cells(copy, False), cells(stored, True)])
+        stack([cells(copy, False).dropna(subset="copy_value"), cells(stored, True)])
         .groupBy(*cell, "copy_value")
         .agg(F.bool_or("is_stored").alias("is_stored"))
     )

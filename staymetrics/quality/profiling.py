@@ -11,7 +11,7 @@ from staymetrics.analytics.estimates import HLL_REGISTER_BITS
 from staymetrics.functions.conversion import MANTISSA
 from staymetrics.functions.text import has_text, quoted
 from staymetrics.operators.cleaning import rewrite_columns, text_columns, trim_text
-from staymetrics.operators.frames import stack, summarize_columns
+from staymetrics.operators.frames import row_per_column, stack, summarize_columns
 from staymetrics.quality.columns import COLUMN, Cells, Tables, for_each_table, values_where
 from staymetrics.schemas import Table
 
@@ -40,6 +40,20 @@ def head_and_tail(rows: DataFrame, count: int = 5) -> DataFrame:
     return stack([side("head", F.asc), side("tail", F.desc)])
 
 
+def preview_tables(delivered: Tables, count: int = 5) -> DataFrame:
+    """Each cell of the first and last rows of any tables, as text, with its ``inferred_type``."""
+
+    def cells(_: Table, rows: DataFrame) -> DataFrame:
+        by_position = rows.toDF(*(f"value_{at}" for at in range(len(rows.columns))))
+        fields = {name: f"string(value_{at}) AS cell_value" for at, name in enumerate(rows.columns)}
+        return row_per_column(head_and_tail(by_position, count), fields, "side", "row_no")
+
+    types = F.broadcast(infer_column_types(delivered))
+    typed = for_each_table(delivered, cells).join(types, COLUMN)
+    place = ("table_name", "side", "row_no", "column_name", "column_position")
+    return typed.select(*place, "cell_value", "inferred_type")
+
+
 def missing_counts(delivered: Tables) -> DataFrame:
     """Each column's ``row_count``, its null or blank values, and the rows that lack only it."""
 

@@ -12,6 +12,8 @@ from staymetrics.schemas import (
     APARTMENT_ATTRIBUTES,
     APARTMENTS,
     BOOKINGS,
+    FIRST_DAY,
+    LAST_DAY,
     ORIGIN_APARTMENTS,
     ORIGIN_BOOKINGS,
     ORIGIN_TABLES,
@@ -21,7 +23,6 @@ from staymetrics.schemas import (
 )
 from staymetrics.sources.scratch import scratch_folder
 from staymetrics.sources.tables import read_curated, read_delivered, read_each
-from staymetrics.sources.warehouse import FolderWarehouse
 
 
 def profile_origin_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +64,11 @@ def head_and_tail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.head_and_tail(read_delivered(spark, data_dir, BOOKINGS))
 
 
+def preview_delivered_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of each hand export's first and last five rows, with their columns' types."""
+    return profiling.preview_tables(read_each(spark, data_dir, ORIGIN_TABLES))
+
+
 def normalize_listing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported listings with their day-first dates rewritten year first."""
     return repair.repair(read_delivered(spark, data_dir, ORIGIN_APARTMENTS), ORIGIN_APARTMENTS)
@@ -107,10 +113,10 @@ def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the bookings into a valid table and a quarantine, and return the quarantine."""
-    warehouse = FolderWarehouse(spark, scratch_folder(spark, "validation"))
+    folder = scratch_folder(spark, "validation")
     bookings, apartments = read_each(spark, data_dir, (BOOKINGS, APARTMENTS)).values()
-    validation.validate_bookings(bookings, apartments, warehouse)
-    return warehouse.read(validation.QUARANTINE, BOOKINGS.name)
+    _, quarantine = validation.validate_bookings(bookings, apartments, folder)
+    return quarantine
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,18 +133,18 @@ def reconcile_layer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_daily_volumes(
-    spark: SparkSession, data_dir: str, last_day: date = date(2022, 12, 31)
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
     """Days with suspiciously many or few delivered bookings or views, such as a lost delivery."""
     days = {
         table: to_raw(read_delivered(spark, data_dir, table), table).select(day)
         for table, day in {BOOKINGS: "booking_date", USER_VIEWING: "viewed_at"}.items()
     }
-    return monitoring.unusual_daily_volumes(days, last_day)
+    return monitoring.unusual_daily_volumes(days, first_day, last_day)
 
 
 def exported_booking_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values in which a hand-exported booking disagrees with the curated one of its id."""
-    exported = repair.usable_rows(read_delivered(spark, data_dir, ORIGIN_BOOKINGS), ORIGIN_BOOKINGS)
+    exported = repair.typed_rows(read_delivered(spark, data_dir, ORIGIN_BOOKINGS), ORIGIN_BOOKINGS)
     stored = read_curated(spark, data_dir, BOOKINGS)
     return monitoring.differing_values(exported, stored, BOOKINGS.key)

@@ -45,6 +45,11 @@ def repair(delivered: DataFrame, table: Table) -> DataFrame:
     return rewrite_columns(dated, {name: f"string({name})" for name in table.columns_of("date")})
 
 
+def typed_rows(delivered: DataFrame, table: Table) -> DataFrame:
+    """Every exported row, typed, with null for each value that is missing or unreadable."""
+    return apply_types(_with_parsed_dates(fill_defaults(trim_text(delivered), table), table), table)
+
+
 def usable_rows(delivered: DataFrame, table: Table) -> DataFrame:
     """The exported rows in which every value is present and readable, typed."""
     dated = _with_parsed_dates(fill_defaults(complete_rows(delivered, table), table), table)

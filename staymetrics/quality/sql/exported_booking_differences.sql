@@ -1,5 +1,5 @@
 WITH exported AS (
-    UNPIVOT (SELECT booking_id, COLUMNS(* EXCLUDE booking_id)::VARCHAR FROM usable_origin_bookings)
+    UNPIVOT (SELECT booking_id, COLUMNS(* EXCLUDE booking_id)::VARCHAR FROM typed_origin_bookings)
     ON COLUMNS(* EXCLUDE booking_id) INTO NAME column_name VALUE copy_value
 ), kept AS (
     UNPIVOT (SELECT booking_id, COLUMNS(* EXCLUDE booking_id)::VARCHAR FROM curated_bookings)

@@ -1,11 +1,2 @@
--- The hand-exported bookings in which every value can be read, typed.
-WITH converted AS (
-    SELECT * REPLACE (
-        booking_date::DATE AS booking_date,
-        checkin_date::DATE AS checkin_date,
-        checkout_date::DATE AS checkout_date,
-        try_cast(number_text(total_price) AS DECIMAL(10,2)) AS total_price
-    )
-    FROM normalize_booking_dates
-)
-SELECT * FROM converted WHERE COLUMNS(*) IS NOT NULL
+-- The hand-exported bookings in which every value can be read.
+SELECT * FROM typed_origin_bookings WHERE COLUMNS(*) IS NOT NULL

@@ -12,12 +12,10 @@ from staymetrics.functions.conversion import convert
 from staymetrics.functions.text import names_where
 from staymetrics.operators.cleaning import apply_types, curate, is_incomplete, trim_text
 from staymetrics.operators.frames import row_per_column, stack
-from staymetrics.operators.parallel import side_by_side
 from staymetrics.operators.skew import spread_join
 from staymetrics.quality.columns import COLUMN, Tables, for_each_table
 from staymetrics.schemas import BOOKINGS, PRICE, Table
 from staymetrics.sources.scratch import materialize
-from staymetrics.sources.warehouse import Warehouse
 
 VALIDATED = "validated"
 QUARANTINE = "quarantine"
@@ -31,7 +29,7 @@ BOOKING_RULES = {
     "no_nights": "typed.checkout_date <= typed.checkin_date",
     "booked_after_checkin": "typed.booking_date > typed.checkin_date",
     "price_not_positive": "typed.total_price <= 0",
-    "unknown_listing": "is_unknown",
+    "unknown_listing": "apartment_id IS NOT NULL AND is_listed IS NULL",
 }
 
 
@@ -82,33 +80,37 @@ def repeated_key_report(delivered: Tables) -> DataFrame:
 def check_bookings(bookings: DataFrame, apartments: DataFrame) -> DataFrame:
     """Each delivered booking, trimmed, with its ``typed`` values and the rules it breaks.
 
-    Only the ids that ``apartments`` lacks are joined to the bookings. They are usually few enough
-    for the planner to spare the bookings a shuffle.
+    The listings' ids are stored first. Both sides of the join then come straight from a shuffle,
+    if they need one at all, so adaptive execution splits a hot listing without a further scan.
     """
-    listed = apartments.select(F.col("id").alias("apartment_id")).distinct()
-    unlisted = bookings.select("apartment_id").distinct().join(listed, "apartment_id", "left_anti")
-    unknown = materialize(unlisted.withColumn("is_unknown", F.lit(True)))
+    listed = apartments.selectExpr("id AS apartment_id", "true AS is_listed").distinct()
     converted = BOOKINGS.converted_columns
     values = ", ".join(f"{convert(name, BOOKINGS.columns[name])} AS {name}" for name in converted)
-    typed = trim_text(bookings).selectExpr("*", f"struct({values}) AS typed")
-    checked = spread_join(typed, unknown, "apartment_id", "left")
-    reasons = f"{names_where(BOOKING_RULES)} AS reasons"
-    return checked.selectExpr(*BOOKINGS.columns, "typed", reasons)
-
-
-def validate_bookings(bookings: DataFrame, apartments: DataFrame, warehouse: Warehouse) -> None:
-    """Store valid bookings in ``validated`` and the others, with reasons, in ``quarantine``."""
-    checked = check_bookings(bookings, apartments)
-    is_valid = F.col("reasons") == ""
-    as_typed = {name: F.col("typed")[name] for name in BOOKINGS.converted_columns}
-    layers = {
-        VALIDATED: checked.where(is_valid).withColumns(as_typed).select(*bookings.columns),
-        QUARANTINE: checked.where(~is_valid).drop("typed"),
-    }
-    side_by_side(
-        bookings.sparkSession,
-        lambda layer: warehouse.write(layers[layer], layer, BOOKINGS.name),
-        layers,
+    joined = trim_text(bookings).join(materialize(listed), "apartment_id", "left")
+    typed = joined.selectExpr("*", f"struct({values}) AS typed")
+    return typed.selectExpr(*BOOKINGS.columns, "typed", f"{names_where(BOOKING_RULES)} AS reasons")
+
+
+def validate_bookings(
+    bookings: DataFrame, apartments: DataFrame, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """Store and return the valid bookings, typed, and the others, trimmed, with their ``reasons``.
+
+    One pass writes both, to ``<folder>/verdict=validated`` and ``<folder>/verdict=quarantine``.
+    """
+    converted = BOOKINGS.converted_columns
+    judged = check_bookings(bookings, apartments).selectExpr(
+        *(f"typed.{name}" if name in converted else name for name in BOOKINGS.columns),
+        f"if(reasons = '', NULL, struct({', '.join(converted)})) AS as_text",
+        "reasons",
+        f"if(reasons = '', '{VALIDATED}', '{QUARANTINE}') AS verdict",
+    )
+    judged.write.mode("overwrite").partitionBy("verdict").parquet(folder)
+    stored = bookings.sparkSession.read.schema(judged.schema).parquet(folder)
+    as_text = (f"as_text.{name}" if name in converted else name for name in BOOKINGS.columns)
+    return (
+        stored.where(F.col("verdict") == VALIDATED).select(*BOOKINGS.columns),
+        stored.where(F.col("verdict") == QUARANTINE).select(*as_text, "reasons"),
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from datetime import date
 
 PRICE = "decimal(10,2)"
 TOTAL = "decimal(20,2)"
@@ -13,6 +14,10 @@ RAW = "raw_data"
 CURATED = "curated"
 PRESENTATION = "presentation"
 
+# The period for which bookings and views are on record, unless a report is told another.
+FIRST_DAY = date(2020, 1, 1)
+LAST_DAY = date(2022, 12, 31)
+
 
 @dataclass(frozen=True, eq=False)
 class Table:

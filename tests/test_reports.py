@@ -6,17 +6,27 @@ from decimal import Decimal
 from staymetrics.analytics import demand, occupancy
 from staymetrics.incremental.bookings import status_transitions
 from staymetrics.operators.frames import small_frame
-from staymetrics.quality import monitoring
+from staymetrics.quality import monitoring, queries
 from staymetrics.schemas import (
     APARTMENT_ATTRIBUTES,
     APARTMENT_UPDATES,
     APARTMENTS,
     BOOKING_UPDATES,
     BOOKINGS,
+    ORIGIN_BOOKINGS,
     USER_VIEWING,
 )
 from tests.compare import bag
-from tests.made_up import attributes, booking, change, curated, delivered, listing, view
+from tests.made_up import (
+    attributes,
+    booking,
+    change,
+    curated,
+    delivered,
+    listing,
+    view,
+    write_tables,
+)
 
 
 def test_the_months_of_a_stay_add_up_to_its_price(spark):
@@ -60,17 +70,54 @@ def test_a_price_change_has_four_weeks_on_each_side(spark):
         curated(spark, APARTMENT_UPDATES, edits),
         curated(spark, USER_VIEWING, [view(day=day) for day in days]),
         curated(spark, BOOKINGS, [booking(1), booking(2, booking_status="pending")]),
+        date(2021, 1, 1),
+        date(2021, 12, 31),
     )
-    assert bag(responses) == {(1, date(2021, 3, 1), 80, 70, 1, 2, 0, 1): 1}
+    assert bag(responses) == {(1, date(2021, 3, 1), 80, 70, 1, 2, 0, 1, 28, 28): 1}
+
+
+def test_days_that_were_not_observed_are_no_days_without_demand(spark):
+    days = ["2020-01-01", "2020-06-01", "2021-03-01", "2021-03-30"]
+    edits = [
+        listing(last_modified_timestamp=day, price=str(number), update_id=number)
+        for number, day in enumerate(days, 1)
+    ]
+    responses = demand.price_change_response(
+        curated(spark, APARTMENT_UPDATES, edits),
+        curated(spark, USER_VIEWING, [view(day="2021-03-31"), view(day="2021-04-01")]),
+        curated(spark, BOOKINGS, []),
+        date(2021, 3, 1),
+        date(2021, 3, 31),
+    )
+    columns = ["days_before", "views_before", "days_after", "views_after"]
+    figures = responses.orderBy("changed_on")[columns].collect()
+    assert figures == [(0, None, 0, None), (0, None, 28, 0), (28, 0, 2, 1)]
+
+
+def test_a_night_booked_twice_is_sold_twice_but_occupied_once(spark):
+    rows = [booking(1), booking(2, checkin_date="2021-04-02", checkout_date="2021-04-05")]
+    months = occupancy.nightly_revenue_by_city(
+        curated(spark, BOOKINGS, rows), curated(spark, APARTMENT_ATTRIBUTES, [attributes()])
+    )
+    assert bag(months) == {("Alder", date(2021, 4, 1), 1, 5, 4, 200, 40, 50, 200 / 30): 1}
+
+
+def test_an_unreadable_cell_of_an_export_hides_no_other_difference(spark, tmp_path):
+    exported = booking(1, booking_date="soon", checkin_date=None, total_price="90")
+    folder = write_tables(tmp_path, {BOOKINGS: [booking(1)], ORIGIN_BOOKINGS: [exported]})
+    differences = queries.exported_booking_differences(spark, folder)
+    assert bag(differences) == {(1, "total_price", "90.00", "100.00"): 1}
 
 
 def test_a_lost_and_a_doubled_day_are_unusual_but_busy_sundays_are_not(spark):
     lost, doubled, last = date(2021, 3, 2), date(2021, 3, 10), date(2021, 3, 31)
     calendar = [last - timedelta(days=age) for age in range(120)]
     rows = {day: 90 if day.isoweekday() == 7 else 30 for day in calendar} | {lost: 0, doubled: 60}
+    rows[date(1970, 1, 1)] = 9
     days = small_frame(spark, [(day,) for day in rows for _ in range(rows[day])], "day date")
-    unusual = monitoring.unusual_daily_volumes({BOOKINGS: days}, last).where("day > '2021-01-31'")
+    unusual = monitoring.unusual_daily_volumes({BOOKINGS: days}, min(calendar), last)
     assert set(bag(unusual)) == {
+        ("bookings", date(1970, 1, 1), 9, 0, "high"),
         ("bookings", lost, 0, 30, "low"),
         ("bookings", doubled, 60, 30, "high"),
     }
