@@ -7,16 +7,19 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staymetrics import catalog
+from staymetrics.plans import reruns
 from staymetrics.plans.journal import RunOvertaken
 from staymetrics.plans.workflow import ARCHIVE, OUTPUTS, BatchRun, TablesFailed
+from staymetrics.quality.profiling import preview_tables
 from staymetrics.quality.repair import repair_and_export, repaired_source
 from staymetrics.quality.statistics import profile_tables
-from staymetrics.schemas import EXPORT_OF, SOURCE_TABLES
+from staymetrics.schemas import EXPORT_OF, SOURCE_TABLES, Table
 from staymetrics.session import build_session
 from staymetrics.sources.csv import csv_source
 from staymetrics.sources.database import Database
@@ -25,6 +28,7 @@ from staymetrics.sources.warehouse import (
     CatalogWarehouse,
     DatabaseWarehouse,
     FolderWarehouse,
+    MissingInput,
     Warehouse,
 )
 from staymetrics.streaming.jobs import STREAMS
@@ -34,8 +38,16 @@ log = logging.getLogger(__name__)
 ROWS_SHOWN = 40
 
 _DATABASE_FILE = 'a JSON file with the JDBC "url" and options such as "user" and "password"'
+_FOLDER = "where extracts, archive, journal and warehouse are kept"
 _OUTPUT = "a new folder for the whole result, as Parquet; without it the first rows are shown"
 
+# The dates that some queries take.
+_DATES = {
+    "first_day": "the first day of the period, for queries that have one",
+    "last_day": "the last day of that period",
+    "cutoff": "the day before which a model learns",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -47,7 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except TablesFailed as failure:
         log.error("stopped; start the same run again to resume it: %s", failure)
         return 1
-    except RunOvertaken as refusal:
+    except (RunOvertaken, MissingInput) as refusal:
         log.error("%s", refusal)
         return 1
     return 0
@@ -64,16 +76,31 @@ def _parser() -> ArgumentParser:
 
     batch = command("batch", _run_batch, "run or resume the batch")
     batch.add_argument("run_id", help="a name for the run, such as its date")
-    batch.add_argument("folder", help="where extracts, archive, journal and warehouse are kept")
+    batch.add_argument("folder", help=_FOLDER)
     _add_source(batch)
     batch.add_argument("--day-first", action="store_true", help="repair day-first dates first")
-    target = batch.add_mutually_exclusive_group()
-    target.add_argument("--warehouse", metavar="FILE", help=f"load a database: {_DATABASE_FILE}")
-    target.add_argument("--catalog", action="store_true", help="load the session's catalog")
+    _add_warehouse(batch)
     batch.add_argument("--append", action="store_true", help="keep the rows of earlier runs")
     batch.add_argument("--until", choices=OUTPUTS, default=ARCHIVE, help="the last stage to run")
     batch.add_argument("--retries", type=int, default=BatchRun.retries, help="per failed table")
 
+    stage = command("stage", _run_stage, "run one stage of the batch on what is stored")
+    stage.add_argument("stage", choices=reruns.SINGLE_STAGES)
+    stage.add_argument("folder", help=_FOLDER)
+    _add_source(stage, required=False)
+    _add_warehouse(stage)
+
+    reload = command("reload", _reload, "rebuild all layers from the archive of an earlier run")
+    reload.add_argument("run_id", help="the archived run")
+    reload.add_argument("folder", help=_FOLDER)
+    _add_warehouse(reload)
+
+    preview = command("preview", _preview, "show the outer rows and column types of any tables")
+    preview.add_argument("tables", nargs="*", default=[table.name for table in SOURCE_TABLES])
+    _add_source(preview)
+    preview.add_argument("--rows", type=int, default=5, help="how many from each end")
+    preview.add_argument("--output", help=_OUTPUT)
+
     profile = command("profile", _profile, "describe every column of the four source tables")
     _add_source(profile)
     profile.add_argument("--output", help=_OUTPUT)
@@ -87,6 +114,9 @@ def _parser() -> ArgumentParser:
     query = command("query", _run_query, "run a named query")
     query.add_argument("name", choices=catalog.queries(), metavar="name")
     query.add_argument("data_dir", help="a folder of <table>.parquet files, or a warehouse folder")
+    for name, meaning in _DATES.items():
+        flag = f"--{name.replace('_', '-')}"
+        query.add_argument(flag, type=date.fromisoformat, metavar="DATE", help=meaning)
     query.add_argument("--output", help=_OUTPUT)
 
     stream = command("stream", _run_stream, "bring a table up to date with the files that arrived")
@@ -98,25 +128,57 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _add_source(command: ArgumentParser) -> None:
-    source = command.add_mutually_exclusive_group(required=True)
+def _add_source(command: ArgumentParser, required: bool = True) -> None:
+    source = command.add_mutually_exclusive_group(required=required)
     source.add_argument("--parquet", metavar="FOLDER", help="read <table>.parquet files")
     source.add_argument("--csv", metavar="FOLDER", help="read <table>.csv files")
     source.add_argument("--database", metavar="FILE", help=f"read a database: {_DATABASE_FILE}")
     command.add_argument(
         "--null", action="append", default=[], metavar="TEXT", help="CSV text for a missing value"
     )
+    command.add_argument(
+        "--single-line",
+        action="store_true",
+        help="no CSV value holds a line break, so that many tasks can share a file",
+    )
+
+
+def _add_warehouse(command: ArgumentParser) -> None:
+    target = command.add_mutually_exclusive_group()
+    settings = f'{_DATABASE_FILE}, or with the "path" and "format" of a warehouse in files'
+    target.add_argument("--warehouse", metavar="FILE", help=settings)
+    target.add_argument("--catalog", action="store_true", help="load the session's catalog")
 
 
 def _run_batch(options: Namespace) -> None:
     spark = build_session(f"batch {options.run_id}")
-    source, warehouse = _source(spark, options), _warehouse(spark, options)
+    source = _source(spark, options)
+    warehouse = _warehouse(spark, options, options.run_id if options.append else None)
     if options.day_first:
         source = repaired_source(source)
     run = BatchRun(spark, source, warehouse, options.folder, options.run_id, options.retries)
     run.run(stop_after=(options.until, OUTPUTS[options.until][-1]))
 
 
+def _run_stage(options: Namespace) -> None:
+    spark = build_session(f"stage {options.stage}")
+    source, warehouse = _source(spark, options), _warehouse(spark, options)
+    reruns.run_stage(spark, options.stage, options.folder, warehouse, source)
+
+
+def _reload(options: Namespace) -> None:
+    spark = build_session(f"reload {options.run_id}")
+    reruns.reload_run(spark, options.run_id, options.folder, _warehouse(spark, options))
+
+
+def _preview(options: Namespace) -> None:
+    source = _source(build_session("preview"), options)
+    tables = {table: source(table) for table in (Table(name, {}) for name in options.tables)}
+    in_order = ("table_name", "side", "row_no", "column_position")
+    cells = 2 * options.rows * sum(len(rows.columns) for rows in tables.values())
+    _hand_over(preview_tables(tables, options.rows).orderBy(*in_order), options.output, cells)
+
+
 def _profile(options: Namespace) -> None:
     source = _source(build_session("profile"), options)
     _hand_over(profile_tables({table: source(table) for table in SOURCE_TABLES}), options.output)
@@ -136,7 +198,10 @@ def _list_queries(_: Namespace) -> None:
 
 def _run_query(options: Namespace) -> None:
     query = catalog.queries()[options.name]
-    _hand_over(query(build_session(options.name), options.data_dir), options.output)
+    dates = {name: day for name in _DATES if (day := getattr(options, name))}
+    if unknown := dates.keys() - inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} has no {' or '.join(sorted(unknown))}")
+    _hand_over(query(build_session(options.name), options.data_dir, **dates), options.output)
 
 
 def _run_stream(options: Namespace) -> None:
@@ -151,32 +216,37 @@ def _run_stream(options: Namespace) -> None:
     _hand_over(job.read(), options.output)
 
 
-def _hand_over(result: DataFrame, output: str | None = None) -> None:
+def _hand_over(result: DataFrame, output: str | None = None, shown: int = ROWS_SHOWN) -> None:
     if output:
         result.write.parquet(output)
     else:
-        result.show(ROWS_SHOWN, truncate=32)
+        result.show(shown, truncate=32)
 
 
-def _source(spark: SparkSession, options: Namespace) -> Source:
+def _source(spark: SparkSession, options: Namespace) -> Source | None:
     if options.database:
-        return _database(spark, options.database).source()
+        return _database(spark, _settings(options.database)).source()
     if options.csv:
-        return csv_source(spark, options.csv, options.null)
-    return parquet_source(spark, options.parquet)
+        return csv_source(spark, options.csv, options.null, options.single_line)
+    return parquet_source(spark, options.parquet) if options.parquet else None
 
 
-def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    mode = "append" if options.append else "overwrite"
-    if options.warehouse:
-        return DatabaseWarehouse(_database(spark, options.warehouse), mode)
+def _warehouse(spark: SparkSession, options: Namespace, load_id: str | None = None) -> Warehouse:
     if options.catalog:
-        return CatalogWarehouse(spark, mode)
-    return FolderWarehouse(spark, f"{options.folder}/warehouse", mode)
+        return CatalogWarehouse(spark, load_id)
+    settings = _settings(options.warehouse) if options.warehouse else {}
+    if "url" in settings:
+        return DatabaseWarehouse(_database(spark, settings), load_id)
+    root = settings.pop("path", f"{options.folder}/warehouse")
+    return FolderWarehouse(spark, root, load_id, settings.pop("format", "parquet"), settings)
 
 
-def _database(spark: SparkSession, settings_file: str) -> Database:
+def _settings(settings_file: str) -> dict:
     """Credentials come from a file so that they show in no process list or shell history."""
-    settings = json.loads(Path(settings_file).read_text(encoding="utf-8"))
+    return json.loads(Path(settings_file).read_text(encoding="utf-8"))
+
+
+def _database(spark: SparkSession, settings: dict) -> Database:
     url, connections = settings.pop("url"), settings.pop("connections", Database.connections)
-    return Database(spark, url, settings, connections)
+    write_format = settings.pop("format", Database.write_format)
+    return Database(spark, url, settings, connections, write_format)

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+from dataclasses import replace
+from functools import partial
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymetrics.operators.cleaning import to_raw
+from staymetrics.operators.frames import labelled, small_frame, stack
 from staymetrics.operators.parallel import side_by_side
-from staymetrics.plans import reports, stages
+from staymetrics.plans import mart, reports, reruns, stages
+from staymetrics.plans.bulk import BulkLoad
 from staymetrics.plans.stages import Extracts
 from staymetrics.plans.workflow import ARCHIVE, EXTRACT, OUTPUTS, BatchRun, succeeded
 from staymetrics.schemas import (
@@ -15,14 +22,16 @@ from staymetrics.schemas import (
     APARTMENTS,
     BOOKINGS,
     CURATED,
+    EXPORT_OF,
     PRESENTATION,
     RAW,
+    SOURCE_TABLES,
     USER_VIEWING,
     Table,
 )
-from staymetrics.sources.scratch import scratch_folder
+from staymetrics.sources.scratch import materialize, scratch_folder
 from staymetrics.sources.tables import parquet_source, read_curated, read_delivered
-from staymetrics.sources.warehouse import FolderWarehouse
+from staymetrics.sources.warehouse import FolderWarehouse, MissingInput, Warehouse
 
 
 def raw_apartment_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,12 +96,7 @@ def load_curated_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_presentation_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the seven metrics from a stored curated layer and list all their rows."""
-    warehouse = _new_run(spark, data_dir).warehouse
-
-    def store_curated(table: Table) -> None:
-        warehouse.write(read_curated(spark, data_dir, table), CURATED, table.name)
-
-    side_by_side(spark, store_curated, (APARTMENT_ATTRIBUTES, APARTMENTS, BOOKINGS))
+    warehouse = _curated_warehouse(spark, data_dir)
     succeeded(stages.load_presentation(spark, warehouse))
     return reports.presented_metrics(spark, warehouse)
 
@@ -123,6 +127,83 @@ def archive_processed_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.archive_contents(run.archive, ("run_1", "run_2"))
 
 
+def run_single_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run six stages one by one, the first too early, and count every layer after each."""
+    run, counts = _new_run(spark, data_dir), []
+    calls = (PRESENTATION, EXTRACT, CURATED, PRESENTATION, RAW, PRESENTATION)
+    for number, stage in enumerate(calls, 1):
+        source = run.source if stage == EXTRACT else None
+        try:
+            reruns.run_stage(spark, stage, run.folder, run.warehouse, source)
+            status = "done"
+        except MissingInput:
+            status = "missing_input"
+        count = partial(reports.stage_rows, spark, folder=run.folder, warehouse=run.warehouse)
+        stored = zip(reruns.SINGLE_STAGES, side_by_side(spark, count, reruns.SINGLE_STAGES))
+        counts += [(number, layer, stage, status, rows) for layer, rows in stored]
+    columns = "call_no int, layer string, stage string, status string, stored_rows bigint"
+    return small_frame(spark, counts, columns)
+
+
+def reload_archived_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load unrepaired hand exports by mistake, then restore the layers from the run before."""
+    good = _new_run(spark, data_dir)
+    succeeded(good.archive.store(good.run_id, _extract(good)))
+    replace(good, run_id="run_2", source=lambda table: good.source(EXPORT_OF[table])).run()
+
+    def contents(when: str) -> DataFrame:
+        counted = reports.layer_contents(spark, good.warehouse, (RAW, CURATED, PRESENTATION))
+        return counted.toDF("layer", "table_name", f"rows_{when}", f"null_cells_{when}")
+
+    before = materialize(contents("before"))
+    reruns.reload_run(spark, good.run_id, good.folder, good.warehouse)
+    return before.join(contents("after"), ["layer", "table_name"])
+
+
+def bulk_load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load Parquet and ORC warehouses through staged files, stopping and repeating each load."""
+    folder = scratch_folder(spark, "bulk")
+
+    def load(target: tuple[str, Table]) -> DataFrame:
+        file_format, table = target
+        warehouse = FolderWarehouse(spark, f"{folder}/{file_format}", "load_1", file_format)
+        bulk = BulkLoad(warehouse, RAW, f"{folder}/staged_for_{file_format}")
+        rows = to_raw(read_delivered(spark, data_dir, table), table)
+        staged, visible = bulk.stage(rows, table.name).count(), 0
+        with suppress(MissingInput):
+            visible = warehouse.read(RAW, table.name).count()
+        bulk.load(rows, table.name)
+        bulk.load(rows, table.name)
+        summary = reports.content_summary(warehouse.read(RAW, table.name))
+        earlier = (f"{staged}L AS staged_rows", f"{visible}L AS rows_at_stop")
+        figures = summary.selectExpr(*earlier, "*")
+        return labelled(figures, warehouse_format=file_format, table_name=table.name)
+
+    return stack(side_by_side(spark, load, product(("parquet", "orc"), SOURCE_TABLES)))
+
+
+def build_booking_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the bookings as a star schema, and list each fact with its dimensions."""
+    warehouse = _curated_warehouse(spark, data_dir)
+    mart.publish_mart(spark, warehouse, warehouse)
+    return mart.facts_with_dimensions(warehouse).select(
+        *("booking_id", "booking_status", "total_price"),
+        *("listing_key", "apartment_id", "cityname", "listing_price", "is_unknown"),
+        *("guest_key", "user_id", "first_booking_date"),
+        *("date_key", "week_start"),
+    )
+
+
+def _curated_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = _new_run(spark, data_dir).warehouse
+
+    def store_curated(table: Table) -> None:
+        warehouse.write(read_curated(spark, data_dir, table), CURATED, table.name)
+
+    side_by_side(spark, store_curated, (APARTMENT_ATTRIBUTES, APARTMENTS, BOOKINGS))
+    return warehouse
+
+
 def _new_run(spark: SparkSession, data_dir: str) -> BatchRun:
     folder = scratch_folder(spark, "batch")
     warehouse = FolderWarehouse(spark, f"{folder}/warehouse")

@@ -7,7 +7,7 @@ all files and guess its way through stray quotes, so the form is checked with pa
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymetrics.functions.text import has_text
@@ -42,24 +42,26 @@ def split_lines(lines: DataFrame) -> DataFrame:
     return headed.withColumn("fields", computed_once(_fields())).withColumn("problem", problem)
 
 
-def typed_bookings(split: DataFrame) -> DataFrame:
-    """The well-formed lines as typed bookings. A field that the header lacks is null."""
-    picked = (f"get(fields, {name}_at) AS {name}" for name in KNOWN_FIELDS)
-    fields = split.where("problem IS NULL").selectExpr("file_id", "line_no", *picked)
-    return to_raw(fields, BOOKINGS)
+def read_bookings(lines: DataFrame, folder: str) -> DataFrame:
+    """Parse each line once into ``folder``, and return the typed bookings of the well-formed ones.
 
-
-def malformed_lines(split: DataFrame) -> DataFrame:
-    """The lines that cannot be read, with the reason."""
-    malformed = split.where(F.col("problem").isNotNull())
-    return malformed.select("file_id", "line_no", "line_text", "problem")
-
-
-def read_bookings(lines: DataFrame, quarantine_folder: str) -> DataFrame:
-    """Write the malformed lines to the quarantine and return the bookings of the others."""
-    split = split_lines(lines)
-    malformed_lines(split).write.mode("overwrite").parquet(quarantine_folder)
-    return typed_bookings(split)
+    A field that the header lacks is null. The other lines are kept for :func:`quarantined_lines`.
+    """
+    is_good, place = "problem IS NULL", ("file_id", "line_no")
+    picked = (f"if({is_good}, get(fields, {name}_at), NULL) AS {name}" for name in KNOWN_FIELDS)
+    kept_whole = f"if({is_good}, NULL, struct(line_text, problem)) AS malformed"
+    fields = split_lines(lines).selectExpr(*place, *picked, kept_whole, f"{is_good} AS is_good")
+    typed = to_raw(fields, BOOKINGS)
+    typed.write.mode("overwrite").partitionBy("is_good").parquet(folder)
+    stored = lines.sparkSession.read.schema(typed.schema).parquet(folder)
+    return stored.where("is_good").select(*place, *KNOWN_FIELDS)
+
+
+def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that :func:`read_bookings` could not read, unchanged, with the ``problem``."""
+    malformed = "malformed struct<line_text: string, problem: string>"
+    stored = spark.read.schema(f"file_id bigint, line_no bigint, {malformed}, is_good boolean")
+    return stored.parquet(folder).where("NOT is_good").select("file_id", "line_no", "malformed.*")
 
 
 def audit_files(lines: DataFrame) -> DataFrame:

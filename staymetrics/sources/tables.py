@@ -11,6 +11,7 @@ from staymetrics import schemas
 from staymetrics.operators.cleaning import curate
 from staymetrics.schemas import CURATED, Table
 from staymetrics.sources.files import Files
+from staymetrics.sources.warehouse import FolderWarehouse
 
 # Anything that can hand over a table: a folder of files or a database.
 Source = Callable[[Table], DataFrame]
@@ -37,11 +38,11 @@ def read_curated(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A table in curated form, from a folder of delivered tables or the root of a warehouse.
 
     A warehouse has it stored, which spares the shuffle that drops repeats and lets the scan skip
-    columns and rows.
+    columns and rows. A stored table that is half written raises ``MissingInput``.
     """
     stored = f"{data_dir}/{CURATED}/{table.name}"
     if Files(spark, stored).exists(stored):
-        return spark.read.schema(table.typed_schema).parquet(stored)
+        return FolderWarehouse(spark, data_dir).read(CURATED, table.name, table.typed_schema)
     return curate(read_delivered(spark, data_dir, table), table)
 
 

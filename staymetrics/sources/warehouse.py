@@ -1,20 +1,36 @@
-"""The three warehouse layers, kept as folders, in Spark's catalog or in a database."""
+"""The three warehouse layers, kept as folders, in Spark's catalog or in a database.
+
+Every load is a full one, so by default it replaces its table. A warehouse with a ``load_id`` keeps
+the rows of other loads and replaces only those written under that id, so a load that is repeated
+after a stop doubles nothing.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from staymetrics.functions.text import literal
 from staymetrics.sources.database import Database
+from staymetrics.sources.files import Files
+
+LOAD_ID = "load_id"
+
+
+class MissingInput(LookupError):
+    """A table that is needed was never written, or its writing has not finished."""
 
 
 class Warehouse(Protocol):
     """Somewhere to keep tables by layer and name."""
 
     def read(self, layer: str, table: str) -> DataFrame:
-        """The stored rows of a table."""
+        """The stored rows of a table, or :class:`MissingInput`."""
 
     def write(self, rows: DataFrame, layer: str, table: str) -> None:
         """Store a table."""
@@ -22,52 +38,89 @@ class Warehouse(Protocol):
 
 @dataclass(frozen=True)
 class FolderWarehouse:
-    """Parquet tables at ``<root>/<layer>/<table>``.
+    """Tables at ``<root>/<layer>/<table>``, in any of Spark's file formats with its ``options``.
 
-    Every load is a full one, so it replaces the table; ``mode="append"`` keeps earlier loads.
+    Each appended load has a subfolder there, which readers skip until it is complete.
     """
 
     spark: SparkSession
     root: str
-    mode: str = "overwrite"
-
-    def read(self, layer: str, table: str) -> DataFrame:
-        """The stored rows of a table."""
-        return self.spark.read.parquet(f"{self.root}/{layer}/{table}")
+    load_id: str | None = None
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def read(self, layer: str, table: str, schema: str | None = None) -> DataFrame:
+        """The rows of a table's finished loads, or :class:`MissingInput` if it has none."""
+        folder = f"{self.root}/{layer}/{table}"
+        files = Files(self.spark, folder)
+        paths = files.finished_folders(f"{folder}/{LOAD_ID}=*")
+        if files.is_finished(folder):
+            paths.append(f"{folder}/part-*" if files.matches(f"{folder}/{LOAD_ID}=*") else folder)
+        if not paths:
+            raise MissingInput(f"{folder} is missing or half written")
+        return self.spark.read.load(paths, self.format, schema, **self.options)
 
     def write(self, rows: DataFrame, layer: str, table: str) -> None:
         """Store a table."""
-        rows.write.mode(self.mode).parquet(f"{self.root}/{layer}/{table}")
+        rows.write.save(self._load_folder(layer, table), self.format, "overwrite", **self.options)
+
+    def has_load(self, layer: str, table: str) -> bool:
+        """Whether this load of a table is stored in full."""
+        return Files(self.spark, self.root).is_finished(self._load_folder(layer, table))
+
+    def _load_folder(self, layer: str, table: str) -> str:
+        load = f"/{LOAD_ID}={quote(self.load_id, safe='')}" if self.load_id else ""
+        return f"{self.root}/{layer}/{table}{load}"
 
 
 @dataclass(frozen=True)
 class CatalogWarehouse:
-    """Tables named ``<layer>.<table>`` in the session's catalog, where SQL users find them."""
+    """Tables named ``<layer>.<table>`` in the session's catalog, where SQL users find them.
+
+    Tables that take appended loads are partitioned by ``load_id`` from their first load on.
+    """
 
     spark: SparkSession
-    mode: str = "overwrite"
+    load_id: str | None = None
 
     def read(self, layer: str, table: str) -> DataFrame:
-        """The stored rows of a table."""
-        return self.spark.table(f"{layer}.{table}")
+        """The stored rows of a table, or :class:`MissingInput`."""
+        if not self.spark.catalog.tableExists(f"{layer}.{table}"):
+            raise MissingInput(f"the catalog has no {layer}.{table}")
+        return self.spark.table(f"{layer}.{table}").drop(LOAD_ID)
 
     def write(self, rows: DataFrame, layer: str, table: str) -> None:
         """Store a table."""
         self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:layer)", {"layer": layer})
-        rows.write.mode(self.mode).saveAsTable(f"{layer}.{table}")
+        name, marked = f"{layer}.{table}", rows.withColumn(LOAD_ID, F.lit(self.load_id))
+        if not self.load_id:
+            rows.write.mode("overwrite").saveAsTable(name)
+        elif not self.spark.catalog.tableExists(name):
+            marked.write.partitionBy(LOAD_ID).saveAsTable(name)
+        else:
+            own_part = f"{name} PARTITION ({LOAD_ID} = {literal(self.load_id)})"
+            self.spark.sql(f"INSERT OVERWRITE {own_part} BY NAME SELECT * FROM {{rows}}", rows=rows)
 
 
 @dataclass(frozen=True)
 class DatabaseWarehouse:
-    """Database tables named ``<layer>.<table>``, with ``mode`` as in :class:`FolderWarehouse`."""
+    """Database tables named ``<layer>.<table>``.
+
+    Tables that take appended loads have a ``load_id`` column from their first load on.
+    """
 
     database: Database
-    mode: str = "overwrite"
+    load_id: str | None = None
 
     def read(self, layer: str, table: str) -> DataFrame:
-        """The stored rows of a table."""
-        return self.database.read_table(f"{layer}.{table}")
+        """The stored rows of a table, or :class:`MissingInput`."""
+        if not self.database.has_table(f"{layer}.{table}"):
+            raise MissingInput(f"the database has no {layer}.{table}")
+        return self.database.read_table(f"{layer}.{table}").drop(LOAD_ID)
 
     def write(self, rows: DataFrame, layer: str, table: str) -> None:
         """Store a table."""
-        self.database.write_table(rows, f"{layer}.{table}", self.mode)
+        if self.load_id:
+            self.database.write_part(rows, f"{layer}.{table}", LOAD_ID, self.load_id)
+        else:
+            self.database.write_table(rows, f"{layer}.{table}")

@@ -60,7 +60,13 @@ def folder_of(tmp_path_factory: pytest.TempPathFactory) -> Callable[[str], str]:
         "awkward": made_up.write_tables(tmp_path_factory.mktemp("awkward"), made_up.awkward_rows()),
         "empty": made_up.write_tables(tmp_path_factory.mktemp("empty"), {}),
     }
-    return lambda name: built.get(name) or os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+    def folder(name: str) -> str:
+        if name not in built and "TEST_DATA_DIR" not in os.environ:
+            pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+        return built.get(name) or os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+    return folder
 
 
 @pytest.fixture

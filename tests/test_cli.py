@@ -1,6 +1,7 @@
 """The commands, end to end. The database lives in this process; no server starts."""
 
 import json
+import re
 from datetime import date
 from decimal import Decimal
 from uuid import uuid4
@@ -9,6 +10,7 @@ import pytest
 from pyarrow import csv
 
 from staymetrics import catalog
+from staymetrics.analytics import metrics
 from staymetrics.cli import main
 from staymetrics.operators.cleaning import to_raw
 from staymetrics.schemas import (
@@ -21,8 +23,10 @@ from staymetrics.schemas import (
 )
 from staymetrics.sources.csv import read_csv
 from staymetrics.sources.database import Database
+from staymetrics.sources.warehouse import DatabaseWarehouse, FolderWarehouse
 from tests.compare import bag
 from tests.made_up import as_arrow, attributes, booking, delivered, listing, view, write_tables
+from tests.plans import plan_of
 
 ROWS = {
     APARTMENT_ATTRIBUTES: [attributes(pets_allowed=None)],
@@ -66,11 +70,12 @@ def test_the_batch_goes_from_a_typed_database_to_a_database_warehouse(spark, tmp
     for table, rows in ROWS.items():
         database.write_table(to_raw(delivered(spark, table, rows), table), table.name)
     settings = tmp_path / "database.json"
-    # This database keeps text as large objects, which it cannot compare.
-    settings.write_text(json.dumps({"url": url, "connections": 2, "pushDownPredicate": "false"}))
+    settings.write_text(json.dumps({"url": url, "connections": 2}))
 
     assert run("batch", "monday", tmp_path, "--database", settings, "--warehouse", settings) == 0
     assert bag(database.read_table(f"{PRESENTATION}.top_listings")) == {(1, 9, Decimal(150)): 1}
+    confirmed = metrics.top_listings(DatabaseWarehouse(database).read(CURATED, "bookings"))
+    assert re.search(r"PushedFilters: [^]]*EqualTo\(booking_status,confirmed", plan_of(confirmed))
     entry = json.loads((tmp_path / "runs" / "monday" / CURATED / "bookings.json").read_text())
     assert entry["outcome"]["counts"] == {
         "rows_read": 3,
@@ -97,6 +102,53 @@ def test_a_query_reads_the_stored_curated_layer(spark, tmp_path):
     assert bag(spark.read.parquet(f"{tmp_path}/result")) == {("Alder", 9, 2): 1}
 
 
+def test_stages_run_alone_into_a_warehouse_of_another_format(spark, tmp_path):
+    settings = tmp_path / "warehouse.json"
+    settings.write_text(json.dumps({"format": "orc", "path": f"{tmp_path}/orc"}))
+    site = [tmp_path / "site", "--warehouse", settings]
+    assert [run("stage", stage, *site) for stage in ("extract", CURATED, PRESENTATION)] == [1, 1, 1]
+    assert run("stage", "extract", *site, "--parquet", write_tables(tmp_path, ROWS)) == 0
+    assert [run("stage", stage, *site) for stage in (CURATED, PRESENTATION)] == [0, 0]
+    assert bag(spark.read.orc(f"{tmp_path}/orc/{PRESENTATION}/top_listings")) == {(1, 9, 150): 1}
+    assert sorted(layer.name for layer in tmp_path.glob("orc/*")) == [CURATED, PRESENTATION]
+
+
+def test_a_reload_restores_the_layers_of_an_archived_run_and_refuses_any_other(spark, tmp_path):
+    site, warehouse = tmp_path / "site", FolderWarehouse(spark, f"{tmp_path}/site/warehouse")
+    run("batch", "monday", site, "--parquet", write_tables(tmp_path, ROWS))
+    archived = {file: file.read_bytes() for file in site.glob("archive/*/*/*")}
+    warehouse.write(warehouse.read(CURATED, "bookings").limit(0), CURATED, "bookings")
+    warehouse.write(spark.range(1), PRESENTATION, "top_listings")
+
+    assert run("reload", "tuesday", site) == 1
+    assert warehouse.read(CURATED, "bookings").isEmpty()
+    assert run("reload", "monday", site) == 0
+    assert bag(warehouse.read(PRESENTATION, "top_listings")) == {(1, 9, 150): 1}
+    assert {file: file.read_bytes() for file in site.glob("archive/*/*/*")} == archived
+
+
+def test_any_table_can_be_previewed(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("side,a.b\n3,x\n1, y \n2,\n")
+    options = ["--csv", tmp_path, "--single-line", "--rows", 2, "--output", tmp_path / "cells"]
+    run("preview", "notes", *options)
+    cells = spark.read.parquet(f"{tmp_path}/cells").orderBy("side", "row_no", "column_position")
+    values = [cell.cell_value for cell in cells.collect()]
+    assert values == ["1", " y ", "2", None, "2", None, "3", "x"]
+    types = bag(cells[["column_name", "inferred_type"]])
+    assert types == {("side", "integer"): 4, ("a.b", "text"): 4}
+
+
+def test_a_query_takes_its_period_from_the_command_line(spark, tmp_path):
+    mondays = [view(user, day=f"2024-01-{day:02}") for day in (1, 8, 15) for user in range(9)]
+    query = ["unusual_daily_volumes", write_tables(tmp_path, {USER_VIEWING: mondays})]
+    period = ["--first-day", "2024-01-01", "--last-day", "2024-01-22"]
+    run("query", *query, *period, "--output", tmp_path / "result")
+    lost = ("user_viewing", date(2024, 1, 22), 0, 9, "low")
+    assert bag(spark.read.parquet(f"{tmp_path}/result")) == {lost: 1}
+    with pytest.raises(SystemExit, match="top_listings has no first_day or last_day"):
+        run("query", "top_listings", tmp_path, *period)
+
+
 def test_a_batch_without_its_source_fails_with_a_status(spark, tmp_path):
     assert run("batch", "monday", tmp_path, "--parquet", tmp_path / "nowhere", "--retries", 0) == 1
 

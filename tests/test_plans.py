@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from staymetrics import catalog
 from staymetrics.analytics import queries
@@ -57,6 +58,25 @@ def test_a_table_that_is_used_several_times_is_scanned_once(spark, folder_of, na
     assert plan_of(result).count("FileScan") == tables
 
 
+@pytest.mark.parametrize(
+    ("name", "step"),
+    [("validate_bookings", r"FileScan.*/bookings\.parquet"), ("read_booking_files", "Generate")],
+)
+def test_good_and_bad_rows_are_parted_in_one_pass(
+    spark, folder_of, settings, monkeypatch, name, step
+):
+    settings("spark.sql.maxMetadataStringLength", 1_000)
+    plans, new_writer = [], DataFrameWriter.__init__
+
+    def recording_writer(writer, rows):
+        plans.append(plan_of(rows))
+        new_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording_writer)
+    plans.append(plan_of(catalog.queries()[name](spark, folder_of("awkward"))))
+    assert len(re.findall(step, "\n".join(plans))) == 1
+
+
 def test_asking_for_changed_bookings_skips_the_overlay_on_the_loaded_ones(spark, tmp_path):
     table = BookingTable(spark, str(tmp_path))
     table.load(curated(spark, BOOKINGS, [booking()]))

@@ -1,24 +1,27 @@
 """CSV, database and versioned storage. The database lives in this process; no server starts."""
 
 from collections import Counter
+from functools import partial
 from itertools import product
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
-from hypothesis import example, given, settings
+from hypothesis import example, given
+from hypothesis import settings as search_settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from staymetrics.operators.frames import small_frame
 from staymetrics.schemas import APARTMENTS, BOOKING_FILE_LINES, RAW, USER_VIEWING
-from staymetrics.sources import booking_files
+from staymetrics.sources import booking_files, csv, versioned
 from staymetrics.sources.csv import csv_source, read_csv, write_csv
 from staymetrics.sources.database import Database
-from staymetrics.sources.scratch import CHECKPOINT_SETTING, materialize
+from staymetrics.sources.scratch import CHECKPOINT_SETTING, materialize, workspace
 from staymetrics.sources.tables import read_delivered
-from staymetrics.sources.versioned import VersionedTable
-from staymetrics.sources.warehouse import DatabaseWarehouse, FolderWarehouse
+from staymetrics.sources.versioned import VersionedTable, VersionExpired
+from staymetrics.sources.warehouse import CatalogWarehouse, DatabaseWarehouse, FolderWarehouse
 from tests.compare import bag
 from tests.made_up import delivered, listing
 
@@ -26,7 +29,7 @@ BLANKS = "".join(map(chr, range(0x21)))
 TRICKY_TEXT = st.none() | st.text('a,"\\\n\r\t \x00#﻿\x85 é🏠', max_size=8)
 
 
-@settings(max_examples=6, deadline=None, database=None, derandomize=True)
+@search_settings(max_examples=6, deadline=None, database=None, derandomize=True)
 @given(rows=st.lists(st.tuples(TRICKY_TEXT, TRICKY_TEXT), min_size=40, max_size=80))
 @example(rows=[("a", "b"), (None, None), ("NULL", "x" * 300_000), ('\\"', "one\r\ntwo")])
 @example(rows=[(text, text) for text in map("".join, product('a,"\\\n\r \x00', repeat=4))])
@@ -49,10 +52,28 @@ def test_hand_exports_may_have_windows_line_ends_and_null_markers(spark, tmp_pat
     assert bag(rows) == {(None, "1/2/2021, late"): 1, ("2", None): 1}
 
 
+def test_an_export_without_line_breaks_in_values_is_read_by_many_tasks(spark, settings, tmp_path):
+    settings("spark.sql.files.maxPartitionBytes", 10_000)
+    lines = ["user_id,viewed_at", *(f'{n},"1/2/2021, late"' for n in range(2_000))]
+    (tmp_path / "user_viewing.csv").write_bytes("\r\n".join(lines).encode())
+    whole = csv_source(spark, str(tmp_path))(USER_VIEWING)
+    split = csv_source(spark, str(tmp_path), single_line=True)(USER_VIEWING)
+    assert [rows.rdd.getNumPartitions() for rows in (whole, split)] == [1, 5]
+    assert bag(split) == bag(whole)
+
+
+def test_csv_files_are_cut_by_bytes_whatever_the_width_of_rows(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(csv, "MOST_BYTES_PER_FILE", 50_000)
+    wide = spark.range(200, numPartitions=1).selectExpr("id", "repeat('x', 1000) AS text")
+    assert write_csv(wide, str(tmp_path)) == 200
+    sizes = [file.stat().st_size for file in tmp_path.glob("part-*")]
+    assert sizes == pytest.approx([50_000] * 4, rel=0.05)
+
+
 def test_every_data_line_is_either_read_or_quarantined(spark, folder_of, tmp_path):
     lines = read_delivered(spark, folder_of("awkward"), BOOKING_FILE_LINES)
     read = booking_files.read_bookings(lines, str(tmp_path))
-    quarantine = spark.read.parquet(str(tmp_path))
+    quarantine = booking_files.quarantined_lines(spark, str(tmp_path))
     data_lines = lines.where(r"line_no != 1 AND line_text RLIKE r'\S'")
     place = ["file_id", "line_no"]
     assert bag(read[place]) + bag(quarantine[place]) == bag(data_lines[place])
@@ -100,17 +121,36 @@ def test_a_database_load_with_doubled_rows_fails(spark, database, monkeypatch):
         database.write_table(spark.range(3), "numbers")
 
 
+def test_mysql_is_read_through_a_cursor_unless_told_otherwise(spark, database):
+    url = "jdbc:mysql://db.example/site"
+    assert Database(spark, url).read_options["useCursorFetch"] == "true"
+    told = Database(spark, url, {"useCursorFetch": "false"})
+    assert told.read_options["useCursorFetch"] == "false"
+    assert "useCursorFetch" not in database.read_options
+
+
 def test_credentials_stay_out_of_logs(database):
     assert "not-a-secret" not in repr(DatabaseWarehouse(database))
 
 
-@pytest.mark.parametrize(("mode", "copies"), [("overwrite", 1), ("append", 2)])
-def test_a_second_load_replaces_the_first_unless_appended(spark, database, tmp_path, mode, copies):
-    folders = FolderWarehouse(spark, str(tmp_path), mode)
-    for warehouse in (folders, DatabaseWarehouse(database, mode)):
-        warehouse.write(spark.range(2), RAW, "numbers")
-        warehouse.write(spark.range(2), RAW, "numbers")
-        assert bag(warehouse.read(RAW, "numbers")) == {(0,): copies, (1,): copies}
+@pytest.mark.parametrize(("loads", "copies"), [([None, None], 1), (["a", "it's b", "it's b"], 2)])
+def test_a_load_replaces_the_table_or_else_its_own_rows(spark, database, tmp_path, loads, copies):
+    kinds = (
+        partial(FolderWarehouse, spark, str(tmp_path)),
+        partial(CatalogWarehouse, spark),
+        partial(DatabaseWarehouse, database),
+    )
+    for warehouse in kinds:
+        for load_id in loads:
+            warehouse(load_id).write(spark.range(2), RAW, f"numbers_{copies}")
+        assert bag(warehouse().read(RAW, f"numbers_{copies}")) == {(0,): copies, (1,): copies}
+
+
+def test_readers_see_a_replaced_table_and_its_finished_loads_only(spark, tmp_path):
+    for load_id in (None, "monday", "tuesday"):
+        FolderWarehouse(spark, str(tmp_path), load_id).write(spark.range(1), RAW, "numbers")
+    (tmp_path / RAW / "numbers" / "load_id=tuesday" / "_SUCCESS").unlink()
+    assert bag(FolderWarehouse(spark, str(tmp_path)).read(RAW, "numbers")) == {(0,): 2}
 
 
 def test_materialized_rows_lie_in_the_shared_checkpoint_folder(spark):
@@ -120,35 +160,84 @@ def test_materialized_rows_lie_in_the_shared_checkpoint_folder(spark):
     assert all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_workspace_removes_its_own_tables_and_restores_the_session(spark):
+    with workspace(spark) as store:
+        inner = store(spark.range(3).repartition(2))
+        result = materialize(inner)
+        files = [Path(file.removeprefix("file:")) for file in inner.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert result.count() == 3
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
 @pytest.fixture
 def totals(spark, tmp_path):
     def fold(rows):
         return rows.groupBy("key").agg(F.sum("total").alias("total"))
 
-    return VersionedTable(spark, str(tmp_path), "key bigint, total bigint", fold)
+    return VersionedTable(spark, str(tmp_path), "key bigint, total bigint", fold, "key % 4")
 
 
 def ones(spark, keys):
     return spark.range(keys).selectExpr("id AS key", "1 AS total")
 
 
-def test_additions_are_folded_and_compaction_changes_no_version(spark, totals):
+def test_a_batch_with_one_key_folds_and_rewrites_only_its_bucket(spark, totals, monkeypatch):
+    def buckets(files):
+        return [Path(file).parent.name for file in files]
+
+    monkeypatch.setattr(versioned, "PARTS_PER_TIER", 2)
     assert totals.read().count() == 0
-    totals.add(ones(spark, 1), "2023-01-08")
-    totals.add(ones(spark, 2), "2023-01-15")
+    totals.add(ones(spark, 8), "2023-01-08")
+    totals.add(ones(spark, 1), "2023-01-15")
+    asked = totals.read(keys=ones(spark, 1).select("key"))
+    assert [name for name in buckets(asked.inputFiles()) if "=" in name] == ["_bucket=0"] * 2
+    assert bag(asked) == {(0, 2): 1}
+
+    before = set(totals.read().inputFiles())
     totals.compact()
     totals.compact()
-    assert totals.version() == 3
-    assert dict(totals.read().collect()) == dict(totals.read(2).collect()) == {0: 2, 1: 1}
-    assert dict(totals.read(1).collect()) == {0: 1}
-    assert totals.find("2023-01-08").version == 1
+    assert buckets(before ^ set(totals.read().inputFiles())) == ["_bucket=0"] * 3
+    assert totals.latest()[:2] == (3, "2023-01-15")
+    once = dict.fromkeys(range(8), 1)
+    assert dict(totals.read().collect()) == dict(totals.read(2).collect()) == once | {0: 2}
+    assert dict(totals.read(1).collect()) == once
+
+
+def test_folders_and_commits_stay_bounded_over_a_hundred_batches(spark, totals, tmp_path):
+    for batch in range(100):
+        totals.add(ones(spark, 1), str(batch))
+        totals.compact()
+    assert bag(totals.read()) == {(0, 100): 1}
+    assert len(list(tmp_path.glob("_commits/0*"))) == versioned.KEPT_VERSIONS
+    assert len(list(tmp_path.glob("0*"))) <= versioned.KEPT_VERSIONS + 2 * versioned.PARTS_PER_TIER
+    with pytest.raises(VersionExpired):
+        totals.read(1)
+
+
+def test_a_later_writer_leaves_earlier_folders_and_needs_no_true_pointer(
+    spark, totals, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(versioned, "PARTS_PER_TIER", 2)
+    monkeypatch.setattr(versioned, "KEPT_VERSIONS", 1)
+    totals.add(ones(spark, 1), "first")
+    earlier = set(tmp_path.rglob("*"))
+    later = VersionedTable(spark, str(tmp_path), "key bigint, total bigint", bucket_by="key % 4")
+    later.add(ones(spark, 1), "second")
+    later.compact()
+    assert earlier < set(tmp_path.rglob("*"))
+    (tmp_path / "_latest").write_text("")
+    assert bag(later.read()) == {(0, 1): 2}
+    with pytest.raises(ValueError, match="cannot be changed"):
+        VersionedTable(spark, str(tmp_path), "key bigint").add(ones(spark, 1), "other buckets")
 
 
 def test_a_write_that_breaks_off_is_invisible_and_can_be_repeated(spark, totals):
     breaking = ones(spark, 4).where("assert_true(key < 3) IS NULL")
     with pytest.raises(PySparkException):
         totals.add(breaking, "first")
-    assert totals.find("first") is None
+    assert totals.version() == 0
     assert totals.read().count() == 0
     totals.add(ones(spark, 2), "first")
     assert dict(totals.read().collect()) == {0: 1, 1: 1}

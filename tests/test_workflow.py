@@ -6,9 +6,11 @@ from pathlib import Path
 
 import pytest
 
+from staymetrics import catalog
+from staymetrics.analytics.queries import top_listings
 from staymetrics.plans import queries, reports, stages
 from staymetrics.plans.archive import Archive
-from staymetrics.plans.journal import RunOvertaken
+from staymetrics.plans.journal import Journal, RunOvertaken
 from staymetrics.plans.stages import Extracts
 from staymetrics.plans.workflow import ARCHIVE, EXTRACT, BatchRun, TablesFailed
 from staymetrics.schemas import (
@@ -20,8 +22,8 @@ from staymetrics.schemas import (
     RAW,
     USER_VIEWING,
 )
-from staymetrics.sources.warehouse import FolderWarehouse, Warehouse
-from tests.compare import bag
+from staymetrics.sources.warehouse import FolderWarehouse, MissingInput, Warehouse
+from tests.compare import bag, run_sql
 from tests.made_up import attributes, booking, delivered, listing
 
 ROWS = {
@@ -103,6 +105,46 @@ def test_a_new_run_neither_doubles_rows_nor_loads_the_old_extract_of_an_emptied_
         monday.run()
 
 
+def test_a_stop_between_an_appended_load_and_its_record_doubles_nothing(
+    spark, tmp_path, monkeypatch
+):
+    def appending(run_id):
+        warehouse = FolderWarehouse(spark, f"{tmp_path}/warehouse", run_id)
+        return BatchRun(spark, source_of(spark, ROWS), warehouse, str(tmp_path), run_id)
+
+    def record_or_stop(journal, stage, attempt, outcome):
+        if (stage, outcome.table) == (RAW, "bookings"):
+            raise SystemExit
+        record(journal, stage, attempt, outcome)
+
+    record, until = Journal.record, (RAW, "bookings")
+    appending("monday").run(until)
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Journal, "record", record_or_stop)
+        appending("tuesday").run(until)
+    appending("tuesday").run(until)
+    assert appending("tuesday").read(RAW, "bookings").count() == 2 * len(ROWS[BOOKINGS])
+
+
+def test_a_report_refuses_a_half_written_layer(spark, tmp_path):
+    (tmp_path / CURATED / "bookings" / "_temporary").mkdir(parents=True)
+    with pytest.raises(MissingInput, match="half written"):
+        top_listings(spark, str(tmp_path))
+
+
+def test_a_reload_ends_with_what_a_batch_of_the_archived_tables_stores(spark, folder_of, table_set):
+    data_dir = folder_of(table_set)
+    found = queries.reload_archived_run(spark, data_dir).collect()
+    assert len(found) == 15
+    for row in found:
+        prefix = {RAW: "raw_", CURATED: "curated_", PRESENTATION: ""}[row.layer]
+        expected = run_sql(data_dir, catalog.statement(prefix + row.table_name))
+        nulls = sum(column.null_count for column in expected.columns)
+        assert (row.rows_after, row.null_cells_after) == (len(expected), nulls)
+    before = {(row.layer, row.table_name): row.rows_before for row in found}
+    assert before[RAW, "bookings"] == len(run_sql(data_dir, "FROM origin_bookings"))
+
+
 def test_a_process_that_ends_within_a_stage_has_recorded_its_finished_tables(spark, tmp_path):
     def source(table):
         if table is APARTMENT_ATTRIBUTES:
