@@ -55,14 +55,15 @@ def labelled_sample(
     """
     draw = (F.xxhash64("doc_id"), "doc_id")
     texts = texts_of(docs)
-    drawn = (
+    eligible = store(
         labels.where("label IS NOT NULL")
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .join(texts.select("doc_id").distinct(), "doc_id")
-        .orderBy(*draw)
-        .limit(max_documents)
     )
+    # Only the lowest hashes can be drawn, so the other rows need not reach the sort.
+    share = 4 * (max_documents + 10) / max(eligible.count(), 1)
+    drawn = eligible.where(draw[0] / 2.0**64 + 0.5 <= share).orderBy(*draw).limit(max_documents)
     matched = texts.join(F.broadcast(drawn), "doc_id")
     sample = store(matched.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
     fitting, room = [], max_bytes

@@ -48,7 +48,11 @@ class _Vocabulary:
     def of(cls, word_counts: DataFrame, texts: int, size: int) -> _Vocabulary:
         words, distinct = word_counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
         short = word_counts.where(F.octet_length("word") <= _SYMBOL_BYTES)
-        frequent = short.orderBy(F.desc("count"), "word").limit(size).collect()
+        # Without a least count, every partition would send its own list of the full size.
+        greatest = short.select("count").distinct().orderBy(F.desc("count")).limit(size)
+        (least,) = greatest.selectExpr("coalesce(min(count), 0)").first()
+        eligible = short.where(F.col("count") >= least)
+        frequent = eligible.orderBy(F.desc("count"), "word").limit(size).collect()
         counts = [row["count"] for row in frequent]
         spellings = pa.array([row.word for row in frequent], pa.string())
         by_symbol = np.array([texts, words - sum(counts), *counts])

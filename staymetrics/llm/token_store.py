@@ -102,8 +102,10 @@ class TokenStore:
             within = np.arange(*ends)
             return [shard.start + within, shard.matrix.access(within)]
 
-        touched = (F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start)
-        return _ask_shards(self._shards().where(touched), access, "position bigint, token bigint")
+        touched = self._shards().where(f"start < {stop} AND start + n_tokens > {start}")
+        # A filter on a stored column lets the scan skip the bit planes of all other parts.
+        parts = F.col("part").between(*touched.selectExpr("min(part)", "max(part)").first())
+        return _ask_shards(touched.where(parts), access, "position bigint, token bigint")
 
     def counts(self, tokens: Sequence[int]) -> DataFrame:
         """The ``count`` of each given ``token``, from rank lookups alone."""
