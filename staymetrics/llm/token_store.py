@@ -61,13 +61,17 @@ class TokenStore:
         null ids come first, rows with one id follow each other, and a null or empty text is the
         end id alone. No rows give an empty store. Other columns are ignored.
         """
+        # A worker keeps a broadcast between tasks, and with it the words its tokenizer has seen.
         definition = Path(tokenizer_path).read_text(encoding="utf-8")
+        per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
         columns = StructType.fromDDL(_SHARD_COLUMNS)
         arrow_columns = to_arrow_schema(columns)
 
         def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            documents = _encoded(batches, WordwiseTokenizer(definition), end_id)
-            for shard in _shard_rows(documents, shard_tokens):
+            held = per_worker.value
+            if "tokenizer" not in held:
+                held["tokenizer"] = WordwiseTokenizer(held["definition"])
+            for shard in _shard_rows(_encoded(batches, held["tokenizer"], end_id), shard_tokens):
                 yield pa.RecordBatch.from_pylist([shard], arrow_columns)
 
         # The input partition only spreads exact repeats, whose order cannot matter.

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from staymetrics.llm.batches import packed, unpacked
 
 # The memory of encoded words is emptied when it holds about this much.
-MEMORY_BYTES = 96 << 20
+MEMORY_BYTES = 192 << 20
 _ENTRY_BYTES = 120
 
 # The first bytes of white space in UTF-8.
