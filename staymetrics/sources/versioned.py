@@ -16,6 +16,7 @@ from staymetrics.sources.files import Files
 from staymetrics.sources.scratch import materialize
 
 BUCKETS = 16
+ONE_BUCKET = "0"
 
 # So many parts of one tier in a bucket are merged into one of the next. A row is thus rewritten
 # once for every eightfold of the writes, and a reader meets fewer parts than this per tier.
@@ -67,7 +68,7 @@ class VersionedTable:
         folder: str,
         schema: str,
         fold: Callable[[DataFrame], DataFrame] | None = None,
-        bucket_by: str = "0",
+        bucket_by: str = ONE_BUCKET,
     ) -> None:
         self._spark = spark
         self._files = Files(spark, folder)
@@ -158,7 +159,12 @@ class VersionedTable:
         self._files.require_setting(f"{self._folder}/_bucket_by", self._bucket_by)
         name = f"{latest.version + 1:010d}-{uuid4().hex[:8]}"
         path = f"{self._folder}/{name}"
-        self._bucketed(rows).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(path)
+        bucketed = self._bucketed(rows)
+        # Only adaptive execution, which streams lack, splits a large bucket over several tasks.
+        is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+        if is_adaptive and self._bucket_by != ONE_BUCKET:
+            bucketed = bucketed.hint("rebalance", _BUCKET)
+        bucketed.write.partitionBy(_BUCKET).parquet(path)
         buckets = [entry.partition("=")[2] for entry in self._files.names(path) if "=" in entry]
         self._own_paths |= {path, *(self._part_path(name, bucket) for bucket in buckets)}
         return name, buckets

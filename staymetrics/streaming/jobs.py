@@ -28,7 +28,7 @@ from staymetrics.schemas import (
 from staymetrics.sources.files import Files
 from staymetrics.sources.scratch import materialize
 from staymetrics.sources.tables import read_curated
-from staymetrics.sources.versioned import VersionedTable, hash_buckets
+from staymetrics.sources.versioned import ONE_BUCKET, VersionedTable, hash_buckets
 from staymetrics.streaming.runtime import (
     StreamJob,
     appended_once,
@@ -247,7 +247,7 @@ def _folding_job(
     schema: str,
     summarize: Callable[[DataFrame], DataFrame],
     fold: Callable[[DataFrame], DataFrame],
-    bucket_by: str = "0",
+    bucket_by: str = ONE_BUCKET,
 ) -> StreamJob:
     """A job that stores a summary of each batch in a table that folds the summaries."""
     table = VersionedTable(updates.sparkSession, f"{folder}/table", schema, fold, bucket_by)
