@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from staymetrics.llm import queries
+from staymetrics.llm.__main__ import main
 from tests.llm.corpora import documents
 
 KEY = "0123abcd" * 3
@@ -52,3 +53,9 @@ def test_credential_report(answer):
         (5, 0, 0, 0, digest(""), ""),
         (8, 1, 0, 1, digest(base), f"account:2:10,{base}"),
     ]
+
+
+def test_the_command_line_writes_a_result(spark, tmp_path):
+    documents(spark, TEXTS.items()).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["shard_manifest", str(tmp_path), f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").count() == len(TEXTS)
