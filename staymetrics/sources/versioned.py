@@ -166,7 +166,10 @@ class VersionedTable:
             bucketed = bucketed.hint("rebalance", _BUCKET)
         bucketed.write.partitionBy(_BUCKET).parquet(path)
         buckets = [entry.partition("=")[2] for entry in self._files.names(path) if "=" in entry]
-        self._own_paths |= {path, *(self._part_path(name, bucket) for bucket in buckets)}
+        if buckets:
+            self._own_paths |= {path, *(self._part_path(name, bucket) for bucket in buckets)}
+        else:
+            self._files.remove(path)
         return name, buckets
 
     def _publish(self, commit: Commit) -> None:
