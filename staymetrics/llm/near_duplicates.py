@@ -42,21 +42,17 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     """
     texts = texts_of(docs).where("doc_id IS NOT NULL")
     with workspace(docs.sparkSession) as store:
-        columns = "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>"
-        sketches = store(
-            texts.mapInArrow(minhash.sketches, columns)
-            .groupBy("doc_id")
-            .agg(F.max(F.struct("n_shingles", "digest", "keys")).alias("sketch"))
-            .select("doc_id", "sketch.*")
+        with workspace(docs.sparkSession) as briefly:
+            sketches = briefly(_sketches(texts, minhash))
+            members = store(sketches.drop("keys"))
+            records = store(_records(sketches, minhash, briefly))
+        leaders = store(
+            members.where("n_shingles > 0")
+            .groupBy("digest")
+            .agg(F.min("doc_id").alias("doc_id"))
+            .join(_components(texts, records, minhash, store), "doc_id", "left")
+            .selectExpr("digest", "coalesce(component, doc_id) AS leader")
         )
-        distinct = store(
-            sketches.where("n_shingles > 0")
-            .groupBy("digest", "n_shingles")
-            .agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
-        )
-        labelled = distinct.join(_components(texts, distinct, minhash, store), "doc_id", "left")
-        leaders = store(labelled.selectExpr("digest", "coalesce(component, doc_id) AS leader"))
-        members = sketches.select("doc_id", "n_shingles", "digest")
         groups = spread_join(members, leaders, "digest", "left").selectExpr(
             "doc_id", "n_shingles", "coalesce(leader, doc_id) AS component_id"
         )
@@ -71,12 +67,21 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return survivors.union(docs.where("doc_id IS NULL"))
 
 
-def _components(texts: DataFrame, distinct: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
+def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    columns = "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>"
+    return (
+        texts.mapInArrow(minhash.sketches, columns)
+        .groupBy("doc_id")
+        .agg(F.max(F.struct("n_shingles", "digest", "keys")).alias("sketch"))
+        .select("doc_id", "sketch.*")
+    )
+
+
+def _components(texts: DataFrame, records: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
     """The ``component`` of each ``doc_id`` whose set is linked to another set.
 
     Lookups are stored before they are joined, so that adaptive execution can split hot keys.
     """
-    records = store(_records(distinct, minhash, store))
     sets = store(_sets(texts, records, minhash))
 
     def links(tiles: DataFrame) -> DataFrame:
@@ -97,8 +102,14 @@ def _components(texts: DataFrame, distinct: DataFrame, minhash: MinHash, store:
     return components(first_links.union(links(_remaining_tiles(labelled, store))))
 
 
-def _records(distinct: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
-    """The sets with enough ``keys`` that others share, rarest first, and their ``prefix``."""
+def _records(sketches: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
+    """The distinct sets with enough shared ``keys``, these rarest first, and their ``prefix``."""
+    distinct = store(
+        sketches.where("n_shingles > 0")
+        .groupBy("digest", "n_shingles")
+        .agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
+        .drop("digest")
+    )
     postings = distinct.selectExpr("doc_id", "explode(keys) AS key")
     shared = store(postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1"))
     least = minhash.least_collisions
