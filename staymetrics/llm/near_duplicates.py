@@ -25,9 +25,11 @@ from staymetrics.sources.scratch import Store, materialize, workspace
 BLOCK_SHINGLES = 1 << 20
 DOCUMENT_SHINGLES = 1 << 11
 
-# A list is long beyond this length; each member is first tried in this many of its long lists.
-LONG_LIST = 48
+# A list is long beyond this length; each member is first tried in a few of its long lists,
+# against about this many others in each.
+LONG_LIST = 3
 TRIED_LISTS = 3
+TRIED_MEMBERS = 32
 
 _TILE = ("key", "low", "high")
 
@@ -141,12 +143,22 @@ def _sets(texts: DataFrame, records: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _trial_tiles(records: DataFrame) -> DataFrame:
-    """Each member of long lists in a few of them, drawn by hash, and in one block of each."""
-    long_keys = f"filter(prefix, list -> list.length > {LONG_LIST})"
-    drawn = f"sort_array(transform({long_keys}, list -> struct(xxhash64(doc_id, list), list)))"
+    """Each member of long lists in a few of them, and in one small block of each.
+
+    All members draw most of these lists alike, so that even a small group meets. Each draws one on
+    its own, so that two large groups that belong together meet as well.
+    """
+
+    def drawn(by: str, count: int) -> str:
+        long_lists = f"filter(prefix, list -> list.length > {LONG_LIST})"
+        ordered = f"sort_array(transform({long_lists}, list -> struct(xxhash64({by}), list)))"
+        return f"slice({ordered}.list, 1, {count})"
+
+    tried = f"array_union({drawn('list.key', TRIED_LISTS - 1)}, {drawn('list.key, doc_id', 1)})"
+    blocks = f"ceil(length * greatest(block_share, 1 / {TRIED_MEMBERS}))"
     return (
-        records.selectExpr("*", f"inline(slice({drawn}.list, 1, {TRIED_LISTS}))")
-        .withColumn("block", F.expr("pmod(xxhash64(key, doc_id), ceil(length * block_share))"))
+        records.selectExpr("*", f"inline({tried})")
+        .withColumn("block", F.expr(f"pmod(xxhash64(key, doc_id), {blocks})"))
         .selectExpr(
             *("key", "block AS low", "block AS high", "block", "doc_id", "n_shingles", "keys"),
             *("doc_id AS component", "false AS settled", "0 AS passed"),
@@ -161,7 +173,7 @@ def _remaining_tiles(labelled: DataFrame, store: Store) -> DataFrame:
     which meet only the first ``open_blocks``. A list that fits one block is a single tile.
     """
     entries = labelled.selectExpr("*", "posexplode(prefix) AS (passed, list)").selectExpr(
-        "list.*", "doc_id", "n_shingles", "keys", "component", "passed", "block_share"
+        "list.*", "doc_id", "component", "passed", "block_share"
     )
     ticket = "xxhash64(key, doc_id)"
     block = f"""if(settled AND settled_blocks > 0,
@@ -169,6 +181,7 @@ def _remaining_tiles(labelled: DataFrame, store: Store) -> DataFrame:
     met = "sequence(0, open_blocks + if(block < open_blocks, settled_blocks, 0) - 1)"
     return (
         entries.join(store(_open_lists(entries)), "key")
+        .join(labelled.select("doc_id", "n_shingles", "keys"), "doc_id")
         .withColumn("settled", F.expr("component = largest"))
         .withColumn("block", F.expr(block))
         .withColumn("met", F.explode(F.expr(met)))

@@ -47,7 +47,7 @@ def families():
     return list(zip(draw.sample(range(-500, 10**12), len(texts)), texts))
 
 
-@pytest.mark.parametrize("block_documents, long_list", [(512, 48), (12, 8), (12, 10**6)])
+@pytest.mark.parametrize("block_documents, long_list", [(512, 3), (12, 8), (12, 10**6)])
 def test_groups_are_exact_however_lists_are_cut(spark, monkeypatch, block_documents, long_list):
     block_shingles = block_documents * near_duplicates.DOCUMENT_SHINGLES
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block_shingles)
@@ -55,6 +55,21 @@ def test_groups_are_exact_however_lists_are_cut(spark, monkeypatch, block_docume
     assert bag(near_duplicate_groups(documents(spark, families()))) == all_pairs_groups(families())
 
 
+def test_a_large_group_of_near_copies_leaves_nothing_for_the_full_join(spark, monkeypatch):
+    remaining_tiles, sizes = near_duplicates._remaining_tiles, []
+
+    def counted(*arguments):
+        tiles = remaining_tiles(*arguments)
+        sizes.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "_remaining_tiles", counted)
+    editions = [f"{prose('common', 200)} {prose(edition, 15)}" for edition in range(3)]
+    rows = [(n, f"{editions[n % 3]} {n}") for n in range(3_000)]
+    assert bag(near_duplicate_groups(documents(spark, rows))[["component_id"]]) == {(0,): 3_000}
+    assert sizes == [0]
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (10, prose("another", 50) + " more")]
     longest = dict(sorted((row for row in rows if row[0]), key=lambda row: len(row[1] or "")))
