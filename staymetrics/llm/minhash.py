@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from hashlib import sha256
 from itertools import accumulate, pairwise
 from math import comb
@@ -31,7 +32,7 @@ _COORDINATE_MASK = 0xFF
 _HASHED_AT_ONCE = 1 << 15
 
 # How many posting lists are counted before hopeless candidates are skipped.
-_STRIDE = 32
+_STRIDE = 16
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,7 @@ class MinHash:
         if self.least_collisions == 0:
             raise ValueError("too few coordinates for so low a similarity or miss probability")
 
-    @property
+    @cached_property
     def least_collisions(self) -> int:
         """On how many coordinates two signatures must agree, by the binomial distribution."""
         total, chance = self.coordinates, self.percent / 100
@@ -109,40 +110,45 @@ class MinHash:
     def colliding(self, tile: pa.Table) -> pa.Table:
         """The rows of a tile that are in a pair with enough collisions, with their ``partners``.
 
-        Each row has its ``keys`` from the shortest posting list to the longest; the first
-        ``passed`` of them belong to other tiles. A probe's candidates are the later rows of other
-        components. Its longer lists are never read: the candidates are looked up in them, and
-        skipped as soon as the remaining lists cannot lift them to the threshold.
+        Each row has its ``keys`` from the shortest posting list to the longest, and its candidates
+        are counted through them in that order. A long list is never read: the candidates are looked
+        up in it, and skipped as soon as the remaining lists cannot lift them to the threshold. One
+        that is in any of the first ``passed`` lists is skipped too, for it was met in that list.
         """
-        tile = tile.sort_by([("block", "ascending"), ("settled", "ascending")])
         lists, least = tile["keys"].combine_chunks(), self.least_collisions
         keys, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
-        posted = np.full((len(tile), self.coordinates), -1)
-        posted[owners_of(offsets), keys & _COORDINATE_MASK] = keys
-        names = ("doc_id", "component", "n_shingles", "passed", "block", "settled")
-        doc_ids, components, sizes, passed, blocks, settled = (tile[n].to_numpy() for n in names)
-
-        def collisions(rows: np.ndarray, asked: np.ndarray) -> np.ndarray:
-            return (posted[rows[:, None], asked & _COORDINATE_MASK] == asked).sum(axis=1)
-
-        targets = np.flatnonzero(blocks == tile["high"][0].as_py())
-        partners, paired = [doc_ids[:0]] * len(tile), np.zeros(len(tile), bool)
-        for probe in np.flatnonzero((blocks == tile["low"][0].as_py()) & ~settled):
-            own = keys[offsets[probe] : offsets[probe + 1]]
-            rows = targets[(targets > probe) & (components[targets] != components[probe])]
-            smaller = np.minimum(sizes[rows], sizes[probe])
-            rows = rows[self._links(smaller, sizes[rows] + sizes[probe])]
-            rows = rows[collisions(rows, own[: passed[probe]]) == 0]
-            counts = np.zeros(len(rows), np.int64)
-            for at in range(passed[probe], len(own), _STRIDE):
-                counts += collisions(rows, own[at : at + _STRIDE])
-                hopeful = counts + len(own[at + _STRIDE :]) >= least
-                rows, counts = rows[hopeful], counts[hopeful]
-            if len(rows):
-                partners[probe] = doc_ids[rows]
-                paired[rows] = paired[probe] = True
+        lengths, passed = np.diff(offsets), tile["passed"].to_numpy()
+        by_coordinate = np.full((len(tile), _COORDINATE_MASK + 1), -1)
+        by_coordinate[owners_of(offsets), keys & _COORDINATE_MASK] = keys
+        by_length = np.full((len(tile), self.coordinates), -2)
+        by_length[np.arange(self.coordinates) < lengths[:, None]] = keys
+
+        probes, rows = self._candidates(tile)
+        counts, at = np.zeros(len(rows), np.int64), 0
+        while len(rows) and at < self.coordinates:
+            asked = by_length[probes, at : at + _STRIDE]
+            hits = by_coordinate[rows[:, None], asked & _COORDINATE_MASK] == asked
+            met_before = hits.any(axis=1) & (at + hits.argmax(axis=1) < passed[probes])
+            counts, at = counts + hits.sum(axis=1), at + _STRIDE
+            hopeful = ~met_before & (counts + np.maximum(lengths[probes] - at, 0) >= least)
+            probes, rows, counts = probes[hopeful], rows[hopeful], counts[hopeful]
+
+        starts = np.searchsorted(probes, np.arange(len(tile) + 1))
+        partners = pa.ListArray.from_arrays(starts, tile["doc_id"].to_numpy()[rows])
         found = tile.select(["key", "low", "high", "doc_id", "component"])
-        return found.append_column("partners", pa.array(partners)).filter(paired)
+        return found.append_column("partners", partners).take(np.union1d(probes, rows))
+
+    def _candidates(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Unsettled rows of the low block with those of the high one that they might still join."""
+        names = ("component", "n_shingles", "block", "settled")
+        components, sizes, blocks, settled = (tile[name].to_numpy() for name in names)
+        low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+        probes = np.flatnonzero((blocks == low) & ~settled)[:, None]
+        rows = np.flatnonzero(blocks == high)
+        one_way = (low != high) | settled[rows] | (probes < rows)
+        fitting = self._links(np.minimum(sizes[probes], sizes[rows]), sizes[probes] + sizes[rows])
+        at_probe, at_row = np.nonzero(one_way & fitting & (components[probes] != components[rows]))
+        return probes[at_probe, 0], rows[at_row]
 
     def confirmed(self, tile: pa.Table) -> pa.Table:
         """Links between the components whose ``partners`` are similar on their full ``shingles``.
