@@ -6,8 +6,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from hashlib import sha256
-from itertools import accumulate, pairwise
-from math import comb
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +23,7 @@ from staymetrics.llm.batches import (
     text_slices,
     unpacked,
 )
+from staymetrics.llm.collisions import collision_threshold
 
 # A key is a signature value with the number of its coordinate in the lowest byte.
 _COORDINATE_MASK = 0xFF
@@ -59,9 +59,7 @@ class MinHash:
     @cached_property
     def least_collisions(self) -> int:
         """On how many coordinates two signatures must agree, by the binomial distribution."""
-        total, chance = self.coordinates, self.percent / 100
-        exactly = (comb(total, n) * chance**n * (1 - chance) ** (total - n) for n in range(total))
-        return sum(at_most <= self.miss_probability for at_most in accumulate(exactly))
+        return collision_threshold(self.coordinates, self.percent / 100, self.miss_probability)
 
     def shingles(self, texts: pa.Array) -> pa.Array:
         """Each text's set, as packed ascending 64-bit hashes. Too few words are one shingle."""

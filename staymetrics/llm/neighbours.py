@@ -9,14 +9,14 @@ rehashing) until they suit the distance of the farthest neighbour found.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import accumulate
-from math import ceil, comb, erf, sqrt
+from math import ceil, erf, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staymetrics.llm.collisions import collision_threshold
 from staymetrics.operators.frames import top_per_group
 
 # A task holds one shard of the index and one block of the queries, of about these many rows.
@@ -40,9 +40,7 @@ class CollisionHashing:
     @property
     def least_collisions(self) -> int:
         """The threshold, from the chance that a vector just at the search radius collides."""
-        total, chance = self.directions, erf(sqrt(0.5))
-        exactly = (comb(total, n) * chance**n * (1 - chance) ** (total - n) for n in range(total))
-        return sum(at_most <= self.miss_probability for at_most in accumulate(exactly))
+        return collision_threshold(self.directions, erf(sqrt(0.5)), self.miss_probability)
 
 
 def nearest_neighbours(
