@@ -4,30 +4,27 @@ Each document gets a *rate*, its expected number of copies. Its tokens count tow
 the classifier's posterior, and wholly towards its source. Projected gradient descent finds rates
 between 0 and a maximum whose expected totals are closest, in least squares, to the targets.
 
-A step moves every rate by its document's memberships times one small vector. The list of these
-vectors is therefore the whole state of the descent: any task can replay a document's rate from it,
-and no pass has to write the rates down.
+Each domain and each source is an *entry* of one table, so there may be any number of sources. A
+step moves every rate against the errors of its document's entries. These errors are therefore the
+whole state of the descent: any task can replay a rate from them, and no pass writes the rates down.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from itertools import product
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from staymetrics.functions.text import quoted
 from staymetrics.llm.domains import DomainClassifier
 from staymetrics.operators.frames import small_frame
-from staymetrics.sources.scratch import materialize
-
-# A mixture names at most this many sources. The smaller ones share a weight with the null source.
-MAX_SOURCES = 1_000
+from staymetrics.operators.skew import spread_join
+from staymetrics.sources.scratch import Store, materialize, workspace
 
 # The descent ends when the totals are this close to their targets, or move a tenth of it.
 TOLERANCE = 1e-3
@@ -36,45 +33,53 @@ MAX_PASSES = 50
 # Target weights: by name, or as an exponent on the present shares (1 keeps them, 0 levels them).
 Weights = Mapping[str | None, float] | float
 
+_SCALE = "greatest(natural_tokens, 1)"
+_ERROR = f"(expected_tokens - target_tokens) / {_SCALE}"
+
 _LOG = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class _Descent:
-    """The ``steps`` so far, each with an entry for every domain and then for every source."""
+    """The ``sizes`` of the steps so far, and the ``entries`` with their ``errors`` before each.
+
+    ``domain_errors`` repeats those of the domains, in their order, and travels with the tasks.
+    """
 
     start: float
     max_rate: float
-    steps: tuple[np.ndarray, ...] = ()
-
-    def last_rates(self, posteriors: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The rates before and after the last step. ``sources`` point into a step's entries."""
-        before = after = np.full(len(sources), self.start)
-        for step in self.steps:
-            moved = after - posteriors @ step[: posteriors.shape[1]] - step[sources]
-            before, after = after, np.clip(moved, 0, self.max_rate)
-        return before, after
-
-    def rate(self, posteriors: Column, source: Column) -> Column:
-        def rate(listed: pa.Array, sources: pa.Array) -> pa.Array:
-            return pa.array(self.last_rates(_matrix(listed), sources.to_numpy())[1])
-
-        return F.arrow_udf(rate, "double")(posteriors, source)
+    entries: DataFrame
+    domain_errors: Sequence[Sequence[float]] = ()
+    sizes: tuple[float, ...] = ()
+
+    def rated(self, rows: DataFrame) -> DataFrame:
+        """Add the ``rate`` for ``source`` and ``posteriors``, and its ``last_move``."""
+        start, max_rate, by_domain = float(self.start), self.max_rate, self.domain_errors
+        steps = [(size, [each[at] for each in by_domain]) for at, size in enumerate(self.sizes)]
+
+        def replay(listed: pa.Array, source_errors: pa.Array) -> pa.Array:
+            posteriors = _matrix(listed)
+            before = after = np.full(len(listed), start)
+            for (size, of_domains), of_source in zip(steps, _matrix(source_errors).T):
+                moved = after - size * (posteriors @ of_domains + of_source)
+                before, after = after, np.clip(moved, 0, max_rate)
+            return pa.StructArray.from_arrays([after, after - before], ["rate", "last_move"])
+
+        rates = F.arrow_udf(replay, "struct<rate: double, last_move: double>")
+        errors = F.coalesce("errors", F.array_repeat(F.lit(0.0), len(self.sizes)))
+        keyed = rows.withColumn("entry", _entry("source", F.col("source")))
+        joined = spread_join(keyed, self.entries.select("entry", "errors"), "entry", "left")
+        replayed = joined.withColumn("rates", rates("posteriors", errors))
+        return replayed.select(*rows.columns, "rates.*")
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates. ``members`` has the documents of the fit, and ``totals`` how well it went.
-
-    ``totals`` has the ``natural_tokens``, ``target_tokens`` and ``expected_tokens`` of each
-    ``name`` of each ``facet``, domain or source.
-    """
+    """Fitted rates. ``members`` has the documents of the fit, and ``totals`` how well it went."""
 
     classifier: DomainClassifier
-    sources: Sequence[str]
     descent: _Descent
     members: DataFrame
-    totals: DataFrame
 
     @classmethod
     def fit(
@@ -97,117 +102,125 @@ class Mixture:
             raise ValueError("the budget must be positive and at most max_rate")
         described = docs.select("doc_id", "source", classifier.describe().alias("described"))
         members = materialize(described.select("doc_id", "source", "described.*"))
-        sizes = members.where("source IS NOT NULL").groupBy("source").sum("n_tokens")
-        largest = sizes.orderBy(F.desc("sum(n_tokens)"), "source").limit(MAX_SOURCES)
-        domains, sources = classifier.domains, [row.source for row in largest.collect()]
-        names = [*product(["domain"], domains), *product(["source"], [*sources, None])]
-        entry = _source_entry(len(domains), sources).alias("entry")
-        coded = members.select("n_tokens", "posteriors", entry)
-
-        natural, _ = _expected_tokens(coded, _Descent(1.0, 1.0), len(names))
-        by_domain, by_source = np.split(natural, [len(domains)])
-        targets = budget * np.concatenate(
-            [
-                _targets(domain_weights, domains, by_domain),
-                _targets(source_weights, [*sources, None], by_source),
-            ]
+        with workspace(docs.sparkSession) as store:
+            natural = store(_by_entry(members, classifier.domains, natural_tokens="n_tokens"))
+            entries = (
+                _with_targets(natural, "domain", domain_weights, budget)
+                .union(_with_targets(natural, "source", source_weights, budget))
+                .withColumn("expected_tokens", F.col("natural_tokens") * budget)
+            )
+            best = _descend(members, classifier.domains, _Descent(budget, max_rate, entries), store)
+            return cls(classifier, replace(best, entries=materialize(best.entries)), members)
+
+    @property
+    def totals(self) -> DataFrame:
+        """The natural, target and expected tokens of each ``name`` of each ``facet``."""
+        return self.descent.entries.select(
+            "entry.*", "natural_tokens", "target_tokens", "expected_tokens"
         )
-        descent, expected = _descend(coded, _Descent(budget, max_rate), natural, targets)
-        totals = small_frame(
-            docs.sparkSession,
-            ((*name, *figures) for name, *figures in zip(names, natural, targets, expected)),
-            """facet string, name string,
-            natural_tokens double, target_tokens double, expected_tokens double""",
-        )
-        return cls(classifier, sources, descent, members, totals)
 
     def rates(self, seed: int = 0) -> DataFrame:
         """The ``members`` with their ``rate`` and the ``copies`` that ``sample`` makes of them."""
-        rated = self.members.withColumn("rate", self._rate(F.col("posteriors")))
-        return rated.withColumn("copies", _copies(F.col("rate"), seed))
+        rated = self.descent.rated(self.members).drop("last_move")
+        return rated.withColumn("copies", _copies(seed))
 
     def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
-        """The mixture: each row, unchanged, as often as its rate says. Nothing is shuffled.
+        """The mixture: each row, unchanged, as often as its rate says.
 
-        A hash of ``doc_id`` rounds the rate up or down, so every run draws the same rows.
+        A hash of ``doc_id`` rounds the rate up or down, so every run draws the same rows. A row of
+        a source that the fit has not seen gets its rate from its domains alone. Nothing is
+        shuffled, unless the sources are too many to broadcast.
         """
-        copies = _copies(self._rate(self.classifier.describe()["posteriors"]), seed)
-        row = F.struct(*map(quoted, docs.columns))
-        counted = docs.select(row.alias("row"), copies.alias("copies"))
-        return counted.selectExpr("row", "explode(array_repeat(0, copies))").select("row.*")
-
-    def _rate(self, posteriors: Column) -> Column:
-        entry = _source_entry(len(self.classifier.domains), self.sources)
-        return self.descent.rate(posteriors, entry)
+        row = F.struct(*map(quoted, docs.columns)).alias("row")
+        posteriors = self.classifier.describe()["posteriors"].alias("posteriors")
+        rated = self.descent.rated(docs.select(row, "doc_id", "source", posteriors))
+        copies = F.explode(F.array_repeat(F.lit(0), _copies(seed)))
+        return rated.select("row", copies).select("row.*")
 
 
-def _source_entry(first: int, sources: Sequence[str]) -> Column:
-    """The place of ``source`` among a step's entries; the last one if it is not named."""
-    place = F.array_position(F.lit(list(sources)).cast("array<string>"), F.col("source"))
-    return first + F.when(place > 0, place - 1).otherwise(len(sources))
+def _entry(facet: str, name: Column) -> Column:
+    """The key of a domain or source. As a struct it also matches where the name is null."""
+    return F.struct(F.lit(facet).alias("facet"), name.cast("string").alias("name")).alias("entry")
 
 
-def _copies(rate: Column, seed: int) -> Column:
+def _copies(seed: int) -> Column:
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("mixture"), F.lit(seed), "doc_id"), 32) / 2**32
-    return F.floor(rate + draw).cast("int")
-
-
-def _targets(weights: Weights, names: Sequence[str | None], natural: np.ndarray) -> np.ndarray:
-    """The present tokens, divided anew by the weights."""
-    named = isinstance(weights, Mapping)
-    wanted = np.array([weights.get(name, 0.0) for name in names]) if named else natural**weights
-    wanted = wanted * (natural > 0)
-    if not natural.any():
-        return natural
-    if wanted.min() < 0 or not wanted.any():
+    return F.floor(F.col("rate") + draw).cast("int")
+
+
+def _by_entry(members: DataFrame, domains: Sequence[str], **figures: str) -> DataFrame:
+    """The sums of SQL ``figures`` for each ``entry``, weighted by the members' shares in it."""
+    shares = [(_entry("source", F.col("source")), F.lit(1.0))]
+    for at, name in enumerate(domains):
+        shares.append((_entry("domain", F.lit(name)), F.col("posteriors")[at]))
+    listed = F.array(*(F.struct(entry, share.alias("share")) for entry, share in shares))
+    sums = (F.expr(f"sum(share * {figure})").alias(name) for name, figure in figures.items())
+    return members.select("*", F.inline(listed)).groupBy("entry").agg(*sums)
+
+
+def _with_targets(natural: DataFrame, facet: str, weights: Weights, budget: float) -> DataFrame:
+    """The entries of a facet with ``target_tokens``: the budget, divided by the weights."""
+    entries, weight = natural.where(F.col("entry.facet") == facet), F.col("given")
+    if isinstance(weights, Mapping):
+        given = small_frame(natural.sparkSession, weights.items(), "name string, given double")
+        entries = entries.join(given.select(_entry(facet, given["name"]), weight), "entry", "left")
+    else:
+        weight = F.pow("natural_tokens", weights)
+    weight = F.coalesce(F.when(F.col("natural_tokens") > 0, weight), F.lit(0.0))
+    summary = entries.agg(F.sum("natural_tokens"), F.sum(weight), F.min(weight))
+    tokens, total, least = summary.first()
+    if tokens and (least < 0 or not total):
         raise ValueError("weights must not be negative, and must name something that has tokens")
-    return natural.sum() * wanted / wanted.sum()
+    target = weight * (budget * tokens / total if tokens else 0.0)
+    return entries.select("entry", "natural_tokens", target.alias("target_tokens"))
 
 
 def _descend(
-    members: DataFrame, descent: _Descent, natural: np.ndarray, targets: np.ndarray
-) -> tuple[_Descent, np.ndarray]:
-    """The best steps found and their totals. Step sizes follow Barzilai and Borwein.
+    members: DataFrame, domains: Sequence[str], descent: _Descent, store: Store
+) -> _Descent:
+    """The best steps found, each from one pass. Step sizes follow Barzilai and Borwein.
 
     Each squared error is divided by its natural total, and each document's gradient by its tokens.
     With two facets the curvature is then at most 2, so that a first step of one half is safe.
     """
-    scale = np.maximum(natural, 1)
-    totals, size = descent.start * natural, 0.5
-    tried = [(descent, totals)]
-    while len(tried) <= MAX_PASSES and np.abs((totals - targets) / scale).max() > TOLERANCE:
-        steps = (*descent.steps, size * (totals - targets) / scale)
-        descent, earlier = _Descent(descent.start, descent.max_rate, steps), totals
-        totals, movement = _expected_tokens(members, descent, len(targets))
-        tried.append((descent, totals))
-        if np.abs((totals - earlier) / scale).max() < TOLERANCE / 10:
+    unmoved = ("array_repeat(0D, 0) AS errors", "0D AS change", "0D AS movement")
+    entries, tried = descent.entries.selectExpr("*", *unmoved), []
+    while True:
+        entries = store(entries.withColumn("errors", F.array_append("errors", F.expr(_ERROR))))
+        found = _progress(entries)
+        errors = [found.domain_errors.get(name, [0.0]) for name in domains]
+        descent = replace(descent, entries=entries, domain_errors=errors)
+        tried.append((found, descent))
+        stalled = descent.sizes and found.greatest_change < TOLERANCE / 10
+        if stalled or found.worst <= TOLERANCE or len(descent.sizes) == MAX_PASSES:
             break
-        size = movement / ((totals - earlier) ** 2 / scale).sum()
-    descent, totals = min(tried, key=lambda found: ((found[1] - targets) ** 2 / scale).sum())
-    if (worst := np.abs((totals - targets) / scale).max()) > 10 * TOLERANCE:
-        _LOG.warning("a target is missed by %.0f%% of the tokens available for it", 100 * worst)
-    return descent, totals
-
-
-def _expected_tokens(
-    members: DataFrame, descent: _Descent, entries: int
-) -> tuple[np.ndarray, float]:
-    """One pass: the totals by entry, and the token-weighted squared length of the last step."""
-
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(entries + 1)
-        for batch in batches:
-            tokens, sources = batch["n_tokens"].to_numpy(), batch["entry"].to_numpy()
-            posteriors = _matrix(batch["posteriors"])
-            before, rates = descent.last_rates(posteriors, sources)
-            sums += np.bincount(sources, tokens * rates, len(sums))
-            sums[: posteriors.shape[1]] += (tokens * rates) @ posteriors
-            sums[-1] += tokens @ (rates - before) ** 2
-        yield pa.record_batch({"entry": np.arange(len(sums)), "total": sums})
-
-    by_task = members.mapInArrow(add_up, "entry bigint, total double")
-    found = dict(by_task.groupBy("entry").sum("total").collect())
-    return np.array([found.get(entry, 0.0) for entry in range(entries)]), found.get(entries, 0.0)
+        descent = replace(descent, sizes=(*descent.sizes, found.size if descent.sizes else 0.5))
+        figures = {"reached": "n_tokens * rate", "movement": "n_tokens * last_move * last_move"}
+        entries = (
+            entries.drop("movement")
+            .join(_by_entry(descent.rated(members), domains, **figures), "entry")
+            .selectExpr(
+                *("entry", "natural_tokens", "target_tokens", "reached AS expected_tokens"),
+                *("errors", "reached - expected_tokens AS change", "movement"),
+            )
+        )
+    found, descent = min(tried, key=lambda attempt: attempt[0].loss)
+    if found.worst > 10 * TOLERANCE:
+        _LOG.warning("a target is missed by %.0f%% of the tokens available", 100 * found.worst)
+    return descent
+
+
+def _progress(entries: DataFrame) -> Row:
+    """How far the entries are from their targets, and the ``size`` for the next step."""
+    return entries.selectExpr(
+        f"sum(pow({_ERROR}, 2) * {_SCALE}) AS loss",
+        f"coalesce(max(abs({_ERROR})), 0) AS worst",
+        f"max(abs(change) / {_SCALE}) AS greatest_change",
+        f"""try_divide(sum(movement) FILTER (WHERE entry.facet = 'source'),
+            sum(change * change / {_SCALE})) AS size""",
+        """map_from_entries(collect_list(struct(entry.name, errors))
+            FILTER (WHERE entry.facet = 'domain')) AS domain_errors""",
+    ).first()
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:

@@ -60,6 +60,26 @@ def test_expected_totals_meet_the_targets_and_the_sample_follows_the_rates(docs,
     assert bag(sample.select("doc_id")) == drawn
 
 
+def test_each_of_thousands_of_sources_meets_its_own_target(spark, classifier, settings):
+    sizes = {f"site{n}": 1 + n % 4 for n in range(3_000)}
+    rows = [(n, "the " * size, None, source) for n, (source, size) in enumerate(sizes.items())]
+    rows += [(-n, "the", None, "hot") for n in range(1, 2_501)]
+    docs = documents(spark, rows, COLUMNS)
+    mixture = Mixture.fit(docs, classifier, 1.0, 0.5)
+
+    sizes["hot"] = 2_500
+    unit = sum(sizes.values()) / sum(size**0.5 for size in sizes.values())
+    rates = mixture.rates().collect()
+    assert [row.rate for row in rates] == pytest.approx(
+        [unit / sizes[row.source] ** 0.5 for row in rates], abs=0.005
+    )
+    unseen = documents(spark, [(n, "the", None, "new") for n in range(100)], COLUMNS)
+    assert mixture.sample(unseen).count() == 100
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    drawn = Counter((row.doc_id,) for row in rates for _ in range(row.copies))
+    assert bag(mixture.sample(docs).select("doc_id")) == drawn
+
+
 def test_a_target_out_of_reach_is_approached_within_the_bounds(docs, classifier, caplog):
     mixture = Mixture.fit(docs, classifier, 1.0, {"news": 1}, budget=0.9, max_rate=1)
     rows = mixture.rates().collect()
