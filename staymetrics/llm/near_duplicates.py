@@ -11,13 +11,15 @@ a few others, which connects such a group. The full join then skips all pairs wi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staymetrics.functions.text import quoted
 from staymetrics.llm.batches import text_function
-from staymetrics.llm.corpus import texts_of
+from staymetrics.llm.corpus import texts_of, whole_text
 from staymetrics.llm.minhash import MinHash
 from staymetrics.operators.components import connected_components
+from staymetrics.operators.frames import stack
 from staymetrics.operators.skew import spread_join
 from staymetrics.sources.scratch import Store, materialize, workspace
 
@@ -62,11 +64,30 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """One unchanged row for each group. Rows without an id are in no group and all stay."""
+    """One unchanged row for each group. Rows without an id are in no group and all stay.
+
+    Of the rows with one id, one whose text stood for it in the comparison stays, always the same.
+    """
     kept = near_duplicate_groups(docs, minhash).where("kept").select("doc_id")
-    named = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    survivors = named.join(kept, named["doc_id"] == kept["doc_id"], "left_semi")
-    return survivors.union(docs.where("doc_id IS NULL"))
+    row = F.struct(*map(quoted, docs.columns)).alias("row")
+    rows = docs.select(F.col("doc_id").cast("bigint"), row)
+    repeated = rows.groupBy("doc_id").count().where("count > 1")
+    kept_repeated = materialize(kept.join(repeated, "doc_id", "left_semi"))
+    kept_single = materialize(kept.join(kept_repeated, "doc_id", "left_anti"))
+    standing = F.struct(_as_sketched(), F.xxhash64(F.col("row").cast("string")))
+    chosen = (
+        rows.join(kept_repeated, "doc_id", "left_semi")
+        .withColumn("shingles", text_function(minhash.shingles, "binary")(whole_text("row.text")))
+        .groupBy("row.doc_id")
+        .agg(F.max_by("row", standing).alias("row"))
+    )
+    single, unnamed = rows.join(kept_single, "doc_id", "left_semi"), rows.where("doc_id IS NULL")
+    return stack(part.select("row") for part in (single, chosen, unnamed)).select("row.*")
+
+
+def _as_sketched() -> Column:
+    """Orders the ``shingles`` of the rows with one id as their sketches are ordered."""
+    return F.struct(F.length("shingles"), F.sha2("shingles", 256))
 
 
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -133,12 +154,11 @@ def _records(sketches: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
 
 def _sets(texts: DataFrame, records: DataFrame, minhash: MinHash) -> DataFrame:
     """The full ``shingles`` of the records, computed again rather than kept for every document."""
-    as_sketched = F.struct(F.length("shingles"), F.sha2("shingles", 256))
     return (
         texts.join(records.select("doc_id"), "doc_id")
         .withColumn("shingles", text_function(minhash.shingles, "binary")("text"))
         .groupBy("doc_id")
-        .agg(F.max_by("shingles", as_sketched).alias("shingles"))
+        .agg(F.max_by("shingles", _as_sketched()).alias("shingles"))
     )
 
 

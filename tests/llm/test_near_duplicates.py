@@ -79,7 +79,11 @@ def test_odd_rows(spark):
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose(1, 100)
     kept = [(1, text), (4, None), (5, None), (None, text), (None, text)]
-    docs = documents(spark, [*kept, (1, text), (2, text.upper()), (3, f"{text} more")])
+    dropped = [(1, text), (2, text.upper()), (3, f"{text} more")]
+    # A longer text stands for each of these ids, so the copies under the same ids must go.
+    kept += [(n, prose(n, 150)) for n in range(10, 30)]
+    dropped += [(n, text) for n in range(10, 30)]
+    docs = documents(spark, [*dropped, *kept])
     assert bag(drop_near_duplicates(docs)) == bag(documents(spark, kept))
 
 
