@@ -26,11 +26,13 @@ class WordwiseTokenizer:
     """Gives the same ids as the tokenizer that ``definition`` (its JSON text) describes.
 
     A plain byte-level tokenizer never merges across the start of a word or between a letter and a
-    punctuation mark, so texts are cut there. Any other kind of tokenizer gets whole texts.
+    punctuation mark, so texts are cut there. Any other kind of tokenizer gets whole texts. The
+    spelling of a special token is ordinary text, so that no document can pose as a boundary.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts = _safe_cuts(json.loads(definition))

@@ -27,7 +27,9 @@ TRICKY_TEXT = st.lists(st.sampled_from(TRICKY), max_size=14).map("".join)
 
 @pytest.fixture(scope="module")
 def library():
-    return Tokenizer.from_file(tokenizer_file(TOKENIZER))
+    tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER))
+    tokenizer.encode_special_tokens = True
+    return tokenizer
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +68,12 @@ def test_cutting_texts_into_words_changes_no_id(library, wordwise, texts):
     assert ids_by_text(wordwise, texts) == expected
 
 
+def test_a_text_cannot_spell_a_special_token(library, wordwise):
+    text = "one <|endoftext|> two"
+    (ids,) = ids_by_text(wordwise, [text])
+    assert library.token_to_id("<|endoftext|>") not in ids and library.decode(ids) == text
+
+
 def test_a_tokenizer_that_alters_its_input_gets_whole_texts(library):
     definition = json.loads(library.to_str())
     definition["pre_tokenizer"]["add_prefix_space"] = True
