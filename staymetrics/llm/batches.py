@@ -43,19 +43,20 @@ def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``text`` column holds about ``SLICE_BYTES``."""
-    return (batch[run] for batch in batches for run in _text_runs(batch["text"]))
+    return (batch[run] for batch in batches for run in text_runs(batch["text"]))
 
 
 def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that applies ``compute`` to slices of texts."""
 
     def by_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[run]) for run in _text_runs(texts)])
+        return pa.concat_arrays([compute(texts[run]) for run in text_runs(texts)])
 
     return F.arrow_udf(by_slices, returns)
 
 
-def _text_runs(texts: pa.Array) -> Iterator[slice]:
+def text_runs(texts: pa.Array) -> Iterator[slice]:
+    """Consecutive runs of whole texts, each of about ``SLICE_BYTES``."""
     return runs(pc.binary_length(texts).to_numpy() + ROW_BYTES, SLICE_BYTES)
 
 

@@ -10,7 +10,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from staymetrics.llm.batches import Words, hashed, owners_of, packed, text_function, unpacked
+from staymetrics.llm.batches import (
+    Words,
+    hashed,
+    owners_of,
+    packed,
+    text_function,
+    text_runs,
+    unpacked,
+)
 from staymetrics.llm.corpus import labelled_sample, whole_text
 from staymetrics.sources.scratch import workspace
 
@@ -69,6 +77,11 @@ class DomainClassifier:
         returns = "struct<n_tokens: bigint, posteriors: array<double>>"
         return text_function(partial(_described, self.weights), returns)(whole_text())
 
+    def posteriors(self, texts: pa.Array) -> np.ndarray:
+        """The same posteriors within a task: one row for each text, none of them null."""
+        features = (_features(texts[run])[0] for run in text_runs(texts))
+        return np.concatenate([_softmax(part @ self.weights) for part in features])
+
 
 def _described(weights: np.ndarray, texts: pa.Array) -> pa.Array:
     features, lengths = _features(texts)

@@ -12,7 +12,7 @@ whole state of the descent: any task can replay a rate from them, and no pass wr
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from staymetrics.functions.text import quoted
+from staymetrics.llm.corpus import whole_text
 from staymetrics.llm.domains import DomainClassifier
 from staymetrics.operators.frames import small_frame
 from staymetrics.operators.skew import spread_join
@@ -52,14 +53,20 @@ class _Descent:
     domain_errors: Sequence[Sequence[float]] = ()
     sizes: tuple[float, ...] = ()
 
-    def rated(self, rows: DataFrame) -> DataFrame:
+    def rated(self, members: DataFrame) -> DataFrame:
         """Add the ``rate`` for ``source`` and ``posteriors``, and its ``last_move``."""
+        return self.rated_by(members, F.col("posteriors"), _matrix)
+
+    def rated_by(
+        self, rows: DataFrame, evidence: Column, posteriors_of: Callable[[pa.Array], np.ndarray]
+    ) -> DataFrame:
+        """The same with posteriors computed on the way, so that a task needs one Python worker."""
         start, max_rate, by_domain = float(self.start), self.max_rate, self.domain_errors
         steps = [(size, [each[at] for each in by_domain]) for at, size in enumerate(self.sizes)]
 
-        def replay(listed: pa.Array, source_errors: pa.Array) -> pa.Array:
-            posteriors = _matrix(listed)
-            before = after = np.full(len(listed), start)
+        def replay(values: pa.Array, source_errors: pa.Array) -> pa.Array:
+            posteriors = posteriors_of(values)
+            before = after = np.full(len(values), start)
             for (size, of_domains), of_source in zip(steps, _matrix(source_errors).T):
                 moved = after - size * (posteriors @ of_domains + of_source)
                 before, after = after, np.clip(moved, 0, max_rate)
@@ -69,7 +76,7 @@ class _Descent:
         errors = F.coalesce("errors", F.array_repeat(F.lit(0.0), len(self.sizes)))
         keyed = rows.withColumn("entry", _entry("source", F.col("source")))
         joined = spread_join(keyed, self.entries.select("entry", "errors"), "entry", "left")
-        replayed = joined.withColumn("rates", rates("posteriors", errors))
+        replayed = joined.withColumn("rates", rates(evidence, errors))
         return replayed.select(*rows.columns, "rates.*")
 
 
@@ -131,9 +138,8 @@ class Mixture:
         a source that the fit has not seen gets its rate from its domains alone. Nothing is
         shuffled, unless the sources are too many to broadcast.
         """
-        row = F.struct(*map(quoted, docs.columns)).alias("row")
-        posteriors = self.classifier.describe()["posteriors"].alias("posteriors")
-        rated = self.descent.rated(docs.select(row, "doc_id", "source", posteriors))
+        rows = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), "doc_id", "source")
+        rated = self.descent.rated_by(rows, whole_text("row.text"), self.classifier.posteriors)
         copies = F.explode(F.array_repeat(F.lit(0), _copies(seed)))
         return rated.select("row", copies).select("row.*")
 

@@ -10,6 +10,7 @@ from staymetrics.llm.domains import DomainClassifier
 from staymetrics.llm.mixing import Mixture
 from tests.compare import bag
 from tests.llm.corpora import documents, odd_rows, prose, words_of
+from tests.plans import plan_of
 
 COLUMNS = ", lang string, source string"
 
@@ -75,6 +76,7 @@ def test_each_of_thousands_of_sources_meets_its_own_target(spark, classifier, se
     )
     unseen = documents(spark, [(n, "the", None, "new") for n in range(100)], COLUMNS)
     assert mixture.sample(unseen).count() == 100
+    assert plan_of(mixture.sample(unseen)).count("ArrowEvalPython") == 1
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     drawn = Counter((row.doc_id,) for row in rates for _ in range(row.copies))
     assert bag(mixture.sample(docs).select("doc_id")) == drawn
