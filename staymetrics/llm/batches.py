@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # How much text is worked on at once. A longer text is never cut, so it alone can exceed this.
@@ -23,6 +24,27 @@ SLICE_BYTES = 2 << 20
 # What each row counts besides its text, which holds a slice to 4,096 rows.
 ROW_BYTES = 512
 
+_Source = TypeVar("_Source")
+_Built = TypeVar("_Built")
+
+
+def per_worker(
+    spark: SparkSession, build: Callable[[_Source], _Built], source: _Source
+) -> Callable[[], _Built]:
+    """A function that gives a task ``build(source)``, which each Python worker builds only once.
+
+    A worker keeps a broadcast between tasks that use it, and with it whatever was added to it.
+    """
+    shared = spark.sparkContext.broadcast({"source": source})
+
+    def built() -> _Built:
+        held = shared.value
+        if "built" not in held:
+            held["built"] = build(held["source"])
+        return held["built"]
+
+    return built
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The offsets of sequences with these lengths."""

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from staymetrics.llm.batches import offsets_of, packed, text_slices
+from staymetrics.llm.batches import offsets_of, packed, per_worker, text_slices
 from staymetrics.llm.corpus import texts_of
-from staymetrics.llm.tokenizing import WordwiseTokenizer
+from staymetrics.llm.tokenizing import wordwise_tokenizer
 from staymetrics.llm.wavelet import BitPlane, WaveletMatrix
+from staymetrics.llm.word_memory import WordMemory
 
 SHARD_TOKENS = 1 << 21
 
@@ -61,17 +62,13 @@ class TokenStore:
         null ids come first, rows with one id follow each other, and a null or empty text is the
         end id alone. No rows give an empty store. Other columns are ignored.
         """
-        # A worker keeps a broadcast between tasks, and with it the words its tokenizer has seen.
         definition = Path(tokenizer_path).read_text(encoding="utf-8")
-        per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+        tokenizer = per_worker(docs.sparkSession, wordwise_tokenizer, definition)
         columns = StructType.fromDDL(_SHARD_COLUMNS)
         arrow_columns = to_arrow_schema(columns)
 
         def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held = per_worker.value
-            if "tokenizer" not in held:
-                held["tokenizer"] = WordwiseTokenizer(held["definition"])
-            for shard in _shard_rows(_encoded(batches, held["tokenizer"], end_id), shard_tokens):
+            for shard in _shard_rows(_encoded(batches, tokenizer(), end_id), shard_tokens):
                 yield pa.RecordBatch.from_pylist([shard], arrow_columns)
 
         # The input partition only spreads exact repeats, whose order cannot matter.
@@ -141,7 +138,7 @@ class TokenStore:
 
 
 def _encoded(
-    batches: Iterable[pa.RecordBatch], tokenizer: WordwiseTokenizer, end_id: int
+    batches: Iterable[pa.RecordBatch], tokenizer: WordMemory, end_id: int
 ) -> Iterator[tuple[int | None, np.ndarray]]:
     for batch in text_slices(batches):
         ids, offsets = tokenizer.encode(batch["text"])

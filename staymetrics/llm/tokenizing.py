@@ -3,71 +3,35 @@
 from __future__ import annotations
 
 import json
-import string
 
 import numpy as np
-import pyarrow as pa
 from tokenizers import Tokenizer
 
-from staymetrics.llm.batches import packed, unpacked
+from staymetrics.llm.word_memory import WordMemory, no_cuts, word_cuts
 
-# The memory of encoded words is emptied when it holds about this much.
+# How much a worker remembers of the words that it has encoded.
 MEMORY_BYTES = 192 << 20
-_ENTRY_BYTES = 120
 
-# The first bytes of white space in UTF-8.
-_ASCII_SPACE = b" \t\n\v\f\r"
-_OTHER_SPACE = b"\xc2\xe1\xe2\xe3"
 
-_BEFORE, _BETWEEN = 1, 2
+def wordwise_tokenizer(definition: str) -> WordMemory:
+    """An encoder with the ids of the tokenizer that ``definition`` (its JSON text) describes.
 
-
-class WordwiseTokenizer:
-    """Gives the same ids as the tokenizer that ``definition`` (its JSON text) describes.
-
-    A plain byte-level tokenizer never merges across the start of a word or between a letter and a
-    punctuation mark, so texts are cut there. Any other kind of tokenizer gets whole texts. The
-    spelling of a special token is ordinary text, so that no document can pose as a boundary.
+    A plain byte-level tokenizer gets single words, and any other kind whole texts. No special
+    tokens are added, and their spellings are ordinary text, so no document can pose as a boundary.
     """
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cuts = _safe_cuts(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the texts, without special tokens around them, and their offsets."""
-        data, text_offsets = unpacked(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[text_offsets] = True
-        rules = self._cuts.take((data[:-1].astype(np.uint16) << 8) | data[1:])
-        rules[is_cut[1:-1]] = 0
-        is_cut[:-2] |= rules == _BEFORE
-        is_cut[1:-1] |= rules == _BETWEEN
-        cuts = np.flatnonzero(is_cut)
-
-        words = packed(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        encoded = [self._known.get(word) or self._ask(word) for word in distinct]
-        ids, word_offsets = unpacked(pa.array(encoded, pa.binary()).take(words.indices), "<u4")
-        return ids, word_offsets[np.searchsorted(cuts, text_offsets)]
+    def encode_word(word: str) -> bytes:
+        return np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _ask(self, word: bytes) -> bytes:
-        if self._known_bytes > MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self._known[word] = np.array(ids, "<u4").tobytes()
-        self._known_bytes += _ENTRY_BYTES + len(word) + 4 * len(ids)
-        return self._known[word]
+    return WordMemory(encode_word, _safe_cuts(json.loads(definition)), MEMORY_BYTES)
 
 
 def _safe_cuts(definition: dict) -> np.ndarray:
-    """For each pair of bytes, whether a text may be cut ``_BEFORE`` or ``_BETWEEN`` them."""
-    cuts = np.zeros((256, 256), np.uint8)
+    """The cuts that change no id of this tokenizer and divide none of its added tokens."""
     splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     if (
         definition["normalizer"]
@@ -76,12 +40,9 @@ def _safe_cuts(definition: dict) -> np.ndarray:
         or not splitter.get("use_regex", True)
         or any(token[rule] for token in added for rule in ("lstrip", "rstrip", "single_word"))
     ):
-        return cuts.ravel()
-    cuts[list(_ASCII_SPACE), 0x21:] = _BEFORE
-    cuts[:, list(_OTHER_SPACE)] = 0
-    letters, marks = (list(kind.encode()) for kind in (string.ascii_letters, string.punctuation))
-    cuts[np.ix_(letters, marks)] = _BETWEEN
+        return no_cuts()
+    cuts = word_cuts()
     for spelling in (list(token["content"].encode()) for token in added):
         cuts[:, spelling[0]] = 0
         cuts[spelling[:-1], spelling[1:]] = 0
-    return cuts.ravel()
+    return cuts

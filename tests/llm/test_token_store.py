@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from staymetrics.llm.corpus import tokenizer_file
 from staymetrics.llm.token_store import TokenStore
-from staymetrics.llm.tokenizing import WordwiseTokenizer
+from staymetrics.llm.tokenizing import wordwise_tokenizer
 from staymetrics.llm.wavelet import WaveletMatrix
 from tests.compare import bag
 from tests.llm.corpora import documents, odd_rows, prose
@@ -34,7 +34,7 @@ def library():
 
 @pytest.fixture(scope="module")
 def wordwise(library):
-    return WordwiseTokenizer(library.to_str())
+    return wordwise_tokenizer(library.to_str())
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +79,7 @@ def test_a_tokenizer_that_alters_its_input_gets_whole_texts(library):
     definition["pre_tokenizer"]["add_prefix_space"] = True
     text = "one,two\nthree"
     expected = Tokenizer.from_str(json.dumps(definition)).encode(text).ids
-    assert ids_by_text(WordwiseTokenizer(json.dumps(definition)), [text]) == [expected]
+    assert ids_by_text(wordwise_tokenizer(json.dumps(definition)), [text]) == [expected]
 
 
 def test_documents_come_back_whole_and_in_id_order(library, written):
