@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Iterable, Iterator, Mapping
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 from math import inf
 from pathlib import Path
@@ -22,17 +22,21 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymetrics.llm.batches import packed, text_slices, unpacked
+from staymetrics.llm.batches import packed, per_worker, text_slices, unpacked
 from staymetrics.llm.corpus import texts_of
+from staymetrics.llm.word_memory import WordMemory, no_cuts, word_cuts
 
 # The usual split of byte-level vocabularies: contractions, words, numbers, marks and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# How many answers a task remembers, for pairs of tokens and for pieces up to the given length.
+# How many answers a worker remembers, for pairs of tokens and for pieces up to the given length.
 REMEMBERED_PAIRS = 1 << 18
-REMEMBERED_PIECES = 1 << 18
+REMEMBERED_PIECES = 1 << 16
 REMEMBERED_LENGTH = 40
 
+# How much it remembers of whole words, which then need not even be split.
+MEMORY_BYTES = 64 << 20
+
 
 def read_ranks(path: str) -> dict[str, int]:
     """The rank of each token of a ``.tiktoken`` file, with its bytes as Latin-1 characters."""
@@ -50,13 +54,14 @@ def encode_documents(
     ids pass through, and other columns are ignored. Nothing is shuffled. What counts as a letter
     follows the Unicode version of the installed ``regex`` package.
     """
-    ranks = read_ranks(ranks_path)
+    spark, ranks = docs.sparkSession, read_ranks(ranks_path)
+    encoder = per_worker(spark, partial(wordwise_encoder, pattern=pattern), ranks)
+    spellings = per_worker(spark, _spellings, ranks)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, spellings = BacktrackingEncoder(ranks, pattern), _spellings(ranks)
         for batch in text_slices(batches):
-            ids = pa.array(map(encoder.encode, batch["text"].to_pylist()), pa.binary())
-            decoded = {"decoded": _decoded(ids, spellings)} if round_trip else {}
+            ids = packed(*encoder().encode(batch["text"]))
+            decoded = {"decoded": _decoded(ids, spellings())} if round_trip else {}
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, **decoded})
 
     columns = "doc_id bigint, ids binary" + (", decoded binary" if round_trip else "")
@@ -66,18 +71,23 @@ def encode_documents(
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id`` and the ``decoded`` bytes of ``ids`` (null: none). An unknown id is an error."""
-    ranks = read_ranks(ranks_path)
+    spellings = per_worker(encoded.sparkSession, _spellings, read_ranks(ranks_path))
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spellings = _spellings(ranks)
         for batch in batches:
-            decoded = _decoded(batch["ids"], spellings)
+            decoded = _decoded(batch["ids"], spellings())
             yield pa.record_batch({"doc_id": batch["doc_id"], "decoded": decoded})
 
     rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "coalesce(ids, X'') AS ids")
     return rows.mapInArrow(decode, "doc_id bigint, decoded binary")
 
 
+def wordwise_encoder(ranks: Mapping[str, int], pattern: str = SPLIT_PATTERN) -> WordMemory:
+    """An encoder for arrays of texts. Only the usual pattern is known to split between words."""
+    cuts = word_cuts() if pattern == SPLIT_PATTERN else no_cuts()
+    return WordMemory(BacktrackingEncoder(ranks, pattern).encode, cuts, MEMORY_BYTES)
+
+
 class BacktrackingEncoder:
     """Encodes texts by the ``ranks`` of a vocabulary that has every single byte."""
 

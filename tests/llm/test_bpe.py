@@ -4,39 +4,64 @@ import string
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from staymetrics.llm import bpe
+from staymetrics.llm.batches import packed
 from staymetrics.llm.corpus import tokenizer_file
 from staymetrics.llm.recipe import BPE_RANKS
 from tests.compare import bag
 from tests.llm.corpora import documents, odd_rows
 
+TEXTS = st.text(string.printable + "\x00\x1c\x85  éßñжש漢😀²́") | st.text("etaoin ")
 
-def merging(ranks):
+
+def merging(ranks, pattern=bpe.SPLIT_PATTERN):
     by_bytes = {token.encode("latin-1"): rank for token, rank in ranks.items()}
-    library = tiktoken.Encoding(
-        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=by_bytes, special_tokens={}
-    )
+    library = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=by_bytes, special_tokens={})
     return lambda text: np.array(library.encode_ordinary(text), "<u4").tobytes()
 
 
 @pytest.fixture(scope="module")
-def encoders():
-    ranks = bpe.read_ranks(tokenizer_file(BPE_RANKS))
+def ranks():
+    return bpe.read_ranks(tokenizer_file(BPE_RANKS))
+
+
+@pytest.fixture(scope="module")
+def encoders(ranks):
     return bpe.BacktrackingEncoder(ranks).encode, merging(ranks)
 
 
+@pytest.fixture(scope="module")
+def wordwise(ranks):
+    return bpe.wordwise_encoder(ranks)
+
+
 @settings(deadline=None, max_examples=500)
-@given(st.text(string.printable + "\x00\x1c\x85  éßñжש漢😀²́") | st.text("etaoin "))
+@given(TEXTS)
 def test_ids_are_those_of_the_merges(encoders, text):
     backtracking, library = encoders
     assert backtracking(text) == library(text)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(TEXTS | st.text(" \n\t'sl.1é\xa0\u2003")))
+def test_cutting_texts_into_words_changes_no_id(encoders, wordwise, texts):
+    _, library = encoders
+    ids = packed(*wordwise.encode(pa.array(texts, pa.string())))
+    assert ids.to_pylist() == [library(text) for text in texts]
+
+
+def test_another_pattern_is_matched_on_whole_texts(ranks):
+    text, by_threes = "what is the use of it, then?", "(?s).{1,3}"
+    ids, _ = bpe.wordwise_encoder(ranks, by_threes).encode(pa.array([text]))
+    assert ids.tobytes() == merging(ranks, by_threes)(text)
+
+
 @settings(deadline=None, max_examples=100)
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", max_size=30))
 @example(["aaa"], "aaaa")
