@@ -3,6 +3,9 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given. A null text counts as empty but stays
 null, rows that repeat an id become one at the second stage, and no rows in give no rows out.
+
+Executors keep the buffers of one stage through the next, so the stages that run Python bound the
+size of the session's Arrow batches.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staymetrics.llm import recipe
+from staymetrics.llm.batches import limit_batches
 from staymetrics.llm.bpe import encode_documents
 from staymetrics.llm.corpus import read_table, tokenizer_file
 from staymetrics.llm.credentials import mask_credentials
@@ -19,11 +23,13 @@ from staymetrics.sources.scratch import materialize, workspace
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, after fitting it to the ``labels`` table."""
+    limit_batches(spark)
     return recipe.quality_classifier(docs, read_table(spark, sf_dir, "labels")).accepted(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of exact and near duplicates."""
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -34,11 +40,13 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out the large sources and languages until each has its target share of the tokens."""
+    limit_batches(spark)
     return recipe.balanced_mixture(docs).sample(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, the BPE ``ids``, ``n_tokens`` and the SHA-256 of what the ids decode to."""
+    limit_batches(spark)
     encoded = encode_documents(docs, tokenizer_file(recipe.BPE_RANKS), round_trip=True)
     return encoded.selectExpr("doc_id", "ids", "n_tokens", "sha2(decoded, 256) AS decoded_sha256")
 

@@ -24,10 +24,20 @@ SLICE_BYTES = 2 << 20
 # What each row counts besides its text, which holds a slice to 4,096 rows.
 ROW_BYTES = 512
 
+# How much a Python worker is sent at once. The executor holds several copies outside its heap.
+BATCH_BYTES = 8 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _Source = TypeVar("_Source")
 _Built = TypeVar("_Built")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches by ``BATCH_BYTES`` from now on, unless it sets a bound."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def per_worker(
     spark: SparkSession, build: Callable[[_Source], _Built], source: _Source
 ) -> Callable[[], _Built]:

@@ -2,10 +2,12 @@
 
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from staymetrics.llm.batches import BATCH_BYTES, BATCH_SETTING, limit_batches
 from staymetrics.llm.corpus import read_table
 from staymetrics.operators.frames import small_frame
 from staymetrics.sources.scratch import materialize
@@ -50,6 +52,20 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert {n: row.decoded_sha256 for n, row in encoded.items()} == digests
 
 
+@pytest.mark.parametrize("own_bound", [None, 2 * BATCH_BYTES])
+def test_batches_are_limited_unless_the_session_has_its_own_bound(spark, own_bound):
+    session, row_bytes = spark.newSession(), BATCH_BYTES // 8
+    if own_bound:
+        session.conf.set(BATCH_SETTING, str(own_bound))
+    limit_batches(session)
+    texts = session.range(0, 24, 1, 1).selectExpr(f"repeat(string(id % 2), {row_bytes}) AS text")
+    sizes = texts.mapInArrow(
+        lambda batches: (pa.record_batch({"size": [batch.nbytes]}) for batch in batches),
+        "size bigint",
+    )
+    assert max(sizes.collect()).size == pytest.approx(own_bound or BATCH_BYTES, abs=row_bytes)
+
+
 def test_no_documents(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], []))
     assert result.columns == ["doc_id", "ids", "n_tokens", "decoded_sha256"] and result.isEmpty()
