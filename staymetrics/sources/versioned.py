@@ -101,10 +101,13 @@ class VersionedTable:
         parts = (self.latest() if version is None else self._kept_from(version)[0]).parts
         if keys is not None and parts:
             keys = materialize(keys.distinct())
-            touched = self._bucketed(keys).select(_BUCKET).distinct().collect()
-            parts = {str(bucket): parts.get(str(bucket), {}) for (bucket,) in touched}
+            parts = self._touched(parts, keys)
         return self._folded(parts, keys)
 
+    def read_buckets_of(self, keys: DataFrame) -> DataFrame:
+        """All rows of the buckets that the ``keys`` fall into, read in the session of the keys."""
+        return self._folded(self._touched(self.latest().parts, keys), spark=keys.sparkSession)
+
     def added_since(self, version: int) -> DataFrame:
         """The additions after a kept version, folded among themselves."""
         added: dict[str, list[str]] = {}
@@ -134,16 +137,26 @@ class VersionedTable:
                 parts[bucket] = rest | merged
             self._publish(Commit(latest.version + 1, latest.label, None, parts))
 
+    def _touched(
+        self, parts: Mapping[str, Mapping[str, int]], keys: DataFrame
+    ) -> dict[str, Mapping[str, int]]:
+        touched = self._bucketed(keys).select(_BUCKET).distinct().collect()
+        return {str(bucket): parts.get(str(bucket), {}) for (bucket,) in touched}
+
     def _folded(
-        self, parts: Mapping[str, Collection[str]], keys: DataFrame | None = None
+        self,
+        parts: Mapping[str, Collection[str]],
+        keys: DataFrame | None = None,
+        spark: SparkSession | None = None,
     ) -> DataFrame:
         """The rows of the parts. Only buckets with several parts are folded."""
+        spark = spark or self._spark
 
         def rows_of(buckets: Iterable[str]) -> DataFrame:
             paths = [self._part_path(name, bucket) for bucket in buckets for name in parts[bucket]]
             if not paths:
-                return small_frame(self._spark, [], self._schema)
-            rows = self._spark.read.schema(self._schema).parquet(*paths)
+                return small_frame(spark, [], self._schema)
+            rows = spark.read.schema(self._schema).parquet(*paths)
             return rows if keys is None else spread_join(rows, keys, keys.columns, "left_semi")
 
         several = {bucket for bucket, held in parts.items() if self._fold and len(held) > 1}

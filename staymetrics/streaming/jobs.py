@@ -17,6 +17,8 @@ from staymetrics.analytics import metrics
 from staymetrics.analytics.guests import REPEAT_WITHIN_DAYS, dated
 from staymetrics.incremental.bookings import CHANGE_ORDER, is_delete
 from staymetrics.operators.cleaning import apply_types, complete_rows, to_raw
+from staymetrics.operators.frames import stack
+from staymetrics.operators.sizing import small_tasks
 from staymetrics.schemas import (
     APARTMENT_ATTRIBUTES,
     BOOKING_UPDATES,
@@ -26,7 +28,7 @@ from staymetrics.schemas import (
     Table,
 )
 from staymetrics.sources.files import Files
-from staymetrics.sources.scratch import materialize
+from staymetrics.sources.scratch import materialize, workspace
 from staymetrics.sources.tables import read_curated
 from staymetrics.sources.versioned import ONE_BUCKET, VersionedTable, hash_buckets
 from staymetrics.streaming.runtime import (
@@ -39,11 +41,12 @@ from staymetrics.streaming.runtime import (
 )
 
 VIEWED_WITHIN_DAYS = 7
-JOIN_SPAN_DAYS = 8
 JOIN_LANES = 4
 
-# Views arrive roughly in date order, so that a batch touches few months.
-_BY_VIEW_MONTH = "pmod(year(view_date) * 12 + month(view_date), 24)"
+# The days of a span are the bits of one bigint.
+JOIN_SPAN_DAYS = 64
+
+_PAIR = ("user_id", "apartment_id")
 
 
 def curated_bookings(bookings: DataFrame, folder: str) -> StreamJob:
@@ -105,7 +108,7 @@ def daily_listing_views(views: DataFrame, folder: str) -> StreamJob:
         "apartment_id bigint, view_date date, "
         "view_count bigint, anonymous_views bigint, viewers bigint"
     )
-    return _folding_job(updates, folder, schema, fold, fold, _BY_VIEW_MONTH)
+    return _folding_job(updates, folder, schema, fold, fold, _by_month("view_date"))
 
 
 def booking_state(changes: DataFrame, folder: str) -> StreamJob:
@@ -208,33 +211,83 @@ def viewed_bookings(
 ) -> StreamJob:
     """Append each booking with each day of the week before on which its user viewed the listing.
 
-    The streams are joined on user, listing and a span of days, so even a crawler's views of one
-    listing meet only the bookings made around the same time. Any pair may turn hot at any time, so
-    all bookings are also dealt over ``lanes``, and each view is kept in every lane. The first start
-    fixes their number.
+    Either side may come any time later, so every row is kept: once, in a Parquet table divided by
+    month. A batch is matched with the months that it touches. Any pair of user and listing may turn
+    hot, so each booking is stored with one of ``lanes``. The first start fixes their number.
     """
-    spark, pair = bookings.sparkSession, ["user_id", "apartment_id"]
-    booking = ["booking_id", *pair, "booking_date"]
+    spark, day = bookings.sparkSession, F.col("day")
+    Files(spark, folder).require_setting(f"{folder}/_lanes", str(lanes))
+    ids = "booking_id bigint, user_id bigint, apartment_id bigint"
+    arrival_schema = f"{ids}, day date, lane int, batch bigint"
+    match_schema = f"{ids}, booking_date date, viewed_at date, days_before int"
+    arrived = VersionedTable(spark, f"{folder}/arrived", arrival_schema, bucket_by=_by_month("day"))
+    table = VersionedTable(spark, f"{folder}/table", match_schema)
+
+    booked = dated(apply_types(complete_rows(bookings, BOOKINGS), BOOKINGS)).select(
+        "booking_id",
+        *_PAIR,
+        F.col("booking_date").alias("day"),
+        F.pmod(F.hash("booking_id"), F.lit(lanes)).alias("lane"),
+    )
+    viewed = to_raw(views, USER_VIEWING).dropna().select(*_PAIR, F.col("viewed_at").alias("day"))
+    reach = F.explode(F.array(day - VIEWED_WITHIN_DAYS, day, day + VIEWED_WITHIN_DAYS))
 
-    def span_of(day: str, days_earlier: int = 0) -> Column:
-        return F.floor((F.unix_date(day) - days_earlier) / JOIN_SPAN_DAYS)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with workspace(batch.sparkSession):
+            with small_tasks(batch):
+                store_batch(arrived, batch.withColumn("batch", F.lit(batch_id)), batch_id)
+            near = arrived.read_buckets_of(batch.select(day).distinct().select(reach.alias("day")))
+            with small_tasks(near):
+                store_batch(table, _matches_completed_by(near, batch_id), batch_id)
 
-    Files(spark, folder).require_setting(f"{folder}/_lanes", str(lanes))
-    typed = apply_types(complete_rows(bookings, BOOKINGS), BOOKINGS)
-    own_lane = F.pmod(F.hash("booking_id"), F.lit(lanes))
-    every_lane = F.explode(F.lit(list(range(lanes))))
-    booked = appended_once(dated(typed).select(*booking)).withColumn("lane", own_lane)
-    viewed = appended_once(to_raw(views, USER_VIEWING).dropna()).withColumn("lane", every_lane)
-    reached = F.sequence(span_of("booking_date", VIEWED_WITHIN_DAYS), span_of("booking_date"))
-    matches = (
-        booked.withColumn("span", F.explode(reached))
-        .join(viewed.withColumn("span", span_of("viewed_at")), [*pair, "span", "lane"])
-        .select(*booking, "viewed_at", F.datediff("booking_date", "viewed_at").alias("days_before"))
-        .where(F.col("days_before").between(0, VIEWED_WITHIN_DAYS))
+    return StreamJob.per_batch(stack([booked, viewed]), folder, store, table.read)
+
+
+def _matches_completed_by(arrived: DataFrame, batch_id: int) -> DataFrame:
+    """The matches whose booking or view first came in this batch. A view has no ``booking_id``.
+
+    The days on which a user viewed a listing are the bits of one number per span, so a booking
+    meets at most two rows, even a crawler's. A span goes only to the lanes of its bookings.
+    """
+
+    def span_of(day: Column) -> Column:
+        return F.floor(F.unix_date(day) / JOIN_SPAN_DAYS)
+
+    def is_among(days: str) -> Column:
+        return F.getbit(days, F.pmod(F.unix_date("viewed_at"), JOIN_SPAN_DAYS)) == 1
+
+    day, is_new = F.col("day"), F.col("batch") == batch_id
+    reached = F.explode(F.sequence(span_of(day - VIEWED_WITHIN_DAYS), span_of(day)))
+    day_bit = F.expr(f"shiftleft(1L, pmod(unix_date(day), {JOIN_SPAN_DAYS}))")
+    booked = arrived.where("booking_id IS NOT NULL")
+    viewed = arrived.where("booking_id IS NULL").withColumns({"span": span_of(day), "bit": day_bit})
+    spans = (
+        stack([viewed, booked.withColumn("span", reached)])
+        .groupBy(*_PAIR, "span")
+        .agg(
+            F.bit_or("bit").alias("days"),
+            F.bit_or(F.when(is_new, 0).otherwise(F.col("bit"))).alias("known_days"),
+            F.sequence(F.min("lane"), F.max("lane")).alias("lane"),
+        )
+        .where("days IS NOT NULL")
+        .withColumn("lane", F.explode("lane"))
+    )
+    return (
+        booked.groupBy("booking_id", *_PAIR, "day", "lane")
+        .agg(F.bool_and(is_new).alias("is_new"))
+        .withColumn("span", reached)
+        .join(spans.hint("merge"), [*_PAIR, "span", "lane"])
+        .withColumn("days_before", F.explode(F.lit(list(range(VIEWED_WITHIN_DAYS + 1)))))
+        .withColumn("viewed_at", F.date_sub(day, "days_before"))
+        .where(span_of(F.col("viewed_at")) == F.col("span"))
+        .where(is_among("days") & (F.col("is_new") | ~is_among("known_days")))
+        .select("booking_id", *_PAIR, day.alias("booking_date"), "viewed_at", "days_before")
     )
-    writer = matches.writeStream.format("parquet").option("path", f"{folder}/table")
-    reader = spark.read.schema(matches.schema)
-    return StreamJob(spark, folder, writer, lambda: reader.parquet(f"{folder}/table"))
+
+
+def _by_month(day: str) -> str:
+    """SQL for buckets. Rows arrive roughly in date order, so that a batch touches few months."""
+    return f"pmod(year({day}) * 12 + month({day}), 24)"
 
 
 def _new_bookings(bookings: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Streams that are stopped, crash and receive rows late."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from functools import partial
 
@@ -87,6 +87,39 @@ def test_either_side_of_a_match_may_arrive_first_and_lanes_outlast_restarts(arri
         arrive(partial(jobs.viewed_bookings, lanes=64), late)
 
 
+def test_a_view_that_waits_for_its_booking_takes_few_bytes(arrive, tmp_path):
+    views = [view(user, user % 100) for user in range(20_000)]
+    matches = arrive(jobs.viewed_bookings, {BOOKINGS: [booking()], USER_VIEWING: views})
+    assert matches == {(1, 1, 1, date(2021, 3, 1), date(2021, 3, 1), 0): 1}
+    kept = sum(path.stat().st_size for path in (tmp_path / "job").rglob("*") if path.is_file())
+    assert kept < 20 * len(views)
+
+
+def test_daily_views_match_exactly_the_week_before_each_booking(arrive):
+    days = [date(2021, 1, 1) + timedelta(days=number) for number in range(140)]
+    bookings = [booking(number, booking_date=str(days[number])) for number in range(7, 140)]
+    views = [view(day=str(day)) for day in days]
+    arrive(jobs.viewed_bookings, {BOOKINGS: bookings[::3], USER_VIEWING: views[::2]})
+    assert arrive(jobs.viewed_bookings, {BOOKINGS: bookings, USER_VIEWING: views}) == {
+        (number, 1, 1, days[number], days[number - before], before): 1
+        for number in range(7, 140)
+        for before in range(8)
+    }
+
+
+def test_a_crash_between_keeping_rows_and_matching_them_loses_nothing(arrive, monkeypatch):
+    def store_and_crash(*arguments):
+        runtime.store_batch(*arguments)
+        raise OSError("lost the machine")
+
+    rows = {BOOKINGS: [booking()], USER_VIEWING: [view(day="2021-02-28")]}
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(jobs, "store_batch", store_and_crash)
+        arrive(jobs.viewed_bookings, rows)
+    matches = arrive(jobs.viewed_bookings, rows)
+    assert matches == {(1, 1, 1, date(2021, 3, 1), date(2021, 2, 28), 1): 1}
+
+
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, arrive):
     before = spark.conf.getAll
     arrive(jobs.curated_bookings, {BOOKINGS: []})
