@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staymetrics.operators.sizing import computed_in_small_tasks
 from staymetrics.sources.scratch import scratch_folder
 from staymetrics.streaming.jobs import STREAMS
 from staymetrics.streaming.replay import replay
@@ -21,7 +22,7 @@ def stream_popular_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_listing_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views and viewers per listing and day, counted as the views arrive, late ones included."""
-    return _replayed(spark, data_dir, "daily_listing_views")
+    return computed_in_small_tasks(_replayed(spark, data_dir, "daily_listing_views"))
 
 
 def stream_booking_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterable
+from math import ceil
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymetrics.operators.parallel import side_by_side
+from staymetrics.operators.sizing import small_tasks
 from staymetrics.schemas import Table
 from staymetrics.sources.files import Files
 from staymetrics.sources.tables import read_each
 from staymetrics.streaming.jobs import Stream
 from staymetrics.streaming.runtime import StreamJob
 
-HISTORY_BYTES_PER_PARTITION = 512 * 2**20
+# A task groups its partition's share of a delivery in memory, however well that compresses.
+HISTORY_ROWS_PER_PARTITION = 1_000_000
 
 
 def replay(
@@ -27,22 +32,24 @@ def replay(
 
     def divide(table: Table) -> None:
         portions = history[table].withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-        portions.write.partitionBy("delivery").parquet(f"{folder}/pending/{table.name}")
-
-    side_by_side(spark, divide, history)
-    job = stream.in_folder(spark, folder, data_dir)
-    partitions = _state_partitions(spark, files.size(f"{folder}/pending"))
-    for delivery in range(deliveries):
-        for table in history:
-            portion = f"{folder}/pending/{table.name}/delivery={delivery}"
-            if files.exists(portion):
-                files.publish(portion, f"{folder}/inbox/{table.name}/history-{delivery}")
-        job.catch_up(partitions)
+        writer = portions.write.option("maxRecordsPerFile", HISTORY_ROWS_PER_PARTITION)
+        writer.partitionBy("delivery").parquet(f"{folder}/pending/{table.name}")
+
+    partitions = _state_partitions(spark, history.values())
+    with small_tasks(*history.values()):
+        side_by_side(spark, divide, history)
+        job = stream.in_folder(spark, folder, data_dir)
+        for delivery in range(deliveries):
+            for table in history:
+                portion = f"{folder}/pending/{table.name}/delivery={delivery}"
+                if files.exists(portion):
+                    files.publish(portion, f"{folder}/inbox/{table.name}/history-{delivery}")
+            job.catch_up(partitions)
     return job
 
 
-def _state_partitions(spark: SparkSession, history_bytes: int) -> int:
+def _state_partitions(spark: SparkSession, history: Iterable[DataFrame]) -> int:
     """Every partition costs a commit per batch, so a small history gets no more than the cores."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     busy = min(configured, spark.sparkContext.defaultParallelism)
-    return max(busy, history_bytes // HISTORY_BYTES_PER_PARTITION)
+    return max(busy, ceil(sum(rows.count() / HISTORY_ROWS_PER_PARTITION for rows in history)))

@@ -1,8 +1,20 @@
 """Tasks that keep their size while the tables grow."""
 
 from contextlib import ExitStack
+from datetime import date
 
 from staymetrics.operators import sizing
+from staymetrics.schemas import USER_VIEWING
+from staymetrics.streaming import replay
+from staymetrics.streaming.jobs import STREAMS
+from tests.compare import bag
+from tests.made_up import view, write_tables
+
+
+def replayed(spark, folder, name, tables):
+    """The rows of a stream's table, and the number of its state partitions."""
+    job = replay.replay(spark, STREAMS[name], write_tables(folder, tables), f"{folder}/job", 1)
+    return bag(job.read()), len(list((folder / "job/checkpoint/state/0").glob("[0-9]*")))
 
 
 def test_overlapping_blocks_leave_the_session_as_it_was(spark):
@@ -13,3 +25,12 @@ def test_overlapping_blocks_leave_the_session_as_it_was(spark):
     with second:
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(sizing.TASK_BYTES)
     assert spark.conf.getAll == before
+
+
+def test_state_partitions_grow_with_rows_however_well_they_compress(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "HISTORY_ROWS_PER_PARTITION", 30)
+    days, partitions = replayed(
+        spark, tmp_path, "daily_listing_views", {USER_VIEWING: [view()] * 300}
+    )
+    assert days == {(1, date(2021, 3, 1), 300, 0, 1): 1}
+    assert partitions == 10
