@@ -7,16 +7,19 @@ listing from that cluster's. Every step is linear in the history and uses all of
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staymetrics.analytics.viewing import activity
-from staymetrics.operators.frames import stack, top_per_group
+from staymetrics.analytics.guests import dated
+from staymetrics.analytics.viewing import view_events
+from staymetrics.operators.frames import computed_once, stack, top_per_group
 from staymetrics.operators.numbering import count_up_to, number_rows
-from staymetrics.operators.skew import spread_join
-from staymetrics.sources.scratch import materialize
+from staymetrics.operators.sizing import small_tasks
+from staymetrics.operators.skew import LANE, Lanes, spread_join
+from staymetrics.sources.scratch import Store, materialize, workspace
 
 # How often cluster labels pass from listings to users and back.
 CLUSTER_PASSES = 2
@@ -27,63 +30,180 @@ PRIOR_VISITS = 20
 # All listings form one more cluster. Its weight is so small that it only fills up short lists.
 _EVERYTHING, _EVERYTHING_WEIGHT = -1, 1e-9
 
+# A cluster's ranking is looked up in pages of this many listings, the bits of one bigint.
+_PAGE = 64
+
+_PAIR = ("user_id", "apartment_id")
+_WEIGHT = f"count / visits * if(cluster = {_EVERYTHING}, {_EVERYTHING_WEIGHT}, 1) AS weight"
+
 
 def recommend_listings(
     views: DataFrame, bookings: DataFrame, cutoff: date, places: int = 10
 ) -> DataFrame:
     """For each user active before the cutoff, the best listings that they have not seen.
 
-    A user who has seen n listings of a cluster is offered its n + ``places`` most visited ones.
-    These hold the best unseen ones, so the result is that of scoring every listing for every user.
+    The n + ``places`` most visited listings of a cluster hold the best unseen ones of a user who
+    has seen n there. The result is therefore that of scoring every listing for every user.
+    """
+    events = view_events(views), dated(bookings).withColumnRenamed("booking_date", "day")
+    with workspace(views.sparkSession) as store:
+        with small_tasks(views, bookings):
+            # Reducing each table on its own keeps all its other columns out of the shuffles.
+            pairs = (rows.where(F.col("day") < cutoff).select(*_PAIR).distinct() for rows in events)
+            history = store(stack(pairs).distinct())
+        # Every visit counts twice: in its listing's cluster and in that of all listings.
+        with small_tasks(history, history):
+            lanes = _lanes_of(history)
+            ranked = store(_rankings(listing_clusters(history, lanes), places))
+            long, short = lanes["user_id"].split(history)
+            requests = store(_page_requests(short, ranked, lanes["apartment_id"], places))
+            offers = (
+                _offers_from_pages(requests, ranked),
+                _offers_one_by_one(store(long), ranked, places, store),
+            )
+            order = [F.desc("score"), "apartment_id"]
+            best = stack(top_per_group(rows, ["user_id"], order, places) for rows in offers)
+            return materialize(best.select("user_id", "place", "apartment_id", "score"))
+
+
+def _rankings(clustered: DataFrame, places: int) -> DataFrame:
+    """Each listing's ``position`` from 0 in its cluster and in that of all listings.
+
+    With it go the cluster's ``visits`` and its ``sure_users``, which each of its leading listings
+    has at least. Clusters get small numbers, which take less room in a shuffle than their labels.
     """
-    earlier = activity(views, bookings).where(F.col("day") < cutoff)
-    history = materialize(earlier.select("user_id", "apartment_id").distinct())
-    clustered = listing_clusters(history)
     members = stack([clustered, clustered.withColumn("cluster", F.lit(_EVERYTHING))])
     ranked = number_rows(members, ["cluster", F.desc("users"), "apartment_id"], "number")
     clusters = ranked.groupBy("cluster").agg(
-        (F.min("number") - 1).alias("before"), (F.sum("users") + PRIOR_VISITS).alias("visits")
+        F.min("number").alias("start"), (F.sum("users") + PRIOR_VISITS).alias("visits")
+    )
+    last_leader = ranked.selectExpr(
+        "cluster", f"number - {_leading(places) - 1} AS start", "users AS sure_users"
+    )
+    described = clusters.join(last_leader, ["cluster", "start"], "left")
+    return spread_join(ranked, described, "cluster").selectExpr(
+        "apartment_id",
+        "users",
+        f"if(cluster = {_EVERYTHING}, cluster, start) AS cluster",
+        "visits",
+        "sure_users",
+        "number - start AS position",
+    )
+
+
+def _leading(places: int) -> int:
+    """How many listings of a cluster fill most users' lists. It affects only the cost."""
+    return places + places // 3
+
+
+def _page_requests(history: DataFrame, ranked: DataFrame, lanes: Lanes, places: int) -> DataFrame:
+    """Each user's best unseen positions in each cluster, as the ``wanted`` bits of its pages.
+
+    A cluster whose leading listings fill the user's list sets a score that all of the list reach.
+    A listing with fewer than ``least_users`` stays below it. A user's history meets in one task.
+    """
+    unseen = f"slice(array_except(sequence(0L, count + {places}), seen), 1, {places}) AS unseen"
+    fills_list = F.array_max("unseen") < _leading(places)
+    sure = F.when(fills_list, F.col("weight") * F.col("sure_users"))
+    least_score = F.coalesce(F.max(sure).over(Window.partitionBy("user_id")), F.lit(0))
+    pages = f"array_distinct(transform(unseen, at -> at DIV {_PAGE}))"
+    bit = f"if(at DIV {_PAGE} = page, shiftleft(1L, int(at % {_PAGE})), 0)"
+    return (
+        lanes.join(history, ranked.drop("users"), by="user_id")
+        .repartition("user_id")
+        .groupBy("user_id", "cluster", "visits", "sure_users")
+        .agg(F.count("*").alias("count"), F.collect_list("position").alias("seen"))
+        .selectExpr("user_id", "cluster", "count", "visits", "sure_users", _WEIGHT, unseen)
+        .withColumn("least_users", least_score / F.col("weight"))
+        .where("least_users <= visits + 1")
+        .withColumn("page", F.explode(F.expr(pages)))
+        .selectExpr(
+            "user_id",
+            "cluster",
+            "page",
+            "count",
+            "floor(least_users) AS least_users",
+            f"aggregate(unseen, 0L, (bits, at) -> bits | {bit}) AS wanted",
+        )
+    )
+
+
+def _offers_from_pages(requests: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The scores of the requested listings, which travel to their user as one row per page."""
+    listing = F.expr(f"struct(int(position % {_PAGE}) AS line, users, apartment_id)")
+    pages = ranked.groupBy("cluster", F.expr(f"position DIV {_PAGE} AS page"), "visits").agg(
+        F.sort_array(F.collect_list(listing)).alias("listings")
+    )
+    found = "filter(listings, it -> getbit(wanted, it.line) = 1 AND it.users >= least_users)"
+    answers = (
+        spread_join(requests, pages, ["cluster", "page"])
+        .withColumn("found", computed_once(F.expr(found)))
+        .where("size(found) > 0")
+        .selectExpr("user_id", _WEIGHT, "found.users", "found.apartment_id")
+        .repartition("user_id")
+    )
+    return (
+        answers.selectExpr("user_id", "weight", "inline(arrays_zip(users, apartment_id))")
+        .groupBy(*_PAIR)
+        .agg(F.max(F.col("weight") * F.col("users")).alias("score"))
+    )
+
+
+def _offers_one_by_one(
+    history: DataFrame, ranked: DataFrame, places: int, store: Store
+) -> DataFrame:
+    """The scores of the best unseen listings, for histories too long to meet in one task."""
+    members = ranked.select("apartment_id", "cluster", "visits")
+    visited = spread_join(history, members, "apartment_id")
+    affinities = store(visited.groupBy("user_id", "cluster", "visits").count())
+    offers = count_up_to(affinities, F.col("count") + places, "number").selectExpr(
+        "user_id", "cluster", "number - 1 AS position", _WEIGHT
     )
-    visited = spread_join(history, members.drop("users"), "apartment_id")
-    affinities = materialize(visited.groupBy("user_id", "cluster").count())
-    weight = f"count / visits * if(cluster = {_EVERYTHING}, {_EVERYTHING_WEIGHT}, 1) AS weight"
-    offers = count_up_to(
-        spread_join(affinities, clusters, "cluster"), F.col("count") + places, "number"
-    ).selectExpr("user_id", "cluster", "before + number AS number", weight)
-    scored = spread_join(offers, ranked, ["cluster", "number"]).selectExpr(
-        "user_id", "apartment_id", "weight * users AS score", "false AS is_seen"
+    listings = ranked.select("cluster", "position", "apartment_id", "users")
+    scored = spread_join(offers, listings, ["cluster", "position"]).selectExpr(
+        *_PAIR, "weight * users AS score", "false AS is_seen"
     )
-    unseen = (
+    return (
         stack([scored, history.withColumn("is_seen", F.lit(True))])
-        .groupBy("user_id", "apartment_id")
+        .groupBy(*_PAIR)
         .agg(F.max("score").alias("score"), F.bool_or("is_seen").alias("is_seen"))
         .where("NOT is_seen")
+        .drop("is_seen")
     )
-    best = top_per_group(unseen, ["user_id"], [F.desc("score"), "apartment_id"], places)
-    return best.select("user_id", "place", "apartment_id", "score")
 
 
-def listing_clusters(history: DataFrame) -> DataFrame:
+def _lanes_of(history: DataFrame) -> dict[str, Lanes]:
+    return {key: Lanes.of(history, key).stored() for key in _PAIR}
+
+
+def listing_clusters(history: DataFrame, lanes: Mapping[str, Lanes] | None = None) -> DataFrame:
     """Each listing's ``cluster`` and number of ``users``, by label propagation.
 
     Users take the commonest label of their listings, and listings that of their users. Ties go to
     the greater label. Popular listings start with small ones, or they would draw everything in.
+    All passes are one query, so they share one shuffle of the history by each of its columns.
     """
     first_label = "bigint(shiftrightunsigned(xxhash64(apartment_id), 11) / sqrt(count(*)))"
+    lanes = lanes or _lanes_of(history)
+    visits = history.where("user_id IS NOT NULL AND apartment_id IS NOT NULL")
 
-    def voted(labels: DataFrame, voter: str, receiver: str) -> DataFrame:
-        votes = spread_join(history, labels.select(voter, "cluster"), voter)
-        return materialize(
-            votes.groupBy(receiver, "cluster")
-            .count()
-            .groupBy(receiver)
-            .agg(
-                F.max(F.struct("count", "cluster"))["cluster"].alias("cluster"),
-                F.sum("count").alias("users"),
-            )
-        )
+    def votes(labels: DataFrame, voter: str, receiver: str) -> DataFrame:
+        labelled = lanes[voter].join(visits, labels.select(voter, "cluster"), by=receiver)
+        return labelled.select(receiver, "cluster")
+
+    def winners(tallies: DataFrame, *keys: str) -> DataFrame:
+        best = F.max(F.struct("count", "cluster")).alias("best")
+        merged = tallies.groupBy(*keys).agg(best, F.sum("users").alias("users"))
+        return merged.select(*keys, "best.*", "users")
+
+    def elected(ballots: DataFrame, *keys: str) -> DataFrame:
+        tallies = ballots.groupBy(*keys, "cluster").count()
+        return winners(tallies.withColumn("users", F.col("count")), *keys)
 
     listings = history.groupBy("apartment_id").agg(F.expr(first_label).alias("cluster"))
     for _ in range(CLUSTER_PASSES):
-        listings = voted(voted(listings, "apartment_id", "user_id"), "user_id", "apartment_id")
-    return listings
+        # A user's few votes hardly merge on the way, so they are counted after a single shuffle.
+        dealt = lanes["user_id"].deal(votes(listings, "apartment_id", "user_id"), by="cluster")
+        users = winners(elected(dealt.repartition("user_id", LANE), "user_id", LANE), "user_id")
+        listings = elected(votes(users, "user_id", "apartment_id"), "apartment_id")
+    return materialize(listings.drop("count"))

@@ -74,6 +74,17 @@ class Lanes:
         """Put each row into every lane of its key."""
         return self._with_lane(rows, "explode(sequence(0, coalesce(_lanes, 1) - 1))")
 
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", by: str | None = None
+    ) -> DataFrame:
+        """Join the dealt ``rows`` with the copied ``lookup`` on the keys."""
+        return self.deal(rows, by).join(self.copy(lookup), [*self.keys, LANE], how).drop(LANE)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the hot keys, and those of all others."""
+        marked = self._with_lane(rows, "_lanes IS NOT NULL")
+        return marked.where(LANE).drop(LANE), marked.where(f"NOT {LANE}").drop(LANE)
+
     def _with_lane(self, rows: DataFrame, lane: str) -> DataFrame:
         _require_keys(rows, self.keys)
         same_key = F.expr(f"xxhash64({', '.join(self.keys)}) = _key")
@@ -104,8 +115,7 @@ def spread_join(
     _require_keys(lookup, _key_types(rows, keys))
     if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    lanes = Lanes.of(rows, *keys)
-    return lanes.deal(rows).join(lanes.copy(lookup), [*keys, LANE], how).drop(LANE)
+    return Lanes.of(rows, *keys).join(rows, lookup, how)
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:

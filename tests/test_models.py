@@ -125,6 +125,24 @@ def test_recommendations_are_the_best_of_all_listings_by_the_model(spark, folder
     assert bag(found.drop("score")) == Counter(expected)
 
 
+def test_only_very_long_histories_are_offered_listings_one_by_one(spark, monkeypatch):
+    expanded, count_up_to = [], recommendations.count_up_to
+
+    def recording(rows, *arguments):
+        expanded.append({row.user_id for row in rows.collect()})
+        return count_up_to(rows, *arguments)
+
+    monkeypatch.setattr(recommendations, "count_up_to", recording)
+    lengths = {1, 3, 4, 53, 54, 55, 63, 64, 65, 125, 145, 150}
+    views = [view(length, n) for length in lengths for n in range(length)]
+    history = curated(spark, USER_VIEWING, views), curated(spark, BOOKINGS, [])
+    by_pages = bag(recommendations.recommend_listings(*history, ACTIVITY_CUTOFF))
+    monkeypatch.setattr(skew, "MIN_LANE_ROWS", 3)
+    assert bag(recommendations.recommend_listings(*history, ACTIVITY_CUTOFF)) == by_pages
+    assert len(by_pages) == sum(min(10, 150 - length) for length in lengths)
+    assert expanded == [set(), lengths - {1, 3}]
+
+
 def test_a_user_who_has_seen_nearly_everything_gets_all_the_rest(spark):
     views = [view(1, n) for n in range(40)] + [view(2, n) for n in range(37)]
     views += [view(3, 99, "2022-07-01"), view(2, 38, "2022-07-01"), view(4, 98, "NaT")]
