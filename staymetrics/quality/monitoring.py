@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymetrics.operators.frames import labelled, row_per_column, stack
+from staymetrics.operators.sizing import small_tasks
 from staymetrics.operators.skew import spread_join
 from staymetrics.schemas import Table
 from staymetrics.sources.scratch import materialize
@@ -72,6 +73,11 @@ def differing_values(copy: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     has are left out, and so are the copy's null cells, but not the rest of their rows. Values are
     compared as sets, so a key's rows are never paired.
     """
+    with small_tasks(copy, stored):
+        return materialize(_differences(copy, stored, key))
+
+
+def _differences(copy: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     shared = materialize(copy.select(key).distinct().join(stored.select(key).distinct(), key))
     fields = {name: f"string({name}) AS copy_value" for name in copy.columns if name != key}
     cell = [key, "column_name"]

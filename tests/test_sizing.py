@@ -1,14 +1,43 @@
 """Tasks that keep their size while the tables grow."""
 
+import re
 from contextlib import ExitStack
 from datetime import date
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from staymetrics import catalog
 from staymetrics.operators import sizing
-from staymetrics.schemas import USER_VIEWING
+from staymetrics.schemas import BOOKINGS, ORIGIN_BOOKINGS, USER_VIEWING
 from staymetrics.streaming import replay
 from staymetrics.streaming.jobs import STREAMS
 from tests.compare import bag
-from tests.made_up import view, write_tables
+from tests.made_up import booking, view, write_tables
+from tests.plans import plan_of
+
+
+@pytest.fixture
+def fewest_partitions(spark, tmp_path_factory, monkeypatch):
+    """Runs a query on so many rows, and gives the fewest partitions of any of its shuffles."""
+    plans, new_writer = [], DataFrameWriter.__init__
+
+    def recording_writer(writer, rows):
+        plans.append(plan_of(rows))
+        new_writer(writer, rows)
+
+    def run(name, rows):
+        bookings = [booking(n, user_id=n) for n in range(rows)]
+        views = [view(n) for n in range(rows)]
+        tables = {BOOKINGS: bookings, ORIGIN_BOOKINGS: bookings, USER_VIEWING: views}
+        data_dir = write_tables(tmp_path_factory.mktemp("sized"), tables)
+        plans.clear()
+        plans.append(plan_of(catalog.queries()[name](spark, data_dir)))
+        return min(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\), ", "\n".join(plans))))
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording_writer)
+    monkeypatch.setattr(sizing, "TASK_BYTES", 2**15)
+    return run
 
 
 def replayed(spark, folder, name, tables):
@@ -34,3 +63,8 @@ def test_state_partitions_grow_with_rows_however_well_they_compress(spark, tmp_p
     )
     assert days == {(1, date(2021, 3, 1), 300, 0, 1): 1}
     assert partitions == 10
+
+
+def test_larger_copies_are_compared_in_more_tasks(fewest_partitions):
+    small, large = (fewest_partitions("exported_booking_differences", n) for n in (10, 20_000))
+    assert large >= 2 * small
