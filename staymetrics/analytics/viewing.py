@@ -11,6 +11,7 @@ from staymetrics.analytics.guests import dated
 from staymetrics.functions.bookings import is_confirmed
 from staymetrics.functions.text import is_true
 from staymetrics.operators.frames import stack
+from staymetrics.operators.sizing import computed_in_small_tasks
 from staymetrics.operators.skew import Lanes, along_timeline
 
 LEAD_UP_DAYS = 30
@@ -63,7 +64,8 @@ def view_to_booking_conversion(views: DataFrame, bookings: DataFrame) -> DataFra
         F.count("confirmed").alias("bookers"),
         F.count_if("confirmed").alias("confirmed_bookers"),
     )
-    return funnel.withColumn("conversion_rate", F.col("confirmed_bookers") / F.col("viewers"))
+    rate = F.col("confirmed_bookers") / F.col("viewers")
+    return computed_in_small_tasks(funnel).withColumn("conversion_rate", rate)
 
 
 def views_before_booking(bookings: DataFrame, views: DataFrame) -> DataFrame:

@@ -68,3 +68,8 @@ def test_state_partitions_grow_with_rows_however_well_they_compress(spark, tmp_p
 def test_larger_copies_are_compared_in_more_tasks(fewest_partitions):
     small, large = (fewest_partitions("exported_booking_differences", n) for n in (10, 20_000))
     assert large >= 2 * small
+
+
+def test_a_larger_funnel_is_counted_in_more_tasks(fewest_partitions):
+    small, large = (fewest_partitions("view_to_booking_conversion", n) for n in (10, 20_000))
+    assert large >= 2 * small
