@@ -32,7 +32,7 @@ def stream_booking_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat customers, spotted as bookings arrive and corrected when earlier ones come late."""
-    return _replayed(spark, data_dir, "repeat_customers")
+    return computed_in_small_tasks(_replayed(spark, data_dir, "repeat_customers"))
 
 
 def stream_viewed_bookings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,9 @@ from staymetrics.streaming.runtime import StreamJob
 # A task groups its partition's share of a delivery in memory, however well that compresses.
 HISTORY_ROWS_PER_PARTITION = 1_000_000
 
+# A row counts once for every so many columns, since its state grows with its width.
+COLUMNS_PER_ROW = 3
+
 
 def replay(
     spark: SparkSession, stream: Stream, data_dir: str, folder: str, deliveries: int = 3
@@ -52,4 +55,5 @@ def _state_partitions(spark: SparkSession, history: Iterable[DataFrame]) -> int:
     """Every partition costs a commit per batch, so a small history gets no more than the cores."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     busy = min(configured, spark.sparkContext.defaultParallelism)
-    return max(busy, ceil(sum(rows.count() / HISTORY_ROWS_PER_PARTITION for rows in history)))
+    values = sum(rows.count() * len(rows.columns) for rows in history)
+    return max(busy, ceil(values / (COLUMNS_PER_ROW * HISTORY_ROWS_PER_PARTITION)))

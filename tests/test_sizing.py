@@ -73,3 +73,11 @@ def test_larger_copies_are_compared_in_more_tasks(fewest_partitions):
 def test_a_larger_funnel_is_counted_in_more_tasks(fewest_partitions):
     small, large = (fewest_partitions("view_to_booking_conversion", n) for n in (10, 20_000))
     assert large >= 2 * small
+
+
+def test_wide_rows_get_more_state_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "HISTORY_ROWS_PER_PARTITION", 24)
+    bookings = [booking(n) for n in range(90)]
+    customers, partitions = replayed(spark, tmp_path, "repeat_customers", {BOOKINGS: bookings})
+    assert customers == {(1, 90, 89, date(2021, 3, 1), date(2021, 3, 1)): 1}
+    assert partitions == 10
