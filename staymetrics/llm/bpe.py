@@ -85,7 +85,8 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
 def wordwise_encoder(ranks: Mapping[str, int], pattern: str = SPLIT_PATTERN) -> WordMemory:
     """An encoder for arrays of texts. Only the usual pattern is known to split between words."""
     cuts = word_cuts() if pattern == SPLIT_PATTERN else no_cuts()
-    return WordMemory(BacktrackingEncoder(ranks, pattern).encode, cuts, MEMORY_BYTES)
+    encoder = BacktrackingEncoder(ranks, pattern)
+    return WordMemory(lambda words: map(encoder.encode, words), cuts, MEMORY_BYTES)
 
 
 class BacktrackingEncoder:

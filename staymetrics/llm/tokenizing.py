@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from itertools import pairwise
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -24,10 +25,13 @@ def wordwise_tokenizer(definition: str) -> WordMemory:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_word(word: str) -> bytes:
-        return np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+    def encode_words(words: list[str]) -> list[bytes]:
+        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, "<u4").tobytes()
+        borders = 4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return [ids[start:stop] for start, stop in pairwise(borders.tolist())]
 
-    return WordMemory(encode_word, _safe_cuts(json.loads(definition)), MEMORY_BYTES)
+    return WordMemory(encode_words, _safe_cuts(json.loads(definition)), MEMORY_BYTES)
 
 
 def _safe_cuts(definition: dict) -> np.ndarray:

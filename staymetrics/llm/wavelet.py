@@ -40,9 +40,14 @@ class BitPlane:
         blocks = [compress(np.packbits(piece)) for piece in pieces]
         return cls(blocks, zeros.tolist(), ones.tolist())
 
-    def bits(self) -> np.ndarray:
-        """All bits."""
-        return np.concatenate([self._block(number) for number in range(len(self.blocks))])
+    def interleave(self, at_zeros: np.ndarray, at_ones: np.ndarray) -> np.ndarray:
+        """The values, in their order, at the positions of the zeros and of the ones."""
+        merged = np.empty(len(at_zeros) + len(at_ones), at_zeros.dtype)
+        for number, (zeros, ones) in enumerate(zip(self.zeros[:-1], self.ones[:-1])):
+            bits, block = self._block(number), merged[zeros + ones :]
+            block[np.flatnonzero(~bits)] = at_zeros[zeros : self.zeros[number + 1]]
+            block[np.flatnonzero(bits)] = at_ones[ones : self.ones[number + 1]]
+        return merged
 
     def rank(self, positions: np.ndarray) -> np.ndarray:
         """The number of ones before each position, which may be the end."""
@@ -84,10 +89,13 @@ class WaveletMatrix:
         """Build the matrix of a non-empty sequence of unsigned ids."""
         largest = int(ids.max())
         ids, planes = ids.astype(np.min_scalar_type(largest)), []
+        # Reordering a block at a time keeps its positions within the processor's cache.
+        runs = [slice(start, start + block_bits) for start in range(0, len(ids), block_bits)]
         for shift in reversed(range(max(largest.bit_length(), 1))):
             bits = (ids & (1 << shift)) != 0
             planes.append(BitPlane.of(bits, block_bits))
-            ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
+            sides = (~bits, bits)
+            ids = np.concatenate([ids[run].compress(side[run]) for side in sides for run in runs])
         return cls(planes)
 
     def __len__(self) -> int:
@@ -97,9 +105,9 @@ class WaveletMatrix:
         """The whole sequence, by undoing each reordering from the last plane up."""
         ids = np.zeros(len(self), np.min_scalar_type((1 << len(self.planes)) - 1))
         for shift, plane in enumerate(reversed(self.planes)):
-            bits, reordered, ids = plane.bits(), ids, np.empty_like(ids)
-            ids[np.flatnonzero(~bits)] = reordered[: plane.zeros[-1]]
-            ids[np.flatnonzero(bits)] = reordered[plane.zeros[-1] :] | (1 << shift)
+            zeros, ones = np.split(ids, [plane.zeros[-1]])
+            ones |= 1 << shift
+            ids = plane.interleave(zeros, ones)
         return ids
 
     def access(self, positions: np.ndarray) -> np.ndarray:

@@ -7,13 +7,16 @@ encoder is sure to begin a new token before them or between them.
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 
 from staymetrics.llm.batches import packed, unpacked
 
+# New words go to the encoder together, since a call can cost more than encoding a word.
+WORDS_PER_CALL = 256
+
 # What a remembered word takes besides its bytes and its ids.
 _ENTRY_BYTES = 120
 
@@ -40,15 +43,15 @@ def word_cuts() -> np.ndarray:
 
 
 class WordMemory:
-    """Remembers the little-endian 32-bit ids that ``encode_word`` gives.
+    """Remembers the little-endian 32-bit ids that ``encode_words`` gives for each of its words.
 
     The memory is emptied when it holds about ``capacity`` bytes.
     """
 
     def __init__(
-        self, encode_word: Callable[[str], bytes], cuts: np.ndarray, capacity: int
+        self, encode_words: Callable[[list[str]], Iterable[bytes]], cuts: np.ndarray, capacity: int
     ) -> None:
-        self._encode_word, self._cuts, self._capacity = encode_word, cuts.ravel(), capacity
+        self._encode_words, self._cuts, self._capacity = encode_words, cuts.ravel(), capacity
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -64,14 +67,18 @@ class WordMemory:
         cuts = np.flatnonzero(is_cut)
 
         words = packed(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        encoded = [self._known.get(word) or self._ask(word) for word in distinct]
+        encoded = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids, word_offsets = unpacked(pa.array(encoded, pa.binary()).take(words.indices), "<u4")
         return ids, word_offsets[np.searchsorted(cuts, text_offsets)]
 
-    def _ask(self, word: bytes) -> bytes:
+    def _ids_of(self, distinct: list[bytes]) -> list[bytes]:
         if self._known_bytes > self._capacity:
             self._known, self._known_bytes = {}, 0
-        ids = self._known[word] = self._encode_word(word.decode())
-        self._known_bytes += _ENTRY_BYTES + len(word) + len(ids)
-        return ids
+        encoded = list(map(self._known.get, distinct))
+        unknown = [at for at, ids in enumerate(encoded) if ids is None]
+        for start in range(0, len(unknown), WORDS_PER_CALL):
+            asked = unknown[start : start + WORDS_PER_CALL]
+            for at, ids in zip(asked, self._encode_words([distinct[at].decode() for at in asked])):
+                encoded[at] = self._known[distinct[at]] = ids
+                self._known_bytes += _ENTRY_BYTES + len(distinct[at]) + len(ids)
+        return encoded

@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from staymetrics.llm import tokenizing
 from staymetrics.llm.corpus import tokenizer_file
 from staymetrics.llm.token_store import TokenStore
 from staymetrics.llm.tokenizing import wordwise_tokenizer
@@ -68,6 +70,15 @@ def test_cutting_texts_into_words_changes_no_id(library, wordwise, texts):
     assert ids_by_text(wordwise, texts) == expected
 
 
+def test_new_words_reach_the_library_together_and_only_once(library, monkeypatch):
+    watched = Mock(wraps=library)
+    monkeypatch.setattr(tokenizing, "Tokenizer", Mock(from_str=lambda _: watched))
+    tokenizer, text = wordwise_tokenizer(library.to_str()), " ".join(map(str, range(1_000)))
+    for _ in range(2):
+        assert ids_by_text(tokenizer, [text]) == [library.encode(text).ids]
+    assert watched.encode.call_count == 4
+
+
 def test_a_text_cannot_spell_a_special_token(library, wordwise):
     text = "one <|endoftext|> two"
     (ids,) = ids_by_text(wordwise, [text])
